@@ -31,6 +31,18 @@ def mean(value: str, places: int = 1) -> str:
     return rounded(f"avg({value})", places)
 
 
+def nearest_tenth(value: str) -> str:
+    """A double rounded to a tenth by its exact binary value, ties to even, as Python rounds.
+
+    Multiplying by ten can itself round a value onto a half. Eight and two times the value are
+    exact, so they show which side of the half it came from.
+    """
+    tenths = f"({value}) * 10"
+    lost = f"({value}) * 2 - ({tenths} - ({value}) * 8)"
+    on_half = f"abs({tenths} - rint({tenths})) = 0.5D"
+    return f"(rint({tenths} + IF({on_half}, signum({lost}) / 4, 0D)) / 10)"
+
+
 def one_decimal_text(value: str) -> str:
     """A double printed with one decimal: its exact binary value is rounded, ties to even."""
     return f"format_number({value}, '0.0')"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from courtledger.functions.numbers import one_decimal_text
+from courtledger.functions.numbers import nearest_tenth
 
 # Minutes and seconds, each optionally signed and padded. Anything after a second colon is ignored.
 _CLOCK = r"r'^ *[+-]?[0-9]{1,9} *: *[+-]?[0-9]{1,9} *(:|\z)'"
@@ -22,7 +22,13 @@ ZONE_LABELS = {
 
 
 def _piece(text: str, separator: str, number: int) -> str:
-    return f"CAST(split_part({text}, '{separator}', {number}) AS BIGINT)"
+    up_to_piece = f"substring_index({text}, '{separator}', {number})"
+    return f"CAST(substring_index({up_to_piece}, '{separator}', -1) AS BIGINT)"
+
+
+def _exact_minutes(clock: str) -> str:
+    minutes = f"{_piece(clock, ':', 1)} + {_piece(clock, ':', 2)} / 60D"
+    return f"IF({clock} RLIKE {_CLOCK}, {minutes}, NULL)"
 
 
 def minutes_status(clock: str) -> str:
@@ -35,8 +41,12 @@ def minutes_status(clock: str) -> str:
 
 def minutes_played(clock: str) -> str:
     """``MM:SS`` text as minutes to one decimal, or null if it can't be read."""
-    minutes = f"{_piece(clock, ':', 1)} + {_piece(clock, ':', 2)} / 60D"
-    return f"IF({clock} RLIKE {_CLOCK}, CAST({one_decimal_text(minutes)} AS DOUBLE), NULL)"
+    return nearest_tenth(_exact_minutes(clock))
+
+
+def has_played(clock: str) -> str:
+    """Whether ``minutes_played`` is above 0, which takes three seconds."""
+    return f"{_exact_minutes(clock)} >= 0.05D"
 
 
 def record_wins(record: str) -> str:

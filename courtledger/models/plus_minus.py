@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.metrics import GAME_MINUTES
 from courtledger.operators.series import Series, find_hot_keys
-from courtledger.sources.scratch import materialize
+from courtledger.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -46,21 +46,18 @@ def adjusted_plus_minus(
 ) -> DataFrame:
     """Each player's games, minutes and rating per 48 minutes, from games with exactly two teams."""
     appearances = materialize(_appearances(box_scores))
-    players = materialize(
-        aggregate(
-            appearances,
-            ["player_id"],
-            {
-                "games": "count(1)",
-                "minutes_played": "sum(minutes)",
-                "diagonal": f"sum(share * share) + {penalty}D",
-                "target": "sum(share * margin)",
-            },
-        )
+    sums = {
+        "games": "count(1)",
+        "minutes_played": "sum(minutes)",
+        "diagonal": f"sum(share * share) + {penalty}D",
+        "target": "sum(share * margin)",
+    }
+    players, measured = materialize_measured(
+        aggregate(appearances, ["player_id"], sums), {"players": "count(1)"}
     )
-    player_count = players.count()
+    player_count = measured["players"]
     if 0 < player_count <= max_players_for_mllib:
-        estimates = _regression_ratings(appearances, players, player_count, penalty)
+        estimates = _regression_ratings(appearances, players, player_count, penalty, tolerance)
         rated = players.join(estimates, "player_id")
     else:
         rated = extend(players, {"rating": "0D"})
@@ -82,18 +79,20 @@ def _appearances(box_scores: DataFrame) -> DataFrame:
         },
     )
     minutes = "nanvl(min, 0D)"
-    return aggregate(
-        lines.where("player_id IS NOT NULL").join(games.where("teams = 2"), "game_id"),
-        ["game_id", "margin", "player_id"],
+    appearances = aggregate(
+        lines.where("player_id IS NOT NULL").join(games.where("teams = 2"), "game_id", "left"),
+        ["game_id", "player_id"],
         {
+            "margin": "max(margin)",
             "minutes": f"sum({minutes})",
             "share": f"sum(IF(team = first_team, 1, -1) * {minutes}) / {GAME_MINUTES}",
         },
     )
+    return appearances.where("margin IS NOT NULL")
 
 
 def _regression_ratings(
-    appearances: DataFrame, players: DataFrame, player_count: int, penalty: float
+    appearances: DataFrame, players: DataFrame, player_count: int, penalty: float, tolerance: float
 ) -> DataFrame:
     """Fit the ratings with MLlib.
 
@@ -122,11 +121,12 @@ def _regression_ratings(
     )
     # Parquet holds a vector as this very struct, so reading it back needs no Python UDF.
     examples = materialize(penalties.union(games).toDF(*_EXAMPLES.names), read_as=_EXAMPLES)
+    # The loss is a mean of squares, so this is about what one rating's error adds to it.
+    loss_tolerance = tolerance**2 / player_count
     regression = LinearRegression(
-        solver="l-bfgs", fitIntercept=False, tol=1e-14, maxIter=_MAX_ITERATIONS
+        solver="l-bfgs", fitIntercept=False, tol=loss_tolerance, maxIter=_MAX_ITERATIONS
     )
     model = regression.fit(examples)
-    log.debug("MLlib took %d iterations", model.summary.totalIterations)
     fitted = model.transform(examples.where("player_id IS NOT NULL"))
     return fitted.selectExpr("player_id", f"prediction / {weight}D AS rating")
 
@@ -136,12 +136,10 @@ def _with_product(
 ) -> DataFrame:
     """Add the ``product`` of ``X'X + penalty * I`` and one of the players' columns."""
     entries = appearances.select("game_id", "player_id", "share")
-    by_game = aggregate(
-        entries.join(players, "player_id"), ["game_id"], {"effect": f"sum(share * {vector})"}
-    )
-    by_player = aggregate(
-        entries.join(by_game, "game_id"), ["player_id"], {"pull": "sum(share * effect)"}
-    )
+    weighted = entries.join(players, "player_id", "left")
+    by_game = aggregate(weighted, ["game_id"], {"effect": f"sum(share * {vector})"})
+    affected = entries.join(by_game, "game_id", "left")
+    by_player = aggregate(affected, ["player_id"], {"pull": "sum(share * effect)"})
     product = {"product": f"pull + {penalty}D * {vector}"}
     return materialize(extend(players.join(by_player, "player_id"), product).drop("pull"))
 

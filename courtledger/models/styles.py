@@ -18,7 +18,7 @@ from courtledger.models import cells
 from courtledger.operators.players import MAIN_STATS
 from courtledger.operators.ranking import top_per_key
 from courtledger.pages.overview import qualified
-from courtledger.sources.scratch import materialize
+from courtledger.sources.scratch import materialize_measured
 
 # Sent along with the tasks, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(cells)
@@ -36,13 +36,16 @@ _MAX_DEPTH = 15
 
 def style_vectors(players: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """The players with enough games and all five averages, each in standard deviations."""
-    rated = materialize(qualified(players, min_games).select("player_name", *_STATS).dropna())
-    moments = rated.selectExpr(*(f"array(avg({s}), stddev_pop({s})) AS {s}" for s in _STATS)).first()
-    scores = {
-        stat: f"({stat} - {mean}D) / {deviation}D" if deviation else "0D"
-        for stat, (mean, deviation) in moments.asDict().items()
-    }
-    return rated.selectExpr("player_name", *named(scores))
+    rated, moments = materialize_measured(
+        qualified(players, min_games).select("player_name", *_STATS).dropna(),
+        {f"{kind}_{stat}": f"{kind}({stat})" for stat in _STATS for kind in ("avg", "stddev_pop")},
+    )
+
+    def score(stat: str) -> str:
+        mean, deviation = moments[f"avg_{stat}"], moments[f"stddev_pop_{stat}"]
+        return f"({stat} - {mean}D) / {deviation}D" if deviation else "0D"
+
+    return rated.selectExpr("player_name", *named({stat: score(stat) for stat in _STATS}))
 
 
 def archetypes(vectors: DataFrame, groups: int = ARCHETYPES, seed: int = 7) -> DataFrame:

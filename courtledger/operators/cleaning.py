@@ -1,7 +1,7 @@
 """From raw feed rows to the rows of the three fact tables.
 
 Each cleaner takes the ``games`` to clean, as rows of ``game_id`` and ``game_date``. A load passes
-only the games that it lacks, so rows of stored games are never parsed or sorted.
+only the games that it lacks, so rows of stored games are never sorted or written.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtledger import schemas
 from courtledger.functions.columns import aggregate, named
 from courtledger.functions.numbers import without_nan
-from courtledger.functions.text import minutes_played, minutes_status
+from courtledger.functions.text import has_played, minutes_played, minutes_status
 from courtledger.operators.games import GAME, of_games
 from courtledger.operators.ranking import first_per_key
 from courtledger.season import REGULAR_SEASON, Season
@@ -79,58 +79,68 @@ def regular_season(feed: DataFrame, season: Season) -> DataFrame:
     return feed.where((F.col("season") == season.label) & (F.col("season_type") == REGULAR_SEASON))
 
 
-def _malformed_games(box_feed: DataFrame) -> DataFrame:
-    return aggregate(
+def screen_games(games: DataFrame, box_feed: DataFrame) -> DataFrame:
+    """Add a ``reason`` and an ``example`` to the games with a playing time that can't be read.
+
+    One malformed line rejects its whole game. Storing the rest would mark the game as loaded, and
+    no later load would complete it.
+    """
+    malformed = aggregate(
         box_feed.where(f"{minutes_status('minutes')} = 'malformed'"),
         ["gameid AS game_id", "game_date"],
         {"reason": "'malformed_minutes'", "example": "min(minutes)"},
     )
+    return games.select(*GAME).join(malformed, GAME, "left")
 
 
-def rejected_games(box_feed: DataFrame, games: DataFrame) -> DataFrame:
-    """The games with a playing time that can't be read, with the reason and one such value."""
-    return of_games(_malformed_games(box_feed), games)
-
+def rejected_games(screened_games: DataFrame) -> DataFrame:
+    """The games that ``screen_games`` found fault with."""
+    return screened_games.where("reason IS NOT NULL").selectExpr(*schemas.REJECTED_GAMES.names)
 
-def accepted_lines(box_feed: DataFrame, games: DataFrame) -> DataFrame:
-    """Every delivered line of a player who played, renamed, with its ``arrival_no``.
 
-    One malformed line rejects its whole game. Storing the rest would mark the game as loaded, and
-    no later load would complete it.
-    """
-    sound_games = games.join(_malformed_games(box_feed), GAME, "left_anti")
-    lines = of_games(box_feed, sound_games, "gameid")
-    return lines.selectExpr(*named(_BOX_COLUMNS), "arrival_no").where("min > 0")
+def accepted_lines(box_feed: DataFrame, screened_games: DataFrame) -> DataFrame:
+    """Every delivered line of a player who played in a sound game, with its ``arrival_no``."""
+    lines = of_games(box_feed, screened_games.where("reason IS NULL"), "gameid")
+    return lines.where(has_played("minutes")).selectExpr(*named(_BOX_COLUMNS), "arrival_no")
 
 
-def clean_box_scores(box_feed: DataFrame, games: DataFrame) -> DataFrame:
+def clean_box_scores(box_feed: DataFrame, screened_games: DataFrame) -> DataFrame:
     """The first accepted line of each game and player."""
-    return first_per_key(accepted_lines(box_feed, games), LINE_KEY).drop("arrival_no")
+    return first_per_key(accepted_lines(box_feed, screened_games), LINE_KEY).drop("arrival_no")
 
 
-def corrected_box_scores(box_feed: DataFrame, games: DataFrame) -> DataFrame:
+def corrected_box_scores(box_feed: DataFrame, screened_games: DataFrame) -> DataFrame:
     """The latest accepted line of each game and identified player."""
-    lines = accepted_lines(box_feed, games).where("player_id IS NOT NULL")
+    lines = accepted_lines(box_feed, screened_games).where("player_id IS NOT NULL")
     return first_per_key(lines, LINE_KEY, ["arrival_no DESC"]).drop("arrival_no")
 
 
+def _sides(box_scores: DataFrame) -> DataFrame:
+    return box_scores.select(*GAME, "team").distinct()
+
+
 def game_teams(box_scores: DataFrame, teams: DataFrame) -> DataFrame:
     """The league teams with a line in each game, and the ids under which their shots are filed."""
-    played = box_scores.select(*GAME, "team").distinct()
-    return played.join(F.broadcast(teams), "team").select(*GAME, "team", "team_id")
+    return _sides(box_scores).join(F.broadcast(teams), "team").select(*GAME, "team", "team_id")
+
+
+def league_shots(shot_feed: DataFrame, teams: DataFrame, season: Season) -> DataFrame:
+    """The regular-season feed rows of league teams, with their ``team`` code."""
+    codes = F.broadcast(teams.select("team_id", "team"))
+    return regular_season(shot_feed, season).join(codes, "team_id")
 
 
-def shots_of_teams(shot_feed: DataFrame, sides: DataFrame, season: Season) -> DataFrame:
-    """The regular-season feed rows of the ``game_teams`` rows, with their ``team`` code."""
-    return regular_season(shot_feed, season).join(sides, [*GAME, "team_id"])
+def shots_with_lines(shots: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """The ``league_shots`` whose team has a line in that game."""
+    return shots.join(_sides(box_scores), [*GAME, "team"], "left_semi")
 
 
 def clean_shots(
-    shot_feed: DataFrame, sides: DataFrame, season: Season, key: Sequence[str] = SHOT_KEY
+    shots: DataFrame, box_scores: DataFrame, key: Sequence[str] = SHOT_KEY
 ) -> DataFrame:
-    """The first delivery of each shot by the ``game_teams`` rows."""
-    shots = first_per_key(shots_of_teams(shot_feed, sides, season), key)
-    return shots.withColumnRenamed("shot_made_flag", "shot_made").selectExpr(
+    """The first delivery of each of the ``league_shots`` whose team has a line in that game."""
+    first = first_per_key(shots_with_lines(shots, box_scores), key)
+    return first.withColumnRenamed("shot_made_flag", "shot_made").selectExpr(
         *schemas.SHOT_CHARTS.names
     )
 

@@ -14,33 +14,37 @@ FINISHED = 3
 GAME = ["game_id", "game_date"]
 
 
-def listed_polls(scoreboard: DataFrame, season: Season) -> DataFrame:
-    """The scoreboard rows that name a game on one of the season's days."""
-    in_range = F.col("game_date").between(season.first_day, season.last_day)
-    return scoreboard.where(in_range).where("gameid IS NOT NULL")
+def in_season(rows: DataFrame, season: Season) -> DataFrame:
+    """The rows that are dated on one of the season's days."""
+    return rows.where(f"game_date BETWEEN DATE '{season.first_day}' AND DATE '{season.last_day}'")
 
 
-def finished_polls(scoreboard: DataFrame, season: Season) -> DataFrame:
-    """The listed polls that show a game as finished. No other poll undoes them."""
-    return listed_polls(scoreboard, season).where(f"gamestatus = {FINISHED}")
+def listed_polls(scoreboard: DataFrame, season: Season) -> DataFrame:
+    """The scoreboard rows that name a game on one of the season's days."""
+    return in_season(scoreboard, season).where("gameid IS NOT NULL")
 
 
 def completed_games(scoreboard: DataFrame, season: Season) -> DataFrame:
-    """Each finished game with its tip-off time, under the first date on which it was finished."""
-    polls = finished_polls(scoreboard, season)
+    """Each finished game with its tip-off time, under the first date on which it was finished.
+
+    A stale poll that lands after the result doesn't undo it.
+    """
+    polls = listed_polls(scoreboard, season).where(f"gamestatus = {FINISHED}")
     first = first_per_key(polls, ["gameid"], ["game_date", "arrival_no"])
     return first.selectExpr("gameid AS game_id", "game_date", "gameet AS game_date_est")
 
 
 def of_games(feed: DataFrame, games: DataFrame, id_column: str = "game_id") -> DataFrame:
     """The feed rows that were fetched for one of the games, under that game's date."""
-    wanted = games.selectExpr(f"game_id AS {id_column}", "game_date")
-    return feed.join(wanted, [id_column, "game_date"], "left_semi")
+    wanted = games.selectExpr("game_id AS _id", "game_date AS _date")
+    return feed.join(wanted, F.expr(f"{id_column} = _id AND game_date = _date"), "left_semi")
 
 
-def new_games_only(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of games that have no stored row at all, under whatever date."""
-    return rows.join(stored.select("game_id").distinct(), "game_id", "left_anti")
+def mark_new_games(games: DataFrame, stored: DataFrame, flag: str) -> DataFrame:
+    """Add whether each game is without any stored row, under whatever date."""
+    known = stored.selectExpr("game_id AS _stored_id").distinct()
+    matched = games.join(known, F.expr("game_id = _stored_id"), "left")
+    return matched.selectExpr(*games.columns, f"_stored_id IS NULL AS {flag}")
 
 
 def season_days(spark: SparkSession, season: Season) -> DataFrame:

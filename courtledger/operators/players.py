@@ -81,10 +81,10 @@ def with_team_ratings(rows: DataFrame, teams: DataFrame, ratings: DataFrame) ->
     return with_team_details(rows, teams.join(ratings, "team_id"), "possessions", "def_rating")
 
 
-def averages(box_scores: DataFrame, player_info: DataFrame, team_info: DataFrame) -> DataFrame:
-    """Per-game means of each stint. ``team_name`` is the team in the player's biography."""
+def averages(stint_means: DataFrame, player_info: DataFrame, team_info: DataFrame) -> DataFrame:
+    """Stints with their ``MEANS`` and details. ``team_name`` is the one in the biography."""
     biography = ("headshot_url", "position", "jersey", "team_name")
-    rows = with_biography(stints(box_scores), player_info, *biography)
+    rows = with_biography(stint_means, player_info, *biography)
     return with_team_details(rows, team_info, "logo_url", "conference", "division").selectExpr(
         *STINT,
         *biography,
@@ -117,10 +117,10 @@ def impact(box_scores: DataFrame) -> DataFrame:
 
 
 def advanced_stats(
-    box_scores: DataFrame, player_info: DataFrame, team_info: DataFrame, ratings: DataFrame
+    stint_means: DataFrame, player_info: DataFrame, team_info: DataFrame, ratings: DataFrame
 ) -> DataFrame:
-    """Means and all 13 metrics of each stint. ``team_name`` is that of the stint's team."""
-    rows = with_team_ratings(stints(box_scores, MEANS | TOTALS), team_info, ratings)
+    """All 13 metrics of stints with ``MEANS`` and ``TOTALS``. ``team_name`` is the stint's."""
+    rows = with_team_ratings(stint_means, team_info, ratings)
     rows = with_team_details(rows, team_info, "team_name", "logo_url")
     return with_biography(rows, player_info, "headshot_url", "position").selectExpr(
         *STINT,
@@ -147,16 +147,19 @@ def season_highs(box_scores: DataFrame) -> DataFrame:
     return aggregate(box_scores, STINT, HIGHS)
 
 
-def with_opponent(box_scores: DataFrame, results: DataFrame, how: str = "inner") -> DataFrame:
-    """Each line once per result of its team in its game, with that result's ``opponent``."""
-    return box_scores.join(results.select("game_id", "team", "opponent"), ["game_id", "team"], how)
+def with_opponent(box_scores: DataFrame, results: DataFrame) -> DataFrame:
+    """Each line once per result of its team in its game, or once with a null ``opponent``."""
+    opponents = results.select("game_id", "team", "opponent")
+    return box_scores.join(opponents, ["game_id", "team"], "left")
 
 
 def versus_opponents(box_scores: DataFrame, results: DataFrame) -> DataFrame:
     """The means of each stint against each opponent."""
     means = {f"avg_{stat}": stat_mean(stat) for stat in (*MAIN_STATS, "min", "fg_pct")}
     lines = with_opponent(box_scores, results)
-    return aggregate(lines, [*STINT, "opponent"], {"games_played": "count(1)", **means})
+    splits = aggregate(lines, [*STINT, "opponent"], {"games_played": "count(opponent)", **means})
+    # Dropped only now: in an inner join, Spark may take the compressed lines for the smaller side.
+    return splits.where("games_played > 0")
 
 
 def rolling_means(

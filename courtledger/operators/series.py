@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate, extend, named
-from courtledger.functions.numbers import rounded
+from courtledger.functions.numbers import ratio, rounded
 from courtledger.sources.scratch import materialize
 
 # Session setting: a series of up to this many rows is never split.
@@ -80,9 +80,10 @@ class Series:
         means: Mapping[str, tuple[str, int]],
         sort: bool = False,
     ) -> DataFrame:
-        """Add rounded means over each row and those before it, given as ``name: (column, rows)``.
+        """Add rounded means of integer columns over each row and those before it.
 
-        With ``sort``, the result is sorted by the key and then in series order.
+        ``means`` gives each new column its source column and its number of rows. With ``sort``, the
+        result is sorted by the key and then in series order.
         """
         if hot is None:
             # Ranges of keys suit both the window and the sort, so they share one shuffle.
@@ -146,9 +147,19 @@ class Series:
 
 
 def _with_means(rows: DataFrame, window: str, means: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Means from differences of running totals, since Spark sums a sliding frame anew per row."""
+    running = {
+        f"_{total}_{column}": f"{total}({column}) OVER ({window} ROWS UNBOUNDED PRECEDING)"
+        for column, _ in means.values()
+        for total in ("sum", "count")
+    }
+
+    def in_frame(total: str, size: int) -> str:
+        return f"{total} - coalesce(lag({total}, {size:d}) OVER ({window}), 0)"
+
     exact = {
-        name: f"avg({column}) OVER ({window} ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW)"
+        name: ratio(in_frame(f"_sum_{column}", size), in_frame(f"_count_{column}", size))
         for name, (column, size) in means.items()
     }
     published = {name: rounded(name, 1) for name in means}
-    return extend(rows, exact).selectExpr(*rows.columns, *named(published))
+    return extend(extend(rows, running), exact).selectExpr(*rows.columns, *named(published))

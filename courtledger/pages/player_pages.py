@@ -107,7 +107,7 @@ def stat_vectors(primary_stints: DataFrame, stats: Sequence[str] = MAIN_STATS) -
 
 
 def _log_lines(box_scores: DataFrame, results: DataFrame) -> DataFrame:
-    lines = players.with_opponent(box_scores, results, "left")
+    lines = players.with_opponent(box_scores, results)
     return nan_to_null(lines.selectExpr("player_id", *_LOGGED))
 
 

@@ -21,14 +21,14 @@ def _chosen(choices: str, value: str) -> str:
     return f"((size({choices}) > 0) IS NOT TRUE OR array_contains({choices}, {value}))"
 
 
-def _matching(selections: DataFrame, shots: DataFrame, how: str = "inner") -> DataFrame:
+def _matching(selections: DataFrame, shots: DataFrame) -> DataFrame:
     """Each selection with its player's rows in the chosen months and zones."""
     condition = (
         f"player_id = shooter_id AND {_chosen('selected_zones', 'shot_zone_basic')} "
         f"AND {_chosen('selected_months', month_label('game_date'))}"
     )
     shots = shots.withColumnRenamed("player_id", "shooter_id")
-    return profile_selections(selections).join(shots, F.expr(condition), how)
+    return profile_selections(selections).join(shots, F.expr(condition))
 
 
 def _tallies(shots: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def filtered_shots(selections: DataFrame, shots: DataFrame) -> DataFrame:
 
 def summaries(selections: DataFrame, shots: DataFrame) -> DataFrame:
     """Each selection's totals, 0 without shots. The made-or-missed toggle doesn't apply."""
+    everyone = profile_selections(selections)
     totals = aggregate(
-        _matching(selections, _tallies(shots), "left"),
+        _matching(selections, _tallies(shots)).unionByName(everyone, allowMissingColumns=True),
         ["selection_id", "player_id"],
         {
             "attempts": "coalesce(sum(shots), 0)",

@@ -8,17 +8,19 @@ rerun: it finds its remaining work from what is stored.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from courtledger.operators import cleaning
-from courtledger.operators.games import completed_games, finished_polls, new_games_only
+from courtledger.operators.games import GAME, completed_games, in_season, mark_new_games
 from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
+from courtledger.sources.scratch import materialize_measured
+from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,9 +33,17 @@ TABLES_OF_FEED = {
 }
 GAME_FEEDS = tuple(TABLES_OF_FEED)
 
+# Which finished games belong in each table. A rejected game keeps its summary.
+_BELONGS_IN = {
+    "box_scores": "reason IS NULL",
+    "shot_charts": "reason IS NULL",
+    "rejected_games": "reason IS NOT NULL",
+    "game_summary": "true",
+}
+
 
 def _finished_games(feeds: Feeds, season: Season) -> DataFrame:
-    return completed_games(feeds.read("scoreboard_feed"), season)
+    return completed_games(feeds.read("scoreboard_feed"), season).select(*GAME)
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
@@ -41,42 +51,59 @@ def _clustered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "game_id").sortWithinPartitions("game_date", "game_id")
 
 
-def _load_table(
-    feeds: Feeds, warehouse: Warehouse, season: Season, name: str, feed_rows: DataFrame
-) -> int:
-    table = warehouse.table(name)
-    games = new_games_only(_finished_games(feeds, season), table.read())
-    match name:
-        case "box_scores":
-            rows = cleaning.clean_box_scores(feed_rows, games)
-        case "rejected_games":
-            rows = cleaning.rejected_games(feed_rows, games)
-        case "game_summary":
-            rows = cleaning.clean_game_summaries(feed_rows, games)
-        case "shot_charts":
-            # The teams come from the landed lines, not from box_scores, so no table waits for another.
-            lines = cleaning.clean_box_scores(feeds.read("box_feed"), games)
-            sides = cleaning.game_teams(lines, feeds.read("league_teams"))
-            rows = cleaning.clean_shots(feed_rows, sides, season)
-    added = table.append(_clustered(rows), new_games=True)
-    level = logging.WARNING if name == "rejected_games" and added else logging.INFO
-    log.log(level, "Added %d rows to %s", added, table.path)
-    return added
+def _missing_games(games: DataFrame, tables: Mapping[str, Table]) -> dict[str, DataFrame]:
+    """The games that each table should have but lacks; tables that lack none are left out.
+
+    The list is made once for all tables and written down. Spark then knows its size, and joins a
+    short one, such as a day's, to the feeds without shuffling them.
+    """
+    for name, table in tables.items():
+        games = mark_new_games(games, table.read(), f"new_to_{name}")
+    missing = {name: f"new_to_{name} AND {_BELONGS_IN[name]}" for name in tables}
+    games, counts = materialize_measured(
+        games.where(" OR ".join(missing.values())),
+        {name: f"count_if({condition})" for name, condition in missing.items()},
+    )
+    return {name: games.where(condition) for name, condition in missing.items() if counts[name]}
 
 
 def load_feed_rows(
-    feeds: Feeds, warehouse: Warehouse, season: Season, rows_by_feed: dict[str, DataFrame]
+    feeds: Feeds, warehouse: Warehouse, season: Season, rows_by_feed: Mapping[str, DataFrame]
 ) -> dict[str, int]:
     """Store the new finished games among feed rows, and return the rows added per table.
 
     The rows must hold whole games, since a game with any stored row is skipped from then on.
     """
-    loads = {
-        name: partial(_load_table, feeds, warehouse, season, name, feed_rows)
-        for feed, feed_rows in rows_by_feed.items()
-        for name in TABLES_OF_FEED[feed]
-    }
-    return run_concurrently(warehouse.spark, loads)
+    tables = {name: warehouse.table(name) for feed in rows_by_feed for name in TABLES_OF_FEED[feed]}
+
+    def landed(feed: str) -> DataFrame:
+        return in_season(rows_by_feed[feed] if feed in rows_by_feed else feeds.read(feed), season)
+
+    def load(name: str, games: DataFrame) -> int:
+        match name:
+            case "box_scores":
+                rows = cleaning.clean_box_scores(landed("box_feed"), games)
+            case "rejected_games":
+                rows = cleaning.rejected_games(games)
+            case "game_summary":
+                rows = cleaning.clean_game_summaries(landed("summary_feed"), games)
+            case "shot_charts":
+                # Shots follow the landed lines, not the stored ones, so no table waits for another.
+                lines = cleaning.clean_box_scores(landed("box_feed"), games)
+                shots = cleaning.league_shots(landed("shot_feed"), feeds.read("league_teams"), season)
+                rows = cleaning.clean_shots(shots, lines)
+        return tables[name].append(_clustered(rows), new_games=True)
+
+    finished = _finished_games(feeds, season)
+    if set(tables) != {"game_summary"}:
+        finished = cleaning.screen_games(finished, landed("box_feed"))
+    missing = _missing_games(finished, tables)
+    jobs = {name: partial(load, name, games) for name, games in missing.items()}
+    added = dict.fromkeys(tables, 0) | run_concurrently(warehouse.spark, jobs)
+    log.info("Rows added for %s to %s: %s", season.first_day, season.last_day, added)
+    if rejected := added.get("rejected_games"):
+        log.warning("%d games were rejected; see %s", rejected, tables["rejected_games"].path)
+    return added
 
 
 def backfill(
@@ -84,11 +111,8 @@ def backfill(
 ) -> dict[str, int]:
     """Load the games finished on the season's days from all feeds, or ``only`` some.
 
-    Returns the rows added per table. Without finished games, nothing is written.
+    Returns the rows added per table. A table without new games is not touched.
     """
-    if finished_polls(feeds.read("scoreboard_feed"), season).isEmpty():
-        log.info("No games were finished from %s to %s", season.first_day, season.last_day)
-        return {name: 0 for feed in only for name in TABLES_OF_FEED[feed]}
     return load_feed_rows(feeds, warehouse, season, {feed: feeds.read(feed) for feed in only})
 
 
@@ -108,8 +132,10 @@ def append_unchecked(feeds: Feeds, warehouse: Warehouse, season: Season) -> int:
 
     Unlike the other jobs, this one adds the same rows again when it is rerun.
     """
-    lines = cleaning.accepted_lines(feeds.read("box_feed"), _finished_games(feeds, season))
-    added = warehouse.table("box_scores").append(lines.drop("arrival_no"))
+    box_feed = in_season(feeds.read("box_feed"), season)
+    games = cleaning.screen_games(_finished_games(feeds, season), box_feed)
+    lines = cleaning.accepted_lines(box_feed, games).drop("arrival_no")
+    added = warehouse.table("box_scores").append(lines)
     log.info("Appended %d unchecked lines to box_scores", added)
     return added
 
@@ -119,7 +145,9 @@ def apply_corrections(feeds: Feeds, warehouse: Warehouse, season: Season) -> int
 
     This applies corrections and completes half-stored games, both of which a load skips.
     """
-    changes = cleaning.corrected_box_scores(feeds.read("box_feed"), _finished_games(feeds, season))
+    box_feed = in_season(feeds.read("box_feed"), season)
+    games = cleaning.screen_games(_finished_games(feeds, season), box_feed)
+    changes = cleaning.corrected_box_scores(box_feed, games)
     merged = warehouse.table("box_scores").merge(_clustered(changes), cleaning.LINE_KEY)
     log.info("Merged %d lines into box_scores", merged)
     return merged

@@ -18,15 +18,14 @@ log = logging.getLogger(__name__)
 def sort_lines(lines: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Add each line to box_records, shot_records or quarantine, and count the rows added to each.
 
-    Lines are parsed once for all three. Those whose ``arrival_no`` is stored already are skipped.
+    Lines are parsed once for all three. A table skips the files that it has lines of already.
     """
     checked = materialize(landed.check_lines(lines))
 
     def add(name: str, rows: DataFrame) -> int:
         table = warehouse.table(name)
-        if table.exists:
-            rows = rows.join(table.read(), "arrival_no", "left_anti")
-        return table.append(rows)
+        sorted_files = table.read().select("file_name").distinct()
+        return table.append(rows.join(sorted_files, "file_name", "left_anti"))
 
     outputs = {
         "box_records": landed.box_records(checked),

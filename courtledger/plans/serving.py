@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from courtledger.functions.columns import extend
 from courtledger.operators.league import league_only
 from courtledger.pages.overview import primary_stints
-from courtledger.plans.views import VIEWS
+from courtledger.plans.views import SeasonViews
 from courtledger.session import run_concurrently
 from courtledger.sources.warehouse import SeasonTables, Warehouse
 
@@ -40,11 +40,11 @@ _SERVED_WHOLE = ("team_advanced_season", "league_standings")
 SERVING_TABLES = (*_BEST_STINT_BY, *_LEAGUE_COLUMNS, *_SERVED_WHOLE)
 
 
-def serving_rows(tables: SeasonTables, name: str) -> DataFrame:
+def serving_rows(views: SeasonViews, name: str) -> DataFrame:
     """The rows of a serving table. Guests are left out last, so games against them still count."""
     if name in _SERVED_WHOLE:
-        return tables.read(name)
-    view, teams = VIEWS[name](tables), tables.read("team_info")
+        return views.table(name)
+    view, teams = views.rows(name), views.table("team_info")
     if name in _BEST_STINT_BY:
         return primary_stints(view, teams, _BEST_STINT_BY[name])
     return league_only(view, teams, *_LEAGUE_COLUMNS[name])
@@ -52,9 +52,11 @@ def serving_rows(tables: SeasonTables, name: str) -> DataFrame:
 
 def publish_dashboard(tables: SeasonTables, serving: Warehouse) -> dict[str, int]:
     """Replace all serving tables, and return their numbers of rows."""
+    views = SeasonViews(tables)
+    views.share_work()
 
     def publish(name: str) -> int:
-        return serving.table(name).replace(serving_rows(tables, name))
+        return serving.table(name).replace(serving_rows(views, name))
 
     jobs = {name: partial(publish, name) for name in SERVING_TABLES}
     counts = run_concurrently(serving.spark, jobs)
@@ -76,7 +78,7 @@ def serve(
     copy = cache.table(name)
     built = copy.notes.get("built_second")
     if built is None or now - built >= max_age:
-        rows = extend(serving_rows(tables, name), {"built_second": f"{now:d}L"})
+        rows = extend(serving_rows(SeasonViews(tables), name), {"built_second": f"{now:d}L"})
         copy.replace(rows, built_second=now)
         log.info("Rebuilt %s at second %d", name, now)
     return copy.read()

@@ -1,9 +1,9 @@
-"""The named views over a season's tables, each in the order in which it is presented."""
+"""The named views over a season's tables."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from functools import cache, cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,117 +11,137 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators import players, shots, teams
+from courtledger.session import run_concurrently
+from courtledger.sources.scratch import materialize
 from courtledger.sources.warehouse import SeasonTables
 
 log = logging.getLogger(__name__)
 
 CREATED, FAILED = "created", "failed"
 
-
-def team_game_results(tables: SeasonTables) -> DataFrame:
-    """Each team's totals, opponent and result in each game."""
-    return teams.game_results(tables.read("box_scores"))
-
-
-def team_records(tables: SeasonTables) -> DataFrame:
-    """Each team's record, scoring margin and shooting, best first."""
-    records = teams.records(team_game_results(tables), tables.read("team_info"))
-    return records.orderBy(F.desc("win_pct"), "team")
-
-
-def team_monthly_stats(tables: SeasonTables) -> DataFrame:
-    """Each team's record, scoring and shooting by calendar month."""
-    months = teams.monthly_stats(team_game_results(tables), tables.read("team_info"))
-    return months.orderBy("team", "month")
-
-
-def team_vs_team(tables: SeasonTables) -> DataFrame:
-    """Each team's record and scoring against each opponent."""
-    pairings = teams.versus_teams(team_game_results(tables), tables.read("team_info"))
-    return pairings.orderBy("team", "opponent")
+# Each view comes after those that it builds on.
+VIEW_NAMES = (
+    "team_game_results",
+    "team_records",
+    "team_monthly_stats",
+    "team_vs_team",
+    "team_advanced_stats",
+    "player_averages",
+    "player_advanced_stats",
+    "player_consistency",
+    "player_season_highs",
+    "player_vs_opponent",
+    "player_rolling_averages",
+    "team_shot_zones",
+    "team_shot_distribution",
+    "game_shot_zones",
+)
+
+# The order in which a view is presented; a minus sign means descending.
+_ORDER = {
+    "team_records": ("-win_pct", "team"),
+    "team_monthly_stats": ("team", "month"),
+    "team_vs_team": ("team", "opponent"),
+    "team_advanced_stats": ("-avg_pts_paint", "team"),
+    "player_vs_opponent": ("player_name", "-avg_pts", "opponent", "player_id", "team"),
+    "team_shot_zones": ("team", "-attempts", *shots.ZONE),
+    "team_shot_distribution": ("team",),
+    "game_shot_zones": ("-game_date", "team", "game_id"),
+}
 
 
-def team_advanced_stats(tables: SeasonTables) -> DataFrame:
-    """Each team's means of the summary measures, by points in the paint."""
-    means = teams.advanced_stats(tables.read("game_summary"), tables.read("team_info"))
-    return means.orderBy(F.desc("avg_pts_paint"), "team")
+class SeasonViews:
+    """Each view as a method, unsorted for further use, over one reading of the tables."""
 
+    def __init__(self, tables: SeasonTables) -> None:
+        self.spark = tables.spark
+        self.table = cache(tables.read)
 
-def player_averages(tables: SeasonTables) -> DataFrame:
-    """Each player's per-game averages with each team, with biography and team details."""
-    return players.averages(
-        tables.read("box_scores"), tables.read("player_info"), tables.read("team_info")
-    )
+    @cached_property
+    def _results(self) -> DataFrame:
+        return teams.game_results(self.table("box_scores"))
 
+    @cached_property
+    def _stints(self) -> DataFrame:
+        return players.stints(self.table("box_scores"), players.MEANS | players.TOTALS)
 
-def player_advanced_stats(tables: SeasonTables) -> DataFrame:
-    """Each player's averages with each team, and 13 efficiency, usage and impact metrics."""
-    return players.advanced_stats(
-        tables.read("box_scores"),
-        tables.read("player_info"),
-        tables.read("team_info"),
-        tables.read("team_advanced_season"),
-    )
+    def share_work(self) -> None:
+        """Compute once what seven of the views build on. Worth it before reading most of them."""
+        shared = {"results": self._results, "stints": self._stints}
+        jobs = {name: partial(materialize, rows) for name, rows in shared.items()}
+        self._results, self._stints = run_concurrently(self.spark, jobs).values()
 
+    def rows(self, name: str) -> DataFrame:
+        """The named view."""
+        if name not in VIEW_NAMES:
+            raise KeyError(f"There is no view {name}")
+        return getattr(self, name)()
 
-def player_consistency(tables: SeasonTables) -> DataFrame:
-    """How much each player's points, rebounds and assists vary from game to game."""
-    return players.consistency(tables.read("box_scores"))
+    def presented(self, name: str) -> DataFrame:
+        """The named view in the order in which readers see it."""
+        order = [F.desc(item[1:]) if item[0] == "-" else item for item in _ORDER.get(name, ())]
+        return self.rows(name).orderBy(*order) if order else self.rows(name)
 
+    def team_game_results(self) -> DataFrame:
+        """Each team's totals, opponent and result in each game."""
+        return self._results
 
-def player_season_highs(tables: SeasonTables) -> DataFrame:
-    """Each player's best single-game figures with each team."""
-    return players.season_highs(tables.read("box_scores"))
+    def team_records(self) -> DataFrame:
+        """Each team's record, scoring margin and shooting."""
+        return teams.records(self._results, self.table("team_info"))
 
+    def team_monthly_stats(self) -> DataFrame:
+        """Each team's record, scoring and shooting by calendar month."""
+        return teams.monthly_stats(self._results, self.table("team_info"))
 
-def player_vs_opponent(tables: SeasonTables) -> DataFrame:
-    """Each player's averages against each opponent, highest scoring first."""
-    splits = players.versus_opponents(tables.read("box_scores"), team_game_results(tables))
-    return splits.orderBy("player_name", F.desc("avg_pts"), "opponent", "player_id", "team")
+    def team_vs_team(self) -> DataFrame:
+        """Each team's record and scoring against each opponent."""
+        return teams.versus_teams(self._results, self.table("team_info"))
 
+    def team_advanced_stats(self) -> DataFrame:
+        """Each team's means of the summary measures."""
+        return teams.advanced_stats(self.table("game_summary"), self.table("team_info"))
 
-def player_rolling_averages(tables: SeasonTables) -> DataFrame:
-    """Every line with trailing 5, 10 and 15-game means, by name and date."""
-    return players.rolling_averages(tables.read("box_scores"))
+    def player_averages(self) -> DataFrame:
+        """Each player's per-game averages with each team, with biography and team details."""
+        return players.averages(self._stints, self.table("player_info"), self.table("team_info"))
 
+    def player_advanced_stats(self) -> DataFrame:
+        """Each player's averages with each team, and 13 efficiency, usage and impact metrics."""
+        return players.advanced_stats(
+            self._stints,
+            self.table("player_info"),
+            self.table("team_info"),
+            self.table("team_advanced_season"),
+        )
 
-def team_shot_zones(tables: SeasonTables) -> DataFrame:
-    """Each team's shooting in each court zone, busiest first."""
-    zones = shots.team_zones(tables.read("shot_charts"))
-    return zones.orderBy("team", F.desc("attempts"), *shots.ZONE)
+    def player_consistency(self) -> DataFrame:
+        """How much each player's points, rebounds and assists vary from game to game."""
+        return players.consistency(self.table("box_scores"))
 
+    def player_season_highs(self) -> DataFrame:
+        """Each player's best single-game figures with each team."""
+        return players.season_highs(self.table("box_scores"))
 
-def team_shot_distribution(tables: SeasonTables) -> DataFrame:
-    """The share of each team's attempts that comes from each zone."""
-    return shots.team_distribution(tables.read("shot_charts")).orderBy("team")
+    def player_vs_opponent(self) -> DataFrame:
+        """Each player's averages against each opponent."""
+        return players.versus_opponents(self.table("box_scores"), self._results)
 
+    def player_rolling_averages(self) -> DataFrame:
+        """Every line with trailing 5, 10 and 15-game means. It comes by name and date anyway."""
+        return players.rolling_averages(self.table("box_scores"))
 
-def game_shot_zones(tables: SeasonTables) -> DataFrame:
-    """Each team's shooting in each game and court zone, newest first."""
-    zones = shots.game_zones(tables.read("shot_charts"))
-    return zones.orderBy(F.desc("game_date"), "team", "game_id")
+    def team_shot_zones(self) -> DataFrame:
+        """Each team's shooting in each court zone."""
+        return shots.team_zones(self.table("shot_charts"))
 
+    def team_shot_distribution(self) -> DataFrame:
+        """The share of each team's attempts that comes from each zone."""
+        return shots.team_distribution(self.table("shot_charts"))
 
-# Each view comes after those that it builds on.
-VIEWS: dict[str, Callable[[SeasonTables], DataFrame]] = {
-    view.__name__: view
-    for view in (
-        team_game_results,
-        team_records,
-        team_monthly_stats,
-        team_vs_team,
-        team_advanced_stats,
-        player_averages,
-        player_advanced_stats,
-        player_consistency,
-        player_season_highs,
-        player_vs_opponent,
-        player_rolling_averages,
-        team_shot_zones,
-        team_shot_distribution,
-        game_shot_zones,
-    )
-}
+    def game_shot_zones(self) -> DataFrame:
+        """Each team's shooting in each game and court zone."""
+        return shots.game_zones(self.table("shot_charts"))
 
 
 def register_views(tables: SeasonTables) -> dict[str, str]:
@@ -130,10 +150,10 @@ def register_views(tables: SeasonTables) -> dict[str, str]:
     A view shows the tables as they are now, so register again after a load. One that can't be
     defined is logged and unregistered, and doesn't stop the others.
     """
-    statuses = {}
-    for name, view in VIEWS.items():
+    views, statuses = SeasonViews(tables), {}
+    for name in VIEW_NAMES:
         try:
-            view(tables).createOrReplaceTempView(name)
+            views.presented(name).createOrReplaceTempView(name)
             statuses[name] = CREATED
         except (PySparkException, Py4JJavaError, OSError, ValueError):
             log.exception("Could not define the view %s", name)

@@ -8,6 +8,7 @@ from courtledger import schemas
 from courtledger.operators import cleaning, dimensions, players
 from courtledger.operators.games import completed_games
 from courtledger.pages.overview import primary_stints
+from courtledger.plans.views import SeasonViews
 from courtledger.season import DEFAULT_SEASON, Season
 from courtledger.sources.feeds import Feeds
 from courtledger.sources.scratch import scratch_path
@@ -23,6 +24,7 @@ class Dataset:
         self.spark = spark
         self.season = season
         self.feeds = Feeds(spark, data_dir)
+        self.views = SeasonViews(self)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table or a feed."""
@@ -47,6 +49,18 @@ class Dataset:
         """The season's finished games."""
         return completed_games(self.read("scoreboard_feed"), self.season)
 
+    def screened_games(self) -> DataFrame:
+        """The finished games, with a reason for those whose lines can't be accepted."""
+        return cleaning.screen_games(self.games(), self.read("box_feed"))
+
+    def feed_lines(self) -> DataFrame:
+        """The cleaned box-score lines of the finished games, stored already or not."""
+        return cleaning.clean_box_scores(self.read("box_feed"), self.screened_games())
+
+    def feed_shots(self) -> DataFrame:
+        """The shot feed's regular-season rows of league teams."""
+        return cleaning.league_shots(self.read("shot_feed"), self.read("league_teams"), self.season)
+
     def players(self) -> DataFrame:
         """The averages of each name's main league stint."""
         return primary_stints(players.stints(self.read("box_scores")), self.read("league_teams"))

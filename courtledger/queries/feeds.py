@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger import schemas
 from courtledger.functions.columns import extend
 from courtledger.functions.text import minutes_played, minutes_status
 from courtledger.operators import audits, cleaning, dimensions, games
@@ -11,6 +12,7 @@ from courtledger.plans import quarantine
 from courtledger.plans.snapshots import report
 from courtledger.queries.dataset import Dataset
 from courtledger.sources import landed
+from courtledger.sources.scratch import materialize
 
 
 def read_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def completed_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_games_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished games without any stored line: those that the next load will try."""
     data = Dataset(spark, data_dir)
-    return games.new_games_only(data.games(), data.read("box_scores"))
+    marked = games.mark_new_games(data.games(), data.read("box_scores"), "is_new")
+    return marked.where("is_new").drop("is_new")
 
 
 def backfill_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,35 +53,34 @@ def parse_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished games that no load accepts, with the reason and an offending value."""
-    data = Dataset(spark, data_dir)
-    return cleaning.rejected_games(data.read("box_feed"), data.games())
+    return cleaning.rejected_games(Dataset(spark, data_dir).screened_games())
 
 
 def clean_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed line per finished game and player who played. Rejected games are reported."""
     data = Dataset(spark, data_dir)
-    feed, finished = data.read("box_feed"), data.games()
-    report(data.sandbox(), "rejected_games", cleaning.rejected_games(feed, finished))
-    return cleaning.clean_box_scores(feed, finished)
+    screened = materialize(data.screened_games())
+    report(data.sandbox(), "rejected_games", cleaning.rejected_games(screened))
+    return cleaning.clean_box_scores(data.read("box_feed"), screened)
 
 
 def game_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league teams of each finished game, with the ids under which their shots are filed."""
     data = Dataset(spark, data_dir)
-    lines = cleaning.clean_box_scores(data.read("box_feed"), data.games())
-    return cleaning.game_teams(lines, data.read("league_teams"))
+    return cleaning.game_teams(data.feed_lines(), data.read("league_teams"))
 
 
 def read_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw regular-season attempts of league teams in finished games, repeats included."""
     data = Dataset(spark, data_dir)
-    return cleaning.shots_of_teams(data.read("shot_feed"), game_teams(spark, data_dir), data.season)
+    shots = cleaning.shots_with_lines(data.feed_shots(), data.feed_lines())
+    return shots.selectExpr(*schemas.SHOT_FEED.names, "team")
 
 
 def clean_shots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regular-season shots of league teams in finished games, each once and with a team code."""
     data = Dataset(spark, data_dir)
-    return cleaning.clean_shots(data.read("shot_feed"), game_teams(spark, data_dir), data.season)
+    return cleaning.clean_shots(data.feed_shots(), data.feed_lines())
 
 
 def clean_game_summary(spark: SparkSession, data_dir: str) -> DataFrame:

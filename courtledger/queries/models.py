@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.models import forecast, identity, plus_minus, shot_quality, styles, team_strength
-from courtledger.plans import views
 from courtledger.queries.dataset import Dataset
 
 # Predictive models learn from the games before this day, and predict the others.
@@ -18,7 +17,7 @@ HOLD_OUT_FROM = date(2026, 3, 1)
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league team's scoring margin, adjusted for the strength of its opponents."""
     data = Dataset(spark, data_dir)
-    return team_strength.strength_ratings(views.team_game_results(data), data.read("league_teams"))
+    return team_strength.strength_ratings(data.views.team_game_results(), data.read("league_teams"))
 
 
 def adjusted_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.operators import distributions, players
 from courtledger.pages import overview, player_pages, reports
-from courtledger.plans import views
 from courtledger.queries.dataset import Dataset
 
 
 def player_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's per-game averages with each team, with biography and team details."""
-    return views.player_averages(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("player_averages")
 
 
 def player_advanced_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's averages with each team, and 13 efficiency, usage and impact metrics."""
-    return views.player_advanced_stats(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("player_advanced_stats")
 
 
 def player_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,22 +39,22 @@ def impact_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each player's points, rebounds and assists vary from game to game."""
-    return views.player_consistency(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("player_consistency")
 
 
 def player_season_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's best single-game figures with each team."""
-    return views.player_season_highs(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("player_season_highs")
 
 
 def player_vs_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's averages against each opposing team."""
-    return views.player_vs_opponent(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("player_vs_opponent")
 
 
 def player_rolling_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the trailing 5, 10 and 15-game means of points, rebounds and assists."""
-    return views.player_rolling_averages(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("player_rolling_averages")
 
 
 def primary_stint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.picker_options(
         data.read("box_scores"),
         data.read("shot_charts"),
-        views.team_game_results(data),
+        data.views.team_game_results(),
         data.read("league_teams"),
     )
 
@@ -128,14 +127,14 @@ def player_stat_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's lines with the opponent, numbered from the newest."""
     data = Dataset(spark, data_dir)
-    return player_pages.game_logs(data.read("box_scores"), views.team_game_results(data))
+    return player_pages.game_logs(data.read("box_scores"), data.views.team_game_results())
 
 
 def game_log_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten game-log rows that each reader asked for, and the number of pages."""
     data = Dataset(spark, data_dir)
     return player_pages.game_log_pages(
-        data.read("page_selections"), data.read("box_scores"), views.team_game_results(data)
+        data.read("page_selections"), data.read("box_scores"), data.views.team_game_results()
     )
 
 
@@ -155,5 +154,5 @@ def player_opponent_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's averages against league opponents, numbered from the highest scoring."""
     data = Dataset(spark, data_dir)
     return player_pages.opponent_splits(
-        data.read("box_scores"), views.team_game_results(data), data.read("league_teams")
+        data.read("box_scores"), data.views.team_game_results(), data.read("league_teams")
     )

@@ -60,9 +60,11 @@ def load_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_game_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The game summaries after their first load, and after a rerun that adds nothing."""
+    """The game summaries as their first load stores them."""
     data = Dataset(spark, data_dir)
-    return _loaded_twice(data, data.sandbox(), "summary_feed", "game_summary")
+    warehouse = data.sandbox()
+    loads.backfill(data.feeds, warehouse, data.season, only=["summary_feed"])
+    return warehouse.read("game_summary")
 
 
 def load_shots(spark: SparkSession, data_dir: str) -> DataFrame:

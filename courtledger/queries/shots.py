@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.operators import distributions, shots
 from courtledger.pages import shot_charts
-from courtledger.plans import views
 from courtledger.queries.dataset import Dataset
 
 
 def team_shot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's attempts, makes, accuracy and mean distance in each court zone."""
-    return views.team_shot_zones(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("team_shot_zones")
 
 
 def team_shot_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each team's attempts that come from each of six zones."""
-    return views.team_shot_distribution(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("team_shot_distribution")
 
 
 def game_shot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, makes and accuracy for each game, team and court zone."""
-    return views.game_shot_zones(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("game_shot_zones")
 
 
 def approx_shot_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

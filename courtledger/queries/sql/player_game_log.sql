@@ -1,15 +1,10 @@
-WITH lines AS (
-    SELECT player_id, box_scores.game_date, game_id, team, opponent, nullif(min, 'NaN') AS min,
-           fgm, fga, nullif(fg_pct, 'NaN') AS fg_pct, fg3m, fg3a, nullif(fg3_pct, 'NaN') AS fg3_pct,
-           ftm, fta, nullif(ft_pct, 'NaN') AS ft_pct, pts, reb, ast, stl, blk, tov
-    FROM box_scores LEFT JOIN {{team_game_results}} USING (game_id, team)
-    WHERE player_id IS NOT NULL
-)
 SELECT player_id,
        row_number() OVER (
            PARTITION BY player_id
-           ORDER BY game_date DESC, game_id, team, opponent, min, fgm, fga, fg_pct,
+           ORDER BY lines.game_date DESC, game_id, team, opponent, min, fgm, fga, fg_pct,
                     fg3m, fg3a, fg3_pct, ftm, fta, ft_pct, pts, reb, ast, stl, blk, tov
        ) AS game_no,
-       * EXCLUDE (player_id)
-FROM lines
+       lines.game_date, game_id, team, opponent, min, fgm, fga, fg_pct,
+       fg3m, fg3a, fg3_pct, ftm, fta, ft_pct, pts, reb, ast, stl, blk, tov
+FROM {{lines_without_nan}} AS lines LEFT JOIN {{team_game_results}} USING (game_id, team)
+WHERE player_id IS NOT NULL

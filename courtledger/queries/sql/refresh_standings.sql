@@ -1,7 +1,8 @@
 SELECT teamid, teamcity, teamname, teamslug, conference, conferencerecord, playoffrank,
-       clinchindicator, division, divisionrecord, divisionrank, nullif(winpct, 'NaN') AS winpct,
+       clinchindicator, division, divisionrecord, divisionrank,
+       IF(isnan(winpct), NULL, winpct) AS winpct,
        leaguerank, record, home, road, l10, ot, threeptsorless, tenptsormore,
-       COLUMNS('streak$'), nullif(COLUMNS('gamesback$'), 'NaN'),
+       COLUMNS('streak$'), IF(isnan(COLUMNS('gamesback$')), NULL, COLUMNS('gamesback$')),
        COLUMNS('^clinched'), eliminatedconference, season
 FROM standings_feed
 WHERE season = '2025-26'

@@ -1,7 +1,6 @@
 SELECT player_name, player_id, team, count(DISTINCT game_id) AS games_played,
-       round(avg(nullif(COLUMNS('^(min|pts|reb|ast|stl|blk|tov|f[gt]3?[ma])$')::DOUBLE, 'NaN'))
-             ::DECIMAL(38, 10), 1)::DOUBLE,
-       round(avg(nullif(COLUMNS('_pct$'), 'NaN'))::DECIMAL(38, 12), 3)::DOUBLE,
-       sum(nullif(COLUMNS('^(min|fga|fta|tov)$')::DOUBLE, 'NaN')) AS "total_\1"
-FROM box_scores
+       round(avg(COLUMNS('^(min|pts|reb|ast|stl|blk|tov|f[gt]3?[ma])$'))::DECIMAL(38, 10), 1)::DOUBLE,
+       round(avg(COLUMNS('_pct$'))::DECIMAL(38, 12), 3)::DOUBLE,
+       sum(COLUMNS('^(min|fga|fta|tov)$'))::DOUBLE AS "total_\1"
+FROM {{lines_without_nan}}
 GROUP BY player_name, player_id, team

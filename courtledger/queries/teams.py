@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators import cleaning, distributions, teams
 from courtledger.pages import overview, team_pages
-from courtledger.plans import serving, views
+from courtledger.plans import serving
 from courtledger.queries.dataset import Dataset
 
 
@@ -18,32 +18,32 @@ def team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's totals, opponent and result in each game."""
-    return views.team_game_results(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("team_game_results")
 
 
 def league_game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game results between two league teams, as the dashboard loads them."""
-    return serving.serving_rows(Dataset(spark, data_dir), "team_game_results")
+    return serving.serving_rows(Dataset(spark, data_dir).views, "team_game_results")
 
 
 def team_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's wins, losses, scoring margin and shooting, best first."""
-    return views.team_records(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("team_records")
 
 
 def team_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record, scoring and shooting by calendar month."""
-    return views.team_monthly_stats(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("team_monthly_stats")
 
 
 def team_vs_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's record and scoring against each opponent."""
-    return views.team_vs_team(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("team_vs_team")
 
 
 def team_advanced_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's means of paint, fast-break and bench points and the other summary measures."""
-    return views.team_advanced_stats(Dataset(spark, data_dir))
+    return Dataset(spark, data_dir).views.presented("team_advanced_stats")
 
 
 def team_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,27 +67,24 @@ def conference_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every league team's page: record, shooting, scoring sources and season ratings."""
     data = Dataset(spark, data_dir)
-    team_info = data.read("team_info")
     return team_pages.profiles(
-        teams.records(views.team_game_results(data), team_info),
-        teams.advanced_stats(data.read("game_summary"), team_info),
+        data.views.team_records(),
+        data.views.team_advanced_stats(),
         data.read("team_advanced_season"),
-        team_info,
+        data.read("league_teams"),
     )
 
 
 def team_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every league team's monthly results, numbered in calendar order."""
     data = Dataset(spark, data_dir)
-    team_info = data.read("team_info")
-    months = teams.monthly_stats(views.team_game_results(data), team_info)
-    return team_pages.month_trends(months, team_info)
+    return team_pages.month_trends(data.views.team_monthly_stats(), data.read("league_teams"))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wins and the mean margin between every two league teams that met."""
     data = Dataset(spark, data_dir)
-    return team_pages.head_to_head(views.team_game_results(data), data.read("league_teams"))
+    return team_pages.head_to_head(data.views.team_game_results(), data.read("league_teams"))
 
 
 def head_to_head_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +96,12 @@ def head_to_head_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two league teams on 14 season stats, with the better side and the relative gap."""
     data = Dataset(spark, data_dir)
-    team_info = data.read("team_info")
-    records = teams.records(views.team_game_results(data), team_info)
-    return team_pages.compare_records(records, team_info)
+    return team_pages.compare_records(data.views.team_records(), data.read("league_teams"))
 
 
 def compare_teams_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two league teams on eight season ratings, with the better side and the relative gap."""
     data = Dataset(spark, data_dir)
     return team_pages.compare_ratings(
-        data.read("team_advanced_season"), views.team_game_results(data), data.read("league_teams")
+        data.read("team_advanced_season"), data.views.team_game_results(), data.read("league_teams")
     )

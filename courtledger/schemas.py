@@ -54,7 +54,7 @@ _ATTEMPT = (
 
 # One line of a landed text file.
 
-BOX_RECORD = StructType(
+BOX_LINE = StructType(
     _GAME_DATE
     + _text("gameid teamtricode")
     + _long("personid")
@@ -67,15 +67,15 @@ BOX_RECORD = StructType(
     + _long("freethrowsmade freethrowsattempted")
     + _double("freethrowspercentage")
 )
-SHOT_RECORD = StructType(_ATTEMPT + _long("shot_made_flag") + _text("season season_type"))
+SHOT_LINE = StructType(_ATTEMPT + _long("shot_made_flag") + _text("season season_type"))
 
 # Feeds. arrival_no is a row's place in landing order; rows that share it are copies.
 
 SCOREBOARD_FEED = StructType(
     _ARRIVAL + _GAME_DATE + _text("gameid") + _long("gamestatus") + _text("gameet")
 )
-BOX_FEED = StructType(_ARRIVAL + BOX_RECORD.fields)
-SHOT_FEED = StructType(_ARRIVAL + SHOT_RECORD.fields)
+BOX_FEED = StructType(_ARRIVAL + BOX_LINE.fields)
+SHOT_FEED = StructType(_ARRIVAL + SHOT_LINE.fields)
 SUMMARY_FEED = StructType(
     _ARRIVAL
     + _GAME
@@ -175,3 +175,41 @@ TEAM_ADVANCED_SEASON = StructType(
     + _double("pie")
     + _text("season")
 )
+
+# Tables of the quarantine job.
+
+_ORIGIN = _long("arrival_no") + _text("file_name")
+BOX_RECORDS = StructType(_ORIGIN + BOX_LINE.fields)
+SHOT_RECORDS = StructType(_ORIGIN + SHOT_LINE.fields)
+QUARANTINE = StructType(_long("arrival_no") + _text("feed file_name reason line_text"))
+
+# Tables that streams keep current.
+
+GAME_STATUS = StructType(
+    _text("game_id")
+    + _long("status polls")
+    + _fields("finished_date", DateType())
+    + _fields("finished_at", TimestampType())
+    + _long("days_to_land")
+)
+LIVE_GAME_POINTS = StructType(_GAME + _text("team") + _long("pts batch_id"))
+LIVE_TEAM_RECORDS = StructType(
+    _text("team")
+    + _long("games_played wins scored scored_games allowed allowed_games losses")
+    + _double("win_pct avg_pts avg_pts_allowed avg_point_diff")
+)
+LIVE_PLAYER_FORM = StructType(
+    _text("player_name")
+    + _long("line_count")
+    + _fields("last_game_date", DateType())
+    + _double("rolling_5_pts rolling_5_reb rolling_5_ast")
+    + _double("rolling_10_pts rolling_10_reb rolling_10_ast")
+    + _double("rolling_15_pts rolling_15_reb rolling_15_ast")
+    + _list_of(
+        "latest_lines",
+        _GAME_DATE + _text("game_id") + _long("player_id") + _text("team") + _long("pts reb ast"),
+    )
+)
+LIVE_SHOT_ZONES = StructType(
+    _text("team shot_zone_basic") + _long("attempts makes") + _double("fg_pct")
+)

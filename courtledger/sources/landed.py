@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType
 
 from courtledger import schemas
-from courtledger.functions.columns import extend, named
+from courtledger.functions.columns import aggregate, extend, named
 
 BOX_FEED, SHOT_FEED = "box", "shots"
 LINE_COLUMNS = ("arrival_no", "feed", "file_name", "line_text")
@@ -48,17 +48,17 @@ def read_text_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
         "_metadata.file_modification_time AS landed_at",
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() % shiftleft(1L, 33) AS row_in_task",
+        "monotonically_increasing_id() AS row_id",
         "value AS line_text",
     )
-    # One row per input split, so this ranking is no larger than the file listing itself.
+    # Row ids are consecutive within an input split. There is one row per split here, so the running
+    # total is no larger than the file listing itself.
     split = ["landed_at", "file_name", "split_start"]
-    splits = extend(
-        lines.select(*split).distinct(),
-        {"split_no": f"CAST(row_number() OVER (ORDER BY {', '.join(split)}) AS BIGINT)"},
+    splits = aggregate(lines, split, {"size": "count(1)", "last_id": "max(row_id)"}).selectExpr(
+        *split, f"sum(size) OVER (ORDER BY {', '.join(split)}) - last_id AS shift"
     )
-    return lines.join(splits, split).select(
-        F.expr("shiftleft(split_no, 33) + row_in_task AS arrival_no"),
+    return lines.join(splits, split, "left").select(
+        F.expr("row_id + shift AS arrival_no"),
         "landed_at",
         F.lit(feed).alias("feed"),
         "file_name",
@@ -91,15 +91,15 @@ def check_box_lines(lines: DataFrame) -> DataFrame:
     )
     fields = {
         column.name: _json_field(f"get(items, 0).{name}", column.dataType)
-        for name, column in zip(_BOX_FIELDS, schemas.BOX_RECORD, strict=True)
+        for name, column in zip(_BOX_FIELDS, schemas.BOX_LINE, strict=True)
     }
     return _with_reason(parsed, well_formed, fields, game_id="gameid")
 
 
 def check_shot_lines(lines: DataFrame) -> DataFrame:
     """The shot lines with their typed fields, and a ``reason`` if they are bad."""
-    untyped = ", ".join(f"{name} string" for name in schemas.SHOT_RECORD.names)
-    record = rf"^(?:{_CSV_FIELD},){{{len(schemas.SHOT_RECORD) - 1}}}{_CSV_FIELD}\z"
+    untyped = ", ".join(f"{name} string" for name in schemas.SHOT_LINE.names)
+    record = rf"^(?:{_CSV_FIELD},){{{len(schemas.SHOT_LINE) - 1}}}{_CSV_FIELD}\z"
     cells = f"from_csv(line_text, '{untyped}', {_CSV_OPTIONS})"
     parsed = _computed_once(
         content_lines(lines.where(f"feed = '{SHOT_FEED}'")),
@@ -107,7 +107,7 @@ def check_shot_lines(lines: DataFrame) -> DataFrame:
     )
     fields = {
         column.name: _csv_field(f"cells.{column.name}", column.dataType)
-        for column in schemas.SHOT_RECORD
+        for column in schemas.SHOT_LINE
     }
     return _with_reason(parsed, "cells IS NOT NULL", fields, game_id="game_id")
 
@@ -125,19 +125,19 @@ def check_lines(lines: DataFrame) -> DataFrame:
 def box_records(checked: DataFrame) -> DataFrame:
     """The good box lines among checked lines."""
     good = checked.where(f"feed = '{BOX_FEED}' AND reason IS NULL")
-    return good.selectExpr("arrival_no", "file_name", *schemas.BOX_RECORD.names)
+    return good.selectExpr(*schemas.BOX_RECORDS.names)
 
 
 def shot_records(checked: DataFrame) -> DataFrame:
     """The good shot lines among checked lines."""
     good = checked.where(f"feed = '{SHOT_FEED}' AND reason IS NULL")
-    return good.selectExpr("arrival_no", "file_name", *schemas.SHOT_RECORD.names)
+    return good.selectExpr(*schemas.SHOT_RECORDS.names)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The bad lines among checked lines, whole and with their reason."""
     bad = checked.where("reason IS NOT NULL")
-    return bad.selectExpr("arrival_no", "feed", "file_name", "reason", "line_text")
+    return bad.selectExpr(*schemas.QUARANTINE.names)
 
 
 def read_box_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Mapping, Sequence
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from courtledger.functions.columns import Expressions, named
 from courtledger.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -46,6 +49,13 @@ def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, measures: Expressions) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows, and take aggregates over all of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *map(F.expr, named(measures))))
+    return stored, observation.get
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], ddl: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow spares the start of Python workers."""
     schema = StructType.fromDDL(ddl)

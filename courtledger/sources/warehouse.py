@@ -21,6 +21,14 @@ _SCHEMAS = {
     "team_info": schemas.TEAM_INFO,
     "team_advanced_season": schemas.TEAM_ADVANCED_SEASON,
     "rejected_games": schemas.REJECTED_GAMES,
+    "box_records": schemas.BOX_RECORDS,
+    "shot_records": schemas.SHOT_RECORDS,
+    "quarantine": schemas.QUARANTINE,
+    "game_status": schemas.GAME_STATUS,
+    "live_game_points": schemas.LIVE_GAME_POINTS,
+    "live_team_records": schemas.LIVE_TEAM_RECORDS,
+    "live_player_form": schemas.LIVE_PLAYER_FORM,
+    "live_shot_zones": schemas.LIVE_SHOT_ZONES,
 }
 
 

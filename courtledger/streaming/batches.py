@@ -55,6 +55,6 @@ def add_to_totals(
     table: Table, changes: DataFrame, key: Sequence[str], derived: Expressions, batch_id: int
 ) -> None:
     """Add a batch's figures to a small table of sums per key, and recompute its derived columns."""
-    rows = changes.union(table.read().selectExpr(*changes.columns)) if table.exists else changes
+    rows = changes.union(table.read().selectExpr(*changes.columns))
     sums = {column: f"sum({column})" for column in changes.columns if column not in key}
     table.replace(extend(aggregate(rows, key, sums), derived), batch_id=batch_id)

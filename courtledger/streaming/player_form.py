@@ -19,6 +19,7 @@ from courtledger.sources.warehouse import Warehouse
 from courtledger.streaming.batches import for_each_batch, has_batch
 
 TABLE = "live_player_form"
+READS = (*FORM_SERIES.key, *FORM_SERIES.order)
 
 _NAME = ["player_name"]
 _NEWEST_FIRST = [f"{column} DESC NULLS FIRST" for column in FORM_SERIES.order]
@@ -36,12 +37,11 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     table = warehouse.table(TABLE)
     if has_batch(table, batch_id):
         return
-    lines = batch.where("player_name IS NOT NULL").selectExpr(*_NAME, *FORM_SERIES.order)
+    lines = batch.where("player_name IS NOT NULL").selectExpr(*READS)
     counts = aggregate(lines, _NAME, {"line_count": "count(1)"})
-    if table.exists:
-        stored = table.read().join(counts, _NAME, "left_semi")
-        lines = lines.union(stored.selectExpr(*_NAME, "inline(latest_lines)"))
-        counts = counts.union(stored.select(*counts.columns))
+    stored = table.read().join(counts, _NAME, "left_semi")
+    lines = lines.union(stored.selectExpr(*_NAME, "inline(latest_lines)"))
+    counts = counts.union(stored.select(*counts.columns))
     form = aggregate(
         top_per_key(lines, _NAME, _NEWEST_FIRST, max(ROLLING_GAMES), "recency"),
         _NAME,
@@ -53,7 +53,8 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
 def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table current from a stream of box_scores rows in any order."""
-    return for_each_batch(lines, partial(apply_batch, warehouse), warehouse, TABLE, every)
+    apply = partial(apply_batch, warehouse)
+    return for_each_batch(lines.select(*READS), apply, warehouse, TABLE, every)
 
 
 def current(warehouse: Warehouse) -> DataFrame:

@@ -9,17 +9,25 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.numbers import rounded
-from courtledger.operators.cleaning import SHOT_KEY, regular_season
+from courtledger.operators.cleaning import SHOT_KEY, league_shots
 from courtledger.season import Season
 from courtledger.sources.warehouse import Warehouse
 from courtledger.streaming.batches import add_to_totals, for_each_batch, has_batch
 
 TABLE = "live_shot_zones"
+READS = (
+    "arrival_no",
+    "season",
+    "season_type",
+    "team_id",
+    *SHOT_KEY,
+    "shot_zone_basic",
+    "shot_made_flag",
+)
 
 
 def _new_shots(shot_feed: DataFrame, teams: DataFrame, season: Season) -> DataFrame:
@@ -28,10 +36,8 @@ def _new_shots(shot_feed: DataFrame, teams: DataFrame, season: Season) -> DataFr
     ``dropDuplicates`` would keep an arbitrary one of a batch's deliveries. In a stream,
     ``current_timestamp`` is fixed per batch and kept on replay, which tells new shots from repeats.
     """
-    codes = F.broadcast(teams.select("team_id", "team"))
-    deliveries = regular_season(shot_feed, season).join(codes, "team_id")
     shots = aggregate(
-        extend(deliveries, {"batch_time": "current_timestamp()"}),
+        extend(league_shots(shot_feed, teams, season), {"batch_time": "current_timestamp()"}),
         SHOT_KEY,
         {
             "first": "min_by(struct(team, shot_zone_basic, shot_made_flag AS makes), arrival_no)",
@@ -60,7 +66,7 @@ def start(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the table current from a stream of the shot feed in landing order."""
-    shots = _new_shots(shot_feed, teams, season)
+    shots = _new_shots(shot_feed.select(*READS), teams, season)
     return for_each_batch(shots, partial(apply_batch, warehouse), warehouse, TABLE, every)
 
 

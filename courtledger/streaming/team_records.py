@@ -20,6 +20,7 @@ from courtledger.streaming.batches import add_to_totals, for_each_batch, has_bat
 
 TABLE = "live_team_records"
 LEDGER = "live_game_points"
+READS = (*SIDE, "pts")
 
 # What one result adds to its team's sums.
 _CONTRIBUTION = {
@@ -62,7 +63,8 @@ def apply_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
 
 def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table current from a stream of box_scores rows in any order."""
-    return for_each_batch(lines, partial(apply_batch, warehouse), warehouse, TABLE, every)
+    apply = partial(apply_batch, warehouse)
+    return for_each_batch(lines.select(*READS), apply, warehouse, TABLE, every)
 
 
 def current(warehouse: Warehouse) -> DataFrame:
