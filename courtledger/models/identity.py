@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from courtledger.functions.columns import aggregate
+from courtledger.operators.skew import lookup
 from courtledger.sources.scratch import materialize
 
 
 def _with_lowest(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add each key's ``lowest`` value. Unlike a window, the join can split a hot key."""
-    return rows.join(aggregate(rows, [key], {"lowest": f"min({value})"}), key)
+    return lookup(rows, aggregate(rows, [key], {"lowest": f"min({value})"}), [key])
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -59,10 +60,11 @@ def identity_groups(box_scores: DataFrame) -> DataFrame:
 
     members = links.selectExpr("high AS player_id", "low AS group_id")
     sizes = aggregate(members, ["group_id"], {"others": "count(1)"})
-    return (
+    ids = (
         aggregate(namings, ["player_id"], {"name_count": "count(player_name)"})
         .join(members, "player_id", "left")
         .selectExpr("player_id", "coalesce(group_id, player_id) AS group_id", "name_count")
-        .join(sizes, "group_id", "left")
-        .selectExpr("player_id", "group_id", "coalesce(others, 0) + 1 AS group_size", "name_count")
+    )
+    return lookup(ids, sizes, ["group_id"]).selectExpr(
+        "player_id", "group_id", "coalesce(others, 0) + 1 AS group_size", "name_count"
     )

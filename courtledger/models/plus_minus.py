@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.metrics import GAME_MINUTES
 from courtledger.operators.series import Series, find_hot_keys
+from courtledger.operators.skew import lookup
 from courtledger.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -80,7 +81,7 @@ def _appearances(box_scores: DataFrame) -> DataFrame:
     )
     minutes = "nanvl(min, 0D)"
     appearances = aggregate(
-        lines.where("player_id IS NOT NULL").join(games.where("teams = 2"), "game_id", "left"),
+        lookup(lines.where("player_id IS NOT NULL"), games.where("teams = 2"), ["game_id"]),
         ["game_id", "player_id"],
         {
             "margin": "max(margin)",
@@ -110,7 +111,7 @@ def _regression_ratings(
         .selectExpr("player_id", "CAST(place - 1 AS INT) AS feature")
     )
     lineups = aggregate(
-        appearances.join(places, "player_id"),
+        lookup(appearances, places, ["player_id"]),
         ["game_id", "margin"],
         {"lineup": "sort_array(collect_list(struct(feature, share)))"},
     )
@@ -136,9 +137,9 @@ def _with_product(
 ) -> DataFrame:
     """Add the ``product`` of ``X'X + penalty * I`` and one of the players' columns."""
     entries = appearances.select("game_id", "player_id", "share")
-    weighted = entries.join(players, "player_id", "left")
+    weighted = lookup(entries, players, ["player_id"])
     by_game = aggregate(weighted, ["game_id"], {"effect": f"sum(share * {vector})"})
-    affected = entries.join(by_game, "game_id", "left")
+    affected = lookup(entries, by_game, ["game_id"])
     by_player = aggregate(affected, ["player_id"], {"pull": "sum(share * effect)"})
     product = {"product": f"pull + {penalty}D * {vector}"}
     return materialize(extend(players.join(by_player, "player_id"), product).drop("pull"))

@@ -50,7 +50,8 @@ def style_vectors(players: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
 
 def archetypes(vectors: DataFrame, groups: int = ARCHETYPES, seed: int = 7) -> DataFrame:
     """Each player's k-means group, and their distance from its mean."""
-    if vectors.isEmpty():
+    if vectors.where(" OR ".join(f"{stat} <> 0" for stat in _STATS)).isEmpty():
+        # Everyone equals the average, and k-means needs two different points.
         return vectors.selectExpr("player_name", "0L AS archetype", "0D AS distance")
     points = vectors.withColumn("features", array_to_vector(F.array(*_STATS)))
     clustering = KMeans(k=groups, seed=seed, maxIter=100, tol=0.02, predictionCol="archetype")

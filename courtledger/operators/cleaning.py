@@ -18,6 +18,7 @@ from courtledger.functions.numbers import without_nan
 from courtledger.functions.text import has_played, minutes_played, minutes_status
 from courtledger.operators.games import GAME, of_games
 from courtledger.operators.ranking import first_per_key
+from courtledger.operators.skew import lookup
 from courtledger.season import REGULAR_SEASON, Season
 
 LINE_KEY = ("game_id", "player_id")
@@ -132,7 +133,7 @@ def league_shots(shot_feed: DataFrame, teams: DataFrame, season: Season) -> Data
 
 def shots_with_lines(shots: DataFrame, box_scores: DataFrame) -> DataFrame:
     """The ``league_shots`` whose team has a line in that game."""
-    return shots.join(_sides(box_scores), [*GAME, "team"], "left_semi")
+    return lookup(shots, _sides(box_scores), [*GAME, "team"], "left_semi")
 
 
 def clean_shots(

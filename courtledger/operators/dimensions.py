@@ -9,6 +9,7 @@ from courtledger import schemas
 from courtledger.functions.columns import extend, nan_to_null
 from courtledger.operators.cleaning import regular_season
 from courtledger.operators.ranking import first_per_key
+from courtledger.operators.skew import lookup
 from courtledger.season import Season
 
 # Image addresses; %d stands for the player's or the team's id.
@@ -45,7 +46,7 @@ def player_info(
     profile_feed: DataFrame, box_scores: DataFrame, headshot_url: str = HEADSHOT_URL
 ) -> DataFrame:
     """The profiles of those who have a box-score line."""
-    profiles = profile_feed.join(_player_ids(box_scores), "player_id", "left_semi")
+    profiles = lookup(profile_feed, _player_ids(box_scores), ["player_id"], "left_semi")
     return player_profiles(profiles, headshot_url)
 
 

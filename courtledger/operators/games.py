@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate
 from courtledger.operators.ranking import first_per_key
+from courtledger.operators.skew import lookup
 from courtledger.season import Season
 
 # The scoreboard's gamestatus of a finished game.
@@ -36,8 +37,8 @@ def completed_games(scoreboard: DataFrame, season: Season) -> DataFrame:
 
 def of_games(feed: DataFrame, games: DataFrame, id_column: str = "game_id") -> DataFrame:
     """The feed rows that were fetched for one of the games, under that game's date."""
-    wanted = games.selectExpr("game_id AS _id", "game_date AS _date")
-    return feed.join(wanted, F.expr(f"{id_column} = _id AND game_date = _date"), "left_semi")
+    wanted = games.selectExpr(f"game_id AS {id_column}", "game_date")
+    return lookup(feed, wanted, wanted.columns, "left_semi")
 
 
 def mark_new_games(games: DataFrame, stored: DataFrame, flag: str) -> DataFrame:

@@ -15,6 +15,7 @@ from courtledger.functions.columns import Expressions, aggregate, extend, named
 from courtledger.functions.numbers import mean, ratio, rounded, without_nan
 from courtledger.operators.league import with_team_details
 from courtledger.operators.series import Series, find_hot_keys
+from courtledger.operators.skew import lookup
 
 STINT = ("player_name", "player_id", "team")
 MAIN_STATS = ("pts", "reb", "ast", "stl", "blk")
@@ -73,7 +74,7 @@ def stints(box_scores: DataFrame, measures: Expressions = MEANS) -> DataFrame:
 
 def with_biography(rows: DataFrame, player_info: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the player's profile. They are null for players without one."""
-    return rows.join(player_info.selectExpr("player_id", *columns), "player_id", "left")
+    return lookup(rows, player_info.selectExpr("player_id", *columns), ["player_id"])
 
 
 def with_team_ratings(rows: DataFrame, teams: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -149,8 +150,7 @@ def season_highs(box_scores: DataFrame) -> DataFrame:
 
 def with_opponent(box_scores: DataFrame, results: DataFrame) -> DataFrame:
     """Each line once per result of its team in its game, or once with a null ``opponent``."""
-    opponents = results.select("game_id", "team", "opponent")
-    return box_scores.join(opponents, ["game_id", "team"], "left")
+    return lookup(box_scores, results.select("game_id", "team", "opponent"), ["game_id", "team"])
 
 
 def versus_opponents(box_scores: DataFrame, results: DataFrame) -> DataFrame:

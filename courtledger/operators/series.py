@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate, extend, named
 from courtledger.functions.numbers import ratio, rounded
+from courtledger.operators.skew import sort_evenly
 from courtledger.sources.scratch import materialize
 
 # Session setting: a series of up to this many rows is never split.
@@ -85,14 +86,15 @@ class Series:
         ``means`` gives each new column its source column and its number of rows. With ``sort``, the
         result is sorted by the key and then in series order.
         """
-        if hot is None:
-            # Ranges of keys suit both the window and the sort, so they share one shuffle.
-            spread = rows.repartitionByRange(*self.key) if sort else rows
-            averaged = _with_means(spread, self._window, means)
-        else:
+        if hot is not None:
             ordinary = _with_means(rows.where(~hot), self._window, means)
             averaged = ordinary.unionByName(self._means_in_blocks(rows.where(hot), means))
-        return averaged.orderBy(*self._sort_columns) if sort else averaged
+            return sort_evenly(averaged, *self._sort_columns) if sort else averaged
+        if sort:
+            # Ranges of keys suit both the window and the sort, so they share one shuffle.
+            in_ranges = rows.repartitionByRange(*self.key)
+            return _with_means(in_ranges, self._window, means).orderBy(*self._sort_columns)
+        return _with_means(rows, self._window, means)
 
     @property
     def _partition(self) -> str:
@@ -112,16 +114,9 @@ class Series:
         return [*self.key, *order]
 
     def _numbered_in_slices(self, rows: DataFrame) -> DataFrame:
-        # A unique last sort column lets the sort cut even a run of identical rows. It and the
-        # slices are written down, because a recomputed task could assign them differently.
-        unique = materialize(extend(rows, {"_copy": "monotonically_increasing_id()"}))
-        in_order = unique.orderBy(*self._sort_columns, "_copy").drop("_copy")
-        sliced = materialize(
-            extend(
-                in_order,
-                {"_slice": "spark_partition_id()", "_row": "monotonically_increasing_id()"},
-            )
-        )
+        # The slices are written down, because a second run of the sort could cut them elsewhere.
+        place = {"_slice": "spark_partition_id()", "_row": "monotonically_increasing_id()"}
+        sliced = materialize(extend(sort_evenly(rows, *self._sort_columns), place))
         # Slices are contiguous, so there are fewer spans than hot keys and slices together.
         span = [*self.key, "_slice"]
         spans = aggregate(sliced, span, {"size": "count(1)", "last_row": "max(_row)"}).selectExpr(

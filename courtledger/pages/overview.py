@@ -56,8 +56,7 @@ def stat_leaders(
 ) -> DataFrame:
     """The best player in each stat, with a headshot for the leader's card."""
     leaders = top_players(players, stats, places=1).drop("place")
-    with_headshot = with_biography(leaders, player_info, "headshot_url")
-    return with_headshot.selectExpr(*leaders.columns, "headshot_url")
+    return with_biography(leaders, player_info, "headshot_url")
 
 
 def conference_tables(standings: DataFrame) -> DataFrame:

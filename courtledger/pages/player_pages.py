@@ -12,6 +12,7 @@ from courtledger.operators import players
 from courtledger.operators.league import league_only
 from courtledger.operators.players import FORM_SERIES, FORM_STATS, MAIN_STATS, PERCENTAGES
 from courtledger.operators.series import Series, find_hot_keys
+from courtledger.operators.skew import lookup
 from courtledger.pages.overview import stint_preference
 
 PROFILE_PAGE, COMPARISON_PAGE = "Player Profile", "Player Comparison"
@@ -86,7 +87,7 @@ def comparisons(
         .where(f"size(names) BETWEEN {MIN_COMPARED} AND {MAX_COMPARED}")
         .selectExpr("selection_id", "explode(names) AS player_name")
     )
-    return chosen.join(_cards(box_scores, teams, ratings), "player_name").selectExpr(
+    return lookup(chosen, _cards(box_scores, teams, ratings), ["player_name"], "inner").selectExpr(
         "selection_id",
         "player_name",
         "team",
@@ -129,7 +130,7 @@ def game_log_pages(
     requests = profile_selections(selections).selectExpr(
         "selection_id", "player_id", "coalesce(gamelog_page, 0) AS page_no"
     )
-    lines = box_scores.join(requests.select("player_id").distinct(), "player_id", "left_semi")
+    lines = lookup(box_scores, requests.select("player_id").distinct(), ["player_id"], "left_semi")
     hot = find_hot_keys(box_scores, "player_id")
     log = _GAME_LOG.numbered(_log_lines(lines, results), hot, "game_no", length="total_rows")
     # With the page in the join key, a request meets its own rows only, not the player's whole log.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.numbers import ratio
 from courtledger.functions.text import month_label, month_start, zone_label
+from courtledger.operators.skew import sort_evenly
 from courtledger.pages.player_pages import profile_selections
 
 _PLOTTED = ("game_date", "loc_x", "loc_y", "shot_made", "shot_zone_basic", "shot_type")
@@ -52,15 +53,14 @@ def player_shots(shots: DataFrame, player_id: int | None = None) -> DataFrame:
     """What the chart plots of every player's shots, or of one player's, in date order."""
     shooter = F.col("player_id")
     chosen = shots.where(shooter.isNotNull() if player_id is None else shooter == player_id)
-    return chosen.selectExpr("player_id", *_PLOTTED).orderBy("player_id", *_PLOTTED[:3])
+    return sort_evenly(chosen.selectExpr("player_id", *_PLOTTED), "player_id", "game_date")
 
 
 def filtered_shots(selections: DataFrame, shots: DataFrame) -> DataFrame:
     """The shots that each selection plots, in date order."""
-    plotted = _matching(selections, shots).where(_IN_VIEW)
-    return plotted.selectExpr("selection_id", "player_id", *_PLOTTED).orderBy(
-        "selection_id", "game_date"
-    )
+    in_view = _matching(selections, shots).where(_IN_VIEW)
+    plotted = in_view.selectExpr("selection_id", "player_id", *_PLOTTED)
+    return sort_evenly(plotted, "selection_id", "game_date")
 
 
 def summaries(selections: DataFrame, shots: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from courtledger.operators.skew import lookup
 from courtledger.session import run_concurrently
 from courtledger.sources import landed
 from courtledger.sources.scratch import materialize
@@ -25,7 +26,7 @@ def sort_lines(lines: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     def add(name: str, rows: DataFrame) -> int:
         table = warehouse.table(name)
         sorted_files = table.read().select("file_name").distinct()
-        return table.append(rows.join(sorted_files, "file_name", "left_anti"))
+        return table.append(lookup(rows, sorted_files, ["file_name"], "left_anti"))
 
     outputs = {
         "box_records": landed.box_records(checked),

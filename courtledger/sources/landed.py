@@ -27,7 +27,10 @@ _BOX_FIELDS = """
     threePointersMade threePointersAttempted threePointersPercentage
     freeThrowsMade freeThrowsAttempted freeThrowsPercentage
 """.split()
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_JSON_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'unread')"
+)
 
 _SHOT_HEADER = "GAME_ID,"
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -76,24 +79,22 @@ def content_lines(lines: DataFrame) -> DataFrame:
 def check_box_lines(lines: DataFrame) -> DataFrame:
     """The box lines with their typed fields, and a ``reason`` if they are bad."""
     untyped = ", ".join(f"{name} variant" for name in _BOX_FIELDS)
+    schema = f"items array<struct<{untyped}, closing_mark string>>, unread string"
     # The parser reaches the closing mark only if the line is one whole value and nothing more.
-    enclosed = """concat('[', line_text, ',{"closing_mark":', xxhash64(line_text), '}]')"""
+    mark = "CAST(xxhash64(line_text) AS STRING)"
+    enclosed = f"""concat('{{"items":[', line_text, ',{{"closing_mark":', {mark}, '}}]}}')"""
     parsed = _computed_once(
         content_lines(lines.where(f"feed = '{BOX_FEED}'")),
-        {
-            "items": f"from_json({enclosed}, 'array<struct<{untyped}, closing_mark string>>', "
-            f"{_STRICT_JSON})"
-        },
-    )
-    well_formed = (
-        "size(items) = 2 AND get(items, 0) IS NOT NULL "
-        "AND get(items, 1).closing_mark = CAST(xxhash64(line_text) AS STRING)"
+        {"json": f"from_json({enclosed}, '{schema}', {_JSON_OPTIONS})"},
     )
+    record = "get(json.items, 0)"
+    closed = f"size(json.items) = 2 AND get(json.items, 1).closing_mark = {mark}"
     fields = {
-        column.name: _json_field(f"get(items, 0).{name}", column.dataType)
+        column.name: _json_field(f"{record}.{name}", column.dataType)
         for name, column in zip(_BOX_FIELDS, schemas.BOX_LINE, strict=True)
     }
-    return _with_reason(parsed, well_formed, fields, game_id="gameid")
+    well_formed = f"{closed} AND {record} IS NOT NULL"
+    return _with_reason(parsed, well_formed, fields, "gameid", unreadable="json.unread IS NOT NULL")
 
 
 def check_shot_lines(lines: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def check_shot_lines(lines: DataFrame) -> DataFrame:
         column.name: _csv_field(f"cells.{column.name}", column.dataType)
         for column in schemas.SHOT_LINE
     }
-    return _with_reason(parsed, "cells IS NOT NULL", fields, game_id="game_id")
+    return _with_reason(parsed, "cells IS NOT NULL", fields, "game_id")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -187,13 +188,17 @@ def _csv_field(text: str, kind: DataType) -> _Field:
 
 
 def _with_reason(
-    parsed: DataFrame, well_formed: str, fields: dict[str, _Field], game_id: str
+    parsed: DataFrame,
+    well_formed: str,
+    fields: dict[str, _Field],
+    game_id: str,
+    unreadable: str = "false",
 ) -> DataFrame:
     typed = _computed_once(parsed, {name: field.typed for name, field in fields.items()})
     mistyped = " OR ".join(f"({name} IS NULL AND {field.given})" for name, field in fields.items())
     reason = f"""
         CASE WHEN ({well_formed}) IS NOT TRUE THEN 'malformed'
-             WHEN {mistyped} THEN 'bad_value'
+             WHEN {unreadable} OR {mistyped} THEN 'bad_value'
              WHEN {game_id} IS NULL OR game_date IS NULL THEN 'missing_key' END
     """
     return typed.selectExpr(*LINE_COLUMNS, f"{reason} AS reason", *fields)

@@ -1,16 +1,36 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
-from courtledger import Warehouse
-from tests.support import local_session
+from courtledger import Warehouse, schemas
+from courtledger.operators import dimensions
+from tests.league import TEAMS, Landing
+from tests.support import frame, local_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    return local_session(tmp_path_factory.mktemp("checkpoints"))
+def spark():
+    return local_session()
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    return Landing(spark, tmp_path / "landing")
+
+
+@pytest.fixture(scope="session")
+def team_info(spark):
+    return dimensions.team_info(frame(spark, schemas.LEAGUE_TEAMS, TEAMS))
+
+
+@pytest.fixture(scope="session")
+def box_scores(spark):
+    """Makes a box_scores frame from a list of lines."""
+    return partial(frame, spark, schemas.BOX_SCORES)

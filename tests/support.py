@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,13 +18,12 @@ from pyspark.sql.types import StructType
 from courtledger.session import start_session
 
 
-def local_session(checkpoint_dir: Path) -> SparkSession:
+def local_session() -> SparkSession:
     spark = start_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(checkpoint_dir),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -73,9 +73,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(
-                path.stem
-            )
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -90,9 +88,16 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, exactly and repeats included, in any row order."""
     found = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
+    columns = [[f"{field.name} {field.type}" for field in table.schema] for table in (found, wanted)]
+    assert columns[0] == columns[1], f"columns: {columns[0]}\nexpected: {columns[1]}"
     found_rows, wanted_rows = _bag(found), _bag(wanted)
     surplus, missing = (
         sorted(rows, key=repr)[:3] for rows in (found_rows - wanted_rows, wanted_rows - found_rows)
     )
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
