@@ -2,6 +2,9 @@
 
 The statements are written for clarity, not for scale, and share no code with the Spark jobs. The
 tests compare the two. In a statement, ``{{name}}`` stands for the rows of ``name.sql``.
+
+NaN is recognised by its text, because DuckDB folds ``isnan`` to false wherever a Parquet file's
+statistics leave NaN out.
 """
 
 from __future__ import annotations

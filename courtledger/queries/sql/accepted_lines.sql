@@ -3,11 +3,11 @@ SELECT gameid AS game_id, game_date, teamtricode AS team, personid AS player_id,
        points AS pts, reboundstotal AS reb, assists AS ast,
        steals AS stl, blocks AS blk, turnovers AS tov,
        fieldgoalsmade AS fgm, fieldgoalsattempted AS fga,
-       IF(isnan(fieldgoalspercentage), NULL, fieldgoalspercentage) AS fg_pct,
+       IF(fieldgoalspercentage::TEXT LIKE '%nan', NULL, fieldgoalspercentage) AS fg_pct,
        threepointersmade AS fg3m, threepointersattempted AS fg3a,
-       IF(isnan(threepointerspercentage), NULL, threepointerspercentage) AS fg3_pct,
+       IF(threepointerspercentage::TEXT LIKE '%nan', NULL, threepointerspercentage) AS fg3_pct,
        freethrowsmade AS ftm, freethrowsattempted AS fta,
-       IF(isnan(freethrowspercentage), NULL, freethrowspercentage) AS ft_pct,
+       IF(freethrowspercentage::TEXT LIKE '%nan', NULL, freethrowspercentage) AS ft_pct,
        arrival_no
 FROM {{read_box_scores}} JOIN {{parse_minutes}} AS clocks USING (arrival_no)
 WHERE clocks.min > 0 AND gameid NOT IN (SELECT game_id FROM {{rejected_games}})

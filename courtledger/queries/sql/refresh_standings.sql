@@ -1,8 +1,8 @@
 SELECT teamid, teamcity, teamname, teamslug, conference, conferencerecord, playoffrank,
        clinchindicator, division, divisionrecord, divisionrank,
-       IF(isnan(winpct), NULL, winpct) AS winpct,
+       IF(winpct::TEXT LIKE '%nan', NULL, winpct) AS winpct,
        leaguerank, record, home, road, l10, ot, threeptsorless, tenptsormore,
-       COLUMNS('streak$'), IF(isnan(COLUMNS('gamesback$')), NULL, COLUMNS('gamesback$')),
+       COLUMNS('streak$'), IF(COLUMNS('gamesback$')::TEXT LIKE '%nan', NULL, COLUMNS('gamesback$')),
        COLUMNS('^clinched'), eliminatedconference, season
 FROM standings_feed
 WHERE season = '2025-26'
