@@ -21,8 +21,8 @@ RECENT_GAME_DAYS = 5
 def _features() -> dict[str, str]:
     """A constant, and for the season and the recent days a mean that trusts few games less.
 
-    ``points / (games + 1)`` and ``1 / (games + 1)`` together let the regression learn what to expect
-    of a player with little or no history.
+    ``points / (games + 1)`` and ``1 / (games + 1)`` together let the regression learn what to
+    expect of a player with little or no history.
     """
     features = {"constant": "1D"}
     for name, start in (("season", "UNBOUNDED"), ("recent", RECENT_GAME_DAYS)):

@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import logging
 import math
+from itertools import accumulate
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtledger.functions.columns import aggregate, extend
+from courtledger.functions.columns import aggregate, extend, named
 from courtledger.functions.metrics import GAME_MINUTES
-from courtledger.operators.series import Series, find_hot_keys
 from courtledger.operators.skew import lookup
-from courtledger.sources.scratch import materialize, materialize_measured
+from courtledger.sources.scratch import materialize, materialize_measured, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +54,16 @@ def adjusted_plus_minus(
         "diagonal": f"sum(share * share) + {penalty}D",
         "target": "sum(share * margin)",
     }
+    origin = {"task": "spark_partition_id()", "row_id": "monotonically_increasing_id()"}
     players, measured = materialize_measured(
-        aggregate(appearances, ["player_id"], sums), {"players": "count(1)"}
+        extend(aggregate(appearances, ["player_id"], sums), origin), {"players": "count(1)"}
     )
     player_count = measured["players"]
     if 0 < player_count <= max_players_for_mllib:
-        estimates = _regression_ratings(appearances, players, player_count, penalty, tolerance)
+        examples = _examples(appearances, _feature_numbers(players), player_count, penalty)
+        # A small part of what one rating's error adds to the mean squared loss. An iteration too
+        # many in MLlib costs far less than a conjugate-gradient step.
+        estimates = _regression_ratings(examples, penalty, tolerance**2 / player_count / 10)
         rated = players.join(estimates, "player_id")
     else:
         rated = extend(players, {"rating": "0D"})
@@ -92,44 +97,53 @@ def _appearances(box_scores: DataFrame) -> DataFrame:
     return appearances.where("margin IS NOT NULL")
 
 
-def _regression_ratings(
-    appearances: DataFrame, players: DataFrame, player_count: int, penalty: float, tolerance: float
+def _feature_numbers(players: DataFrame) -> DataFrame:
+    """Number the players from 0 without a sort, by closing the gaps in their row ids."""
+    tasks = aggregate(players, ["task"], {"size": "count(1)", "last_id": "max(row_id)"}).collect()
+    ends = accumulate(task.size for task in tasks)
+    shifts = small_frame(
+        players.sparkSession,
+        [{"task": row.task, "shift": end - 1 - row.last_id} for row, end in zip(tasks, ends)],
+        "task int, shift long",
+    )
+    return players.join(F.broadcast(shifts), "task").selectExpr(
+        "player_id", "CAST(row_id + shift AS INT) AS feature"
+    )
+
+
+def _examples(
+    appearances: DataFrame, features: DataFrame, player_count: int, penalty: float
 ) -> DataFrame:
-    """Fit the ratings with MLlib.
+    """One sparse example per game, and one per player that stands for the penalty.
 
-    The penalty enters as one more example per player, not as ``regParam``. MLlib's own scaling of
-    the features then evens out players with few and many minutes, which speeds it up greatly.
+    With the penalty as examples rather than as ``regParam``, MLlib's own scaling of the features
+    evens out players with few and many minutes, so it needs far fewer iterations.
     """
 
-    def sparse_vector(indices: str, values: str) -> str:
-        return f"struct(0Y AS type, {player_count} AS size, {indices} AS indices, {values} AS values)"
+    def vector(indices: str, values: str) -> str:
+        sparse = {"type": "0Y", "size": str(player_count), "indices": indices, "values": values}
+        return f"struct({', '.join(named(sparse))})"
 
-    roster = players.selectExpr("player_id", "0 AS roster")
-    places = (
-        Series(("roster",), ("player_id",))
-        .numbered(roster, find_hot_keys(roster, "roster"), "place")
-        .selectExpr("player_id", "CAST(place - 1 AS INT) AS feature")
-    )
     lineups = aggregate(
-        lookup(appearances, places, ["player_id"]),
+        lookup(appearances, features, ["player_id"]),
         ["game_id", "margin"],
         {"lineup": "sort_array(collect_list(struct(feature, share)))"},
     )
-    games = lineups.selectExpr("NULL", "margin", sparse_vector("lineup.feature", "lineup.share"))
-    weight = math.sqrt(penalty)
-    penalties = places.selectExpr(
-        "player_id", "0D", sparse_vector("array(feature)", f"array({weight}D)")
+    games = lineups.selectExpr("NULL", "margin", vector("lineup.feature", "lineup.share"))
+    penalties = features.selectExpr(
+        "player_id", "0D", vector("array(feature)", f"array(sqrt({penalty}D))")
     )
     # Parquet holds a vector as this very struct, so reading it back needs no Python UDF.
-    examples = materialize(penalties.union(games).toDF(*_EXAMPLES.names), read_as=_EXAMPLES)
-    # The loss is a mean of squares, so this is about what one rating's error adds to it.
-    loss_tolerance = tolerance**2 / player_count
+    return materialize(penalties.union(games).toDF(*_EXAMPLES.names), read_as=_EXAMPLES)
+
+
+def _regression_ratings(examples: DataFrame, penalty: float, loss_tolerance: float) -> DataFrame:
+    """Fit with MLlib, and read each rating off the prediction for the player's own example."""
     regression = LinearRegression(
         solver="l-bfgs", fitIntercept=False, tol=loss_tolerance, maxIter=_MAX_ITERATIONS
     )
-    model = regression.fit(examples)
-    fitted = model.transform(examples.where("player_id IS NOT NULL"))
-    return fitted.selectExpr("player_id", f"prediction / {weight}D AS rating")
+    fitted = regression.fit(examples).transform(examples.where("player_id IS NOT NULL"))
+    return fitted.selectExpr("player_id", f"prediction / sqrt({penalty}D) AS rating")
 
 
 def _with_product(

@@ -1,8 +1,8 @@
 """The chance that a shot goes in, from its distance and the way it was taken.
 
 The model is a table of make rates per distance band and action. Each rate is pulled toward that of
-its band, and each band's toward the league's, so rare and unseen kinds of shot get a sensible value.
-Fitting it takes one aggregation.
+its band, and each band's toward the league's, so rare and unseen kinds of shot get a sensible
+value. Fitting it takes one aggregation.
 """
 
 from __future__ import annotations

@@ -93,8 +93,11 @@ def _search(candidates: DataFrame, layout: cells.Cells, count: int) -> DataFrame
     It then visits only the cells within that radius.
     """
 
+    def points(rows: pd.DataFrame) -> np.ndarray:
+        return rows[_STATS].to_numpy()
+
     def to_cells(rows: pd.DataFrame, radii: np.ndarray) -> pd.DataFrame:
-        indexes, reached = layout.reached(rows[_STATS].to_numpy(), radii)
+        indexes, reached = layout.reached(points(rows), radii)
         return rows.iloc[indexes].assign(cell=reached)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,15 +107,13 @@ def _search(candidates: DataFrame, layout: cells.Cells, count: int) -> DataFrame
         seekers = residents[residents["copy"] == 1]
         if len(residents) < count:
             return to_cells(seekers, np.full(len(seekers), np.inf))
-        _, distances = cells.nearest(seekers[_STATS].to_numpy(), residents[_STATS].to_numpy(), count)
+        _, distances = cells.nearest(points(seekers), points(residents), count)
         return to_cells(seekers, distances.max(axis=1))
 
     def meet(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or residents.empty:
             return pd.DataFrame()
-        indexes, distances = cells.nearest(
-            visitors[_STATS].to_numpy(), residents[_STATS].to_numpy(), count
-        )
+        indexes, distances = cells.nearest(points(visitors), points(residents), count)
         return visitors.loc[visitors.index.repeat(indexes.shape[1]), _STATS].assign(
             similar_name=residents["player_name"].to_numpy()[indexes.ravel()],
             distance=distances.ravel(),

@@ -57,6 +57,12 @@ def shot_distance_quantiles(
     return by_month.withColumn("month", F.expr(month_key("month")))
 
 
+def _merged_estimate(sketches: str) -> str:
+    # A sketch that was never merged with another gives an estimate that depends on the row order.
+    merged = f"hll_union_agg({sketches}, true)"
+    return f"hll_sketch_estimate(hll_union({merged}, {merged}, true))"
+
+
 def active_players(box_scores: DataFrame) -> DataFrame:
     """Estimated distinct players and games of each team, by month and for the whole 'season'.
 
@@ -73,8 +79,8 @@ def active_players(box_scores: DataFrame) -> DataFrame:
     )
     estimates = {
         "line_count": "sum(lines)",
-        "players": "hll_sketch_estimate(hll_union_agg(players, true))",
-        "games": "hll_sketch_estimate(hll_union_agg(games, true))",
+        "players": _merged_estimate("players"),
+        "games": _merged_estimate("games"),
     }
     periods = monthly.groupingSets([["team", "month"], ["team"]], "team", "month")
     return periods.agg(*map(F.expr, named(estimates))).selectExpr(

@@ -21,6 +21,7 @@ MIN_COMPARED, MAX_COMPARED = 2, 4
 
 _BASICS = ("games_played", "min", *MAIN_STATS, "tov", *PERCENTAGES)
 _METRICS = ("ts_pct", "efg_pct", "usg_pct", "bpm_approx", "vorp_approx", "ws_approx", "ortg")
+_HIGHS = tuple(f"season_high_{stat}" for stat in MAIN_STATS)
 _LOGGED = ("game_date", "game_id", "team", "opponent", "min", *players.SHOOTING, *MAIN_STATS, "tov")
 _GAME_LOG = Series(key=("player_id",), order=_LOGGED, descending=("game_date",))
 _SPLITS = Series(
@@ -39,8 +40,10 @@ def _best_stint(columns: Iterable[str], measure: str) -> str:
     return f"min_by(struct({', '.join(columns)}), struct({', '.join(stint_preference(measure))}))"
 
 
-def _cards(box_scores: DataFrame, teams: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each name's averages, metrics, highs and consistency.
+def _cards(
+    box_scores: DataFrame, teams: DataFrame, ratings: DataFrame, spreads: Sequence[str]
+) -> DataFrame:
+    """Each name's averages, metrics, highs, and the given consistency columns.
 
     Each of the three sections shows the league stint that is best for it, so they may belong to
     different teams. One aggregation serves them all, instead of a join of three views.
@@ -53,8 +56,8 @@ def _cards(box_scores: DataFrame, teams: DataFrame, ratings: DataFrame) -> DataF
     enough_lines = f"FILTER (WHERE lines >= {players.MIN_GAMES_FOR_CONSISTENCY})"
     sections = {
         "main": _best_stint(["player_id", "team", "games_played", *season], "games_played"),
-        "highs": _best_stint(players.HIGHS, "season_high_pts"),
-        "spreads": f"{_best_stint(players.SPREADS, 'lines')} {enough_lines}",
+        "highs": _best_stint(_HIGHS, "season_high_pts"),
+        "spreads": f"{_best_stint(spreads, 'lines')} {enough_lines}",
     }
     by_name = aggregate(league_only(stints, teams), ["player_name"], sections)
     cards = by_name.selectExpr("player_name", "main.*", "highs.*", "spreads.*")
@@ -66,14 +69,10 @@ def profiles(
 ) -> DataFrame:
     """The head of every player's page."""
     biography = ("team_name", "position", "jersey", "headshot_url")
-    cards = players.with_biography(_cards(box_scores, teams, ratings), player_info, *biography)
-    return cards.selectExpr(
-        *players.STINT,
-        *biography,
-        *_BASICS,
-        *_METRICS,
-        *(f"season_high_{stat}" for stat in MAIN_STATS),
-        *(f"{figure}_{stat}" for stat in FORM_STATS for figure in ("std", "var", "cv")),
+    spreads = [f"{figure}_{stat}" for stat in FORM_STATS for figure in ("std", "var", "cv")]
+    cards = _cards(box_scores, teams, ratings, spreads)
+    return players.with_biography(cards, player_info, *biography).selectExpr(
+        *players.STINT, *biography, *_BASICS, *_METRICS, *_HIGHS, *spreads
     )
 
 
@@ -87,14 +86,10 @@ def comparisons(
         .where(f"size(names) BETWEEN {MIN_COMPARED} AND {MAX_COMPARED}")
         .selectExpr("selection_id", "explode(names) AS player_name")
     )
-    return lookup(chosen, _cards(box_scores, teams, ratings), ["player_name"], "inner").selectExpr(
-        "selection_id",
-        "player_name",
-        "team",
-        *_BASICS,
-        *_METRICS,
-        "drtg",
-        *(f"{figure}_{stat}" for stat in FORM_STATS for figure in ("avg", "std", "cv")),
+    spreads = [f"{figure}_{stat}" for stat in FORM_STATS for figure in ("avg", "std", "cv")]
+    cards = _cards(box_scores, teams, ratings, spreads)
+    return lookup(chosen, cards, ["player_name"], "inner").selectExpr(
+        "selection_id", "player_name", "team", *_BASICS, *_METRICS, "drtg", *spreads
     )
 
 

@@ -129,7 +129,7 @@ def head_to_head_games(
     """The meetings of every two league teams, or of one pair, numbered from the newest."""
     results = _only_pair(game_results(box_scores, ["pts"]), pair, "team", "opponent")
     meetings = league_only(results, teams, "team", "opponent")
-    numbered = _MEETINGS.numbered(meetings, find_hot_keys(meetings, "team"), "meeting_no")
+    numbered = _MEETINGS.numbered(meetings, find_hot_keys(box_scores, "team"), "meeting_no")
     return numbered.selectExpr(*_MEETINGS.key, "meeting_no", *_MEETINGS.order, "result")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import partial
 
@@ -19,7 +20,7 @@ from courtledger.operators.games import GAME, completed_games, in_season, mark_n
 from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
-from courtledger.sources.scratch import materialize_measured
+from courtledger.sources.scratch import materialize_measured, short_lived_path
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import Warehouse
 
@@ -42,29 +43,57 @@ _BELONGS_IN = {
 }
 
 
-def _finished_games(feeds: Feeds, season: Season) -> DataFrame:
-    return completed_games(feeds.read("scoreboard_feed"), season).select(*GAME)
-
-
 def _clustered(rows: DataFrame) -> DataFrame:
     """Evenly sized files that keep games together and are sorted for skipping by date."""
     return rows.hint("rebalance", "game_id").sortWithinPartitions("game_date", "game_id")
 
 
-def _missing_games(games: DataFrame, tables: Mapping[str, Table]) -> dict[str, DataFrame]:
+def _missing_games(
+    games: DataFrame, tables: Mapping[str, Table], path: str
+) -> dict[str, DataFrame]:
     """The games that each table should have but lacks; tables that lack none are left out.
 
-    The list is made once for all tables and written down. Spark then knows its size, and joins a
-    short one, such as a day's, to the feeds without shuffling them.
+    The list is made once for all tables and written to the path. Spark then knows its size, and
+    joins a short one, such as a day's, to the feeds without shuffling them.
     """
     for name, table in tables.items():
         games = mark_new_games(games, table.read(), f"new_to_{name}")
     missing = {name: f"new_to_{name} AND {_BELONGS_IN[name]}" for name in tables}
-    games, counts = materialize_measured(
-        games.where(" OR ".join(missing.values())),
-        {name: f"count_if({condition})" for name, condition in missing.items()},
-    )
-    return {name: games.where(condition) for name, condition in missing.items() if counts[name]}
+    counts = {name: f"count_if({condition})" for name, condition in missing.items()}
+    games, found = materialize_measured(games.where(" OR ".join(missing.values())), counts, path)
+    return {name: games.where(condition) for name, condition in missing.items() if found[name]}
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Feed rows to load. Whatever else their cleaning needs comes from the landing folder."""
+
+    feeds: Feeds
+    season: Season
+    rows_by_feed: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def feed(self, name: str) -> DataFrame:
+        rows = self.rows_by_feed[name] if name in self.rows_by_feed else self.feeds.read(name)
+        return in_season(rows, self.season)
+
+    def finished_games(self) -> DataFrame:
+        return completed_games(self.feeds.read("scoreboard_feed"), self.season).select(*GAME)
+
+    def screened_games(self) -> DataFrame:
+        return cleaning.screen_games(self.finished_games(), self.feed("box_feed"))
+
+    def table_rows(self, table_name: str, games: DataFrame) -> DataFrame:
+        if table_name == "rejected_games":
+            return cleaning.rejected_games(games)
+        if table_name == "game_summary":
+            return cleaning.clean_game_summaries(self.feed("summary_feed"), games)
+        lines = cleaning.clean_box_scores(self.feed("box_feed"), games)
+        if table_name == "box_scores":
+            return lines
+        # Shots follow the landed lines, not the stored ones, so no table waits for another.
+        teams = self.feeds.read("league_teams")
+        shots = cleaning.league_shots(self.feed("shot_feed"), teams, self.season)
+        return cleaning.clean_shots(shots, lines)
 
 
 def load_feed_rows(
@@ -74,32 +103,17 @@ def load_feed_rows(
 
     The rows must hold whole games, since a game with any stored row is skipped from then on.
     """
+    batch = _Batch(feeds, season, rows_by_feed)
     tables = {name: warehouse.table(name) for feed in rows_by_feed for name in TABLES_OF_FEED[feed]}
 
-    def landed(feed: str) -> DataFrame:
-        return in_season(rows_by_feed[feed] if feed in rows_by_feed else feeds.read(feed), season)
-
     def load(name: str, games: DataFrame) -> int:
-        match name:
-            case "box_scores":
-                rows = cleaning.clean_box_scores(landed("box_feed"), games)
-            case "rejected_games":
-                rows = cleaning.rejected_games(games)
-            case "game_summary":
-                rows = cleaning.clean_game_summaries(landed("summary_feed"), games)
-            case "shot_charts":
-                # Shots follow the landed lines, not the stored ones, so no table waits for another.
-                lines = cleaning.clean_box_scores(landed("box_feed"), games)
-                shots = cleaning.league_shots(landed("shot_feed"), feeds.read("league_teams"), season)
-                rows = cleaning.clean_shots(shots, lines)
-        return tables[name].append(_clustered(rows), new_games=True)
-
-    finished = _finished_games(feeds, season)
-    if set(tables) != {"game_summary"}:
-        finished = cleaning.screen_games(finished, landed("box_feed"))
-    missing = _missing_games(finished, tables)
-    jobs = {name: partial(load, name, games) for name, games in missing.items()}
-    added = dict.fromkeys(tables, 0) | run_concurrently(warehouse.spark, jobs)
+        return tables[name].append(_clustered(batch.table_rows(name, games)), new_games=True)
+
+    finished = batch.finished_games() if set(tables) == {"game_summary"} else batch.screened_games()
+    with short_lived_path(warehouse.spark, "missing-games") as path:
+        missing = _missing_games(finished, tables, path)
+        jobs = {name: partial(load, name, games) for name, games in missing.items()}
+        added = dict.fromkeys(tables, 0) | run_concurrently(warehouse.spark, jobs)
     log.info("Rows added for %s to %s: %s", season.first_day, season.last_day, added)
     if rejected := added.get("rejected_games"):
         log.warning("%d games were rejected; see %s", rejected, tables["rejected_games"].path)
@@ -132,10 +146,9 @@ def append_unchecked(feeds: Feeds, warehouse: Warehouse, season: Season) -> int:
 
     Unlike the other jobs, this one adds the same rows again when it is rerun.
     """
-    box_feed = in_season(feeds.read("box_feed"), season)
-    games = cleaning.screen_games(_finished_games(feeds, season), box_feed)
-    lines = cleaning.accepted_lines(box_feed, games).drop("arrival_no")
-    added = warehouse.table("box_scores").append(lines)
+    batch = _Batch(feeds, season)
+    lines = cleaning.accepted_lines(batch.feed("box_feed"), batch.screened_games())
+    added = warehouse.table("box_scores").append(lines.drop("arrival_no"))
     log.info("Appended %d unchecked lines to box_scores", added)
     return added
 
@@ -145,9 +158,8 @@ def apply_corrections(feeds: Feeds, warehouse: Warehouse, season: Season) -> int
 
     This applies corrections and completes half-stored games, both of which a load skips.
     """
-    box_feed = in_season(feeds.read("box_feed"), season)
-    games = cleaning.screen_games(_finished_games(feeds, season), box_feed)
-    changes = cleaning.corrected_box_scores(box_feed, games)
+    batch = _Batch(feeds, season)
+    changes = cleaning.corrected_box_scores(batch.feed("box_feed"), batch.screened_games())
     merged = warehouse.table("box_scores").merge(_clustered(changes), cleaning.LINE_KEY)
     log.info("Merged %d lines into box_scores", merged)
     return merged

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def _replace_unless_empty(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    """An empty response is a failed fetch more often than an empty league, so it changes nothing."""
+    """An empty response most likely means a failed fetch, so it changes nothing."""
     count = warehouse.table(name).replace(rows, keep_if_empty=True)
     if count:
         log.info("Replaced %s with %d rows", name, count)

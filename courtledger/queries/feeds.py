@@ -78,7 +78,7 @@ def read_shots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_shots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regular-season shots of league teams in finished games, each once and with a team code."""
+    """The regular-season shots of league teams in finished games, each once, with a team code."""
     data = Dataset(spark, data_dir)
     return cleaning.clean_shots(data.feed_shots(), data.feed_lines())
 

@@ -97,7 +97,7 @@ def daily_update(spark: SparkSession, data_dir: str, day: date = GAME_DAY) -> Da
 
 
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a backfill after the box scores, restart it, and show each game's rows at both points."""
+    """Stop a backfill after the box scores, restart it, and show each game's rows both times."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("box_scores", "shot_charts")
     loads.backfill(data.feeds, warehouse, data.season, only=["box_feed"])

@@ -10,7 +10,8 @@ SELECT *,
                       FOR name IN ['gameId', 'teamTricode', 'firstName', 'familyName', 'minutes']])
               OR list_bool_or(
                      [json_type(record, name) NOT IN ('NULL', 'BIGINT', 'UBIGINT')
-                      OR (record ->> name) IS NOT NULL AND try_cast(record ->> name AS BIGINT) IS NULL
+                      OR (record ->> name) IS NOT NULL
+                         AND try_cast(record ->> name AS BIGINT) IS NULL
                       FOR name IN ['personId', 'points', 'reboundsTotal', 'assists', 'steals',
                                    'blocks', 'turnovers', 'fieldGoalsMade', 'fieldGoalsAttempted',
                                    'threePointersMade', 'threePointersAttempted',
@@ -22,6 +23,7 @@ SELECT *,
               OR (record ->> 'game_date')
                      IS DISTINCT FROM try_cast(record ->> 'game_date' AS DATE)::VARCHAR
             THEN 'bad_value'
-            WHEN (record ->> 'gameId') IS NULL OR (record ->> 'game_date') IS NULL THEN 'missing_key'
+            WHEN (record ->> 'gameId') IS NULL OR (record ->> 'game_date') IS NULL
+            THEN 'missing_key'
        END AS reason
 FROM lines

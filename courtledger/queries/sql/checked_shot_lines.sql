@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT DISTINCT arrival_no, feed, file_name, line_text,
            [nullif(IF(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell), '')
-            FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)] AS cells
+            FOR cell IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)]
+               AS cells
     FROM landed_lines
     WHERE feed = 'shots' AND trim(line_text, ' ') <> '' AND NOT starts_with(line_text, 'GAME_ID,')
 )

@@ -2,7 +2,8 @@
 WITH pairs AS (
     SELECT a.team AS team_a, b.team AS team_b, stat, a.value AS value_a, b.value AS value_b,
            stat IN ('losses', 'avg_pts_allowed', 'avg_tov', 'def_rating', 'tov_pct') AS lower_wins,
-           printf('%.1f%%', IF(b.value = 0, 0, abs((a.value - b.value) / abs(b.value)) * 100)) AS gap
+           printf('%.1f%%', IF(b.value = 0, 0, abs((a.value - b.value) / abs(b.value)) * 100))
+               AS gap
     FROM team_stats AS a JOIN team_stats AS b USING (stat)
     WHERE a.team <> b.team
 )

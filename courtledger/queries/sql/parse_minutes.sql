@@ -5,6 +5,7 @@ SELECT DISTINCT arrival_no, minutes,
             ELSE 'malformed' END AS status,
        CASE WHEN status = 'ok' THEN printf('%.1f', m::BIGINT + s::BIGINT / 60)::DOUBLE END AS min
 FROM (
-    SELECT *, trim(split_part(minutes, ':', 1), ' ') AS m, trim(split_part(minutes, ':', 2), ' ') AS s
+    SELECT *, trim(split_part(minutes, ':', 1), ' ') AS m,
+           trim(split_part(minutes, ':', 2), ' ') AS s
     FROM box_feed
 )

@@ -23,8 +23,8 @@ WITH terms AS (
 SELECT player_name, player_id, team, team_name, headshot_url, position, logo_url AS team_logo_url,
        games_played, min, pts, reb, ast, stl, blk, tov, fgm, fga, fg3m, fg3a, ftm, fta,
        fg_pct, fg3_pct, ft_pct,
-       round(COLUMNS('^(ts_pct|efg_pct|.*_ratio|.*_rate|pts_per_shot|usg_pct)$')::DECIMAL(38, 12), 3)
-           ::DOUBLE,
+       round(COLUMNS('^(ts_pct|efg_pct|.*_ratio|.*_rate|pts_per_shot|usg_pct)$')
+             ::DECIMAL(38, 12), 3)::DOUBLE,
        round(COLUMNS('rtg$')::DECIMAL(38, 10), 1)::DOUBLE,
        round(COLUMNS('_approx$')::DECIMAL(38, 11), 2)::DOUBLE
 FROM exact

@@ -1,2 +1,3 @@
 SELECT feed.* FROM box_feed AS feed
-JOIN {{completed_games}} AS games ON games.game_id = feed.gameid AND games.game_date = feed.game_date
+JOIN {{completed_games}} AS games
+    ON games.game_id = feed.gameid AND games.game_date = feed.game_date

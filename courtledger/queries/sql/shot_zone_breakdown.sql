@@ -12,7 +12,8 @@ SELECT selection_id, shot_zone_basic,
            WHEN 'Right Corner 3' THEN 'RC3' WHEN 'Above the Break 3' THEN 'ATB3'
            WHEN 'Backcourt' THEN 'Back' ELSE shot_zone_basic
        END AS zone_label,
-       row_number() OVER (PARTITION BY selection_id ORDER BY attempts DESC, shot_zone_basic) AS place,
+       row_number() OVER (PARTITION BY selection_id ORDER BY attempts DESC, shot_zone_basic)
+           AS place,
        attempts, makes,
        printf('%.0f', makes / nullif(attempts, 0) * 100 * 10)::DOUBLE / 10 AS fg_pct,
        trunc(attempts / nullif(max(attempts) OVER (PARTITION BY selection_id), 0) * 100)::BIGINT

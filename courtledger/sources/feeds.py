@@ -79,6 +79,8 @@ def stream_files(
 ) -> DataFrame:
     """The files that land in a folder as a stream, oldest first."""
     reader = spark.readStream.format(file_format).schema(schema).options(**_FORMATS[file_format])
+    # By default, Spark would ignore a file that is dated a week before the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)

@@ -24,9 +24,10 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._files.globStatus(self._at(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries that match a glob pattern."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -7,14 +7,14 @@ checked against the declared one, which also gives every rejected line its reaso
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, LongType
+from pyspark.sql.types import StructField
 
 from courtledger import schemas
-from courtledger.functions.columns import aggregate, extend, named
+from courtledger.functions.columns import aggregate, extend
 
 BOX_FEED, SHOT_FEED = "box", "shots"
 LINE_COLUMNS = ("arrival_no", "feed", "file_name", "line_text")
@@ -36,13 +36,19 @@ _SHOT_HEADER = "GAME_ID,"
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _CSV_OPTIONS = "map('escape', '\"')"
 
-
-@dataclass(frozen=True)
-class _Field:
-    """SQL for whether a line gives a field a value, and for that value if it has the right type."""
-
-    given: str
-    typed: str
+# For each declared type, SQL for whether a field's non-null ``value`` is of that type.
+_DATE_TEXT = r"r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
+_IS_DATE = f"CAST(value AS STRING) RLIKE {_DATE_TEXT} AND try_cast(value AS DATE) IS NOT NULL"
+_JSON_FITS = {
+    "string": "schema_of_variant(value) IN ('STRING', 'VOID')",
+    "bigint": "schema_of_variant(value) IN ('BIGINT', 'VOID')",
+    "double": "schema_of_variant(value) RLIKE '^(DECIMAL|DOUBLE|BIGINT|VOID)'",
+    "date": f"is_variant_null(value) OR {_IS_DATE}",
+}
+_CSV_FITS = {
+    "bigint": r"value RLIKE r'^[+-]?[0-9]+\z' AND try_cast(value AS BIGINT) IS NOT NULL",
+    "date": _IS_DATE,
+}
 
 
 def read_text_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -83,18 +89,17 @@ def check_box_lines(lines: DataFrame) -> DataFrame:
     # The parser reaches the closing mark only if the line is one whole value and nothing more.
     mark = "CAST(xxhash64(line_text) AS STRING)"
     enclosed = f"""concat('{{"items":[', line_text, ',{{"closing_mark":', {mark}, '}}]}}')"""
-    parsed = _computed_once(
-        content_lines(lines.where(f"feed = '{BOX_FEED}'")),
-        {"json": f"from_json({enclosed}, '{schema}', {_JSON_OPTIONS})"},
+    parsed = _parsed(lines, BOX_FEED, f"from_json({enclosed}, '{schema}', {_JSON_OPTIONS})")
+    record = "get(parsed.items, 0)"
+    closed = f"size(parsed.items) = 2 AND get(parsed.items, 1).closing_mark = {mark}"
+    fields = dict(zip(schemas.BOX_LINE, (f"{record}.{name}" for name in _BOX_FIELDS), strict=True))
+    return _with_reason(
+        parsed,
+        fields,
+        malformed=f"({closed} AND {record} IS NOT NULL) IS NOT TRUE",
+        mistyped=f"parsed.unread IS NOT NULL OR {_mistyped(fields, _JSON_FITS)}",
+        game_id="gameid",
     )
-    record = "get(json.items, 0)"
-    closed = f"size(json.items) = 2 AND get(json.items, 1).closing_mark = {mark}"
-    fields = {
-        column.name: _json_field(f"{record}.{name}", column.dataType)
-        for name, column in zip(_BOX_FIELDS, schemas.BOX_LINE, strict=True)
-    }
-    well_formed = f"{closed} AND {record} IS NOT NULL"
-    return _with_reason(parsed, well_formed, fields, "gameid", unreadable="json.unread IS NOT NULL")
 
 
 def check_shot_lines(lines: DataFrame) -> DataFrame:
@@ -102,15 +107,14 @@ def check_shot_lines(lines: DataFrame) -> DataFrame:
     untyped = ", ".join(f"{name} string" for name in schemas.SHOT_LINE.names)
     record = rf"^(?:{_CSV_FIELD},){{{len(schemas.SHOT_LINE) - 1}}}{_CSV_FIELD}\z"
     cells = f"from_csv(line_text, '{untyped}', {_CSV_OPTIONS})"
-    parsed = _computed_once(
-        content_lines(lines.where(f"feed = '{SHOT_FEED}'")),
-        {"cells": f"IF(line_text RLIKE r'{record}', {cells}, NULL)"},
+    fields = {column: f"parsed.{column.name}" for column in schemas.SHOT_LINE}
+    return _with_reason(
+        _parsed(lines, SHOT_FEED, f"IF(line_text RLIKE r'{record}', {cells}, NULL)"),
+        fields,
+        malformed="parsed IS NULL",
+        mistyped=_mistyped(fields, _CSV_FITS),
+        game_id="game_id",
     )
-    fields = {
-        column.name: _csv_field(f"cells.{column.name}", column.dataType)
-        for column in schemas.SHOT_LINE
-    }
-    return _with_reason(parsed, "cells IS NOT NULL", fields, "game_id")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -151,54 +155,42 @@ def read_shot_folder(spark: SparkSession, folder: str) -> DataFrame:
     return shot_records(check_shot_lines(read_text_folder(spark, folder, SHOT_FEED)))
 
 
-def _computed_once(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    """Add columns through a generator, so that filters on them don't repeat their parsing."""
-    return rows.selectExpr("*", f"inline(array(struct({', '.join(named(expressions))})))")
+def _parsed(lines: DataFrame, feed: str, parser: str) -> DataFrame:
+    """A feed's lines, ``parsed`` in a generator so that later filters can't repeat the parsing."""
+    of_feed = content_lines(lines.where(f"feed = '{feed}'"))
+    return extend(of_feed, {"parsed": f"explode(array({parser}))"})
 
 
-def _date(text: str) -> str:
-    pattern = r"r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
-    return f"IF({text} RLIKE {pattern}, try_cast({text} AS DATE), NULL)"
+def _mistyped(fields: Mapping[StructField, str], fits: Mapping[str, str]) -> str:
+    """SQL for whether any field has a value of another type than its own.
 
+    One loop per type, not one check per field, keeps the generated code small enough for the JIT.
+    """
 
-def _json_field(value: str, kind: DataType) -> _Field:
-    json_type, text = f"schema_of_variant({value})", f"CAST({value} AS STRING)"
-    match kind:
-        case LongType():
-            typed = f"IF({json_type} = 'BIGINT', CAST({value} AS BIGINT), NULL)"
-        case DoubleType():
-            is_number = f"{json_type} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-            typed = f"IF({is_number}, CAST({value} AS DOUBLE), NULL)"
-        case DateType():
-            typed = _date(text)
-        case _:
-            typed = f"IF({json_type} = 'STRING', {text}, NULL)"
-    return _Field(f"{value} IS NOT NULL AND NOT is_variant_null({value})", typed)
-
+    def values(kind: str) -> str:
+        of_kind = (sql for field, sql in fields.items() if field.dataType.simpleString() == kind)
+        return ", ".join(of_kind)
 
-def _csv_field(text: str, kind: DataType) -> _Field:
-    match kind:
-        case LongType():
-            typed = rf"IF({text} RLIKE r'^[+-]?[0-9]+\z', try_cast({text} AS BIGINT), NULL)"
-        case DateType():
-            typed = _date(text)
-        case _:
-            typed = f"nullif({text}, '')"
-    return _Field(f"{text} <> ''", typed)
+    return " OR ".join(
+        f"exists(array({values(kind)}), value -> value IS NOT NULL AND NOT ({check}))"
+        for kind, check in fits.items()
+    )
 
 
 def _with_reason(
     parsed: DataFrame,
-    well_formed: str,
-    fields: dict[str, _Field],
+    fields: Mapping[StructField, str],
+    malformed: str,
+    mistyped: str,
     game_id: str,
-    unreadable: str = "false",
 ) -> DataFrame:
-    typed = _computed_once(parsed, {name: field.typed for name, field in fields.items()})
-    mistyped = " OR ".join(f"({name} IS NULL AND {field.given})" for name, field in fields.items())
+    typed = {
+        field.name: f"try_cast({sql} AS {field.dataType.simpleString()})"
+        for field, sql in fields.items()
+    }
     reason = f"""
-        CASE WHEN ({well_formed}) IS NOT TRUE THEN 'malformed'
-             WHEN {unreadable} OR {mistyped} THEN 'bad_value'
+        CASE WHEN {malformed} THEN 'malformed'
+             WHEN {mistyped} THEN 'bad_value'
              WHEN {game_id} IS NULL OR game_date IS NULL THEN 'missing_key' END
     """
-    return typed.selectExpr(*LINE_COLUMNS, f"{reason} AS reason", *fields)
+    return extend(parsed, typed).selectExpr(*LINE_COLUMNS, f"{reason} AS reason", *typed)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping, Sequence
-from functools import cache
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,44 +14,51 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from courtledger.functions.columns import Expressions, named
-from courtledger.sources.folders import Folder
+from courtledger.sources.folders import Folder, NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+def _new_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return tempfile.gettempdir()
+    return Folder(spark, shared or tempfile.gettempdir()).new_subfolder(f"courtledger-{purpose}")
 
 
-@cache
-def _run_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = Folder(spark, shared_folder).new_subfolder("courtledger")
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    folder = _new_folder(spark, purpose)
     folder.discard_on_exit()
-    return folder.path
+    return f"{folder.path}/{purpose}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+@contextmanager
+def short_lived_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path that lasts for one block, for steps that a stream repeats without end."""
+    folder = _new_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, path: str | None = None, read_as: StructType | None = None
+) -> DataFrame:
     """Compute the rows once into scratch space, which cuts their lineage and fixes their values."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = path or scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(read_as or rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measures: Expressions) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, measures: Expressions, path: str | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows, and take aggregates over all of them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *map(F.expr, named(measures))))
+    stored = materialize(rows.observe(observation, *map(F.expr, named(measures))), path)
     return stored, observation.get
 
 

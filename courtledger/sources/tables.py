@@ -46,7 +46,7 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._declared_schema = schema
-        self.version = self._folder.count("commits/*.json")
+        self.version = int((self._folder.last_name("commits/*.json") or "0").removesuffix(".json"))
         self._head = self.commit_at(self.version)
 
     @property

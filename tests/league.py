@@ -89,7 +89,7 @@ class Landing:
     def add_game(self, game: str, on: int, minutes: str = "24:00") -> None:
         """A finished game in which players 1 of AAA and 2 of BBB each take one shot."""
         self.add("scoreboard_feed", poll(game, on))
-        lines = feed_line(game, on, "AAA", 1, points=20), feed_line(game, on, "BBB", 2, minutes=minutes)
-        self.add("box_feed", *lines)
+        winner = feed_line(game, on, "AAA", 1, points=20)
+        self.add("box_feed", winner, feed_line(game, on, "BBB", 2, minutes=minutes))
         self.add("summary_feed", summary(game, on))
         self.add("shot_feed", feed_shot(game, on, 1, 1), feed_shot(game, on, 2, 2))

@@ -88,7 +88,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, exactly and repeats included, in any row order."""
     found = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    columns = [[f"{field.name} {field.type}" for field in table.schema] for table in (found, wanted)]
+    columns = [[f"{field.name} {field.type}" for field in rows.schema] for rows in (found, wanted)]
     assert columns[0] == columns[1], f"columns: {columns[0]}\nexpected: {columns[1]}"
     found_rows, wanted_rows = _bag(found), _bag(wanted)
     surplus, missing = (

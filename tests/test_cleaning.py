@@ -78,7 +78,7 @@ def test_summaries_take_the_first_entry_the_first_header_and_the_last_timeouts(s
         summary(
             "G1",
             1,
-            other_stats=[None, {"teamtricode": "AAA"}, {"teamtricode": "AAA", "pointsinthepaint": 2}],
+            other_stats=[None, *({"teamtricode": "AAA", "pointsinthepaint": n} for n in (None, 2))],
             game_header=[{"attendance": 100}, {"attendance": 200}],
             line_score=[
                 {"team_abbreviation": "AAA", "team_timeouts_remaining": 1},

@@ -118,9 +118,10 @@ def test_shot_text_survives_a_round_trip_through_csv(spark):
         csv.writer(written).writerow([text])
         return written.getvalue().removesuffix("\r\n")
 
-    lines = [shot(game_id=cell(text), team_name=cell(text), season_type=cell(text)) for text in texts]
+    columns = ("game_id", "team_name", "season_type")
+    lines = [shot(**dict.fromkeys(columns, cell(text))) for text in texts]
     records = landed.shot_records(landed.check_shot_lines(lines_of(spark, "shots", lines)))
-    assert values(records, "game_id", "team_name", "season_type") == sorted((t,) * 3 for t in texts)
+    assert values(records, *columns) == sorted((text,) * 3 for text in texts)
 
 
 def test_lines_of_other_feeds_are_rejected(spark):

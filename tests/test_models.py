@@ -23,7 +23,8 @@ EARLIER = f"game_date < DATE '{models.HOLD_OUT_FROM}'"
 
 def test_team_ratings_solve_their_equations(spark):
     data = Dataset(spark, sample_dir("sf0.001"))
-    rated = {row.team: row for row in models.team_strength_ratings(spark, data.feeds.root).collect()}
+    ratings = models.team_strength_ratings(spark, data.feeds.root).collect()
+    rated = {row.team: row for row in ratings}
     results = data.views.team_game_results().dropna(subset=["team_pts", "opponent_pts"]).collect()
     for team, row in rated.items():
         own = [game for game in results if game.team == team and game.opponent in rated]
@@ -31,7 +32,7 @@ def test_team_ratings_solve_their_equations(spark):
         strength_met = sum(rated[game.opponent].rating for game in own)
         assert (row.games, row.avg_margin) == (len(own), pytest.approx(np.mean(margins)))
         assert (row.games + 1) * row.rating == pytest.approx(sum(margins) + strength_met)
-    assert len(rated) > 10 and sum(row.rating for row in rated.values()) == pytest.approx(0, abs=1e-9)
+    assert len(rated) > 10 and sum(row.rating for row in ratings) == pytest.approx(0, abs=1e-9)
 
 
 def test_team_ratings_leave_out_guests_and_unscored_games(box_scores, team_info):
@@ -116,7 +117,8 @@ def test_identity_groups_follow_long_chains_and_crowded_names(box_scores):
 
 
 def vectors_of(spark, averages):
-    schema = "player_name string, games_played long, " + ", ".join(f"{s} double" for s in MAIN_STATS)
+    stats = ", ".join(f"{stat} double" for stat in MAIN_STATS)
+    schema = f"player_name string, games_played long, {stats}"
     rows = [
         {"player_name": f"P{number}", "games_played": 10, **dict(zip(MAIN_STATS, row, strict=True))}
         for number, row in enumerate(averages)
@@ -168,13 +170,17 @@ def test_archetypes_of_few_equal_players(spark, players):
     assert values(grouped, "archetype", "distance") == [(0, 0.0)] * players
 
 
+def earlier_mean(table: str, column: str, data_dir: str) -> float:
+    return run_sql(f"SELECT avg({column}) FROM {table} WHERE {EARLIER}", data_dir)[0][0].as_py()
+
+
 def test_the_shot_model_beats_the_league_rate_on_later_shots(spark):
     data_dir = sample_dir("sf0.01")
     scored = models.shot_make_model(spark, data_dir).toPandas()
     assert len(scored) == run_sql(f"FROM shot_charts WHERE NOT {EARLIER}", data_dir).num_rows
     assert scored.make_probability.between(0, 1, inclusive="neither").all()
     known = scored.dropna(subset="shot_made")
-    rate = run_sql(f"SELECT avg(shot_made) FROM shot_charts WHERE {EARLIER}", data_dir)[0][0].as_py()
+    rate = earlier_mean("shot_charts", "shot_made", data_dir)
 
     def log_loss(chance):
         return -np.log(np.where(known.shot_made == 1, chance, 1 - chance)).mean()
@@ -208,7 +214,7 @@ def test_the_forecast_beats_the_league_mean_on_later_games(spark):
         run_sql(f"{games} WHERE player_id IS NOT NULL AND NOT {EARLIER} GROUP BY ALL", data_dir),
     )
     rows = predicted.toPandas()
-    mean = run_sql(f"SELECT avg(pts) FROM box_scores WHERE {EARLIER}", data_dir)[0][0].as_py()
+    mean = earlier_mean("box_scores", "pts", data_dir)
 
     def error(guess):
         return math.sqrt(((rows.actual_pts - guess) ** 2).mean())
@@ -218,7 +224,9 @@ def test_the_forecast_beats_the_league_mean_on_later_games(spark):
 
 
 def test_a_forecast_ignores_its_own_day_and_later_ones(box_scores):
-    history = [line(f"G{n}", n, "AAA", who, pts=5 * who + n % 3) for n in range(1, 9) for who in (1, 2)]
+    history = [
+        line(f"G{n}", n, "AAA", who, pts=5 * who + n % 3) for n in range(1, 9) for who in (1, 2)
+    ]
     model = forecast.fit_points_model(box_scores(history))
 
     def forecasts(pts):
@@ -231,7 +239,7 @@ def test_a_forecast_ignores_its_own_day_and_later_ones(box_scores):
     assert [pts >= 0 for _, pts in forecasts(None)] == [True] * 3
 
 
-def test_active_player_estimates_are_within_five_percent(spark):
+def test_active_player_estimates_are_within_five_percent_in_any_row_order(spark):
     lines = spark.range(200_000).selectExpr(
         "CASE id % 100 WHEN 0 THEN NULL WHEN 1 THEN 'SMALL' ELSE 'BIG' END AS team",
         "IF(id % 100 = 1, NULL, id % 70001) AS player_id",
@@ -250,3 +258,6 @@ def test_active_player_estimates_are_within_five_percent(spark):
     for found, true in zip(values(distributions.active_players(lines)), values(exact), strict=True):
         assert found[:3] == true[:3]
         assert found[3:] == pytest.approx(true[3:], rel=0.05)
+    reordered = lines.union(lines).repartition(5, "game_id").coalesce(1)
+    first, second = map(distributions.active_players, (lines, reordered))
+    assert_same_rows(first.drop("line_count"), second.drop("line_count"))

@@ -32,9 +32,10 @@ def crash_after_writing(monkeypatch):
             if table.path.endswith(name):
                 raise OSError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Table, "_commit", commit_and_stop)
-            yield
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                yield
 
     return crash
 
@@ -98,7 +99,8 @@ def test_a_late_game_takes_its_place_in_the_form(spark, landing, warehouse, cras
         return values(form, "player_name", "line_count", "rolling_5_pts", "rolling_15_pts")
 
     games = [line(f"G{number}", number, "AAA", 1, pts=10) for number in range(2, 20)]
-    landing.add("box_scores", *games, line("G2", 2, "BBB", 2), line("G2", 2, "BBB", 3, player_name=None))
+    nameless = line("G2", 2, "BBB", 3, player_name=None)
+    landing.add("box_scores", *games, line("G2", 2, "BBB", 2), nameless)
     assert drained() == [("P1", 18, 10.0, 10.0), ("P2", 1, None, None)]
     landing.add("box_scores", line("G1", 1, "AAA", 1, pts=99), line("H8", 8, "BBB", 1, pts=40))
     with crash_after_writing(player_form.TABLE):

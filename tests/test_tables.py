@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -73,12 +74,12 @@ def test_replace(spark, path, rows):
     assert values(Table(spark, path).read()) == []
 
 
-@pytest.mark.parametrize("write", ["append", "replace", "merge"])
+@pytest.mark.parametrize("write", [Table.append, Table.replace, partial(Table.merge, key=["id"])])
 def test_an_interrupted_write_changes_nothing(spark, path, rows, write):
     table = Table(spark, path)
     table.append(rows((1, "a")))
     with pytest.raises(SparkRuntimeException, match="lost"):
-        getattr(table, write)(failing_halfway(spark), **({"key": ["id"]} if write == "merge" else {}))
+        write(table, failing_halfway(spark))
     assert values(Table(spark, path).read()) == [(1, "a")]
     assert Table(spark, path).append(rows((2, "b"))) == 1
 

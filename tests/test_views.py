@@ -42,11 +42,12 @@ def stored(spark, box_scores, team_info, tmp_path_factory):
         line["game_date"] = DATES[line["game_id"]]
         line["player_name"] = f"P{line['player_id']}"
         line["fg_pct"] = round(line["fgm"] / line["fga"], 3) if line["fga"] else 0.0
-    ratings = [{"team_id": 1, "possessions": 300, "def_rating": 110.0}]
+    rating = {"team_id": 1, "possessions": 300, "def_rating": 110.0}
+    ratings = frame(spark, schemas.TEAM_ADVANCED_SEASON, [rating])
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("season")))
     warehouse.table("box_scores").append(box_scores(lines))
     warehouse.table("team_info").append(team_info)
-    warehouse.table("team_advanced_season").append(frame(spark, schemas.TEAM_ADVANCED_SEASON, ratings))
+    warehouse.table("team_advanced_season").append(ratings)
     return warehouse
 
 
