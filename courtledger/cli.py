@@ -37,6 +37,13 @@ class Commands:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
+    @property
+    def loaded_warehouse(self) -> Warehouse:
+        # Missing tables count as empty, so a mistyped folder would look like an empty season.
+        if not self.warehouse.table("box_scores").exists:
+            raise FileNotFoundError(f"No games have been loaded into {self.warehouse.root}")
+        return self.warehouse
+
     @property
     def season(self) -> Season:
         return Season(self.args.season, self.args.first_day, self.args.last_day)
@@ -63,7 +70,7 @@ class Commands:
 
     def refresh_averages(self) -> None:
         """Bring the stored player averages up to date."""
-        running_averages.refresh_averages(self.warehouse)
+        running_averages.refresh_averages(self.loaded_warehouse)
 
     def refresh_standings(self) -> None:
         """Replace the standings with the latest snapshot."""
@@ -71,7 +78,7 @@ class Commands:
 
     def publish(self) -> None:
         """Replace the dashboard's serving tables."""
-        serving.publish_dashboard(self.warehouse, Warehouse(self.spark, self.args.serving))
+        serving.publish_dashboard(self.loaded_warehouse, Warehouse(self.spark, self.args.serving))
 
     def quarantine(self) -> None:
         """Sort a folder of landed text files into typed records and rejected lines."""
@@ -103,7 +110,7 @@ class Commands:
 
     def sql(self) -> None:
         """Run a SQL statement over the views."""
-        _require_views(views.register_views(self.warehouse))
+        _require_views(views.register_views(self.loaded_warehouse))
         self._deliver(self.spark.sql(self.args.statement))
 
     def query(self) -> None:
@@ -128,8 +135,8 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder of the season's tables"},
     "--serving": {"required": True, "help": "folder of the serving tables"},
     "--season": {"default": DEFAULT_SEASON.label},
-    "--first-day": {**_DAY, "default": DEFAULT_SEASON.first_day},
-    "--last-day": {**_DAY, "default": DEFAULT_SEASON.last_day},
+    "--first-day": _DAY,
+    "--last-day": _DAY,
     "--day": _DAY,
     "--every": {"help": "keep running at an interval such as '1 minute', instead of draining"},
     "--files-per-batch": {"type": int},
@@ -142,15 +149,16 @@ _ARGUMENTS = {
     "folder": {},
     "statement": {},
 }
-_JOB = ("--feeds", "--warehouse", "--season", "--first-day", "--last-day")
+_JOB = ("--feeds", "--warehouse", "--season")
+_RANGE = ("--first-day", "--last-day")
 _STREAM = ("--every", "--files-per-batch")
 _RESULT = ("--output", "--show")
 _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.adopt: ("table", "parquet", "--warehouse"),
-    Commands.build_season: _JOB,
-    Commands.backfill: _JOB,
+    Commands.build_season: (*_JOB, *_RANGE),
+    Commands.backfill: (*_JOB, *_RANGE),
     Commands.daily_update: (*_JOB, "--day"),
-    Commands.apply_corrections: _JOB,
+    Commands.apply_corrections: (*_JOB, *_RANGE),
     Commands.refresh_averages: ("--warehouse",),
     Commands.refresh_standings: _JOB,
     Commands.publish: ("--warehouse", "--serving"),
@@ -170,7 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     for command, arguments in _COMMANDS.items():
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(
+            command=command, first_day=DEFAULT_SEASON.first_day, last_day=DEFAULT_SEASON.last_day
+        )
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser
@@ -181,4 +191,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("courtledger").setLevel(logging.INFO)
-    args.command(Commands(start_session(), args))
+    try:
+        args.command(Commands(start_session(), args))
+    except FileNotFoundError as missing:
+        raise SystemExit(f"courtledger: {missing}") from missing

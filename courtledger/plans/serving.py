@@ -53,6 +53,9 @@ def serving_rows(views: SeasonViews, name: str) -> DataFrame:
 def publish_dashboard(tables: SeasonTables, serving: Warehouse) -> dict[str, int]:
     """Replace all serving tables, and return their numbers of rows."""
     views = SeasonViews(tables)
+    for name in _SERVED_WHOLE:
+        # A snapshot that was never loaded stops the job here, before any table is replaced.
+        views.table(name)
     views.share_work()
 
     def publish(name: str) -> int:

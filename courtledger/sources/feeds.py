@@ -45,9 +45,11 @@ class Feeds:
         return self.spark.read.load(path, file_format, _SCHEMAS[name], **_FORMATS[file_format])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A feed's folder as a stream that delivers each landed file once."""
-        path, file_format = self._locate(name)
-        return stream_files(self.spark, path, _SCHEMAS[name], file_format, files_per_batch)
+        """A feed as a stream that delivers each landed file once."""
+        _, file_format = self._locate(name)
+        # Spark streams a plain path only if it is a folder, but a pattern may match a file too.
+        pattern = f"{self.root}/{name}[.]{file_format}"
+        return stream_files(self.spark, pattern, _SCHEMAS[name], file_format, files_per_batch)
 
     def read_standings(self) -> DataFrame:
         """The standings feed with whichever known columns arrived, named in lower case."""

@@ -20,6 +20,11 @@ class Folder:
     def _at(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")
 
+    @property
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self.has("")
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._at(name))

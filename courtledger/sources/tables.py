@@ -90,7 +90,11 @@ class Table:
 
     def adopt(self, parquet_path: str) -> None:
         """Add existing Parquet data without copying it. No later write changes its files."""
-        self._commit([*self._head.paths, Folder(self.spark, parquet_path).path], self.schema, {})
+        source = Folder(self.spark, parquet_path)
+        if not source.exists:
+            raise FileNotFoundError(f"There is no data at {source.path}")
+        if source.path not in self._head.paths:
+            self._commit([*self._head.paths, source.path], self.schema, {})
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
         """Add rows, creating the table if needed, and count them. No rows, no commit."""

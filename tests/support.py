@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from courtledger.session import start_session
+from courtledger.sources.tables import Table
 
 
 def local_session() -> SparkSession:
@@ -101,3 +102,10 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def lose_data(table: Table, folder: Path) -> None:
+    """Leave a table listing data that is gone."""
+    folder.mkdir()
+    table.adopt(str(folder))
+    folder.rmdir()

@@ -32,6 +32,17 @@ def test_a_named_query_is_written_to_a_new_folder(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/days").count() == 174
 
 
+def test_a_mistyped_warehouse_is_not_published_as_an_empty_season(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No games have been loaded"):
+        main(["publish", "--warehouse", f"{tmp_path}/typo", "--serving", f"{tmp_path}/serving"])
+    assert not (tmp_path / "serving").exists()
+
+
+def test_a_feed_that_is_one_file_can_be_streamed(warehouse):
+    main(["stream-status", "--feeds", sample_dir("sf0.001"), "--warehouse", warehouse.root])
+    assert warehouse.read("game_status").count() > 0
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "anywhere"])

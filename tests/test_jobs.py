@@ -15,7 +15,7 @@ from courtledger.plans.season_build import build_season
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import DIMENSION_TABLES, FACT_TABLES
 from tests.league import SEASON, arrived, feed_line, line, poll
-from tests.support import values
+from tests.support import lose_data, values
 
 NOTHING = {"box_scores": 0, "rejected_games": 0, "game_summary": 0, "shot_charts": 0}
 
@@ -88,7 +88,7 @@ def test_a_crashed_backfill_is_finished_by_a_rerun(landing, warehouse, monkeypat
 
 def test_an_unreadable_table_stops_the_load(landing, warehouse, tmp_path):
     landing.add_game("G1", 1)
-    warehouse.table("box_scores").adopt(str(tmp_path / "nowhere"))
+    lose_data(warehouse.table("box_scores"), tmp_path / "gone")
     with pytest.raises(AnalysisException):
         loads.backfill(landing.feeds, warehouse, SEASON)
     assert warehouse.table("box_scores").version == 1

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from courtledger.sources.scratch import CHECKPOINT_DIR, materialize
 from courtledger.sources.tables import Table
-from tests.support import frame, values
+from tests.support import frame, lose_data, values
 
 
 @pytest.fixture
@@ -54,7 +54,10 @@ def test_a_missing_table_is_empty_only_with_a_declared_schema(spark, path, rows)
 
 def test_missing_data_is_an_error_not_an_empty_table(spark, path, rows, tmp_path):
     table = Table(spark, path, rows().schema)
-    table.adopt(str(tmp_path / "nowhere"))
+    with pytest.raises(FileNotFoundError):
+        table.adopt(str(tmp_path / "nowhere"))
+    assert not table.exists
+    lose_data(table, tmp_path / "gone")
     with pytest.raises(AnalysisException):
         table.read()
 

@@ -13,7 +13,7 @@ from courtledger import Warehouse, schemas
 from courtledger.operators import players
 from courtledger.plans.views import CREATED, FAILED, VIEW_NAMES, SeasonViews, register_views
 from courtledger.queries.catalog import QUERIES
-from tests.support import frame, sample_dir, values
+from tests.support import frame, lose_data, sample_dir, values
 
 DATES = {
     "G1": date(2025, 10, 30),
@@ -131,7 +131,7 @@ def test_views_can_be_queried_by_name(spark, stored):
 
 def test_a_failing_view_is_unregistered_and_stops_no_other(spark, stored, warehouse, tmp_path):
     register_views(stored)
-    warehouse.table("game_summary").adopt(str(tmp_path / "nowhere"))
+    lose_data(warehouse.table("game_summary"), tmp_path / "gone")
     statuses = register_views(warehouse)
     assert statuses == dict.fromkeys(VIEW_NAMES, CREATED) | {"team_advanced_stats": FAILED}
     assert not spark.catalog.tableExists("team_advanced_stats")
