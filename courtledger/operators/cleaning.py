@@ -17,7 +17,7 @@ from courtledger.functions.columns import aggregate, named
 from courtledger.functions.numbers import without_nan
 from courtledger.functions.text import has_played, minutes_played, minutes_status
 from courtledger.operators.games import GAME, of_games
-from courtledger.operators.ranking import first_per_key
+from courtledger.operators.ranking import Deduplicate, first_per_key
 from courtledger.operators.skew import lookup
 from courtledger.season import REGULAR_SEASON, Season
 
@@ -105,15 +105,20 @@ def accepted_lines(box_feed: DataFrame, screened_games: DataFrame) -> DataFrame:
     return lines.where(has_played("minutes")).selectExpr(*named(_BOX_COLUMNS), "arrival_no")
 
 
-def clean_box_scores(box_feed: DataFrame, screened_games: DataFrame) -> DataFrame:
+def clean_box_scores(
+    box_feed: DataFrame, screened_games: DataFrame, deduplicate: Deduplicate = first_per_key
+) -> DataFrame:
     """The first accepted line of each game and player."""
-    return first_per_key(accepted_lines(box_feed, screened_games), LINE_KEY).drop("arrival_no")
+    lines = accepted_lines(box_feed, screened_games)
+    return deduplicate(lines, LINE_KEY, ["arrival_no"]).drop("arrival_no")
 
 
-def corrected_box_scores(box_feed: DataFrame, screened_games: DataFrame) -> DataFrame:
+def corrected_box_scores(
+    box_feed: DataFrame, screened_games: DataFrame, deduplicate: Deduplicate = first_per_key
+) -> DataFrame:
     """The latest accepted line of each game and identified player."""
     lines = accepted_lines(box_feed, screened_games).where("player_id IS NOT NULL")
-    return first_per_key(lines, LINE_KEY, ["arrival_no DESC"]).drop("arrival_no")
+    return deduplicate(lines, LINE_KEY, ["arrival_no DESC"]).drop("arrival_no")
 
 
 def _sides(box_scores: DataFrame) -> DataFrame:
@@ -137,10 +142,13 @@ def shots_with_lines(shots: DataFrame, box_scores: DataFrame) -> DataFrame:
 
 
 def clean_shots(
-    shots: DataFrame, box_scores: DataFrame, key: Sequence[str] = SHOT_KEY
+    shots: DataFrame,
+    box_scores: DataFrame,
+    key: Sequence[str] = SHOT_KEY,
+    deduplicate: Deduplicate = first_per_key,
 ) -> DataFrame:
     """The first delivery of each of the ``league_shots`` whose team has a line in that game."""
-    first = first_per_key(shots_with_lines(shots, box_scores), key)
+    first = deduplicate(shots_with_lines(shots, box_scores), key, ["arrival_no"])
     return first.withColumnRenamed("shot_made_flag", "shot_made").selectExpr(
         *schemas.SHOT_CHARTS.names
     )

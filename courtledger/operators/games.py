@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +44,18 @@ def of_games(feed: DataFrame, games: DataFrame, id_column: str = "game_id") -> D
     return lookup(feed, wanted, wanted.columns, "left_semi")
 
 
-def mark_new_games(games: DataFrame, stored: DataFrame, flag: str) -> DataFrame:
-    """Add whether each game is without any stored row, under whatever date."""
-    known = stored.selectExpr("game_id AS _stored_id").distinct()
-    matched = games.join(known, F.expr("game_id = _stored_id"), "left")
-    return matched.selectExpr(*games.columns, f"_stored_id IS NULL AS {flag}")
+def with_row_counts(games: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``rows_in_<name>``: each game's number of rows in each table, under whatever date.
+
+    All tables are counted in one aggregation, which reads only their ``game_id``.
+    """
+    marks = (
+        rows.selectExpr("game_id", f"{number} AS origin")
+        for number, rows in enumerate(tables.values())
+    )
+    counts = {f"rows_in_{name}": f"count_if(origin = {n})" for n, name in enumerate(tables)}
+    by_game = aggregate(reduce(DataFrame.union, marks), ["game_id"], counts)
+    return games.join(by_game, "game_id", "left").fillna(0, list(counts))
 
 
 def season_days(spark: SparkSession, season: Season) -> DataFrame:

@@ -14,8 +14,8 @@ from courtledger.functions import metrics
 from courtledger.functions.columns import Expressions, aggregate, extend, named
 from courtledger.functions.numbers import mean, ratio, rounded, without_nan
 from courtledger.operators.league import with_team_details
-from courtledger.operators.series import Series, find_hot_keys
-from courtledger.operators.skew import lookup
+from courtledger.operators.series import Series
+from courtledger.operators.skew import find_hot_keys, lookup
 
 STINT = ("player_name", "player_id", "team")
 MAIN_STATS = ("pts", "reb", "ast", "stl", "blk")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from courtledger.functions.columns import extend
 
+# Keeps one of the rows per key, by the order.
+Deduplicate = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int, place: str = "place"
@@ -27,3 +30,16 @@ def first_per_key(
 ) -> DataFrame:
     """One whole row per key: by default the one that landed first."""
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
+
+
+def first_per_key_clustered(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *, cluster: str, hot: Column | None
+) -> DataFrame:
+    """Like ``first_per_key``, but the same one shuffle also groups the rows by one key column.
+
+    Rows with a ``hot`` value of that column, from ``find_hot_keys``, stay spread over all tasks.
+    """
+    if hot is None:
+        return first_per_key(rows.repartition(cluster), key, order)
+    ordinary = first_per_key(rows.where(~hot).repartition(cluster), key, order)
+    return ordinary.union(first_per_key(rows.where(hot), key, order))

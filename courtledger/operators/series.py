@@ -10,40 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate, extend, named
 from courtledger.functions.numbers import ratio, rounded
-from courtledger.operators.skew import sort_evenly
+from courtledger.operators.skew import rows_per_task, sort_evenly
 from courtledger.sources.scratch import materialize
 
-# Session setting: a series of up to this many rows is never split.
-ROWS_PER_TASK = "spark.courtledger.series.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 200_000
-
-
-def _rows_per_task(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
-
-
-def find_hot_keys(rows: DataFrame, column: str) -> Column | None:
-    """A condition for the column's values that hold too many rows for one task, if there are any.
-
-    Fewer values than there are shuffle partitions can each exceed a partition's share of the rows,
-    which bounds what is collected.
-    """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = aggregate(rows, [f"{column} AS value"], {"size": "count(1)"})
-    large = sizes.where(f"size > {_rows_per_task(spark)}").orderBy(F.desc("size")).take(partitions)
-    fair_share = rows.count() / partitions if large else 0
-    hot = [key.value for key in large if key.size > fair_share]
-    if not hot:
-        return None
-    listed = F.col(column).isin([value for value in hot if value is not None])
-    return F.when(F.col(column).isNull(), None in hot).otherwise(listed)
-
 
 @dataclass(frozen=True)
 class Series:
@@ -133,7 +107,7 @@ class Series:
     def _means_in_blocks(self, rows: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
         """Cut each series into blocks, and lend the end of each block to the next one."""
         reach = max(size for _, size in means.values()) - 1
-        block_size = max(_rows_per_task(rows.sparkSession) // 4, reach, 1)
+        block_size = max(rows_per_task(rows.sparkSession) // 4, reach, 1)
         own_block = f"_position DIV {block_size}"
         blocks = f"explode(sequence({own_block}, (_position + {reach}) DIV {block_size}))"
         lent = extend(self._numbered_in_slices(rows), {"_block": blocks})

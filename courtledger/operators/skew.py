@@ -1,12 +1,40 @@
-"""Joins and sorts that stay spread out when one key holds a large share of the rows."""
+"""Keeping work spread out when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtledger.functions.columns import extend
+from courtledger.functions.columns import aggregate, extend
+
+# Session setting: a key with up to this many rows is never split.
+ROWS_PER_TASK = "spark.courtledger.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 200_000
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that one task handles comfortably."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+def find_hot_keys(rows: DataFrame, column: str, weight: str = "1") -> Column | None:
+    """A condition for the column's values that hold too many rows for one task, if there are any.
+
+    Fewer values than there are shuffle partitions can each exceed a partition's share of the rows,
+    which bounds what is collected. ``weight`` is the number of rows that each row stands for.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = aggregate(rows, [f"{column} AS value"], {"size": f"sum({weight})"})
+    large = sizes.where(f"size > {rows_per_task(spark)}").orderBy(F.desc("size")).take(partitions)
+    fair_share = rows.selectExpr(f"sum({weight})").first()[0] / partitions if large else 0
+    hot = [key.value for key in large if key.size > fair_share]
+    if not hot:
+        return None
+    listed = F.col(column).isin([value for value in hot if value is not None])
+    return F.when(F.col(column).isNull(), None in hot).otherwise(listed)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

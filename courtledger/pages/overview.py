@@ -12,7 +12,8 @@ from courtledger.functions.text import record_losses, record_wins
 from courtledger.operators.league import league_only
 from courtledger.operators.players import MAIN_STATS, STINT, with_biography
 from courtledger.operators.ranking import first_per_key, top_per_key
-from courtledger.operators.series import Series, find_hot_keys
+from courtledger.operators.series import Series
+from courtledger.operators.skew import find_hot_keys
 from courtledger.sources.scratch import materialize
 
 # The games that a player needs to appear on a leaderboard.

@@ -11,8 +11,8 @@ from courtledger.functions.columns import aggregate, extend, nan_to_null
 from courtledger.operators import players
 from courtledger.operators.league import league_only
 from courtledger.operators.players import FORM_SERIES, FORM_STATS, MAIN_STATS, PERCENTAGES
-from courtledger.operators.series import Series, find_hot_keys
-from courtledger.operators.skew import lookup
+from courtledger.operators.series import Series
+from courtledger.operators.skew import find_hot_keys, lookup
 from courtledger.pages.overview import stint_preference
 
 PROFILE_PAGE, COMPARISON_PAGE = "Player Profile", "Player Comparison"

@@ -13,7 +13,8 @@ from courtledger.functions.text import record_label
 from courtledger.operators.league import league_only
 from courtledger.operators.players import PERCENTAGES
 from courtledger.operators.ranking import first_per_key
-from courtledger.operators.series import Series, find_hot_keys
+from courtledger.operators.series import Series
+from courtledger.operators.skew import find_hot_keys
 from courtledger.operators.teams import RECORD, SCORING, game_results
 
 TeamPair = tuple[str, str]

@@ -1,22 +1,27 @@
 """Loading finished games into the fact tables.
 
-A date range is one Spark job per table, not a loop over days. The only state is the set of game
-ids that each table holds, and a table gains whole games or nothing. So any load can be stopped and
-rerun: it finds its remaining work from what is stored.
+A date range is loaded in one go, not day by day. The only state is the set of game ids that each
+table holds, and a table gains whole games or nothing. So any load can be stopped and rerun: it
+finds its remaining work from what is stored.
+
+Each game's lines and shots are kept in one file, so that later aggregations by game shrink the data
+before their shuffle.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from courtledger.operators import cleaning
-from courtledger.operators.games import GAME, completed_games, in_season, mark_new_games
+from courtledger.operators.games import GAME, completed_games, in_season, with_row_counts
+from courtledger.operators.ranking import Deduplicate, first_per_key_clustered
+from courtledger.operators.skew import find_hot_keys, rows_per_task
 from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
@@ -26,74 +31,88 @@ from courtledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The tables that each feed fills. Games with unreadable lines are set aside in rejected_games.
-TABLES_OF_FEED = {
-    "box_feed": ("box_scores", "rejected_games"),
-    "summary_feed": ("game_summary",),
-    "shot_feed": ("shot_charts",),
-}
-GAME_FEEDS = tuple(TABLES_OF_FEED)
-
-# Which finished games belong in each table. A rejected game keeps its summary.
-_BELONGS_IN = {
-    "box_scores": "reason IS NULL",
-    "shot_charts": "reason IS NULL",
-    "rejected_games": "reason IS NOT NULL",
-    "game_summary": "true",
+# The feeds with rows per game, and what each calls the game's id.
+GAME_FEEDS = {"box_feed": "gameid", "summary_feed": "game_id", "shot_feed": "game_id"}
+
+# The feed that fills each table. Games with unreadable lines are set aside in rejected_games.
+_FEED_OF = {
+    "box_scores": "box_feed",
+    "rejected_games": "box_feed",
+    "game_summary": "summary_feed",
+    "shot_charts": "shot_feed",
 }
+_ONLY_GAMES_WHERE = {"box_scores": "reason IS NULL", "rejected_games": "reason IS NOT NULL"}
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Evenly sized files that keep games together and are sorted for skipping by date."""
-    return rows.hint("rebalance", "game_id").sortWithinPartitions("game_date", "game_id")
+@dataclass(frozen=True)
+class _Work:
+    """The games that one table lacks, the days that they span, and which of them are hot."""
 
+    games: DataFrame
+    days: Season
+    hot: Column | None
 
-def _missing_games(
-    games: DataFrame, tables: Mapping[str, Table], path: str
-) -> dict[str, DataFrame]:
-    """The games that each table should have but lacks; tables that lack none are left out.
 
-    The list is made once for all tables and written to the path. Spark then knows its size, and
-    joins a short one, such as a day's, to the feeds without shuffling them.
-    """
-    for name, table in tables.items():
-        games = mark_new_games(games, table.read(), f"new_to_{name}")
-    missing = {name: f"new_to_{name} AND {_BELONGS_IN[name]}" for name in tables}
-    counts = {name: f"count_if({condition})" for name, condition in missing.items()}
-    games, found = materialize_measured(games.where(" OR ".join(missing.values())), counts, path)
-    return {name: games.where(condition) for name, condition in missing.items() if found[name]}
+def _by_game(hot: Column | None) -> Deduplicate:
+    return partial(first_per_key_clustered, cluster="game_id", hot=hot)
 
 
-@dataclass(frozen=True)
-class _Batch:
-    """Feed rows to load. Whatever else their cleaning needs comes from the landing folder."""
+def _game_census(
+    feeds: Feeds, season: Season, rows_by_feed: Mapping[str, DataFrame], tables: Mapping[str, Table]
+) -> DataFrame:
+    """The finished games, with their numbers of rows in the feeds and the tables."""
+    games = completed_games(feeds.read("scoreboard_feed"), season).select(*GAME)
+    if "box_feed" in rows_by_feed:
+        games = cleaning.screen_games(games, in_season(rows_by_feed["box_feed"], season))
+    landed = {
+        feed: in_season(rows, season).selectExpr(f"{GAME_FEEDS[feed]} AS game_id")
+        for feed, rows in rows_by_feed.items()
+    }
+    return with_row_counts(games, landed | {name: table.read() for name, table in tables.items()})
 
-    feeds: Feeds
-    season: Season
-    rows_by_feed: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def feed(self, name: str) -> DataFrame:
-        rows = self.rows_by_feed[name] if name in self.rows_by_feed else self.feeds.read(name)
-        return in_season(rows, self.season)
+def _find_work(
+    census: DataFrame, tables: Collection[str], season: Season, path: str
+) -> dict[str, _Work]:
+    """The work for each table that lacks any of the landed games.
 
-    def finished_games(self) -> DataFrame:
-        return completed_games(self.feeds.read("scoreboard_feed"), self.season).select(*GAME)
-
-    def screened_games(self) -> DataFrame:
-        return cleaning.screen_games(self.finished_games(), self.feed("box_feed"))
-
-    def table_rows(self, table_name: str, games: DataFrame) -> DataFrame:
-        if table_name == "rejected_games":
-            return cleaning.rejected_games(games)
-        if table_name == "game_summary":
-            return cleaning.clean_game_summaries(self.feed("summary_feed"), games)
-        lines = cleaning.clean_box_scores(self.feed("box_feed"), games)
-        if table_name == "box_scores":
-            return lines
-        # Shots follow the landed lines, not the stored ones, so no table waits for another.
-        teams = self.feeds.read("league_teams")
-        shots = cleaning.league_shots(self.feed("shot_feed"), teams, self.season)
-        return cleaning.clean_shots(shots, lines)
+    The list is made once for all tables and written to the path. Spark then knows its size, and
+    joins a short one, such as a day's, to the feeds without shuffling them.
+    """
+    missing, measures = {}, {}
+    for name in tables:
+        size, belongs = f"rows_in_{_FEED_OF[name]}", _ONLY_GAMES_WHERE.get(name, "true")
+        missing[name] = f"rows_in_{name} = 0 AND {size} > 0 AND {belongs}"
+        measures[f"{name}_first"] = f"string(min(IF({missing[name]}, game_date, NULL)))"
+        measures[f"{name}_last"] = f"string(max(IF({missing[name]}, game_date, NULL)))"
+        measures[f"{name}_largest"] = f"max(IF({missing[name]}, {size}, 0))"
+    games, found = materialize_measured(census.where(" OR ".join(missing.values())), measures, path)
+
+    def work(name: str) -> _Work:
+        own_games, hot = games.where(missing[name]), None
+        if found[f"{name}_largest"] > rows_per_task(games.sparkSession):
+            hot = find_hot_keys(own_games, "game_id", weight=f"rows_in_{_FEED_OF[name]}")
+        first, last = (date.fromisoformat(found[f"{name}_{end}"]) for end in ("first", "last"))
+        return _Work(own_games, Season(season.label, first, last), hot)
+
+    return {name: work(name) for name in tables if found[f"{name}_largest"]}
+
+
+def _table_rows(name: str, feed_rows: DataFrame, work: _Work, feeds: Feeds) -> DataFrame:
+    rows = in_season(feed_rows, work.days)
+    if name == "rejected_games":
+        return cleaning.rejected_games(work.games)
+    if name == "box_scores":
+        return cleaning.clean_box_scores(rows, work.games, _by_game(work.hot))
+    if name == "game_summary":
+        return cleaning.clean_game_summaries(rows, work.games)
+    # Shots follow the landed lines, not the stored ones, so no table waits for another.
+    box_feed, games = in_season(feeds.read("box_feed"), work.days), work.games
+    if "reason" not in games.columns:
+        games = cleaning.screen_games(games, box_feed)
+    lines = cleaning.clean_box_scores(box_feed, games)
+    shots = cleaning.league_shots(rows, feeds.read("league_teams"), work.days)
+    return cleaning.clean_shots(shots, lines, deduplicate=_by_game(work.hot))
 
 
 def load_feed_rows(
@@ -103,16 +122,16 @@ def load_feed_rows(
 
     The rows must hold whole games, since a game with any stored row is skipped from then on.
     """
-    batch = _Batch(feeds, season, rows_by_feed)
-    tables = {name: warehouse.table(name) for feed in rows_by_feed for name in TABLES_OF_FEED[feed]}
+    tables = {name: warehouse.table(name) for name in _FEED_OF if _FEED_OF[name] in rows_by_feed}
 
-    def load(name: str, games: DataFrame) -> int:
-        return tables[name].append(_clustered(batch.table_rows(name, games)), new_games=True)
+    def load(name: str, work: _Work) -> int:
+        rows = _table_rows(name, rows_by_feed[_FEED_OF[name]], work, feeds)
+        return tables[name].append(rows, new_games=True)
 
-    finished = batch.finished_games() if set(tables) == {"game_summary"} else batch.screened_games()
+    census = _game_census(feeds, season, rows_by_feed, tables)
     with short_lived_path(warehouse.spark, "missing-games") as path:
-        missing = _missing_games(finished, tables, path)
-        jobs = {name: partial(load, name, games) for name, games in missing.items()}
+        to_do = _find_work(census, tables, season, path)
+        jobs = {name: partial(load, name, work) for name, work in to_do.items()}
         added = dict.fromkeys(tables, 0) | run_concurrently(warehouse.spark, jobs)
     log.info("Rows added for %s to %s: %s", season.first_day, season.last_day, added)
     if rejected := added.get("rejected_games"):
@@ -141,13 +160,18 @@ def daily_update(
     return backfill(feeds, warehouse, season.on(day or date.today() - timedelta(days=1)), only)
 
 
+def _screened_box_feed(feeds: Feeds, season: Season) -> tuple[DataFrame, DataFrame]:
+    box_feed = in_season(feeds.read("box_feed"), season)
+    finished = completed_games(feeds.read("scoreboard_feed"), season)
+    return box_feed, cleaning.screen_games(finished, box_feed)
+
+
 def append_unchecked(feeds: Feeds, warehouse: Warehouse, season: Season) -> int:
     """Append every accepted box-score line, repeats and stored games included.
 
     Unlike the other jobs, this one adds the same rows again when it is rerun.
     """
-    batch = _Batch(feeds, season)
-    lines = cleaning.accepted_lines(batch.feed("box_feed"), batch.screened_games())
+    lines = cleaning.accepted_lines(*_screened_box_feed(feeds, season))
     added = warehouse.table("box_scores").append(lines.drop("arrival_no"))
     log.info("Appended %d unchecked lines to box_scores", added)
     return added
@@ -158,8 +182,9 @@ def apply_corrections(feeds: Feeds, warehouse: Warehouse, season: Season) -> int
 
     This applies corrections and completes half-stored games, both of which a load skips.
     """
-    batch = _Batch(feeds, season)
-    changes = cleaning.corrected_box_scores(batch.feed("box_feed"), batch.screened_games())
-    merged = warehouse.table("box_scores").merge(_clustered(changes), cleaning.LINE_KEY)
+    box_feed, games = _screened_box_feed(feeds, season)
+    hot = find_hot_keys(box_feed.selectExpr("gameid AS game_id"), "game_id")
+    changes = cleaning.corrected_box_scores(box_feed, games, _by_game(hot))
+    merged = warehouse.table("box_scores").merge(changes, cleaning.LINE_KEY)
     log.info("Merged %d lines into box_scores", merged)
     return merged

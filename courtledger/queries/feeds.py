@@ -29,8 +29,8 @@ def completed_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_games_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished games without any stored line: those that the next load will try."""
     data = Dataset(spark, data_dir)
-    marked = games.mark_new_games(data.games(), data.read("box_scores"), "is_new")
-    return marked.where("is_new").drop("is_new")
+    counted = games.with_row_counts(data.games(), {"box_scores": data.read("box_scores")})
+    return counted.where("rows_in_box_scores = 0").drop("rows_in_box_scores")
 
 
 def backfill_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from courtledger.operators.series import ROWS_PER_TASK, Series, find_hot_keys
-from courtledger.operators.skew import lookup, sort_evenly
+from courtledger.functions.columns import aggregate
+from courtledger.operators.series import Series
+from courtledger.operators.skew import ROWS_PER_TASK, find_hot_keys, lookup, sort_evenly
+from courtledger.plans import loads
 from courtledger.queries import sql
 from courtledger.queries.catalog import QUERIES
-from tests.support import assert_same_rows, frame, plan_of, run_sql, sample_dir, settings
+from tests.league import SEASON, feed_line, poll
+from tests.support import assert_same_rows, frame, plan_of, run_sql, sample_dir, settings, values
 
 SCHEMA = "name string, day long, pts long"
 SERIES = Series(("name",), ("day", "pts"), descending=("day",))
@@ -101,6 +104,22 @@ def test_queries_are_the_same_with_their_longest_series_split(spark, name):
         assert_same_rows(result, run_sql(sql.statement(name), data_dir))
 
 
+def test_a_load_keeps_each_game_in_one_file_unless_it_is_hot(spark, landing, warehouse):
+    sizes = {"HOT": 200, **{f"G{number}": 10 for number in range(20)}}
+    landing.add("scoreboard_feed", *(poll(game, 1) for game in sizes))
+    for points in (1, 2):
+        lines = ((game, player) for game, size in sizes.items() for player in range(size))
+        landing.add("box_feed", *(feed_line(g, 1, "AAA", who, points=points) for g, who in lines))
+    unmerged = {ROWS_PER_TASK: 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, unmerged):
+        loads.backfill(landing.feeds, warehouse, SEASON, only=["box_feed"])
+
+    stored = warehouse.read("box_scores").selectExpr("*", "_metadata.file_path AS file")
+    games = aggregate(stored, ["game_id"], {"pts": "sum(pts)", "files": "count(DISTINCT file)"})
+    assert dict(values(games, "game_id", "pts")) == sizes
+    assert values(games.where("files > 1"), "game_id") == [("HOT",)]
+
+
 def largest_task(rows) -> int:
     sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     return max(size["count"] for size in sizes.collect())
