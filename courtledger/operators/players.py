@@ -7,6 +7,7 @@ aggregated first and only then joined to biographies and teams.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -169,8 +170,13 @@ def rolling_means(
     return {f"rolling_{count}_{stat}": (stat, count) for count in games for stat in stats}
 
 
-def rolling_averages(box_scores: DataFrame, games: Sequence[int] = ROLLING_GAMES) -> DataFrame:
-    """Every line with trailing means, by name and date. Early lines use as many as there are."""
+def rolling_averages(
+    box_scores: DataFrame, games: Sequence[int] = ROLLING_GAMES, by: str = "player_name"
+) -> DataFrame:
+    """Every line with trailing means, by player and date. Early lines use as many as there are.
+
+    Namesakes share a series unless players are told apart ``by`` their ``player_id``.
+    """
     lines = box_scores.selectExpr(*STINT, "game_date", "game_id", *FORM_STATS)
-    hot = find_hot_keys(lines, "player_name")
-    return FORM_SERIES.trailing_means(lines, hot, rolling_means(games=games), sort=True)
+    series, hot = replace(FORM_SERIES, key=(by,)), find_hot_keys(lines, by)
+    return series.trailing_means(lines, hot, rolling_means(games=games), sort=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger import schemas
 from courtledger.operators import cleaning, dimensions, players
 from courtledger.operators.games import completed_games
-from courtledger.pages.overview import primary_stints
+from courtledger.pages.overview import primary_stints, qualified
 from courtledger.plans.views import SeasonViews
 from courtledger.season import DEFAULT_SEASON, Season
 from courtledger.sources.feeds import Feeds
@@ -61,9 +61,13 @@ class Dataset:
         """The shot feed's regular-season rows of league teams."""
         return cleaning.league_shots(self.read("shot_feed"), self.read("league_teams"), self.season)
 
-    def players(self) -> DataFrame:
-        """The averages of each name's main league stint."""
-        return primary_stints(players.stints(self.read("box_scores")), self.read("league_teams"))
+    def players(self, min_games: int | None = None) -> DataFrame:
+        """The averages of each name's main league stint, optionally only if it has enough games."""
+        stints = players.stints(self.read("box_scores"))
+        if min_games is not None:
+            # The main stint is the longest, so short ones can go before the names are shuffled.
+            stints = qualified(stints, min_games)
+        return primary_stints(stints, self.read("league_teams"))
 
     def sandbox(self, *stored_tables: str) -> Warehouse:
         """A scratch warehouse that starts with copies of stored tables, which share their files."""

@@ -32,12 +32,14 @@ def player_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every regular player, the three whose five main averages are most alike."""
-    return styles.similar_players(styles.style_vectors(Dataset(spark, data_dir).players()))
+    regulars = Dataset(spark, data_dir).players(styles.MIN_GAMES)
+    return styles.similar_players(styles.style_vectors(regulars))
 
 
 def player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regular player's playing style, one of six, and how typical of it they are."""
-    return styles.archetypes(styles.style_vectors(Dataset(spark, data_dir).players()))
+    regulars = Dataset(spark, data_dir).players(styles.MIN_GAMES)
+    return styles.archetypes(styles.style_vectors(regulars))
 
 
 def shot_make_model(

@@ -66,19 +66,19 @@ def qualified_players(
     spark: SparkSession, data_dir: str, min_games: int = overview.QUALIFYING_GAMES
 ) -> DataFrame:
     """The players with enough games for the leaderboards, with the averages ranked there."""
-    qualified = overview.qualified(Dataset(spark, data_dir).players(), min_games)
+    qualified = Dataset(spark, data_dir).players(min_games)
     return qualified.selectExpr(*players.STINT, "games_played", "min", *players.MAIN_STATS, "fg3m")
 
 
 def stat_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league's leader in points, rebounds, assists, steals and blocks per game."""
     data = Dataset(spark, data_dir)
-    return overview.stat_leaders(overview.qualified(data.players()), data.read("player_info"))
+    return overview.stat_leaders(data.players(overview.QUALIFYING_GAMES), data.read("player_info"))
 
 
 def top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best qualified players in each of six per-game stats."""
-    return overview.top_players(overview.qualified(Dataset(spark, data_dir).players()))
+    return overview.top_players(Dataset(spark, data_dir).players(overview.QUALIFYING_GAMES))
 
 
 def approx_player_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Strict parsing of landed text: box scores as JSON Lines and shots as CSV.
 
 Spark's own readers forgive too much for a gate: they take a number for a game id, ``2026-1-5`` for
-a date, and ignore text after a JSON object. So fields are first split without a type and then
-checked against the declared one, which also gives every rejected line its reason.
+a date, ignore text after a JSON object, and mend stray quotes. So fields are first split without a
+type and then checked against the declared one, which also gives every rejected line its reason.
 """
 
 from __future__ import annotations
@@ -34,7 +34,17 @@ _JSON_OPTIONS = (
 
 _SHOT_HEADER = "GAME_ID,"
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_CSV_OPTIONS = "map('escape', '\"')"
+# SQL for a line's cells as written, or null if its quotes are out of place.
+_CSV_CELLS = rf"""
+    CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+         WHEN line_text || ',' RLIKE r'^(?:{_CSV_FIELD},)++\z'
+         THEN regexp_extract_all(line_text || ',', r'({_CSV_FIELD}),') END
+"""
+_CSV_CELL_TEXT = """
+    CASE WHEN cell IN ('', '""') THEN NULL
+         WHEN startswith(cell, '"') THEN replace(substr(cell, 2, length(cell) - 2), '""', '"')
+         ELSE cell END
+"""
 
 # For each declared type, SQL for whether a field's non-null ``value`` is of that type.
 _DATE_TEXT = r"r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z'"
@@ -104,14 +114,11 @@ def check_box_lines(lines: DataFrame) -> DataFrame:
 
 def check_shot_lines(lines: DataFrame) -> DataFrame:
     """The shot lines with their typed fields, and a ``reason`` if they are bad."""
-    untyped = ", ".join(f"{name} string" for name in schemas.SHOT_LINE.names)
-    record = rf"^(?:{_CSV_FIELD},){{{len(schemas.SHOT_LINE) - 1}}}{_CSV_FIELD}\z"
-    cells = f"from_csv(line_text, '{untyped}', {_CSV_OPTIONS})"
-    fields = {column: f"parsed.{column.name}" for column in schemas.SHOT_LINE}
+    fields = {column: f"get(parsed, {number})" for number, column in enumerate(schemas.SHOT_LINE)}
     return _with_reason(
-        _parsed(lines, SHOT_FEED, f"IF(line_text RLIKE r'{record}', {cells}, NULL)"),
+        _parsed(lines, SHOT_FEED, f"transform({_CSV_CELLS}, cell -> {_CSV_CELL_TEXT})"),
         fields,
-        malformed="parsed IS NULL",
+        malformed=f"parsed IS NULL OR size(parsed) <> {len(fields)}",
         mistyped=_mistyped(fields, _CSV_FITS),
         game_id="game_id",
     )

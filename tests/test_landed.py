@@ -94,6 +94,7 @@ def test_shot_lines_get_the_first_reason_that_applies(spark):
         shot(player_name='"' + 'x,""' * 10_000 + '"'): None,
         shot() + ",": "malformed",
         shot()[:-1]: "malformed",
+        '"a",' * 20_000: "malformed",
         shot(player_name='"open'): "malformed",
         shot(player_name='"a"b'): "malformed",
         shot(loc_x=" 5"): "bad_value",
@@ -111,7 +112,8 @@ def test_shot_lines_get_the_first_reason_that_applies(spark):
 
 def test_shot_text_survives_a_round_trip_through_csv(spark):
     dice = random.Random(3)
-    texts = {"".join(dice.choices('a ,"\\#\t\né', k=dice.randint(1, 5))) for _ in range(1500)}
+    characters = 'a ,"\\#\t\n\r\0é\ufeff\uffff'
+    texts = {"".join(dice.choices(characters, k=dice.randint(1, 5))) for _ in range(3000)}
 
     def cell(text: str) -> str:
         written = io.StringIO()

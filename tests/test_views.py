@@ -117,6 +117,16 @@ def test_rolling_means_run_across_a_trade(views):
     assert [row.rolling_5_pts for row in rolling] == [25.0, 14.0, 14.0, 4.0, 3.0, 2.0]
 
 
+def test_namesakes_share_a_series_unless_it_follows_the_id(views):
+    lines = views.table("box_scores").where("game_id = 'G1'").replace(["P2", "P3"], "P1")
+
+    def means(by):
+        return values(players.rolling_averages(lines, [2], by), "player_id", "rolling_2_pts")
+
+    assert means("player_name") == [(1, 25.0), (2, 14.5), (3, 12.0)]
+    assert means("player_id") == [(1, 25.0), (2, 4.0), (3, 20.0)]
+
+
 def test_repeated_lines_weigh_on_means_but_not_on_games_played(views):
     lines = views.table("box_scores").where("player_id = 1")
     repeated = lines.union(lines.where("game_id = 'G1'"))
