@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.columns import aggregate, extend, named
+from courtledger.functions.columns import aggregate, named
 from courtledger.models import cells
 from courtledger.operators.players import MAIN_STATS
 from courtledger.operators.ranking import top_per_key
@@ -79,10 +79,11 @@ def similar_players(
 
 
 def _fit_cells(candidates: DataFrame, players_per_cell: int) -> cells.Cells:
-    cell_count = max(candidates.count() / players_per_cell, 1)
-    depth = min(math.ceil(math.log2(cell_count)), _MAX_DEPTH)
-    shuffled = extend(candidates, {"draw": "xxhash64(player_name)"}).orderBy("draw")
-    sample = shuffled.select(*_STATS).take(_SAMPLES_PER_CELL * 2**depth)
+    """Place the cuts by a sample. They decide only how the work is spread, not its result."""
+    total = max(candidates.count(), 1)
+    depth = min(math.ceil(math.log2(max(total / players_per_cell, 1))), _MAX_DEPTH)
+    wanted = _SAMPLES_PER_CELL * 2**depth
+    sample = candidates.select(*_STATS).sample(min(wanted / total, 1.0), seed=0).take(2 * wanted)
     return cells.Cells.fit(np.array(sample).reshape(-1, len(_STATS)), depth)
 
 
