@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 
 from courtledger.operators import cleaning
 from courtledger.operators.games import GAME, completed_games, in_season, with_row_counts
@@ -71,6 +71,27 @@ def _game_census(
     return with_row_counts(games, landed | {name: table.read() for name, table in tables.items()})
 
 
+def _landed_rows(table: str) -> str:
+    """The census column with a game's number of rows in the feed that fills the table."""
+    return f"rows_in_{_FEED_OF[table]}"
+
+
+def _lacked_by(table: str) -> str:
+    """SQL for whether a game of the census has landed and belongs in the table, but isn't there."""
+    belongs = _ONLY_GAMES_WHERE.get(table, "true")
+    return f"({_landed_rows(table)} > 0 AND {belongs} AND rows_in_{table} = 0)"
+
+
+def _extent(table: str) -> str:
+    """SQL for the first day, the last day and the largest size of the games that a table lacks."""
+    day = f"IF({_lacked_by(table)}, game_date, NULL)"
+    size = f"IF({_lacked_by(table)}, {_landed_rows(table)}, NULL)"
+    return (
+        f"struct(string(min({day})) AS first_day, string(max({day})) AS last_day, "
+        f"max({size}) AS largest_game)"
+    )
+
+
 def _find_work(
     census: DataFrame, tables: Collection[str], season: Season, path: str
 ) -> dict[str, _Work]:
@@ -79,23 +100,17 @@ def _find_work(
     The list is made once for all tables and written to the path. Spark then knows its size, and
     joins a short one, such as a day's, to the feeds without shuffling them.
     """
-    missing, measures = {}, {}
-    for name in tables:
-        size, belongs = f"rows_in_{_FEED_OF[name]}", _ONLY_GAMES_WHERE.get(name, "true")
-        missing[name] = f"rows_in_{name} = 0 AND {size} > 0 AND {belongs}"
-        measures[f"{name}_first"] = f"string(min(IF({missing[name]}, game_date, NULL)))"
-        measures[f"{name}_last"] = f"string(max(IF({missing[name]}, game_date, NULL)))"
-        measures[f"{name}_largest"] = f"max(IF({missing[name]}, {size}, 0))"
-    games, found = materialize_measured(census.where(" OR ".join(missing.values())), measures, path)
-
-    def work(name: str) -> _Work:
-        own_games, hot = games.where(missing[name]), None
-        if found[f"{name}_largest"] > rows_per_task(games.sparkSession):
-            hot = find_hot_keys(own_games, "game_id", weight=f"rows_in_{_FEED_OF[name]}")
-        first, last = (date.fromisoformat(found[f"{name}_{end}"]) for end in ("first", "last"))
-        return _Work(own_games, Season(season.label, first, last), hot)
-
-    return {name: work(name) for name in tables if found[f"{name}_largest"]}
+    lacked_by_any = census.where(" OR ".join(map(_lacked_by, tables)))
+    games, extents = materialize_measured(lacked_by_any, {t: _extent(t) for t in tables}, path)
+
+    def work(name: str, extent: Row) -> _Work:
+        own_games, hot = games.where(_lacked_by(name)), None
+        if extent.largest_game > rows_per_task(games.sparkSession):
+            hot = find_hot_keys(own_games, "game_id", weight=_landed_rows(name))
+        days = Season(season.label, *map(date.fromisoformat, (extent.first_day, extent.last_day)))
+        return _Work(own_games, days, hot)
+
+    return {name: work(name, extent) for name, extent in extents.items() if extent.largest_game}
 
 
 def _table_rows(name: str, feed_rows: DataFrame, work: _Work, feeds: Feeds) -> DataFrame:
