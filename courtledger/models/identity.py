@@ -5,58 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from courtledger.functions.columns import aggregate
+from courtledger.operators.components import link_to_lowest, with_lowest
 from courtledger.operators.skew import lookup
 from courtledger.sources.scratch import materialize
 
 
-def _with_lowest(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add each key's ``lowest`` value. Unlike a window, the join can split a hot key."""
-    return lookup(rows, aggregate(rows, [key], {"lowest": f"min({value})"}), [key])
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest node that it knows."""
-    neighbours = _with_lowest(_both_ways(links), "node", "neighbour").where("neighbour > node")
-    return neighbours.selectExpr("neighbour AS high", "least(node, lowest) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its other lower neighbours to the lowest of them."""
-    relinked = _with_lowest(links, "high", "low")
-    return relinked.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other link."""
-    degrees = {"links": "count(1)", "downward": "count_if(neighbour < node)"}
-    nodes = aggregate(_both_ways(links), ["node"], degrees)
-    return nodes.where("downward > 0 AND links > 1").isEmpty()
-
-
-def link_to_lowest(links: DataFrame) -> DataFrame:
-    """Turn ``high``-``low`` links into one link from each node to the lowest in its component.
-
-    Alternating large-star and small-star steps shorten a chain geometrically (Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014).
-    """
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _are_stars(links):
-            return links
-
-
 def identity_groups(box_scores: DataFrame) -> DataFrame:
     """Each player id with the lowest id and the size of the group that shared names join it to."""
     namings = materialize(
         box_scores.where("player_id IS NOT NULL").select("player_id", "player_name").distinct()
     )
     # Linking a name's ids to its lowest one connects them without listing all their pairs.
-    shared = _with_lowest(namings, "player_name", "player_id").where("player_id > lowest")
-    links = link_to_lowest(materialize(shared.selectExpr("player_id AS high", "lowest AS low")))
+    shared = with_lowest(namings, "player_name", "player_id").where("player_id > lowest")
+    links = link_to_lowest(shared.selectExpr("player_id AS high", "lowest AS low"))
 
     members = links.selectExpr("high AS player_id", "low AS group_id")
     sizes = aggregate(members, ["group_id"], {"others": "count(1)"})
