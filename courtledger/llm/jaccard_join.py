@@ -2,9 +2,9 @@
 
 Documents that share a prefix signature form a bucket, and only they can link. Listing a bucket's
 pairs would be quadratic in a large family of near copies, so equal sets are merged first, and the
-others are verified in three steps: each document against one bucket leader, then against its other
-leaders, and last against whatever else in its buckets is still in another group. Pairs are skipped
-only if they are connected already or provably too different.
+others are verified in three steps: each document against the leader of its largest bucket, then
+against its other leaders, and last against whatever else in its buckets is still in another group.
+Pairs are skipped only if they are connected already or provably too different.
 """
 
 from __future__ import annotations
@@ -33,19 +33,22 @@ def _enough(overlap: str, sizes: str, similarity: Similarity) -> str:
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The postings of buckets that can hold a link, each with its bucket's leader.
 
-    The smaller set of a link reaches the overlap that one of its own size would need. The leader
-    is the smallest such set, so a member that can't reach the leader can reach nobody.
+    The smaller set of a link reaches the overlap that one of its own size would need, so a member
+    that can't reach the smallest such set can reach nobody. The leader is the member that reaches
+    furthest for its size: in a family of edited copies, the one closest to all the others.
     """
     postings = sets.selectExpr("doc_id", "size", "inline(signatures)")
-    leading = _enough("reach", "2 * size", similarity)
-    measures = {"best": f"min(IF({leading}, struct(size, doc_id), NULL))", "members": "count(1)"}
-    leaders = (
-        aggregate(postings, ["signature"], measures)
-        .where("members > 1")
-        .selectExpr("signature", "best.size AS leader_size", "best.doc_id AS leader")
+    measures = {
+        "members": "count(1)",
+        "smallest": f"min(IF({_enough('reach', '2 * size', similarity)}, size, NULL))",
+        "best": "min(struct(-reach / size AS remoteness, size, doc_id))",
+    }
+    buckets = aggregate(postings, ["signature"], measures).where("members > 1")
+    reaching = f"size >= smallest AND {_enough('reach', 'size + smallest', similarity)}"
+    members = lookup(postings, buckets, ["signature"], "inner").where(reaching)
+    return members.selectExpr(
+        *postings.columns, "best.doc_id AS leader", "struct(-members AS rarity, best) AS preference"
     )
-    reaching = f"size >= leader_size AND {_enough('reach', 'size + leader_size', similarity)}"
-    return lookup(postings, leaders, ["signature"], "inner").where(reaching)
 
 
 def _in_open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def _in_open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
 
 def _best_leaders(members: DataFrame) -> DataFrame:
     followers = members.where("doc_id != leader")
-    return aggregate(followers, ["doc_id"], {"partner": "min(struct(leader_size, leader)).leader"})
+    return aggregate(followers, ["doc_id"], {"partner": "min(preference).best.doc_id"})
 
 
 def _other_leaders(members: DataFrame) -> DataFrame:
@@ -130,7 +133,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     members = settle(_bucket_members(linkable.where("doc_id = original"), similarity))
     sets = described.where("size(tokens) > 0")
 
-    links = link_to_lowest(settle(copies.union(_verified(_best_leaders(members), sets, similarity))))
+    found = _verified(_best_leaders(members), sets, similarity)
+    links = link_to_lowest(settle(copies.union(found)))
     for propose in (_other_leaders, partial(_other_groups, similarity=similarity)):
         members = settle(_in_open_buckets(members, links))
         if members.isEmpty():
