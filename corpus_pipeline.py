@@ -14,12 +14,12 @@ from courtledger.llm.frames import settle
 from courtledger.llm.jaccard_join import drop_near_duplicates
 from courtledger.llm.language_id import keep_identified, learn_languages
 from courtledger.llm.line_dedup import LineIndex
-from courtledger.llm.pieces import encode
+from courtledger.llm.pieces import decode, encode
 from courtledger.llm.queries import default_vocabulary, read_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the labelled languages clearly."""
+    """Drop texts that are null or have no letter, or whose language is no likelier than not."""
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -45,8 +45,15 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and ``ids``. A null text counts as empty."""
-    return encode(docs, default_vocabulary())
+    """Each row's ``doc_id``, ``n_tokens`` and ``ids`` as little-endian 32-bit integers.
+
+    Digests of the ids and of the text that they decode to let a reader verify its copy. A null text
+    counts as empty.
+    """
+    vocabulary = default_vocabulary()
+    decoded = decode(encode(docs, vocabulary, packed=True), vocabulary)
+    digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("text", 256)}
+    return decoded.withColumns(digests).drop("text")
 
 
 STAGES = [
