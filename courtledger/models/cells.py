@@ -1,58 +1,71 @@
-"""Cutting a space of a few dimensions into evenly filled cells, and searching within one.
-
-This is the only code that runs in Python on the executors.
-"""
+"""Cutting a space of a few dimensions into cells with a bounded number of points."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import DataFrame
+
+from courtledger.functions.columns import aggregate, extend
+from courtledger.operators.skew import lookup
+from courtledger.sources.scratch import materialize, materialize_measured
+
+_MOST_PARTS = 16
+
 
-# The number of distances that are held in memory at a time.
-_DISTANCES_AT_ONCE = 1_000_000
+def _cuts(points: DataFrame, axes: Sequence[str], limit: int) -> DataFrame:
+    """For each cell with too many points, its widest ``axis`` and the ``cuts`` across it."""
+    shares = ", ".join(str(part / _MOST_PARTS) for part in range(1, _MOST_PARTS))
+    spreads = ", ".join(
+        f"""struct(max({name}) > min({name}) AS varies, var_pop({name}) AS width, {number} AS axis,
+            min({name}) AS low, max({name}) AS high,
+            percentile_approx({name}, array({shares}), 200) AS quantiles)"""
+        for number, name in enumerate(axes)
+    )
+    cells = aggregate(points, ["cell"], {"size": "count(1)", "widest": f"greatest({spreads})"})
+    full = cells.where(f"size > {limit:d} AND widest.varies").select("cell", "size", "widest.*")
+    stride = f"greatest({_MOST_PARTS} / pow(2, ceil(log2(1.1 * size / {limit:d}))), 1)"
+    inner = f"filter(quantiles, (cut, no) -> (no + 1) % {stride} = 0 AND cut < high)"
+    # Where most points share the highest value, a cut through the middle still makes progress.
+    cuts = f"IF(size({inner}) > 0, array_distinct({inner}), array((low + high) / 2))"
+    return full.selectExpr("cell", "axis", f"{cuts} AS cuts")
+
+
+def _descend(rows: DataFrame, cuts: DataFrame, axes: Sequence[str], radius: str) -> DataFrame:
+    """Move each row of a cell that is cut into all of its parts within the radius."""
+    position = f"array({', '.join(axes)})[axis]"
+    first, last = (f"array_size(filter(cuts, cut -> cut < {position} {s} {radius}))" for s in "-+")
+    parts = {"part": f"explode_outer(sequence({first}, {last}))"}
+    kept = (name for name in rows.columns if name != "cell")
+    return extend(lookup(rows, cuts, ["cell"]), parts).selectExpr(
+        *kept, "IF(part IS NULL, cell, xxhash64(cell, part)) AS cell"
+    )
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A complete binary tree of cutting planes. Node 1 is the root; node n has 2n and 2n + 1."""
+    """Points with their ``cell``, and the cuts that lead there as one table per level."""
 
-    depth: int
-    normals: np.ndarray
-    offsets: np.ndarray
+    points: DataFrame
+    axes: Sequence[str]
+    levels: list[DataFrame]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> Cells:
-        """Halve the sample again and again across the direction in which it spreads most."""
-        normals, offsets = np.zeros((2**depth, sample.shape[1])), np.zeros(2**depth)
-        parts = {1: sample}
-        for node in range(1, 2**depth):
-            points = parts.pop(node)
-            if len(points) > 1:
-                normals[node] = np.linalg.eigh(np.cov(points.T)).eigenvectors[:, -1]
-                offsets[node] = np.median(points @ normals[node])
-            beyond = points @ normals[node] > offsets[node]
-            parts[2 * node], parts[2 * node + 1] = points[~beyond], points[beyond]
-        return cls(depth, normals, offsets)
-
-    def reached(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell within its radius. Radius 0 gives its own cell."""
-        indexes, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            height = (points[indexes] * self.normals[nodes]).sum(axis=1) - self.offsets[nodes]
-            below, above = height <= radii[indexes], height > -radii[indexes]
-            indexes = np.concatenate([indexes[below], indexes[above]])
-            nodes = np.concatenate([2 * nodes[below], 2 * nodes[above] + 1])
-        return indexes, nodes
-
-
-def nearest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the indexes of up to ``count`` nearest others and their distances."""
-    count, step = min(count, len(others)), max(_DISTANCES_AT_ONCE // len(others), 1)
-    indexes, distances = [], []
-    for start in range(0, len(points), step):
-        chunk = points[start : start + step]
-        squared = sum((chunk[:, [axis]] - others[:, axis]) ** 2 for axis in range(chunk.shape[1]))
-        indexes.append(np.argpartition(squared, count - 1, axis=1)[:, :count].copy())
-        distances.append(np.sqrt(np.take_along_axis(squared, indexes[-1], axis=1)))
-    return np.concatenate(indexes), np.concatenate(distances)
+    def fit(cls, points: DataFrame, axes: Sequence[str], limit: int) -> Cells:
+        """Cut cells at quantiles until each has at most ``limit`` points, or only equal ones."""
+        points, levels = extend(points, {"cell": "0L"}), []
+        while True:
+            points = materialize(points)
+            cuts, measured = materialize_measured(_cuts(points, axes, limit), {"cells": "count(1)"})
+            if not measured["cells"]:
+                return cls(points, axes, levels)
+            points = _descend(points, cuts, axes, "0")
+            levels.append(cuts)
+
+    def reached(self, seekers: DataFrame) -> DataFrame:
+        """Each seeker once for each ``cell`` that may hold a point within its ``radius``."""
+        seekers = extend(seekers, {"cell": "0L"})
+        for cuts in self.levels:
+            seekers = _descend(seekers, cuts, self.axes, "radius")
+        return seekers

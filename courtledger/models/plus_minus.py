@@ -4,71 +4,56 @@ This is a ridge regression of game margins on the players' shares of playing tim
 games-by-players matrix of shares, the ratings solve ``(X'X + penalty * I) ratings = X' margins``.
 X'X has an entry for every two players who shared a game, so it is never formed.
 
-MLlib finds the ratings quickly, but holds one coefficient per player in every task, so it is used
-only up to a fixed number of players. Conjugate gradients on DataFrames, which have no such limit,
-then check its answer and finish it, or start from zero where it couldn't be used.
+Conjugate gradients solve it with every vector in a DataFrame. X is partitioned once by player and
+once by game, so a step shuffles only vectors and brings three numbers to the driver.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from courtledger.functions.columns import aggregate, extend, named
+from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.metrics import GAME_MINUTES
-from courtledger.operators.skew import lookup
-from courtledger.sources.scratch import materialize, materialize_measured, small_frame
+from courtledger.operators.skew import lookup, rows_per_task
+from courtledger.sources.scratch import materialize, materialize_measured, short_lived_path
 
 log = logging.getLogger(__name__)
 
 PENALTY = 10.0
 # The largest error, in points, that any rating may have.
 TOLERANCE = 0.01
-# At 8 bytes each, this many coefficients make a 40 MB vector.
-MAX_PLAYERS_FOR_MLLIB = 5_000_000
 _MAX_ITERATIONS = 500
 
-_EXAMPLES = (
-    StructType().add("player_id", "long").add("label", "double").add("features", VectorUDT())
-)
+# Teammates' shares move together, and only about this part of a player's own entry in X'X sets
+# them apart. Preconditioning by that part, and not all of it, saves a fifth of the steps.
+_OWN_PART = 0.2
+_GUESS = "(residual / diagonal)"
+_DOT_PRODUCTS = {
+    "error": "sqrt(nvl(sum(residual * residual), 0))",
+    "energy": f"sum({_GUESS} * residual)",
+    "curvature": f"sum({_GUESS} * product)",
+}
 
 
 def adjusted_plus_minus(
-    box_scores: DataFrame,
-    penalty: float = PENALTY,
-    tolerance: float = TOLERANCE,
-    max_players_for_mllib: int = MAX_PLAYERS_FOR_MLLIB,
+    box_scores: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each player's games, minutes and rating per 48 minutes, from games with exactly two teams."""
     appearances = materialize(_appearances(box_scores))
     sums = {
         "games": "count(1)",
         "minutes_played": "sum(minutes)",
-        "diagonal": f"sum(share * share) + {penalty}D",
-        "target": "sum(share * margin)",
+        "diagonal": f"{_OWN_PART}D * sum(share * share) + {penalty}D",
+        "residual": "sum(share * margin)",
     }
-    origin = {"task": "spark_partition_id()", "row_id": "monotonically_increasing_id()"}
-    players, measured = materialize_measured(
-        extend(aggregate(appearances, ["player_id"], sums), origin), {"players": "count(1)"}
-    )
-    player_count = measured["players"]
-    if 0 < player_count <= max_players_for_mllib:
-        examples = _examples(appearances, _feature_numbers(players), player_count, penalty)
-        # A small part of what one rating's error adds to the mean squared loss. An iteration too
-        # many in MLlib costs far less than a conjugate-gradient step.
-        estimates = _regression_ratings(examples, penalty, tolerance**2 / player_count / 10)
-        rated = players.join(estimates, "player_id")
-    else:
-        rated = extend(players, {"rating": "0D"})
-    solved = _conjugate_gradients(appearances, rated, penalty, tolerance)
-    return solved.select("player_id", "games", "minutes_played", "rating")
+    players = materialize(aggregate(appearances, ["player_id"], sums))
+    with _multiplication(appearances, players, penalty) as with_product:
+        return _conjugate_gradients(players, with_product, penalty * tolerance)
 
 
 def _appearances(box_scores: DataFrame) -> DataFrame:
@@ -97,97 +82,78 @@ def _appearances(box_scores: DataFrame) -> DataFrame:
     return appearances.where("margin IS NOT NULL")
 
 
-def _feature_numbers(players: DataFrame) -> DataFrame:
-    """Number the players from 0 without a sort, by closing the gaps in their row ids."""
-    tasks = aggregate(players, ["task"], {"size": "count(1)", "last_id": "max(row_id)"}).collect()
-    ends = accumulate(task.size for task in tasks)
-    shifts = small_frame(
-        players.sparkSession,
-        [{"task": row.task, "shift": end - 1 - row.last_id} for row, end in zip(tasks, ends)],
-        "task int, shift long",
-    )
-    return players.join(F.broadcast(shifts), "task").selectExpr(
-        "player_id", "CAST(row_id + shift AS INT) AS feature"
-    )
+@contextmanager
+def _multiplication(
+    appearances: DataFrame, players: DataFrame, penalty: float
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that adds the ``product`` of ``X'X + penalty * I`` and the players' guesses.
 
-
-def _examples(
-    appearances: DataFrame, features: DataFrame, player_count: int, penalty: float
-) -> DataFrame:
-    """One sparse example per game, and one per player that stands for the penalty.
-
-    With the penalty as examples rather than as ``regParam``, MLlib's own scaling of the features
-    evens out players with few and many minutes, so it needs far fewer iterations.
+    The entries of a player or a game that has very many are dealt into slices, each of which gets
+    a copy of the vector's value.
     """
-
-    def vector(indices: str, values: str) -> str:
-        sparse = {"type": "0Y", "size": str(player_count), "indices": indices, "values": values}
-        return f"struct({', '.join(named(sparse))})"
-
-    lineups = aggregate(
-        lookup(appearances, features, ["player_id"]),
-        ["game_id", "margin"],
-        {"lineup": "sort_array(collect_list(struct(feature, share)))"},
-    )
-    games = lineups.selectExpr("NULL", "margin", vector("lineup.feature", "lineup.share"))
-    penalties = features.selectExpr(
-        "player_id", "0D", vector("array(feature)", f"array(sqrt({penalty}D))")
-    )
-    # Parquet holds a vector as this very struct, so reading it back needs no Python UDF.
-    return materialize(penalties.union(games).toDF(*_EXAMPLES.names), read_as=_EXAMPLES)
-
-
-def _regression_ratings(examples: DataFrame, penalty: float, loss_tolerance: float) -> DataFrame:
-    """Fit with MLlib, and read each rating off the prediction for the player's own example."""
-    regression = LinearRegression(
-        solver="l-bfgs", fitIntercept=False, tol=loss_tolerance, maxIter=_MAX_ITERATIONS
-    )
-    fitted = regression.fit(examples).transform(examples.where("player_id IS NOT NULL"))
-    return fitted.selectExpr("player_id", f"prediction / sqrt({penalty}D) AS rating")
-
-
-def _with_product(
-    appearances: DataFrame, players: DataFrame, vector: str, penalty: float
-) -> DataFrame:
-    """Add the ``product`` of ``X'X + penalty * I`` and one of the players' columns."""
-    entries = appearances.select("game_id", "player_id", "share")
-    weighted = lookup(entries, players, ["player_id"])
-    by_game = aggregate(weighted, ["game_id"], {"effect": f"sum(share * {vector})"})
-    affected = lookup(entries, by_game, ["game_id"])
-    by_player = aggregate(affected, ["player_id"], {"pull": "sum(share * effect)"})
-    product = {"product": f"pull + {penalty}D * {vector}"}
-    return materialize(extend(players.join(by_player, "player_id"), product).drop("pull"))
+    per_task = rows_per_task(appearances.sparkSession)
+    lineups = aggregate(appearances, ["game_id"], {"lineup": "count(1)"})
+    entries = lookup(appearances, players.select("player_id", "games"), ["player_id"])
+    entries = lookup(entries, lineups, ["game_id"]).drop("margin", "minutes")
+    entries, measured = materialize_measured(entries, {"entries": "count(1)"})
+    tasks = measured["entries"] // per_task + 2
+
+    def partitioned(key: str, size: str) -> DataFrame:
+        place = {"slice": f"pmod(xxhash64(game_id, player_id), {size} div {per_task} + 1)"}
+        return extend(entries, place).repartition(tasks, key, "slice").persist()
+
+    def times(matrix: DataFrame, vector: DataFrame, key: str, size: str) -> DataFrame:
+        slices = f"explode(sequence(0, {size} div {per_task})) AS slice"
+        copies = vector.selectExpr(key, slices, "value").hint("shuffle_hash")
+        return matrix.join(copies, [key, "slice"])
+
+    def with_product(state: DataFrame) -> DataFrame:
+        total = {"value": "sum(share * value)"}
+        weighted = times(by_player, extend(state, {"value": _GUESS}), "player_id", "games")
+        effects = aggregate(weighted, ["game_id", "lineup"], total)
+        pulls = aggregate(times(by_game, effects, "game_id", "lineup"), ["player_id"], total)
+        product = {"product": f"value + {penalty}D * {_GUESS}"}
+        return extend(state.join(pulls, "player_id"), product).drop("value")
+
+    by_player, by_game = partitioned("player_id", "games"), partitioned("game_id", "lineup")
+    try:
+        yield with_product
+    finally:
+        by_player.unpersist()
+        by_game.unpersist()
 
 
 def _conjugate_gradients(
-    appearances: DataFrame, rated: DataFrame, penalty: float, tolerance: float
+    players: DataFrame, with_product: Callable[[DataFrame], DataFrame], largest_residual: float
 ) -> DataFrame:
-    """Improve the ratings, with the diagonal as preconditioner, until they are provably close.
+    """Improve the ratings from zero, with a diagonal preconditioner, until they are close.
 
     No eigenvalue of the system is below the penalty, so no rating is off by more than the length
-    of the residual divided by the penalty.
+    of the residual divided by the penalty. In the order of Chronopoulos and Gear (1989), a step
+    gets all its dot products while it writes its state.
     """
     fixed = ("player_id", "games", "minutes_played", "diagonal")
-    state = _with_product(appearances, rated, "rating", penalty).selectExpr(
-        *fixed, "rating", "target - product AS residual", "0D AS direction"
-    )
-    previous_energy = math.inf
-    for iteration in range(_MAX_ITERATIONS):
-        length, energy = state.selectExpr(
-            "sqrt(coalesce(sum(residual * residual), 0))", "sum(residual * residual / diagonal)"
-        ).first()
-        log.debug("After %d steps the ratings are within %g", iteration, length / penalty)
-        if length / penalty <= tolerance:
-            return state
-        direction = f"residual / diagonal + {energy / previous_energy}D * direction AS direction"
-        state = state.selectExpr(*fixed, "rating", "residual", direction)
-        state = _with_product(appearances, state, "direction", penalty)
-        step = energy / state.selectExpr("sum(direction * product)").first()[0]
-        state = state.selectExpr(
-            *fixed,
-            f"rating + {step}D * direction AS rating",
-            f"residual - {step}D * product AS residual",
-            "direction",
-        )
-        previous_energy = energy
+    state = extend(players, dict.fromkeys(["rating", "direction", "image"], "0D"))
+    previous_energy, step = math.inf, 1.0
+    with ExitStack() as scratch:
+        for iteration in range(_MAX_ITERATIONS):
+            # Leaving this block frees the folder of the step before.
+            with scratch.pop_all():
+                path = scratch.enter_context(short_lived_path(players.sparkSession, "ratings"))
+                state, dots = materialize_measured(with_product(state), _DOT_PRODUCTS, path)
+            log.debug("After %d steps the residual has length %g", iteration, dots["error"])
+            if dots["error"] <= largest_residual:
+                return materialize(state.select("player_id", "games", "minutes_played", "rating"))
+
+            energy = dots["energy"]
+            turn, previous_energy = energy / previous_energy, energy
+            step = energy / (dots["curvature"] - turn * energy / step)
+            direction, image = f"{_GUESS} + {turn}D * direction", f"product + {turn}D * image"
+            state = state.selectExpr(
+                *fixed,
+                f"rating + {step}D * ({direction}) AS rating",
+                f"residual - {step}D * ({image}) AS residual",
+                f"{direction} AS direction",
+                f"{image} AS image",
+            )
     raise ArithmeticError(f"The ratings did not converge in {_MAX_ITERATIONS} steps")

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from courtledger.functions.columns import aggregate, named
-from courtledger.models import cells
+from courtledger.functions.columns import aggregate, extend, named
+from courtledger.models.cells import Cells
 from courtledger.operators.players import MAIN_STATS
 from courtledger.operators.ranking import top_per_key
+from courtledger.operators.skew import lookup, rows_per_task
 from courtledger.pages.overview import qualified
-from courtledger.sources.scratch import materialize_measured
-
-# Sent along with the tasks, so that executors don't need this package installed.
-cloudpickle.register_pickle_by_value(cells)
+from courtledger.sources.scratch import materialize, materialize_measured
 
 MIN_GAMES = 10
 ARCHETYPES = 6
@@ -29,9 +23,8 @@ SUGGESTIONS = 3
 PLAYERS_PER_CELL = 1000
 
 _STATS = list(MAIN_STATS)
-_SAMPLES_PER_CELL = 32
-# Bounds the sample on which the cells are fitted to about a million players. Cells grow beyond it.
-_MAX_DEPTH = 15
+# The number of distances that a task holds in memory at a time.
+_DISTANCES_AT_ONCE = 1_000_000
 
 
 def style_vectors(players: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
@@ -72,58 +65,52 @@ def similar_players(
     and the search is done once per vector.
     """
     candidates = top_per_key(vectors, _STATS, ["player_name"], count + 1, place="copy")
-    found = _search(candidates, _fit_cells(candidates, players_per_cell), count + 1)
+    found = _search(Cells.fit(candidates, _STATS, players_per_cell), count + 1)
     others = vectors.join(found, _STATS).where("similar_name <> player_name")
     best = top_per_key(others, ["player_name"], ["distance", "similar_name"], count)
     return best.select("player_name", "place", "similar_name", "distance")
 
 
-def _fit_cells(candidates: DataFrame, players_per_cell: int) -> cells.Cells:
-    """Place the cuts by a sample. They decide only how the work is spread, not its result."""
-    total = max(candidates.count(), 1)
-    depth = min(math.ceil(math.log2(max(total / players_per_cell, 1))), _MAX_DEPTH)
-    wanted = _SAMPLES_PER_CELL * 2**depth
-    sample = candidates.select(*_STATS).sample(min(wanted / total, 1.0), seed=0).take(2 * wanted)
-    return cells.Cells.fit(np.array(sample).reshape(-1, len(_STATS)), depth)
-
-
-def _search(candidates: DataFrame, layout: cells.Cells, count: int) -> DataFrame:
-    """For each distinct vector, some near candidates, among which are its ``count`` nearest.
+def _nearest_in_cell(visitors: DataFrame, residents: DataFrame, count: int) -> DataFrame:
+    """Each visitor's ``count`` nearest residents of its cell. A crowd visits in several parties."""
 
-    The neighbours within a vector's own cell give a radius that its true neighbours can't exceed.
-    It then visits only the cells within that radius.
-    """
+    def meet(party: pd.DataFrame, hosts: pd.DataFrame) -> pd.DataFrame:
+        if party.empty or hosts.empty:
+            return pd.DataFrame()
+        points, others = party[_STATS].to_numpy(), hosts[_STATS].to_numpy()
+        wanted, step = min(count, len(others)), max(_DISTANCES_AT_ONCE // len(others), 1)
+        indexes, distances = [], []
+        for chunk in np.split(points, range(step, len(points), step)):
+            squared = sum((chunk[:, [axis]] - others[:, axis]) ** 2 for axis in range(len(_STATS)))
+            indexes.append(np.argpartition(squared, wanted - 1, axis=1)[:, :wanted].copy())
+            distances.append(np.sqrt(np.take_along_axis(squared, indexes[-1], axis=1)))
+        return party.loc[party.index.repeat(wanted), _STATS].assign(
+            similar_name=hosts["player_name"].to_numpy()[np.concatenate(indexes).ravel()],
+            distance=np.concatenate(distances).ravel(),
+        )
 
-    def points(rows: pd.DataFrame) -> np.ndarray:
-        return rows[_STATS].to_numpy()
+    parties = {"parties": f"count(1) div {rows_per_task(visitors.sparkSession)} + 1"}
+    crowds = aggregate(visitors, ["cell"], parties)
 
-    def to_cells(rows: pd.DataFrame, radii: np.ndarray) -> pd.DataFrame:
-        indexes, reached = layout.reached(points(rows), radii)
-        return rows.iloc[indexes].assign(cell=reached)
+    def in_parties(rows: DataFrame, party: str) -> GroupedData:
+        rows = extend(lookup(rows, crowds, ["cell"], "inner"), {"party": party}).drop("parties")
+        # Both sides come from the same rows, and a cogroup needs to tell their columns apart.
+        return rows.toDF(*rows.columns).groupBy("cell", "party")
 
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (to_cells(rows, np.zeros(len(rows))) for rows in batches)
+    guests = in_parties(visitors, f"pmod(xxhash64({', '.join(_STATS)}), parties)")
+    hosts = in_parties(residents, "explode(sequence(0, parties - 1))")
+    vector = ", ".join(f"{stat} double" for stat in _STATS)
+    found = f"{vector}, similar_name string, distance double"
+    return guests.cogroup(hosts).applyInPandas(meet, found)
 
-    def set_out(residents: pd.DataFrame) -> pd.DataFrame:
-        seekers = residents[residents["copy"] == 1]
-        if len(residents) < count:
-            return to_cells(seekers, np.full(len(seekers), np.inf))
-        _, distances = cells.nearest(points(seekers), points(residents), count)
-        return to_cells(seekers, distances.max(axis=1))
 
-    def meet(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or residents.empty:
-            return pd.DataFrame()
-        indexes, distances = cells.nearest(points(visitors), points(residents), count)
-        return visitors.loc[visitors.index.repeat(indexes.shape[1]), _STATS].assign(
-            similar_name=residents["player_name"].to_numpy()[indexes.ravel()],
-            distance=distances.ravel(),
-        )
+def _search(cells: Cells, count: int) -> DataFrame:
+    """For each distinct vector, some near candidates, among which are its ``count`` nearest.
 
-    vector = ", ".join(f"{stat} double" for stat in _STATS)
-    located = f"player_name string, {vector}, copy long, cell long"
-    residents = candidates.mapInPandas(settle, located).groupBy("cell")
-    visitors = residents.applyInPandas(set_out, located).groupBy("cell")
-    return visitors.cogroup(residents).applyInPandas(
-        meet, f"{vector}, similar_name string, distance double"
-    )
+    The neighbours within a vector's own cell give a radius that its true neighbours can't exceed.
+    It then visits only the cells within that radius.
+    """
+    seekers = cells.points.where("copy = 1").select(*_STATS, "cell")
+    radius = f"IF(count(1) < {count}, double('inf'), max(distance))"
+    at_home = aggregate(_nearest_in_cell(seekers, cells.points, count), _STATS, {"radius": radius})
+    return _nearest_in_cell(materialize(cells.reached(at_home)), cells.points, count)

@@ -43,14 +43,12 @@ def short_lived_path(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.discard()
 
 
-def materialize(
-    rows: DataFrame, path: str | None = None, read_as: StructType | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once into scratch space, which cuts their lineage and fixes their values."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(read_as or rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(

@@ -11,12 +11,14 @@ import pytest
 
 from courtledger import schemas
 from courtledger.models import forecast, identity, plus_minus, shot_quality, styles, team_strength
+from courtledger.models.cells import Cells
 from courtledger.operators import distributions, teams
 from courtledger.operators.players import MAIN_STATS
+from courtledger.operators.skew import ROWS_PER_TASK
 from courtledger.queries import models
 from courtledger.queries.dataset import Dataset
 from tests.league import day, line
-from tests.support import assert_same_rows, frame, run_sql, sample_dir, values
+from tests.support import assert_same_rows, frame, run_sql, sample_dir, settings, values
 
 EARLIER = f"game_date < DATE '{models.HOLD_OUT_FROM}'"
 
@@ -59,8 +61,8 @@ def dense_ridge_solution(lines) -> dict[int, float]:
     return dict(zip(ids, np.linalg.solve(system, shares.T @ margins), strict=True))
 
 
-@pytest.mark.parametrize("max_players_for_mllib", [0, 100])
-def test_plus_minus_on_odd_games_with_and_without_mllib(box_scores, max_players_for_mllib):
+@pytest.mark.parametrize("rows_per_task", [1, 100])
+def test_plus_minus_on_odd_games_whole_and_in_slices(spark, box_scores, rows_per_task):
     lines = [
         *[line("G1", 1, "AAA", 1, pts=30, min=40.0)] * 2,
         line("G1", 1, "AAA", None, pts=7),
@@ -73,9 +75,8 @@ def test_plus_minus_on_odd_games_with_and_without_mllib(box_scores, max_players_
         line("G3", 3, "AAA", 4, pts=9),
         *(line("G4", 4, team, 5, pts=9) for team in ("AAA", "BBB", "CCC")),
     ]
-    rated = plus_minus.adjusted_plus_minus(
-        box_scores(lines), max_players_for_mllib=max_players_for_mllib
-    )
+    with settings(spark, {ROWS_PER_TASK: rows_per_task}):
+        rated = plus_minus.adjusted_plus_minus(box_scores(lines))
     played = values(rated, "player_id", "games", "minutes_played")
     assert played == [(1, 2, 108.0), (2, 2, 48.0), (3, 1, 0.0)]
     ratings = dict(values(rated, "player_id", "rating"))
@@ -141,8 +142,9 @@ def lattice_with_copies() -> np.ndarray:
     [(lattice_with_copies(), 30), (lattice_with_copies()[:40], 2), (np.eye(5)[:3], 30), ([], 30)],
 )
 def test_similar_players_are_exactly_the_nearest(spark, averages, players_per_cell):
-    found = styles.similar_players(vectors_of(spark, averages), players_per_cell=players_per_cell)
-    rows = values(found)
+    with settings(spark, {ROWS_PER_TASK: 50}):
+        vectors = vectors_of(spark, averages)
+        rows = values(styles.similar_players(vectors, players_per_cell=players_per_cell))
     assert len(rows) == len(averages) * min(len(averages) - 1, 3)
     assert len({(name, other) for name, _, other, _ in rows if name != other}) == len(rows)
     for name, place, other, distance in rows:
@@ -152,6 +154,14 @@ def test_similar_players_are_exactly_the_nearest(spark, averages, players_per_ce
         assert distance == pytest.approx(np.sort(distances)[place])
 
 
+def test_no_cell_stays_too_full_however_the_points_cluster(spark):
+    scale = "pow(0.001, id % 3)"
+    points = spark.range(30_000).selectExpr(f"randn(1) * {scale} AS x", "IF(id < 9, 0D, 1e4) AS y")
+    sizes = Cells.fit(points, ["x", "y"], limit=100).points.groupBy("cell").count()
+    largest, total, cells = sizes.selectExpr("max(count)", "sum(count)", "count(1)").first()
+    assert largest <= 100 and total == 30_000 and cells < 1000
+
+
 def test_archetypes_are_tight_and_stable(spark):
     vectors = styles.style_vectors(Dataset(spark, sample_dir("sf0.01")).players())
     grouped = styles.archetypes(vectors).join(vectors, "player_name").toPandas()
