@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtledger.functions import metrics
 from courtledger.functions.columns import Expressions, aggregate, extend, named
@@ -171,12 +172,18 @@ def rolling_means(
 
 
 def rolling_averages(
-    box_scores: DataFrame, games: Sequence[int] = ROLLING_GAMES, by: str = "player_name"
+    box_scores: DataFrame,
+    games: Sequence[int] = ROLLING_GAMES,
+    by: str = "player_name",
+    measure_skew: bool = True,
 ) -> DataFrame:
     """Every line with trailing means, by player and date. Early lines use as many as there are.
 
-    Namesakes share a series unless players are told apart ``by`` their ``player_id``.
+    Namesakes share a series unless players are told apart ``by`` their ``player_id``. Counting
+    their lines first saves the ordinary ones a shuffle; without ``measure_skew`` nothing runs yet,
+    and every series is split by day.
     """
     lines = box_scores.selectExpr(*STINT, "game_date", "game_id", *FORM_STATS)
-    series, hot = replace(FORM_SERIES, key=(by,)), find_hot_keys(lines, by)
+    hot = find_hot_keys(lines, by) if measure_skew else F.lit(True)
+    series = replace(FORM_SERIES, key=(by,))
     return series.trailing_means(lines, hot, rolling_means(games=games), sort=True)

@@ -1,8 +1,8 @@
 """Row numbers and trailing means over ordered series of any length.
 
 A SQL window sends all rows of a key to one task. That is the cheapest plan for ordinary keys, and
-they keep it. A hot key, one with more rows than a task's fair share, is range-sorted across the
-cluster instead and numbered from the sizes of its slices. Both ways give the same rows.
+they keep it. A hot key, one with more rows than a task's fair share, is cut into slices across
+the cluster instead. Both ways give the same rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate, extend, named
 from courtledger.functions.numbers import ratio, rounded
-from courtledger.operators.skew import rows_per_task, sort_evenly
+from courtledger.operators.skew import sort_evenly
 from courtledger.sources.scratch import materialize
 
 
@@ -58,12 +58,13 @@ class Series:
         """Add rounded means of integer columns over each row and those before it.
 
         ``means`` gives each new column its source column and its number of rows. With ``sort``, the
-        result is sorted by the key and then in series order.
+        result is sorted by the key and then in series order. Nothing runs until the result is used,
+        and a filter on its key reaches the scan.
         """
         if hot is not None:
             ordinary = _with_means(rows.where(~hot), self._window, means)
-            averaged = ordinary.unionByName(self._means_in_blocks(rows.where(hot), means))
-            return sort_evenly(averaged, *self._sort_columns) if sort else averaged
+            averaged = ordinary.unionByName(self._means_in_slices(rows.where(hot), means))
+            return averaged.orderBy(*self._sort_columns) if sort else averaged
         if sort:
             # Ranges of keys suit both the window and the sort, so they share one shuffle.
             in_ranges = rows.repartitionByRange(*self.key)
@@ -75,9 +76,13 @@ class Series:
         return f"PARTITION BY {', '.join(self.key)}"
 
     @property
-    def _window(self) -> str:
+    def _order(self) -> str:
         items = (f"{c} {'DESC' if c in self.descending else 'ASC'} NULLS LAST" for c in self.order)
-        return f"{self._partition} ORDER BY {', '.join(items)}"
+        return f"ORDER BY {', '.join(items)}"
+
+    @property
+    def _window(self) -> str:
+        return f"{self._partition} {self._order}"
 
     @property
     def _sort_columns(self) -> list[Column | str]:
@@ -104,15 +109,23 @@ class Series:
             .selectExpr(*rows.columns, "_row + _shift AS _position", "_length")
         )
 
-    def _means_in_blocks(self, rows: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
-        """Cut each series into blocks, and lend the end of each block to the next one."""
+    def _means_in_slices(self, rows: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
+        """Give each value of the first order column, such as a day, its own window.
+
+        Only a slice's first few rows look back into earlier slices, and only as far as their last
+        few. Those edges make a short series, in which the first rows get their means.
+        """
         reach = max(size for _, size in means.values()) - 1
-        block_size = max(rows_per_task(rows.sparkSession) // 4, reach, 1)
-        own_block = f"_position DIV {block_size}"
-        blocks = f"explode(sequence({own_block}, (_position + {reach}) DIV {block_size}))"
-        lent = extend(self._numbered_in_slices(rows), {"_block": blocks})
-        averaged = _with_means(lent, f"{self._partition}, _block ORDER BY _position", means)
-        return averaged.where(f"_block = {own_block}").selectExpr(*rows.columns, *means)
+        in_slice = f"{self._partition}, {self.order[0]} {self._order}"
+        place = {
+            "_slice_place": f"row_number() OVER ({in_slice})",
+            "_near_end": f"lead(false, {reach}, true) OVER ({in_slice})",
+        }
+        placed, near_start = extend(rows, place), F.col("_slice_place") <= reach
+        edges = placed.where(near_start | F.col("_near_end"))
+        first = _with_means(edges, f"{self._window}, _slice_place", means).where(near_start)
+        later = _with_means(placed, in_slice, means).where(~near_start)
+        return first.union(later).drop(*place)
 
 
 def _with_means(rows: DataFrame, window: str, means: Mapping[str, tuple[str, int]]) -> DataFrame:

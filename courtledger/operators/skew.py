@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate, extend
+from courtledger.sources.scratch import small_frame
 
 # Session setting: a key with up to this many rows is never split.
 ROWS_PER_TASK = "spark.courtledger.rowsPerTask"
@@ -19,22 +21,67 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
-def find_hot_keys(rows: DataFrame, column: str, weight: str = "1") -> Column | None:
-    """A condition for the column's values that hold too many rows for one task, if there are any.
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    Fewer values than there are shuffle partitions can each exceed a partition's share of the rows,
-    which bounds what is collected. ``weight`` is the number of rows that each row stands for.
+
+def _oversized(sizes: DataFrame) -> list[tuple[Row, int]]:
+    """The rows whose ``size`` is too much for one task, each with the tasks that it would fill.
+
+    Fewer rows than there are shuffle partitions can each exceed a partition's share of the total,
+    which bounds what is collected.
+    """
+    comfortable, partitions = rows_per_task(sizes.sparkSession), _partitions(sizes.sparkSession)
+    large = sizes.where(f"size > {comfortable}").orderBy(F.desc("size")).take(partitions)
+    fair_share = sizes.selectExpr("sum(size)").first()[0] / partitions if large else 0
+    limit = max(comfortable, fair_share)
+    return [(row, math.ceil(row.size / limit)) for row in large if row.size > limit]
+
+
+def find_hot_keys(rows: DataFrame, key: str, weight: str = "1") -> Column | None:
+    """A condition for the key's values that hold too many rows for one task, if there are any.
+
+    ``key`` is a column or an expression, and ``weight`` the number of rows that each stands for.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = aggregate(rows, [f"{column} AS value"], {"size": f"sum({weight})"})
-    large = sizes.where(f"size > {rows_per_task(spark)}").orderBy(F.desc("size")).take(partitions)
-    fair_share = rows.selectExpr(f"sum({weight})").first()[0] / partitions if large else 0
-    hot = [key.value for key in large if key.size > fair_share]
+    sizes = aggregate(rows, [f"{key} AS value"], {"size": f"sum({weight})"})
+    hot = [row.value for row, _ in _oversized(sizes)]
     if not hot:
         return None
-    listed = F.col(column).isin([value for value in hot if value is not None])
-    return F.when(F.col(column).isNull(), None in hot).otherwise(listed)
+    listed = F.expr(key).isin([value for value in hot if value is not None])
+    return F.when(F.expr(key).isNull(), None in hot).otherwise(listed)
+
+
+def join_evenly(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many inner join in which no key makes much more than a task's share of the rows.
+
+    Adaptive execution sees only the bytes that enter a join, not how they multiply. So a key with
+    too many matches gets a grid of tasks: each side is dealt along one axis and copied along the
+    other.
+    """
+    spark = left.sparkSession
+    counts = aggregate(left, [key], {"lefts": "count(1)"}).join(
+        aggregate(right, [key], {"rights": "count(1)"}), key
+    )
+    grids = []
+    for row, tasks in _oversized(extend(counts, {"size": "CAST(lefts AS DOUBLE) * rights"})):
+        across = min(math.ceil(math.sqrt(tasks * row.lefts / row.rights)), tasks)
+        grids.append({key: row[key], "_columns": across, "_rows": math.ceil(tasks / across)})
+    if not grids:
+        return left.join(right, key)
+    grids = small_frame(spark, grids, f"{key} {dict(left.dtypes)[key]}, _columns long, _rows long")
+    cell = [key, "_column", "_row"]
+
+    def on_grid(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        place = {
+            dealt: f"pmod(xxhash64({', '.join(rows.columns)}), nvl({dealt}s, 1))",
+            copied: f"explode(sequence(0, nvl({copied}s, 1) - 1))",
+        }
+        placed = extend(rows.join(F.broadcast(grids), key, "left"), place).drop("_columns", "_rows")
+        # A stated number of partitions keeps Spark from merging the cells again.
+        return placed.repartition(_partitions(spark), *cell)
+
+    joined = on_grid(left, "_column", "_row").join(on_grid(right, "_row", "_column"), cell)
+    return joined.drop("_column", "_row")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:

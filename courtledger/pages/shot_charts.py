@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.numbers import ratio
 from courtledger.functions.text import month_label, month_start, zone_label
-from courtledger.operators.skew import sort_evenly
+from courtledger.operators.skew import join_evenly, sort_evenly
 from courtledger.pages.player_pages import profile_selections
 
 _PLOTTED = ("game_date", "loc_x", "loc_y", "shot_made", "shot_zone_basic", "shot_type")
@@ -22,14 +22,15 @@ def _chosen(choices: str, value: str) -> str:
     return f"((size({choices}) > 0) IS NOT TRUE OR array_contains({choices}, {value}))"
 
 
-def _matching(selections: DataFrame, shots: DataFrame) -> DataFrame:
-    """Each selection with its player's rows in the chosen months and zones."""
-    condition = (
-        f"player_id = shooter_id AND {_chosen('selected_zones', 'shot_zone_basic')} "
-        f"AND {_chosen('selected_months', month_label('game_date'))}"
-    )
-    shots = shots.withColumnRenamed("player_id", "shooter_id")
-    return profile_selections(selections).join(shots, F.expr(condition))
+def _in_filters(joined: DataFrame) -> DataFrame:
+    """Of selections that are joined with shots, the rows in the chosen months and zones."""
+    in_zones = joined.where(_chosen("selected_zones", "shot_zone_basic"))
+    return in_zones.where(_chosen("selected_months", month_label("game_date")))
+
+
+def _matching(selections: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each selection with its player's tallies in the chosen months and zones."""
+    return _in_filters(profile_selections(selections).join(tallies, "player_id"))
 
 
 def _tallies(shots: DataFrame) -> DataFrame:
@@ -58,7 +59,11 @@ def player_shots(shots: DataFrame, player_id: int | None = None) -> DataFrame:
 
 def filtered_shots(selections: DataFrame, shots: DataFrame) -> DataFrame:
     """The shots that each selection plots, in date order."""
-    in_view = _matching(selections, shots).where(_IN_VIEW)
+    choices = profile_selections(selections).select(
+        "selection_id", "player_id", "selected_months", "selected_zones", "shot_view"
+    )
+    joined = join_evenly(choices, shots.select("player_id", *_PLOTTED), "player_id")
+    in_view = _in_filters(joined).where(_IN_VIEW)
     plotted = in_view.selectExpr("selection_id", "player_id", *_PLOTTED)
     return sort_evenly(plotted, "selection_id", "game_date")
 

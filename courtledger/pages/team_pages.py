@@ -16,6 +16,7 @@ from courtledger.operators.ranking import first_per_key
 from courtledger.operators.series import Series
 from courtledger.operators.skew import find_hot_keys
 from courtledger.operators.teams import RECORD, SCORING, game_results
+from courtledger.sources.scratch import materialize
 
 TeamPair = tuple[str, str]
 
@@ -129,8 +130,9 @@ def head_to_head_games(
 ) -> DataFrame:
     """The meetings of every two league teams, or of one pair, numbered from the newest."""
     results = _only_pair(game_results(box_scores, ["pts"]), pair, "team", "opponent")
-    meetings = league_only(results, teams, "team", "opponent")
-    numbered = _MEETINGS.numbered(meetings, find_hot_keys(box_scores, "team"), "meeting_no")
+    meetings = materialize(league_only(results, teams, "team", "opponent"))
+    hot = find_hot_keys(meetings, "xxhash64(team, opponent)")
+    numbered = _MEETINGS.numbered(meetings, hot, "meeting_no")
     return numbered.selectExpr(*_MEETINGS.key, "meeting_no", *_MEETINGS.order, "result")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from courtledger.plans import loads, snapshots, views
 from courtledger.season import Season
@@ -20,13 +19,23 @@ class BuildReport:
     views: dict[str, str]
 
 
-def build_season(feeds: Feeds, warehouse: Warehouse, season: Season) -> BuildReport:
-    """Backfill the facts, replace the player, team and rating tables, and define the views."""
-    added = loads.backfill(feeds, warehouse, season)
-    refreshes = {
-        "player_info": partial(snapshots.refresh_player_info, feeds, warehouse),
-        "team_info": partial(snapshots.refresh_team_info, feeds, warehouse),
-        "team_advanced_season": partial(snapshots.refresh_team_ratings, feeds, warehouse, season),
-    }
-    replaced = run_concurrently(warehouse.spark, refreshes)
-    return BuildReport(added | replaced, views.register_views(warehouse))
+def build_season(
+    feeds: Feeds, warehouse: Warehouse, season: Season, share_work: bool = False
+) -> BuildReport:
+    """Backfill the facts, replace the player, team and rating tables, and define the views.
+
+    Choose ``share_work`` if most views will be read next: results and stints are computed once.
+    """
+
+    def facts_and_players() -> dict[str, int]:
+        added = loads.backfill(feeds, warehouse, season)
+        return added | {"player_info": snapshots.refresh_player_info(feeds, warehouse)}
+
+    def teams() -> dict[str, int]:
+        return {
+            "team_info": snapshots.refresh_team_info(feeds, warehouse),
+            "team_advanced_season": snapshots.refresh_team_ratings(feeds, warehouse, season),
+        }
+
+    done = run_concurrently(warehouse.spark, {"facts": facts_and_players, "teams": teams})
+    return BuildReport(done["facts"] | done["teams"], views.register_views(warehouse, share_work))

@@ -51,10 +51,14 @@ _ORDER = {
 
 
 class SeasonViews:
-    """Each view as a method, unsorted for further use, over one reading of the tables."""
+    """Each view as a method, unsorted for further use, over one reading of the tables.
 
-    def __init__(self, tables: SeasonTables) -> None:
+    With ``lazy``, defining a view starts no job, which suits views that may never be read.
+    """
+
+    def __init__(self, tables: SeasonTables, lazy: bool = False) -> None:
         self.spark = tables.spark
+        self._lazy = lazy
         self.table = cache(tables.read)
 
     @cached_property
@@ -129,7 +133,7 @@ class SeasonViews:
 
     def player_rolling_averages(self) -> DataFrame:
         """Every line with trailing 5, 10 and 15-game means. It comes by name and date anyway."""
-        return players.rolling_averages(self.table("box_scores"))
+        return players.rolling_averages(self.table("box_scores"), measure_skew=not self._lazy)
 
     def team_shot_zones(self) -> DataFrame:
         """Each team's shooting in each court zone."""
@@ -144,13 +148,16 @@ class SeasonViews:
         return shots.game_zones(self.table("shot_charts"))
 
 
-def register_views(tables: SeasonTables) -> dict[str, str]:
+def register_views(tables: SeasonTables, share_work: bool = False) -> dict[str, str]:
     """Create or replace every view for ``spark.sql``, and return each one's status.
 
-    A view shows the tables as they are now, so register again after a load. One that can't be
-    defined is logged and unregistered, and doesn't stop the others.
+    A view shows the tables as they are now; a ``LiveCatalog`` follows later loads. One that can't
+    be defined is logged and unregistered, and doesn't stop the others. No data is read, unless
+    ``share_work`` asks to compute now what several views build on.
     """
-    views, statuses = SeasonViews(tables), {}
+    views, statuses = SeasonViews(tables, lazy=True), {}
+    if share_work:
+        views.share_work()
     for name in VIEW_NAMES:
         try:
             views.presented(name).createOrReplaceTempView(name)

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -33,6 +34,8 @@ def local_session() -> SparkSession:
 
 
 def sample_dir(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -104,6 +107,18 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def no_jobs(spark: SparkSession):
+    """Fail if the block makes Spark run anything."""
+    group = uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def lose_data(table: Table, folder: Path) -> None:
     """Leave a table listing data that is gone."""
     folder.mkdir()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -11,11 +12,23 @@ import pytest
 from courtledger.functions.columns import aggregate
 from courtledger.operators.series import Series
 from courtledger.operators.skew import ROWS_PER_TASK, find_hot_keys, lookup, sort_evenly
+from courtledger.pages import shot_charts
 from courtledger.plans import loads
+from courtledger.plans.views import register_views
 from courtledger.queries import sql
 from courtledger.queries.catalog import QUERIES
+from courtledger.queries.dataset import Dataset
 from tests.league import SEASON, feed_line, poll
-from tests.support import assert_same_rows, frame, plan_of, run_sql, sample_dir, settings, values
+from tests.support import (
+    assert_same_rows,
+    frame,
+    no_jobs,
+    plan_of,
+    run_sql,
+    sample_dir,
+    settings,
+    values,
+)
 
 SCHEMA = "name string, day long, pts long"
 SERIES = Series(("name",), ("day", "pts"), descending=("day",))
@@ -98,7 +111,7 @@ def test_trailing_means_match_a_plain_loop(spark, rows, data_and_hot_keys, size)
 )
 def test_queries_are_the_same_with_their_longest_series_split(spark, name):
     data_dir = sample_dir("sf0.001")
-    with settings(spark, {ROWS_PER_TASK: 4, "spark.sql.shuffle.partitions": 150}):
+    with settings(spark, {ROWS_PER_TASK: 1, "spark.sql.shuffle.partitions": 150}):
         result = QUERIES[name](spark, data_dir)
         assert "_slice" in plan_of(result)
         assert_same_rows(result, run_sql(sql.statement(name), data_dir))
@@ -143,3 +156,31 @@ def test_a_sort_cuts_a_run_of_equal_rows(spark):
     copies = spark.range(0, 80_000, 1, 8).selectExpr("CAST(id >= 0 AS INT) AS key")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert largest_task(sort_evenly(copies, "key")) <= 20_000
+
+
+def test_views_start_no_job_and_let_a_name_reach_the_scan_while_names_are_hot(spark):
+    data_dir = sample_dir("sf0.001")
+    with settings(spark, {ROWS_PER_TASK: 4, "spark.sql.shuffle.partitions": 150}):
+        with no_jobs(spark):
+            register_views(Dataset(spark, data_dir))
+        measured = QUERIES["player_rolling_averages"](spark, data_dir)
+    for rows in (spark.table("player_rolling_averages"), measured):
+        scans = re.findall("PushedFilters: .*", plan_of(rows.where("player_name = 'x'"), "formatted"))
+        assert scans and all("EqualTo(player_name,x)" in scan for scan in scans)
+    assert_same_rows(spark.table("player_rolling_averages"), measured)
+
+
+def test_a_player_with_a_third_of_the_selections_is_joined_by_many_tasks(spark, monkeypatch):
+    data = Dataset(spark, sample_dir("sf0.01"))
+    shots = data.read("shot_charts")
+    star = shots.dropna(subset="player_id").groupBy("player_id").count().orderBy("count").tail(1)[0]
+    selections = data.read("page_selections").selectExpr(
+        "* EXCEPT (player_id)", f"IF(selection_id % 3 = 0, {star.player_id}, player_id) AS player_id"
+    )
+    whole = shot_charts.filtered_shots(selections, shots)
+    monkeypatch.setattr(shot_charts, "sort_evenly", lambda rows, *_order: rows)
+    spread_out = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 100}
+    with settings(spark, {ROWS_PER_TASK: 100, **spread_out}):
+        split = shot_charts.filtered_shots(selections, shots)
+        assert largest_task(split) < 0.08 * whole.count()
+        assert_same_rows(split, whole)
