@@ -2,7 +2,8 @@
 
 A date range is loaded in one go, not day by day. The only state is the set of game ids that each
 table holds, and a table gains whole games or nothing. So any load can be stopped and rerun: it
-finds its remaining work from what is stored.
+finds its remaining work from what is stored. Those ids are kept in a small table beside each fact
+table, so that a load reads no facts but those added since the load before it.
 
 Each game's lines and shots are kept in one file, so that later aggregations by game shrink the data
 before their shuffle.
@@ -22,12 +23,13 @@ from courtledger.operators import cleaning
 from courtledger.operators.games import GAME, completed_games, in_season, with_row_counts
 from courtledger.operators.ranking import Deduplicate, first_per_key_clustered
 from courtledger.operators.skew import find_hot_keys, rows_per_task
+from courtledger.plans.screening import screened
 from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
 from courtledger.sources.scratch import materialize_measured, short_lived_path
 from courtledger.sources.tables import Table
-from courtledger.sources.warehouse import Warehouse
+from courtledger.sources.warehouse import FACT_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -46,21 +48,43 @@ _ONLY_GAMES_WHERE = {"box_scores": "reason IS NULL", "rejected_games": "reason I
 
 @dataclass(frozen=True)
 class _Work:
-    """The games that one table lacks, the days that they span, and which of them are hot."""
+    """The games that one table lacks, the days of those games, and which of them are hot."""
 
     games: DataFrame
-    days: Season
+    days: list[str]
     hot: Column | None
 
+    def on_its_days(self, feed: DataFrame) -> DataFrame:
+        """Naming each day, and not a range, keeps one late game from widening the scan."""
+        dates = ", ".join(f"DATE '{day}'" for day in self.days)
+        return feed.where(f"game_date IN ({dates})")
+
 
 def _by_game(hot: Column | None) -> Deduplicate:
     return partial(first_per_key_clustered, cluster="game_id", hot=hot)
 
 
+def stored_games(warehouse: Warehouse, name: str, table: Table) -> DataFrame:
+    """The ``game_id`` of each game in an opened table, possibly more than once."""
+    if name not in FACT_TABLES:
+        return table.read().select("game_id")
+    ids = warehouse.table(f"{name}_games")
+    covered = ids.notes.get("source_version", 0)
+    if not table.extends(covered):
+        ids.replace(table.read().select("game_id").distinct(), source_version=table.version)
+    elif covered < table.version:
+        added = table.read_appended(covered).select("game_id").distinct()
+        ids.append(added, source_version=table.version)
+    return ids.read()
+
+
 def _game_census(
-    feeds: Feeds, season: Season, rows_by_feed: Mapping[str, DataFrame], tables: Mapping[str, Table]
+    feeds: Feeds,
+    season: Season,
+    rows_by_feed: Mapping[str, DataFrame],
+    stored: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """The finished games, with their numbers of rows in the feeds and the tables."""
+    """The finished games, with their numbers of rows in the feeds and among the stored ids."""
     games = completed_games(feeds.read("scoreboard_feed"), season).select(*GAME)
     if "box_feed" in rows_by_feed:
         games = cleaning.screen_games(games, in_season(rows_by_feed["box_feed"], season))
@@ -68,7 +92,7 @@ def _game_census(
         feed: in_season(rows, season).selectExpr(f"{GAME_FEEDS[feed]} AS game_id")
         for feed, rows in rows_by_feed.items()
     }
-    return with_row_counts(games, landed | {name: table.read() for name, table in tables.items()})
+    return with_row_counts(games, landed | stored)
 
 
 def _landed_rows(table: str) -> str:
@@ -83,18 +107,13 @@ def _lacked_by(table: str) -> str:
 
 
 def _extent(table: str) -> str:
-    """SQL for the first day, the last day and the largest size of the games that a table lacks."""
+    """SQL for the days and the largest size of the games that a table lacks."""
     day = f"IF({_lacked_by(table)}, game_date, NULL)"
     size = f"IF({_lacked_by(table)}, {_landed_rows(table)}, NULL)"
-    return (
-        f"struct(string(min({day})) AS first_day, string(max({day})) AS last_day, "
-        f"max({size}) AS largest_game)"
-    )
+    return f"struct(collect_set(string({day})) AS days, max({size}) AS largest_game)"
 
 
-def _find_work(
-    census: DataFrame, tables: Collection[str], season: Season, path: str
-) -> dict[str, _Work]:
+def _find_work(census: DataFrame, tables: Collection[str], path: str) -> dict[str, _Work]:
     """The work for each table that lacks any of the landed games.
 
     The list is made once for all tables and written to the path. Spark then knows its size, and
@@ -107,14 +126,15 @@ def _find_work(
         own_games, hot = games.where(_lacked_by(name)), None
         if extent.largest_game > rows_per_task(games.sparkSession):
             hot = find_hot_keys(own_games, "game_id", weight=_landed_rows(name))
-        days = Season(season.label, *map(date.fromisoformat, (extent.first_day, extent.last_day)))
-        return _Work(own_games, days, hot)
+        return _Work(own_games, extent.days, hot)
 
     return {name: work(name, extent) for name, extent in extents.items() if extent.largest_game}
 
 
-def _table_rows(name: str, feed_rows: DataFrame, work: _Work, feeds: Feeds) -> DataFrame:
-    rows = in_season(feed_rows, work.days)
+def _table_rows(
+    name: str, feed_rows: DataFrame, work: _Work, feeds: Feeds, season: Season
+) -> DataFrame:
+    rows = work.on_its_days(feed_rows)
     if name == "rejected_games":
         return cleaning.rejected_games(work.games)
     if name == "box_scores":
@@ -122,14 +142,19 @@ def _table_rows(name: str, feed_rows: DataFrame, work: _Work, feeds: Feeds) -> D
     if name == "game_summary":
         return cleaning.clean_game_summaries(rows, work.games)
     # Shots follow the landed lines, not the stored ones, so no table waits for another.
-    box_feed, games = in_season(feeds.read("box_feed"), work.days), work.games
+    box_feed, games = work.on_its_days(feeds.read("box_feed")), work.games
     if "reason" not in games.columns:
         games = cleaning.screen_games(games, box_feed)
     lines = cleaning.clean_box_scores(box_feed, games)
-    shots = cleaning.league_shots(rows, feeds.read("league_teams"), work.days)
+    shots = cleaning.league_shots(rows, feeds.read("league_teams"), season)
     return cleaning.clean_shots(shots, lines, deduplicate=_by_game(work.hot))
 
 
+def consulted_feeds(loaded: Collection[str]) -> list[str]:
+    """The feeds in which a load of some game feeds looks up their games."""
+    return ["scoreboard_feed", *(["box_feed"] if "shot_feed" in loaded else [])]
+
+
 def load_feed_rows(
     feeds: Feeds, warehouse: Warehouse, season: Season, rows_by_feed: Mapping[str, DataFrame]
 ) -> dict[str, int]:
@@ -140,12 +165,13 @@ def load_feed_rows(
     tables = {name: warehouse.table(name) for name in _FEED_OF if _FEED_OF[name] in rows_by_feed}
 
     def load(name: str, work: _Work) -> int:
-        rows = _table_rows(name, rows_by_feed[_FEED_OF[name]], work, feeds)
+        rows = _table_rows(name, rows_by_feed[_FEED_OF[name]], work, feeds, season)
         return tables[name].append(rows, new_games=True)
 
-    census = _game_census(feeds, season, rows_by_feed, tables)
+    listings = {name: partial(stored_games, warehouse, name, tables[name]) for name in tables}
+    census = _game_census(feeds, season, rows_by_feed, run_concurrently(warehouse.spark, listings))
     with short_lived_path(warehouse.spark, "missing-games") as path:
-        to_do = _find_work(census, tables, season, path)
+        to_do = _find_work(census, tables, path)
         jobs = {name: partial(load, name, work) for name, work in to_do.items()}
         added = dict.fromkeys(tables, 0) | run_concurrently(warehouse.spark, jobs)
     log.info("Rows added for %s to %s: %s", season.first_day, season.last_day, added)
@@ -159,9 +185,11 @@ def backfill(
 ) -> dict[str, int]:
     """Load the games finished on the season's days from all feeds, or ``only`` some.
 
-    Returns the rows added per table. A table without new games is not touched.
+    Returns the rows added per table. A table without new games is not touched. Broken lines of JSON
+    and CSV feeds are reported, and stop no other game.
     """
-    return load_feed_rows(feeds, warehouse, season, {feed: feeds.read(feed) for feed in only})
+    with screened(feeds, {*only, *consulted_feeds(only)}, report_to=warehouse) as sound:
+        return load_feed_rows(sound, warehouse, season, {feed: sound.read(feed) for feed in only})
 
 
 def daily_update(

@@ -3,41 +3,102 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from courtledger import schemas
+from courtledger.functions.columns import aggregate, extend
 from courtledger.operators.skew import lookup
+from courtledger.plans import loads
+from courtledger.plans.snapshots import report
+from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources import landed
-from courtledger.sources.scratch import materialize
+from courtledger.sources.feeds import Feeds
+from courtledger.sources.scratch import materialize, short_lived_path
 from courtledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_OUTPUTS = {
+    "box_records": landed.box_records,
+    "shot_records": landed.shot_records,
+    "quarantine": landed.rejected_lines,
+}
+_SAME_LINE = ["feed", "file_name", "line_no", "text_hash"]
+
+
+def _with_lasting_numbers(lines: DataFrame, warehouse: Warehouse, path: str) -> DataFrame:
+    """Lines of folders under the arrival_no that they first got. New ones follow the highest.
+
+    A line is new if its file didn't hold that text at that place before.
+    """
+    register = warehouse.table("numbered_lines")
+    lines = materialize(extend(lines, {"text_hash": "xxhash64(line_text)"}), path)
+    numbers = (warehouse.read(name).select("arrival_no") for name in ("numbered_lines", *_OUTPUTS))
+    highest = reduce(DataFrame.union, numbers).selectExpr("nvl(max(arrival_no), 0)").first()[0]
+    new = lines.join(register.read(), _SAME_LINE, "left_anti")
+    # Each feed's folder was numbered on its own.
+    spans = aggregate(new, ["feed"], {"first": "min(arrival_no)", "last": "max(arrival_no)"})
+    for feed, first, last in sorted(spans.collect()):
+        moved = new.withColumn("arrival_no", new.arrival_no + (highest + 1 - first))
+        register.append(moved.where(new.feed == feed).select(*schemas.NUMBERED_LINES.names))
+        highest += last - first + 1
+    return lines.drop("arrival_no").join(register.read(), _SAME_LINE)
+
+
+def _checked(lines: DataFrame, warehouse: Warehouse, path: str) -> DataFrame:
+    if "line_no" in lines.columns:
+        lines = _with_lasting_numbers(lines, warehouse, f"{path}/numbered")
+    return materialize(landed.check_lines(lines), f"{path}/checked")
+
+
+def _add_new_lines(warehouse: Warehouse, name: str, checked: DataFrame) -> int:
+    table, rows = warehouse.table(name), _OUTPUTS[name](checked)
+    return table.append(rows.join(table.read(), ["arrival_no", "file_name"], "left_anti"))
+
 
 def sort_lines(lines: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Add each line to box_records, shot_records or quarantine, and count the rows added to each.
 
-    Lines are parsed once for all three. A table skips the files that it has lines of already.
+    The lines are landed_lines rows, or come from one ``read_text_folder`` per feed. They are parsed
+    once for all three tables, and each skips exactly the lines that it has. So a file may grow or
+    be replaced between runs.
     """
-    checked = materialize(landed.check_lines(lines))
-
-    def add(name: str, rows: DataFrame) -> int:
-        table = warehouse.table(name)
-        sorted_files = table.read().select("file_name").distinct()
-        return table.append(lookup(rows, sorted_files, ["file_name"], "left_anti"))
-
-    outputs = {
-        "box_records": landed.box_records(checked),
-        "shot_records": landed.shot_records(checked),
-        "quarantine": landed.rejected_lines(checked),
-    }
-    counts = run_concurrently(
-        warehouse.spark, {name: partial(add, name, rows) for name, rows in outputs.items()}
-    )
+    with short_lived_path(warehouse.spark, "lines") as path:
+        checked = _checked(lines, warehouse, path)
+        jobs = {name: partial(_add_new_lines, warehouse, name, checked) for name in _OUTPUTS}
+        counts = run_concurrently(warehouse.spark, jobs)
     log.info(
         "Accepted %(box_records)d box and %(shot_records)d shot lines; rejected %(quarantine)d",
         counts,
     )
     return counts
+
+
+def load_lines(
+    lines: DataFrame, feeds: Feeds, warehouse: Warehouse, season: Season
+) -> dict[str, int]:
+    """Load landed text into box_scores and shot_charts, and return the rows added per table.
+
+    Bad lines go to quarantine. A bad shot costs only itself, but a box file with a bad line would
+    give wrong scores, so it is listed in held_back_files and loads once it is mended. The feeds
+    supply the scoreboard and the teams.
+    """
+    with short_lived_path(warehouse.spark, "lines") as path:
+        checked = _checked(lines, warehouse, path)
+        bad_box_lines = landed.rejected_lines(checked).where(f"feed = '{landed.BOX_FEED}'")
+        held_back = aggregate(bad_box_lines, ["file_name"], {"bad_lines": "count(1)"})
+        given = {
+            "box_feed": lookup(landed.box_records(checked), held_back, ["file_name"], "left_anti"),
+            "shot_feed": landed.shot_records(checked),
+        }
+        jobs = {
+            "facts": partial(loads.backfill, replace(feeds, given=given), warehouse, season, given),
+            "quarantine": partial(_add_new_lines, warehouse, "quarantine", checked),
+            "held_back": partial(report, warehouse, "held_back_files", held_back),
+        }
+        done = run_concurrently(warehouse.spark, jobs)
+    return done["facts"] | {"quarantine": done["quarantine"]}

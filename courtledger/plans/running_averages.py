@@ -40,7 +40,8 @@ def _totals(lines: DataFrame, games_added: str) -> DataFrame:
 
 def _only_new_games_since(box_scores: Table, version: int) -> bool:
     later = range(version + 1, box_scores.version + 1)
-    return all(box_scores.commit_at(number).notes.get("new_games") for number in later)
+    loads = (box_scores.commit_at(number).notes.get("new_games") for number in later)
+    return box_scores.extends(version) and all(loads)
 
 
 def refresh_averages(warehouse: Warehouse) -> int:

@@ -159,6 +159,7 @@ GAME_SUMMARY = StructType(
     + _long("largest_lead biggest_scoring_run lead_changes times_tied")
     + _long("bench_points turnovers_team turnovers_total rebounds_team")
 )
+GAME_IDS = StructType(_text("game_id"))
 REJECTED_GAMES = StructType(_GAME + _text("reason example"))
 PLAYER_INFO = StructType(
     _long("player_id")
@@ -179,6 +180,7 @@ TEAM_ADVANCED_SEASON = StructType(
 # Tables of the quarantine job.
 
 _ORIGIN = _long("arrival_no") + _text("file_name")
+NUMBERED_LINES = StructType(_ORIGIN + _text("feed") + _long("line_no text_hash"))
 BOX_RECORDS = StructType(_ORIGIN + BOX_LINE.fields)
 SHOT_RECORDS = StructType(_ORIGIN + SHOT_LINE.fields)
 QUARANTINE = StructType(_long("arrival_no") + _text("feed file_name reason line_text"))
@@ -192,7 +194,6 @@ GAME_STATUS = StructType(
     + _fields("finished_at", TimestampType())
     + _long("days_to_land")
 )
-LIVE_GAME_POINTS = StructType(_GAME + _text("team") + _long("pts batch_id"))
 LIVE_TEAM_RECORDS = StructType(
     _text("team")
     + _long("games_played wins scored scored_games allowed allowed_games losses")

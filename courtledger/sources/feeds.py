@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,33 +24,67 @@ _SCHEMAS = {
 }
 
 # Reader options by file format. A record that doesn't fit stops the read instead of turning into
-# nulls; text that can't be trusted goes through the quarantine job first.
+# nulls, unless the reader asks for such records in order to report them, as the loads do.
 _FORMATS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
     "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, "escape": '"'},
 }
+_TEXT_FORMATS = ("json", "csv")
+_KEEP_UNREAD = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unread"}
+_FILE_NAME = "_metadata.file_path AS file_name"
+
+
+def _with_unread(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("unread", "string")
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """A landing folder with one file or folder per feed, named ``<feed>.<format>``."""
+    """A landing folder with one file or folder per feed, named ``<feed>.<format>``.
+
+    Rows that are ``given`` for a feed are read in place of its files.
+    """
 
     spark: SparkSession
     root: str
+    given: Mapping[str, DataFrame] = field(default_factory=dict, compare=False)
 
     def read(self, name: str) -> DataFrame:
         """All landed rows of a feed. Declared fields that never arrived are null."""
+        if name in self.given:
+            return self.given[name]
         path, file_format = self._locate(name)
         return self.spark.read.load(path, file_format, _SCHEMAS[name], **_FORMATS[file_format])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A feed as a stream that delivers each landed file once."""
+    def is_text(self, name: str) -> bool:
+        """Whether the feed is read from JSON or CSV files, whose lines may be broken."""
+        return name not in self.given and self._locate(name)[1] in _TEXT_FORMATS
+
+    def read_leniently(self, name: str) -> DataFrame:
+        """A text feed with each row's ``file_name``, and its line as ``unread`` if it is broken."""
+        path, file_format = self._locate(name)
+        options = _FORMATS[file_format] | _KEEP_UNREAD
+        rows = self.spark.read.load(path, file_format, _with_unread(_SCHEMAS[name]), **options)
+        return rows.selectExpr("*", _FILE_NAME)
+
+    def stream(
+        self, name: str, files_per_batch: int | None = None, lenient: bool = False
+    ) -> DataFrame:
+        """A feed as a stream that delivers each landed file once.
+
+        With ``lenient``, a text feed comes as from ``read_leniently``.
+        """
         _, file_format = self._locate(name)
         # Spark streams a plain path only if it is a folder, but a pattern may match a file too.
-        pattern = f"{self.root}/{name}[.]{file_format}"
-        return stream_files(self.spark, pattern, _SCHEMAS[name], file_format, files_per_batch)
+        pattern, schema = f"{self.root}/{name}[.]{file_format}", _SCHEMAS[name]
+        if not (lenient and file_format in _TEXT_FORMATS):
+            return stream_files(self.spark, pattern, schema, file_format, files_per_batch)
+        rows = stream_files(
+            self.spark, pattern, _with_unread(schema), file_format, files_per_batch, **_KEEP_UNREAD
+        )
+        return rows.selectExpr("*", _FILE_NAME)
 
     def read_standings(self) -> DataFrame:
         """The standings feed with whichever known columns arrived, named in lower case."""
@@ -78,9 +113,11 @@ def stream_files(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """The files that land in a folder as a stream, oldest first."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**_FORMATS[file_format])
+    reader = spark.readStream.format(file_format).schema(schema)
+    reader = reader.options(**_FORMATS[file_format] | options)
     # By default, Spark would ignore a file that is dated a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch is not None:

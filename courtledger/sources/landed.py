@@ -32,6 +32,24 @@ _JSON_OPTIONS = (
     "'columnNameOfCorruptRecord', 'unread')"
 )
 
+# A variant can't hold an object with a repeated key, which would spoil a line even where a later
+# value of the field counts. Numbering the strings inside nested values changes no line's verdict.
+_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"{}]++|.'
+_WITH_NESTED_KEYS_NUMBERED = rf"""
+    IF(NOT contains(substr(line_text, 2), '{{'), line_text, aggregate(
+        regexp_extract_all(line_text, r'{_JSON_TOKEN}', 0),
+        struct(0 AS depth, '' AS text),
+        (read, token) -> struct(
+            read.depth + CASE token WHEN '{{' THEN 1 WHEN '}}' THEN -1 ELSE 0 END AS depth,
+            read.text || IF(
+                read.depth > 1 AND startswith(token, '"'),
+                concat('"', octet_length(read.text), ':', substr(token, 2)),
+                token
+            ) AS text
+        )
+    ).text)
+"""
+
 _SHOT_HEADER = "GAME_ID,"
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 # SQL for a line's cells as written, or null if its quotes are out of place.
@@ -62,7 +80,10 @@ _CSV_FITS = {
 
 
 def read_text_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The lines of all files below a folder, with an arrival_no by landing time, file and line."""
+    """The lines of all files below a folder, each with its ``line_no`` in its file.
+
+    ``arrival_no`` numbers them by landing time, file and line, so it shifts when files change.
+    """
     lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
         "_metadata.file_modification_time AS landed_at",
         "_metadata.file_path AS file_name",
@@ -74,13 +95,16 @@ def read_text_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     # total is no larger than the file listing itself.
     split = ["landed_at", "file_name", "split_start"]
     splits = aggregate(lines, split, {"size": "count(1)", "last_id": "max(row_id)"}).selectExpr(
-        *split, f"sum(size) OVER (ORDER BY {', '.join(split)}) - last_id AS shift"
+        *split,
+        f"sum(size) OVER (ORDER BY {', '.join(split)}) - last_id AS shift",
+        "sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - last_id AS shift_in_file",
     )
     return lines.join(splits, split, "left").select(
         F.expr("row_id + shift AS arrival_no"),
         "landed_at",
         F.lit(feed).alias("feed"),
         "file_name",
+        F.expr("row_id + shift_in_file AS line_no"),
         "line_text",
     )
 
@@ -98,7 +122,8 @@ def check_box_lines(lines: DataFrame) -> DataFrame:
     schema = f"items array<struct<{untyped}, closing_mark string>>, unread string"
     # The parser reaches the closing mark only if the line is one whole value and nothing more.
     mark = "CAST(xxhash64(line_text) AS STRING)"
-    enclosed = f"""concat('{{"items":[', line_text, ',{{"closing_mark":', {mark}, '}}]}}')"""
+    line = _WITH_NESTED_KEYS_NUMBERED
+    enclosed = f"""concat('{{"items":[', {line}, ',{{"closing_mark":', {mark}, '}}]}}')"""
     parsed = _parsed(lines, BOX_FEED, f"from_json({enclosed}, '{schema}', {_JSON_OPTIONS})")
     record = "get(parsed.items, 0)"
     closed = f"size(parsed.items) = 2 AND get(parsed.items, 1).closing_mark = {mark}"

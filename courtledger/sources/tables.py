@@ -7,32 +7,46 @@ batch to a new folder, and the batch counts only once a numbered JSON file lists
     box_scores/commits/00000002.json    {"paths": ["data-4f0c...", "data-b911..."], ...}
     box_scores/data-4f0c.../part-*.parquet
 
-Committed files are never changed or removed, so a reader is not disturbed by later writes. A table
-takes one writer at a time.
+Committed files are never changed, so a reader is not disturbed by later writes. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from itertools import groupby
 from typing import Any
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtledger.sources.folders import Folder
+from courtledger.functions.columns import aggregate, extend
+from courtledger.season import Season
+from courtledger.sources.folders import Folder, NewFolder
+
+# A batch that is partitioned by month is itself named like a partition, so that Spark reads any
+# number of them in one scan.
+_MONTHLY = "batch=data"
+_MERGES_PER_COMPACTION = 32
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state after one write: its Parquet paths, its schema and the writer's notes."""
+    """A table's state after one write: its Parquet paths, its schema and the writer's notes.
+
+    The rows at the ``merged`` paths hide those with the same ``key`` at earlier paths.
+    """
 
     paths: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    merged: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -40,12 +54,24 @@ class Table:
 
     A write raises ``FileExistsError`` if someone else has committed in between, since whatever was
     decided from the rows read before may no longer hold.
+
+    ``by_month`` partitions new data by the month of its ``game_date``. If ``own_folders`` is given,
+    new folders are noted in it, and removed once neither of the last two commits lists them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        by_month: bool = False,
+        own_folders: list[NewFolder] | None = None,
+    ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._declared_schema = schema
+        self._by_month = by_month
+        self._own_folders = own_folders
         self.version = int((self._folder.last_name("commits/*.json") or "0").removesuffix(".json"))
         self._head = self.commit_at(self.version)
 
@@ -79,12 +105,21 @@ class Table:
             return Commit()
         return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
 
-    def read(self) -> DataFrame:
-        """All rows. A missing table with a declared schema is empty; any other failure raises."""
-        return self._scan(self._head.paths, self.schema)
+    def read(self, days: Season | None = None) -> DataFrame:
+        """All rows, or those of some days.
+
+        A missing table with a declared schema is empty; any other failure raises.
+        """
+        head, schema = self._head, self.schema
+        rows = self._merged_rows(days) if head.merged else self._scan(head.paths, schema, days)
+        return rows.where(rows.game_date.between(days.first_day, days.last_day)) if days else rows
+
+    def extends(self, version: int) -> bool:
+        """Whether all data of an earlier version is still listed."""
+        return version <= self.version and set(self.commit_at(version).paths) <= {*self._head.paths}
 
     def read_appended(self, since_version: int) -> DataFrame:
-        """The rows that appends have added to an earlier version."""
+        """The rows that have been written since an earlier version."""
         earlier = set(self.commit_at(since_version).paths)
         return self._scan([path for path in self._head.paths if path not in earlier], self.schema)
 
@@ -94,59 +129,60 @@ class Table:
         if not source.exists:
             raise FileNotFoundError(f"There is no data at {source.path}")
         if source.path not in self._head.paths:
-            self._commit([*self._head.paths, source.path], self.schema, {})
+            self._commit(self._with_paths([source.path]), self.schema, {})
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
         """Add rows, creating the table if needed, and count them. No rows, no commit."""
         rows = self._conformed(rows)
         paths, count = self._write(rows)
         if count:
-            self._commit(self._head.paths + paths, rows.schema, notes)
+            self._commit(self._with_paths(paths), rows.schema, notes)
         return count
 
     def replace(self, rows: DataFrame, *, keep_if_empty: bool = False, **notes: Any) -> int:
         """Make the rows, with their schema, the table's whole content, and count them."""
         paths, count = self._write(rows)
         if count or not keep_if_empty:
-            self._commit(paths, rows.schema, notes)
+            self._commit(Commit(paths), rows.schema, notes)
         return count
 
     def merge(self, changes: DataFrame, key: Sequence[str], **notes: Any) -> int:
         """Add the changes in place of all stored rows with their keys, and count them.
 
-        Only files that hold a changed key are rewritten. Null keys match nothing.
+        Only the changes are written; readers leave out what they replace, until a compaction after
+        many merges drops it. Null keys match nothing.
         """
+        pending = self._head.merged
+        if len(pending) >= _MERGES_PER_COMPACTION or pending and self._head.key != list(key):
+            self.compact()
         changes = self._conformed(changes)
         paths, count = self._write(changes)
         if count:
-            kept = self._paths_without(self._scan(paths, changes.schema).select(*key))
-            self._commit(kept + paths, changes.schema, notes)
+            merged = self._head.merged + paths if self._head.paths else []
+            layout = replace(self._with_paths(paths), merged=merged, key=list(key))
+            self._commit(layout, changes.schema, notes)
         return count
 
-    def _paths_without(self, keys: DataFrame) -> list[str]:
-        """Paths that hold the stored rows except those with the given keys."""
-        if not self._head.paths:
-            return []
-        files = (
-            self.read()
-            .selectExpr(*keys.columns, "_metadata.file_path AS uri")
-            .join(keys.selectExpr("*", "true AS changed"), keys.columns, "left")
-            .groupBy("uri")
-            .agg(F.expr("count(changed) > 0 AS changed"))
-            .collect()
-        )
-        untouched = [self._listed_path(file.uri) for file in files if not file.changed]
-        touched = [self._listed_path(file.uri) for file in files if file.changed]
-        if not touched:
-            return self._head.paths
-        survivors = self._scan(touched, self.schema).join(keys, keys.columns, "left_anti")
-        rewritten, _ = self._write(self._conformed(survivors))
-        return untouched + rewritten
-
-    def _listed_path(self, uri: str) -> str:
-        """How commits list a file: relative to the table if inside it, so tables can be moved."""
-        path = unquote(uri).replace(":///", ":/", 1)
-        return path.removeprefix(f"{self.path}/")
+    def compact(self) -> int:
+        """Rewrite the same rows as one batch of well-sized files, and count them."""
+        return self.replace(self.read().hint("rebalance"), **self.notes)
+
+    def _with_paths(self, paths: list[str]) -> Commit:
+        return replace(self._head, paths=self._head.paths + paths)
+
+    def _merged_rows(self, days: Season | None) -> DataFrame:
+        head, schema = self._head, self.schema
+        layers, changed_keys = [], []
+        runs = groupby(head.paths, lambda path: path if path in head.merged else None)
+        for number, (merged, paths) in enumerate(runs):
+            layers.append(extend(self._scan(list(paths), schema, days), {"_layer": str(number)}))
+            if merged:
+                keys = self._scan([merged], schema).selectExpr(*head.key, f"{number} AS _layer")
+                changed_keys.append(keys)
+        rows = reduce(DataFrame.union, layers)
+        last = aggregate(reduce(DataFrame.union, changed_keys), head.key, {"_last": "max(_layer)"})
+        hidden = " AND ".join(["_layer < _last", *(f"old.{k} = new.{k}" for k in head.key)])
+        return rows.alias("old").join(last.alias("new"), F.expr(hidden), "left_anti").drop("_layer")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.exists and self._declared_schema is None:
@@ -157,26 +193,44 @@ class Table:
             raise ValueError(f"The rows differ from {self.path} in the columns {difference}")
         return rows if rows.columns == list(expected) else rows.select(*expected)
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, paths: list[str], schema: StructType, days: Season | None = None) -> DataFrame:
         if not paths:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        located = [path if urlsplit(path).scheme else f"{self.path}/{path}" for path in paths]
-        return self.spark.read.schema(schema).parquet(*located)
+        plain, monthly, scans = [], [], []
+        for path in paths:
+            located = path if urlsplit(path).scheme else f"{self.path}/{path}"
+            (monthly if path.startswith(_MONTHLY) else plain).append(located)
+        if plain:
+            scans.append(self.spark.read.schema(schema).parquet(*plain))
+        if monthly:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*monthly)
+            rows = rows.where(rows.game_month.isin(days.months)) if days else rows
+            scans.append(rows.drop("batch", "game_month"))
+        return reduce(DataFrame.union, scans)
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
         """Write uncommitted rows, and return their paths and their number."""
-        folder, written = self._folder.new_subfolder("data"), Observation()
-        rows.observe(written, F.expr("count(1) AS row_count")).write.parquet(folder.path)
+        folder = self._folder.new_subfolder(_MONTHLY if self._by_month else "data")
+        partitions = {"game_month": "trunc(game_date, 'MM')"} if self._by_month else {}
+        written = Observation()
+        counted = extend(rows, partitions).observe(written, F.expr("count(1) AS row_count"))
+        counted.write.parquet(folder.path, partitionBy=list(partitions))
         count = written.get["row_count"]
         if not count:
             folder.discard()
+        elif self._own_folders is not None:
+            self._own_folders.append(folder)
         return [folder.name] if count else [], count
 
-    def _commit(self, paths: list[str], schema: StructType, notes: dict[str, Any]) -> None:
-        commit = Commit(paths, schema.jsonValue(), notes)
+    def _commit(self, layout: Commit, schema: StructType, notes: dict[str, Any]) -> None:
+        commit = replace(layout, schema=schema.jsonValue(), notes=notes)
         self._folder.create_text(_commit_file(self.version + 1), json.dumps(asdict(commit)))
+        listed = {*self._head.paths, *commit.paths}
         self.version, self._head = self.version + 1, commit
+        for folder in [own for own in self._own_folders or () if own.name not in listed]:
+            self._own_folders.remove(folder)
+            folder.discard()
 
 
 def _commit_file(version: int) -> str:

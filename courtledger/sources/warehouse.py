@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger import schemas
+from courtledger.sources.folders import NewFolder
 from courtledger.sources.tables import Table
 
 FACT_TABLES = ("box_scores", "game_summary", "shot_charts")
@@ -21,11 +22,19 @@ _SCHEMAS = {
     "team_info": schemas.TEAM_INFO,
     "team_advanced_season": schemas.TEAM_ADVANCED_SEASON,
     "rejected_games": schemas.REJECTED_GAMES,
+    "box_scores_games": schemas.GAME_IDS,
+    "game_summary_games": schemas.GAME_IDS,
+    "shot_charts_games": schemas.GAME_IDS,
+    "box_scores_removed": schemas.BOX_SCORES,
+    "shot_charts_removed": schemas.SHOT_CHARTS,
+    "waiting_box_feed": schemas.BOX_FEED,
+    "waiting_summary_feed": schemas.SUMMARY_FEED,
+    "waiting_shot_feed": schemas.SHOT_FEED,
+    "numbered_lines": schemas.NUMBERED_LINES,
     "box_records": schemas.BOX_RECORDS,
     "shot_records": schemas.SHOT_RECORDS,
     "quarantine": schemas.QUARANTINE,
     "game_status": schemas.GAME_STATUS,
-    "live_game_points": schemas.LIVE_GAME_POINTS,
     "live_team_records": schemas.LIVE_TEAM_RECORDS,
     "live_player_form": schemas.LIVE_PLAYER_FORM,
     "live_shot_zones": schemas.LIVE_SHOT_ZONES,
@@ -43,14 +52,22 @@ class SeasonTables(Protocol):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables. No view groups by season, so each season has its own."""
+    """A folder of tables. No view groups by season, so each season has its own.
+
+    With ``tidy``, data that this object wrote is removed one commit after it was replaced, which
+    bounds the disk that a stream uses but can fail a slow reader. No other data is ever removed.
+    """
 
     spark: SparkSession
     root: str
+    tidy: bool = False
+    _written: dict[str, list[NewFolder]] = field(default_factory=dict, init=False, compare=False)
 
     def table(self, name: str) -> Table:
         """Open the named table at its latest version."""
-        return Table(self.spark, f"{self.root}/{name}", _SCHEMAS.get(name))
+        own_folders = self._written.setdefault(name, []) if self.tidy else None
+        path = f"{self.root}/{name}"
+        return Table(self.spark, path, _SCHEMAS.get(name), name in FACT_TABLES, own_folders)
 
     def read(self, name: str) -> DataFrame:
         """The rows that the named table holds now."""

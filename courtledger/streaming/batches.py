@@ -13,6 +13,15 @@ from courtledger.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 1
 
+# No row is too late, so state lasts the season and belongs on disk, not on the executors' heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def for_each_batch(
     rows: DataFrame,
@@ -24,7 +33,11 @@ def for_each_batch(
     """Start a stream that runs at an interval such as '1 minute', or else ends when it is drained.
 
     The checkpoint lies in the warehouse, because it is only valid together with the job's tables.
+    State is kept in RocksDB unless the session has chosen otherwise.
     """
+    settings = rows.sparkSession.conf
+    for name, default in _STATE_STORE.items():
+        settings.set(name, settings.get(name, default))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")

@@ -1,7 +1,6 @@
 """League teams' shooting by zone, straight from the shot feed, with each shot counted once.
 
-A repeat can land any time later, so the state store keeps every shot's key for the season. Use the
-RocksDB state store once that outgrows the executors' memory.
+A repeat can land any time later, so the state store keeps every shot's key for the season.
 """
 
 from __future__ import annotations

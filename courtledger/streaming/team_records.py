@@ -1,25 +1,27 @@
 """Each team's record and scoring margin, kept current while box-score lines arrive.
 
-A late line can add an opponent or turn a result that was already counted. So each batch's points
-go into a ledger, and for the games that it touches, their results before the batch are taken out
-of the teams' sums and their results after it are put in. Other games are not recomputed.
+A late line can add an opponent or turn a result that was already counted. So the stream's state
+holds each game's points by batch. For the games that a batch touches, their results before it are
+taken out of the teams' sums and their results after it are put in. No other game is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from courtledger.functions.columns import aggregate, named
+from courtledger.functions.columns import aggregate, extend, named
 from courtledger.functions.numbers import ratio, rounded
 from courtledger.operators.teams import SIDE, game_results
+from courtledger.sources.scratch import materialize, short_lived_path
 from courtledger.sources.warehouse import Warehouse
 from courtledger.streaming.batches import add_to_totals, for_each_batch, has_batch
 
 TABLE = "live_team_records"
-LEDGER = "live_game_points"
 READS = (*SIDE, "pts")
 
 # What one result adds to its team's sums.
@@ -41,30 +43,42 @@ _DERIVED = {
 }
 
 
-def _contributions(points: DataFrame, sign: int) -> DataFrame:
-    signed = {name: f"{sign}L * {value}" for name, value in _CONTRIBUTION.items()}
-    return game_results(points, ["pts"]).selectExpr("team", *named(signed))
+def _touched_games(lines: DataFrame) -> DataFrame:
+    """The points of each batch's games twice: with ``sign`` 1 after it, and with -1 before it.
 
+    In a stream, ``current_timestamp`` is fixed per batch and kept on replay.
+    """
 
-def apply_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    """Count a batch of lines. Each table takes it once, wherever an earlier attempt stopped."""
-    ledger, records = warehouse.table(LEDGER), warehouse.table(TABLE)
-    if not has_batch(ledger, batch_id):
-        points = aggregate(lines, SIDE, {"pts": "sum(pts)", "batch_id": f"{batch_id}L"})
-        ledger.append(points, batch_id=batch_id)
-    if not has_batch(records, batch_id):
-        entries = ledger.read()
-        games = entries.where(f"batch_id = {batch_id}").select("game_id")
-        after = entries.join(games, "game_id", "left_semi")
-        before = after.where(f"batch_id < {batch_id}")
-        changes = _contributions(after, +1).union(_contributions(before, -1))
-        add_to_totals(records, changes, ["team"], _DERIVED, batch_id)
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A stream allows one aggregation, so tasks sum their lines themselves to keep it small.
+        for batch in batches:
+            sums = pa.table(batch).group_by(SIDE, use_threads=False).aggregate([("pts", "sum")])
+            yield from sums.select([*SIDE, "pts_sum"]).rename_columns(READS).to_batches()
+
+    points = extend(lines.mapInArrow(summed, lines.schema), {"batch_time": "current_timestamp()"})
+    entries = {"entries": "collect_list(struct(game_date, team, pts, batch_time))"}
+    games = aggregate(points, ["game_id"], entries).selectExpr("game_id", "inline(entries)")
+    signs = "IF(batch_time = current_timestamp(), array(1L), array(1L, -1L))"
+    return games.selectExpr(*READS, f"explode({signs}) AS sign")
+
+
+def apply_batch(warehouse: Warehouse, touched_games: DataFrame, batch_id: int) -> None:
+    """Count a batch's changes of results, unless the table has taken them already."""
+    records = warehouse.table(TABLE)
+    with short_lived_path(warehouse.spark, "touched-games") as path:
+        # The state store moves on only if the batch is computed.
+        points = materialize(touched_games, path)
+        if not has_batch(records, batch_id):
+            versions = points.selectExpr("struct(game_id, sign) AS game_id", *READS[1:])
+            signed = {name: f"game_id.sign * {value}" for name, value in _CONTRIBUTION.items()}
+            changes = game_results(versions, ["pts"]).selectExpr("team", *named(signed))
+            add_to_totals(records, changes, ["team"], _DERIVED, batch_id)
 
 
 def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table current from a stream of box_scores rows in any order."""
     apply = partial(apply_batch, warehouse)
-    return for_each_batch(lines.select(*READS), apply, warehouse, TABLE, every)
+    return for_each_batch(_touched_games(lines.select(*READS)), apply, warehouse, TABLE, every)
 
 
 def current(warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,10 @@ import pytest
 
 from courtledger import Feeds, schemas
 from courtledger.operators import cleaning, dimensions
-from tests.league import SEASON, day, feed_line
+from courtledger.plans import loads
+from courtledger.streaming import ingest
+from courtledger.streaming.batches import await_all
+from tests.league import SEASON, day, feed_line, poll
 from tests.support import assert_same_rows, frame, values
 
 
@@ -18,6 +21,31 @@ def test_every_format_keeps_leading_zeros_quotes_and_large_ids(spark, tmp_path,
     assert_same_rows(Feeds(spark, str(tmp_path)).read("box_feed"), rows)
 
 
+@pytest.mark.parametrize(("file_format", "streamed"), [("json", False), ("csv", True)])
+def test_broken_lines_hold_back_only_their_games(spark, landing, warehouse, file_format, streamed):
+    def land(name: str, games: list[str], cut_last_at: int | None) -> None:
+        rows = frame(spark, schemas.BOX_FEED, [feed_line(g, 1, "AAA", 1) for g in games])
+        lines = [row[0] for row in rows.selectExpr(f"to_{file_format}(struct(*))").collect()]
+        header = [",".join(rows.columns)] if file_format == "csv" else []
+        # Cut off on purpose.
+        (folder / name).write_text("\n".join([*header, *lines[:-1], lines[-1][:cut_last_at]]))
+
+    (landing.root / "box_feed.parquet").rmdir()
+    folder = landing.root / f"box_feed.{file_format}"
+    folder.mkdir()
+    land("sound", ["G1"], None)
+    land("cut after the id", ["G2", "G3", "G3"], -9)
+    land("cut before the id", ["G4", "G4"], 9)
+    landing.add("scoreboard_feed", *(poll(f"G{number}", 1) for number in range(1, 5)))
+    for _ in range(2):
+        if streamed:
+            await_all(ingest.start(landing.feeds, warehouse, SEASON))
+        else:
+            loads.backfill(landing.feeds, warehouse, SEASON)
+        assert values(warehouse.read("box_scores"), "game_id") == [("G1",), ("G2",)]
+        assert warehouse.read("unreadable_box_feed").count() == 2
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="box_feed"):
         Feeds(spark, str(tmp_path)).read("box_feed")

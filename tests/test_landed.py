@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import os
 import random
 
 from courtledger import schemas
-from courtledger.plans.quarantine import sort_lines
+from courtledger.plans.quarantine import load_lines, sort_lines
 from courtledger.sources import landed
+from tests.league import SEASON, poll
 from tests.support import frame, settings, values
 
 KEY = '"gameId": "007", "game_date": "2025-11-01"'
@@ -42,6 +44,9 @@ def test_box_lines_get_the_first_reason_that_applies(spark):
         box('"points": null, "extra": {"a": [1], "a": 2}, "POINTS": "x"'): None,
         box('"points": "x", "points": 3'): None,
         box('"closing_mark": {"a": 1}'): None,
+        box('"points": {"a": 1, "a": 2}, "points": 3'): None,
+        box(r'"points": [{"}": {"\"": "{", "\"": 2}}], "points": 3, "minutes": "{"'): None,
+        box('"points": {"a": 1, "a": }, "points": 3'): "malformed",
         box('"points": 3') + " trailing": "malformed",
         box('"points": 3') + "]": "malformed",
         box('"points": 3') + ',{"closing_mark": 1}]': "malformed",
@@ -156,3 +161,43 @@ def test_the_quarantine_job_sorts_each_file_once(spark, warehouse, tmp_path):
     assert values(warehouse.read("shot_records")) == values(
         landed.read_shot_folder(spark, f"{tmp_path}/in")
     )
+
+
+def test_grown_replaced_and_backdated_files_lose_no_line(spark, warehouse, tmp_path):
+    def sorted_shots():
+        sort_lines(landed.read_text_folder(spark, f"{tmp_path}/in", "shots"), warehouse)
+        return values(warehouse.read("shot_records"), "arrival_no", "period")
+
+    land(tmp_path / "in/a.csv", 10, [shot(period="1")])
+    assert sorted_shots() == [(1, 1)]
+    land(tmp_path / "in/a.csv", 20, [shot(period="1"), shot(period="2"), "bad"])
+    assert sorted_shots() == [(1, 1), (2, 2)]
+    land(tmp_path / "in/a.csv", 30, [shot(period="4"), shot(period="2")])
+    land(tmp_path / "in/old.csv", 1, [shot(period="3")])
+    assert sorted_shots() == [(1, 1), (2, 2), (4, 3), (5, 4)]
+    assert values(warehouse.read("quarantine"), "arrival_no", "line_text") == [(3, "bad")]
+
+
+def test_a_held_back_file_loads_once_it_is_mended(spark, landing, warehouse, tmp_path):
+    def played(game: str, player: int) -> str:
+        key = {"gameId": game, "game_date": "2025-11-01", "personId": player}
+        return json.dumps(key | {"teamTricode": "AAA", "minutes": "10:00"})
+
+    def loaded():
+        box_lines, shot_lines = (
+            landed.read_text_folder(spark, f"{tmp_path}/{feed}", feed) for feed in ("box", "shots")
+        )
+        added = load_lines(box_lines.union(shot_lines), landing.feeds, warehouse, SEASON)
+        return added["box_scores"], added["shot_charts"], added["quarantine"]
+
+    landing.add("scoreboard_feed", poll("G1", 1), poll("G2", 1))
+    regular = {"team_id": "1", "season": SEASON.label, "season_type": "Regular Season"}
+    land(tmp_path / "shots/1.csv", 1, [*(shot(game_id=g, **regular) for g in ("G1", "G2")), "bad"])
+    land(tmp_path / "box/1.jsonl", 1, [played("G1", 1)])
+    land(tmp_path / "box/2.jsonl", 2, [played("G2", 1), played("G2", 2)[:30]])
+    assert loaded() == (1, 1, 2)
+    assert warehouse.read("held_back_files").first().file_name.endswith("2.jsonl")
+    assert loaded() == (0, 0, 0)
+    land(tmp_path / "box/2.jsonl", 3, [played("G2", 1), played("G2", 2)])
+    assert loaded() == (2, 1, 0)
+    assert warehouse.read("held_back_files").count() == 0

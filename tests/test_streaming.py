@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import FACT_TABLES
 from courtledger.streaming import game_status, ingest, player_form, shot_zones, team_records
 from courtledger.streaming.batches import await_all
-from tests.league import SEASON, day, feed_shot, line, poll
+from tests.league import SEASON, day, feed_line, feed_shot, line, poll, summary
 from tests.support import settings, values
 
 
@@ -62,6 +63,23 @@ def test_streamed_games_equal_a_backfill(spark, landing, warehouse, tmp_path, cr
         assert values(warehouse.read(name)) == values(backfilled.read(name)) != []
 
 
+def test_games_that_land_too_early_wait_for_their_turn(landing, warehouse):
+    def drained():
+        await_all(ingest.start(landing.feeds, warehouse, SEASON))
+        return [values(warehouse.read(name), "game_id") for name in FACT_TABLES]
+
+    landing.add("scoreboard_feed", poll("G1", 1, status=2), poll("G2", 2))
+    landing.add("box_feed", feed_line("G1", 1, "AAA", 1), feed_line("NEVER", 1, "AAA", 1))
+    landing.add("summary_feed", summary("G1", 1))
+    landing.add("shot_feed", feed_shot("G1", 1, 1, 1), feed_shot("G2", 2, 1, 1))
+    assert drained() == [[], [], []]
+    landing.add("scoreboard_feed", poll("G1", 1))
+    assert drained() == [[("G1",)], [("G1",)] * 2, [("G1",)]]
+    landing.add("box_feed", feed_line("G2", 2, "AAA", 1))
+    assert drained()[2] == [("G1",), ("G2",)]
+    assert values(warehouse.read("waiting_box_feed"), "gameid") == [("NEVER",)]
+
+
 def test_game_status(spark, landing, warehouse, crash_after_writing):
     def drained():
         game_status.start(landing.feeds.stream("scoreboard_feed"), warehouse).awaitTermination()
@@ -77,8 +95,7 @@ def test_game_status(spark, landing, warehouse, crash_after_writing):
         assert drained() == [("G1", 3, 2, day(2), 2), ("G2", None, 1, None, None)]
 
 
-@pytest.mark.parametrize("crashing_table", [team_records.LEDGER, team_records.TABLE])
-def test_a_late_line_turns_a_result(spark, landing, warehouse, crash_after_writing, crashing_table):
+def test_a_late_line_turns_a_result(spark, landing, warehouse, crash_after_writing):
     def drained():
         team_records.start(landed_lines(spark, landing), warehouse).awaitTermination()
         return values(team_records.current(warehouse), "team", "wins", "losses", "avg_pts")
@@ -87,9 +104,12 @@ def test_a_late_line_turns_a_result(spark, landing, warehouse, crash_after_writi
     landing.add("box_scores", *first, line("G2", 2, "AAA", 1, pts=5))
     assert drained() == [("AAA", 1, 0, 10.0), ("BBB", 0, 1, 8.0)]
     landing.add("box_scores", line("G1", 1, "BBB", 3, pts=4), line("G2", 2, "CCC", 4))
-    with crash_after_writing(crashing_table):
+    with crash_after_writing(team_records.TABLE):
         drained()
     assert drained() == [("AAA", 0, 2, 7.5), ("BBB", 1, 0, 12.0), ("CCC", 0, 1, None)]
+    landing.add("box_scores", line("G1", 1, "AAA", 5, pts=3))
+    assert drained() == [("AAA", 1, 1, 9.0), ("BBB", 0, 1, 12.0), ("CCC", 0, 1, None)]
+    assert list(Path(warehouse.root).glob("_streams/*/state/0/*/*.changelog"))
 
 
 def test_a_late_game_takes_its_place_in_the_form(spark, landing, warehouse, crash_after_writing):

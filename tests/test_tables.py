@@ -4,9 +4,12 @@ import shutil
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
+from courtledger import Warehouse
+from courtledger.sources import tables
 from courtledger.sources.scratch import CHECKPOINT_DIR, materialize
 from courtledger.sources.tables import Table
 from tests.support import frame, lose_data, values
@@ -95,7 +98,7 @@ def test_a_writer_that_was_overtaken_fails(spark, path, rows):
     assert values(Table(spark, path).read()) == [(1, "a")]
 
 
-def test_merge_rewrites_only_the_files_with_changed_keys(spark, path, rows, tmp_path):
+def test_merge_replaces_rows_by_key_without_rewriting_files(spark, path, rows, tmp_path):
     table = Table(spark, path)
     table.append(rows((9, "far")))
     far_files = set(table.read().inputFiles())
@@ -111,6 +114,39 @@ def test_merge_rewrites_only_the_files_with_changed_keys(spark, path, rows, tmp_
     assert all("/copy/" in file for file in copy.inputFiles())
 
 
+def test_merges_write_only_their_changes_until_a_compaction(spark, path, rows, monkeypatch):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+
+    table = Table(spark, path)
+    table.append(rows(*((number, "old") for number in range(500))))
+    for batch in range(1, 11):
+        table.merge(rows((0, f"batch {batch}"), (batch * 40, "new")), ["id"])
+        assert rows_on_disk() == 500 + 2 * batch
+    table.append(rows((0, "appended later")))
+    before = values(table.read())
+    assert before[:3] == [(0, "appended later"), (0, "batch 10"), (1, "old")] and len(before) == 501
+
+    monkeypatch.setattr(tables, "_MERGES_PER_COMPACTION", 10)
+    table.merge(rows((500, "last")), ["id"])
+    assert values(Table(spark, path).read()) == [*before, (500, "last")]
+    assert len(table.commit_at(table.version).paths) == 2
+
+
+def test_a_tidy_warehouse_removes_only_what_it_wrote_and_replaced(spark, rows, tmp_path):
+    source, root = str(tmp_path / "source"), tmp_path / "tidy"
+    rows((1, "adopted")).write.parquet(source)
+    Warehouse(spark, str(root)).table("t").append(rows((2, "earlier run")))
+    earlier, tidy = set(root.glob("t/data-*")), Warehouse(spark, str(root), tidy=True)
+    tidy.table("t").adopt(source)
+    for number in range(4):
+        reader = tidy.read("t")
+        tidy.table("t").replace(rows((number, "new")))
+    assert values(reader) == [(2, "new")] and values(tidy.read("t")) == [(3, "new")]
+    assert earlier < set(root.glob("t/data-*")) and len(list(root.glob("t/data-*"))) == 3
+    assert spark.read.parquet(source).count() == 1
+
+
 def test_adopted_files_are_never_changed(spark, path, rows, tmp_path):
     source = str(tmp_path / "source")
     rows((1, "a"), (2, "b")).write.parquet(source)
