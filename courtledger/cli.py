@@ -7,11 +7,14 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger import schemas
-from courtledger.plans import loads, quarantine, running_averages, serving, snapshots, views
+from courtledger.pages.whole_pages import serve_pages
+from courtledger.plans import loads, quarantine, repair, running_averages, serving, snapshots, views
+from courtledger.plans.live_catalog import LiveCatalog
 from courtledger.plans.season_build import build_season
 from courtledger.queries.catalog import QUERIES
 from courtledger.season import DEFAULT_SEASON, Season
@@ -33,9 +36,9 @@ class Commands:
     def feeds(self) -> Feeds:
         return Feeds(self.spark, self.args.feeds)
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse)
+        return Warehouse(self.spark, self.args.warehouse, self.args.tidy)
 
     @property
     def loaded_warehouse(self) -> Warehouse:
@@ -85,6 +88,21 @@ class Commands:
         lines = landed.read_text_folder(self.spark, self.args.folder, self.args.feed)
         quarantine.sort_lines(lines, self.warehouse)
 
+    def load_files(self) -> None:
+        """Load folders of JSON box scores and CSV shots, and set aside what can't be read."""
+        folders = {landed.BOX_FEED: self.args.box_files, landed.SHOT_FEED: self.args.shot_files}
+        read = (landed.read_text_folder(self.spark, at, feed) for feed, at in folders.items() if at)
+        lines = reduce(DataFrame.union, read)
+        quarantine.load_lines(lines, self.feeds, self.warehouse, self.season)
+
+    def repair(self) -> None:
+        """Move repeated lines and shots from the fact tables into side tables."""
+        repair.remove_repeats(self.loaded_warehouse)
+
+    def compact(self) -> None:
+        """Rewrite a fact table's many small batches as one."""
+        self.loaded_warehouse.table(self.args.table).compact()
+
     def stream_games(self) -> None:
         """Load games into the fact tables as their files land."""
         size, every = self.args.files_per_batch, self.args.every
@@ -109,9 +127,14 @@ class Commands:
         await_all([job.start(lines, self.warehouse, self.args.every) for job in jobs])
 
     def sql(self) -> None:
-        """Run a SQL statement over the views."""
-        _require_views(views.register_views(self.loaded_warehouse))
-        self._deliver(self.spark.sql(self.args.statement))
+        """Run a SQL statement over the tables and views."""
+        self._deliver(LiveCatalog(self.loaded_warehouse).sql(self.args.statement))
+
+    def player(self) -> None:
+        """Show the pages of players, given by name or by id."""
+        chosen = [int(player) if player.isdecimal() else player for player in self.args.players]
+        pages = serve_pages(self.loaded_warehouse, chosen).stacked()
+        self._deliver(pages.orderBy("player_name", "section", "row_no"))
 
     def query(self) -> None:
         """Run a named query on a data folder."""
@@ -140,6 +163,9 @@ _ARGUMENTS = {
     "--day": _DAY,
     "--every": {"help": "keep running at an interval such as '1 minute', instead of draining"},
     "--files-per-batch": {"type": int},
+    "--tidy": {"action": "store_true", "help": "remove data of this run once it is replaced"},
+    "--box-files": {"required": True, "help": "folder of JSON Lines box-score files"},
+    "--shot-files": {"help": "folder of CSV shot files"},
     "--output": {"help": "write all rows as Parquet to this new folder"},
     "--show": {"type": int, "default": 20, "help": "rows to print if there is no output folder"},
     "table": {"choices": FACT_TABLES},
@@ -148,10 +174,11 @@ _ARGUMENTS = {
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "folder": {},
     "statement": {},
+    "players": {"nargs": "+"},
 }
 _JOB = ("--feeds", "--warehouse", "--season")
 _RANGE = ("--first-day", "--last-day")
-_STREAM = ("--every", "--files-per-batch")
+_STREAM = ("--every", "--files-per-batch", "--tidy")
 _RESULT = ("--output", "--show")
 _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.adopt: ("table", "parquet", "--warehouse"),
@@ -163,11 +190,15 @@ _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.refresh_standings: _JOB,
     Commands.publish: ("--warehouse", "--serving"),
     Commands.quarantine: ("feed", "folder", "--warehouse"),
+    Commands.load_files: (*_JOB, *_RANGE, "--box-files", "--shot-files"),
+    Commands.repair: ("--warehouse",),
+    Commands.compact: ("table", "--warehouse"),
     Commands.stream_games: (*_JOB, *_STREAM),
     Commands.stream_status: ("--feeds", "--warehouse", *_STREAM),
     Commands.stream_zones: (*_JOB, *_STREAM),
     Commands.stream_form: ("folder", "--warehouse", *_STREAM),
     Commands.sql: ("statement", "--warehouse", *_RESULT),
+    Commands.player: ("players", "--warehouse", *_RESULT),
     Commands.query: ("name", "folder", *_RESULT),
 }
 
@@ -178,9 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     for command, arguments in _COMMANDS.items():
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(
-            command=command, first_day=DEFAULT_SEASON.first_day, last_day=DEFAULT_SEASON.last_day
-        )
+        subparser.set_defaults(first_day=DEFAULT_SEASON.first_day, last_day=DEFAULT_SEASON.last_day)
+        subparser.set_defaults(command=command, tidy=False)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser

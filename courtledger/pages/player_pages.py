@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtledger.functions import metrics
 from courtledger.functions.columns import aggregate, extend, nan_to_null
@@ -36,6 +37,12 @@ def profile_selections(selections: DataFrame) -> DataFrame:
     return selections.where(f"page_name = '{PROFILE_PAGE}'")
 
 
+def _lines_of(box_scores: DataFrame, column: str, player: int | str | None) -> DataFrame:
+    """The lines with the given id or name, or else with any."""
+    key = F.col(column)
+    return box_scores.where(key.isNotNull() if player is None else key == player)
+
+
 def _best_stint(columns: Iterable[str], measure: str) -> str:
     return f"min_by(struct({', '.join(columns)}), struct({', '.join(stint_preference(measure))}))"
 
@@ -65,12 +72,16 @@ def _cards(
 
 
 def profiles(
-    box_scores: DataFrame, player_info: DataFrame, teams: DataFrame, ratings: DataFrame
+    box_scores: DataFrame,
+    player_info: DataFrame,
+    teams: DataFrame,
+    ratings: DataFrame,
+    player_name: str | None = None,
 ) -> DataFrame:
-    """The head of every player's page."""
+    """The head of every player's page, or of one."""
     biography = ("team_name", "position", "jersey", "headshot_url")
     spreads = [f"{figure}_{stat}" for stat in FORM_STATS for figure in ("std", "var", "cv")]
-    cards = _cards(box_scores, teams, ratings, spreads)
+    cards = _cards(_lines_of(box_scores, "player_name", player_name), teams, ratings, spreads)
     return players.with_biography(cards, player_info, *biography).selectExpr(
         *players.STINT, *biography, *_BASICS, *_METRICS, *_HIGHS, *spreads
     )
@@ -107,9 +118,9 @@ def _log_lines(box_scores: DataFrame, results: DataFrame) -> DataFrame:
     return nan_to_null(lines.selectExpr("player_id", *_LOGGED))
 
 
-def game_logs(box_scores: DataFrame, results: DataFrame) -> DataFrame:
-    """Each player's lines with the opponent, if there is one, numbered from the newest."""
-    lines = box_scores.where("player_id IS NOT NULL")
+def game_logs(box_scores: DataFrame, results: DataFrame, player_id: int | None = None) -> DataFrame:
+    """Each player's lines, or one's, with any opponent, numbered from the newest."""
+    lines = _lines_of(box_scores, "player_id", player_id)
     hot = find_hot_keys(lines, "player_id")
     log = _GAME_LOG.numbered(_log_lines(lines, results), hot, "game_no")
     return log.selectExpr("player_id", "game_no", *_LOGGED)
@@ -139,9 +150,11 @@ def game_log_pages(
     )
 
 
-def scoring_trends(box_scores: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each name's points and rolling means. Games for guest teams weigh in but aren't shown."""
-    lines = box_scores.where("player_name IS NOT NULL").selectExpr(
+def scoring_trends(
+    box_scores: DataFrame, teams: DataFrame, player_name: str | None = None
+) -> DataFrame:
+    """Each name's points and rolling means, or one's. Games for guest teams weigh in unseen."""
+    lines = _lines_of(box_scores, "player_name", player_name).selectExpr(
         *FORM_SERIES.key, *FORM_SERIES.order
     )
     hot = find_hot_keys(lines, "player_name")
@@ -152,9 +165,11 @@ def scoring_trends(box_scores: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def opponent_splits(box_scores: DataFrame, results: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each player's averages against league opponents, numbered from the highest scoring."""
-    lines = box_scores.where("player_id IS NOT NULL")
+def opponent_splits(
+    box_scores: DataFrame, results: DataFrame, teams: DataFrame, player_id: int | None = None
+) -> DataFrame:
+    """Each player's averages against league opponents, or one's, from the highest scoring."""
+    lines = _lines_of(box_scores, "player_id", player_id)
     shown = ("player_name", "team", "opponent", "games_played")
     means = ("avg_pts", "avg_reb", "avg_ast", "avg_fg_pct")
     splits = players.versus_opponents(lines, league_only(results, teams, "opponent"))

@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.operators import distributions, players
 from courtledger.pages import overview, player_pages, reports
+from courtledger.pages.whole_pages import serve_pages
 from courtledger.queries.dataset import Dataset
 
+_PAGE_DIGEST = """
+    player_name player_id section row_no game_date game_id team opponent position games_played
+    min pts fg_pct ts_pct usg_pct season_high_pts std_pts
+    rolling_5_pts rolling_10_pts rolling_15_pts avg_pts avg_reb avg_ast avg_fg_pct
+""".split()
+
 
 def player_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's per-game averages with each team, with biography and team details."""
@@ -156,3 +163,10 @@ def player_opponent_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_pages.opponent_splits(
         data.read("box_scores"), data.views.team_game_results(), data.read("league_teams")
     )
+
+
+def player_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main columns of all four sections of each player page that a reader opened."""
+    data = Dataset(spark, data_dir)
+    opened = player_pages.profile_selections(data.read("page_selections")).select("player_id")
+    return serve_pages(data, opened).stacked().select(*_PAGE_DIGEST)

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtledger.operators.audits import control_totals, growth_by_game
-from courtledger.plans import loads, running_averages, season_build, serving, snapshots, views
+from courtledger.plans import (
+    loads,
+    quarantine,
+    repair,
+    running_averages,
+    season_build,
+    serving,
+    snapshots,
+    views,
+)
+from courtledger.plans.live_catalog import TABLE_NAMES, LiveCatalog
 from courtledger.queries.dataset import Dataset
 from courtledger.session import run_concurrently
 from courtledger.sources.scratch import small_frame
@@ -88,8 +97,7 @@ def daily_update(spark: SparkSession, data_dir: str, day: date = GAME_DAY) -> Da
     warehouse = data.sandbox("box_scores", "shot_charts")
 
     def facts_of_the_day() -> dict[str, DataFrame]:
-        on_the_day = F.col("game_date") == day
-        return {name: rows.where(on_the_day) for name, rows in read_facts(warehouse).items()}
+        return {name: warehouse.table(name).read(data.season.on(day)) for name in FACT_TABLES}
 
     before = facts_of_the_day()
     loads.daily_update(data.feeds, warehouse, data.season, day)
@@ -107,6 +115,24 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.select("table_name", "game_id", "rows_at_stop", "row_count", "control_total")
 
 
+def load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed text, and show each game of both fact tables and each quarantined file."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.sandbox("box_scores", "shot_charts")
+    before = read_facts(warehouse)
+    quarantine.load_lines(data.read("landed_lines"), data.feeds, warehouse, data.season)
+    games = games_loaded(before, read_facts(warehouse)).withColumnRenamed("game_id", "item")
+    files = warehouse.read("quarantine").groupBy("file_name").count()
+    return games.union(files.selectExpr("'quarantine'", "file_name", "count", "count", "0L"))
+
+
+def repair_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated lines and shots, and show what each game kept and lost."""
+    warehouse = Dataset(spark, data_dir).sandbox(*repair.KEYS)
+    repair.remove_repeats(warehouse)
+    return reduce(DataFrame.union, (repair.summary(warehouse, name) for name in repair.KEYS))
+
+
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box scores after appending every accepted line, without any check for repeats."""
     data = Dataset(spark, data_dir)
@@ -178,11 +204,39 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, f"view_name string, status string, {_TOTALS}")
 
 
+def live_catalog(spark: SparkSession, data_dir: str, day: date = GAME_DAY) -> DataFrame:
+    """The rows and control total of every table and view by name, before and after a day's jobs."""
+    data = Dataset(spark, data_dir)
+    feeds, warehouse = data.feeds, data.sandbox("box_scores", "shot_charts")
+    catalog = LiveCatalog(warehouse)
+    kinds = dict.fromkeys(TABLE_NAMES, "table") | dict.fromkeys(views.VIEW_NAMES, "view")
+
+    def query_all(stage: str) -> list[dict[str, object]]:
+        totals = _totals_of(spark, {name: catalog.sql(f"SELECT * FROM {name}") for name in kinds})
+        return [
+            {"stage": stage, "object_name": name, "kind": kind, **totals[name]}
+            for name, kind in kinds.items()
+        ]
+
+    dimensions = {
+        "players": partial(snapshots.refresh_player_info, feeds, warehouse),
+        "teams": partial(snapshots.refresh_team_info, feeds, warehouse),
+        "ratings": partial(snapshots.refresh_team_ratings, feeds, warehouse, data.season),
+    }
+    run_concurrently(spark, dimensions)
+    before = query_all("before")
+    loads.daily_update(feeds, warehouse, data.season, day)
+    snapshots.refresh_player_info(feeds, warehouse)
+    snapshots.refresh_standings(feeds, warehouse, data.season)
+    ddl = f"stage string, object_name string, kind string, {_TOTALS}"
+    return small_frame(spark, before + query_all("after"), ddl)
+
+
 def build_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the season, and show the rows and control total of every table and view."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("box_scores", "shot_charts")
-    built = season_build.build_season(data.feeds, warehouse, data.season)
+    built = season_build.build_season(data.feeds, warehouse, data.season, share_work=True)
     frames = {name: warehouse.read(name) for name in (*FACT_TABLES, *DIMENSION_TABLES)}
     frames |= {name: spark.table(name) for name in built.views}
     rows = [

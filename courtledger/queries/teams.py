@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.operators import cleaning, distributions, teams
+from courtledger.operators import cleaning, distributions, standings, teams
 from courtledger.pages import overview, team_pages
 from courtledger.plans import serving
 from courtledger.queries.dataset import Dataset
@@ -105,3 +105,10 @@ def compare_teams_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_pages.compare_ratings(
         data.read("team_advanced_season"), data.views.team_game_results(), data.read("league_teams")
     )
+
+
+def standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each league team's record, rank, games back, last ten and streak after every day."""
+    data = Dataset(spark, data_dir)
+    results = teams.game_results(data.read("box_scores"), ["pts"])
+    return standings.history(results, data.read("league_teams"), data.season)

@@ -22,6 +22,12 @@ def test_a_season_from_landing_to_dashboard(spark, landing, warehouse, tmp_path,
     main(["sql", "SELECT team_name, wins FROM team_records WHERE team = 'AAA'", *stored])
 
     assert "|Aces     |2   |" in capsys.readouterr().out
+    main(["repair", *stored])
+    main(["compact", "box_scores", *stored])
+    main(["player", "P1", "2", "nobody", *stored, "--output", f"{tmp_path}/pages"])
+    pages = spark.read.parquet(f"{tmp_path}/pages").groupBy("section").count()
+    # The stored and the landed lines spell each name differently, so id 2 has two pages.
+    assert values(pages) == [("game_log", 6), ("opponents", 6), ("profile", 3), ("trend", 3)]
     serving = Warehouse(spark, f"{tmp_path}/serving")
     assert all(serving.table(name).exists for name in SERVING_TABLES)
     assert values(serving.read("team_records"), "team", "avg_pts") == [("AAA", 25.0), ("BBB", 6.0)]

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import logging
+import math
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -8,14 +10,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from courtledger import Warehouse
-from courtledger.plans import loads, serving, snapshots
+from courtledger import LiveCatalog, Warehouse
+from courtledger.plans import loads, repair, serving, snapshots
 from courtledger.plans.running_averages import read_averages, refresh_averages
 from courtledger.plans.season_build import build_season
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import DIMENSION_TABLES, FACT_TABLES
 from tests.league import SEASON, arrived, feed_line, line, poll
-from tests.support import lose_data, values
+from tests.support import lose_data, no_jobs, plan_of, values
 
 NOTHING = {"box_scores": 0, "rejected_games": 0, "game_summary": 0, "shot_charts": 0}
 
@@ -146,3 +148,71 @@ def test_a_served_view_is_rebuilt_once_it_is_an_hour_old(spark, landing, warehou
     loads.backfill(landing.feeds, warehouse, SEASON, only=["box_feed"])
     assert served(3699) == []
     assert served(3700) == [("AAA", 3700), ("BBB", 3700)]
+
+
+def test_a_load_reads_no_older_facts_and_skips_a_game_stored_under_any_date(
+    landing, warehouse, box_scores
+):
+    october = line("G2", 1, "AAA", 1) | {"game_date": date(2025, 10, 5)}
+    warehouse.table("box_scores").append(box_scores([october]))
+    for number in (1, 2, 3):
+        landing.add_game(f"G{number}", min(number, 2))
+    loads.daily_update(landing.feeds, warehouse, SEASON, date(2025, 11, 1))
+    for file in Path(warehouse.root).glob("box_scores/*/game_month=2025-10-01/*.parquet"):
+        # Ruined on purpose: whatever still reads October fails.
+        file.write_bytes(b"ruined")
+
+    added = loads.daily_update(landing.feeds, warehouse, SEASON, date(2025, 11, 2))
+    november = warehouse.table("box_scores").read(SEASON)
+    assert added["box_scores"] == 2 and set(values(november, "game_id")) == {("G1",), ("G3",)}
+    assert re.search(r"PartitionFilters: \[.*game_month", plan_of(november, "formatted"))
+
+
+def test_a_stopped_repair_loses_and_doubles_nothing(warehouse, box_scores, monkeypatch):
+    lines = [
+        *[line("G1", 1, "AAA", None)] * 3,
+        line("G1", 2, "AAA", 1, pts=1),
+        line("G1", 1, "AAA", 1, pts=2),
+        line("G2", 3, "AAA", 1, fg_pct=math.nan),
+        line("G2", 3, "AAA", 1),
+        line("G3", 4, "AAA", 1),
+    ]
+    warehouse.table("box_scores").append(box_scores(lines))
+
+    def stop(*_arguments, **_notes):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Table, "replace", stop)
+        repair.remove_repeats(warehouse)
+    warehouse.table("box_scores").append(box_scores(lines[:1]))
+    assert repair.remove_repeats(warehouse) == {"box_scores": 5, "shot_charts": 0}
+    assert repair.remove_repeats(warehouse) == {"box_scores": 0, "shot_charts": 0}
+    warehouse.table("box_scores").append(box_scores(lines[:1]))
+    repair.remove_repeats(warehouse)
+    assert values(repair.summary(warehouse, "box_scores").drop("table_name")) == [
+        ("G1", 2, 5, 1, date(2025, 11, 1)),
+        ("G2", 1, 1, 0, date(2025, 11, 3)),
+        ("G3", 1, 0, 0, date(2025, 11, 4)),
+    ]
+
+
+def test_the_catalog_follows_appends_and_replacements(spark, landing, warehouse, box_scores):
+    catalog = LiveCatalog(warehouse)
+
+    def standing():
+        with no_jobs(spark):
+            rows = catalog.sql(
+                """SELECT wins, (SELECT count(*) FROM BOX_SCORES) FROM team_records
+                   WHERE team = :team AND NOT EXISTS (SELECT teamid FROM league_standings)""",
+                {"team": "AAA"},
+            )
+        return values(rows)
+
+    assert standing() == []
+    for games in (1, 2):
+        landing.add_game(f"G{games}", games)
+        loads.backfill(landing.feeds, warehouse, SEASON, only=["box_feed"])
+        assert standing() == [(games, 2 * games)]
+    warehouse.table("box_scores").replace(box_scores([]))
+    assert standing() == []
