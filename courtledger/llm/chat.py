@@ -187,5 +187,5 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
 def format_conversations(
     events: DataFrame, template: Template = Template(), turns_per_part: int = 1024
 ) -> DataFrame:
-    """``final_messages``, rendered. A conversation with no message left, like no log, has no row."""
+    """``final_messages``, rendered. Only conversations with a message left have rows."""
     return render(final_messages(events, turns_per_part), template)

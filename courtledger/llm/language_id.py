@@ -59,7 +59,8 @@ class LanguageIdentifier:
         grams, counts = _grams(texts, self.order)
         codes, distinct = pd.factorize(grams, sort=True)
         starts = offsets_of(counts)[:-1]
-        return np.array([np.add.reduceat(tree.walk(distinct)[codes], starts) for tree in self.trees])
+        by_gram = (tree.walk(distinct)[codes] for tree in self.trees)
+        return np.array([np.add.reduceat(logs, starts) for logs in by_gram])
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))

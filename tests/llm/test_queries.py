@@ -50,7 +50,8 @@ def test_only_held_out_documents_have_unknown_words(spark):
 def test_languages_of_held_out_documents(spark):
     data_dir = sample_dir("sf0.01")
     predicted = queries.predicted_languages(spark, data_dir).where("held_out")
-    pairs = values(predicted.join(queries.read_table(spark, data_dir), "doc_id"), "lang", "lang_pred")
+    labelled = predicted.join(queries.read_table(spark, data_dir), "doc_id")
+    pairs = values(labelled, "lang", "lang_pred")
     assert len(pairs) > 200 and np.mean([a == b for a, b in pairs]) > 0.97
 
 
