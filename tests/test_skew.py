@@ -165,7 +165,8 @@ def test_views_start_no_job_and_let_a_name_reach_the_scan_while_names_are_hot(sp
             register_views(Dataset(spark, data_dir))
         measured = QUERIES["player_rolling_averages"](spark, data_dir)
     for rows in (spark.table("player_rolling_averages"), measured):
-        scans = re.findall("PushedFilters: .*", plan_of(rows.where("player_name = 'x'"), "formatted"))
+        plan = plan_of(rows.where("player_name = 'x'"), "formatted")
+        scans = re.findall("PushedFilters: .*", plan)
         assert scans and all("EqualTo(player_name,x)" in scan for scan in scans)
     assert_same_rows(spark.table("player_rolling_averages"), measured)
 
@@ -174,9 +175,8 @@ def test_a_player_with_a_third_of_the_selections_is_joined_by_many_tasks(spark,
     data = Dataset(spark, sample_dir("sf0.01"))
     shots = data.read("shot_charts")
     star = shots.dropna(subset="player_id").groupBy("player_id").count().orderBy("count").tail(1)[0]
-    selections = data.read("page_selections").selectExpr(
-        "* EXCEPT (player_id)", f"IF(selection_id % 3 = 0, {star.player_id}, player_id) AS player_id"
-    )
+    crowded = f"IF(selection_id % 3 = 0, {star.player_id}, player_id) AS player_id"
+    selections = data.read("page_selections").selectExpr("* EXCEPT (player_id)", crowded)
     whole = shot_charts.filtered_shots(selections, shots)
     monkeypatch.setattr(shot_charts, "sort_evenly", lambda rows, *_order: rows)
     spread_out = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 100}
