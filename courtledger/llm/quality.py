@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from courtledger.llm.arrays import as_lists, per_text
 from courtledger.llm.frames import settle
-from courtledger.llm.text_features import FEATURES, features_of
+from courtledger.llm.text_features import FEATURES, FORM, features_of
 
-_USUAL = (0.02, 0.98)
+_TRUSTED_RANGE = (0.02, 0.98)
+_WEB_RANGE = (0.1, 0.9)
+_NARROWEST_RANGE = 0.05
+# Shares of words are small, so the ridge penalty would silence them if they were not scaled up.
+_WORD_SCALE = 3.0
 _STEPS = 400
 _STEP_SIZE = 0.1
-_RIDGE = 0.02
+_RIDGE = 0.1
 _BINS = np.linspace(0, 0.9, 46)
 
 
@@ -33,24 +37,30 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
+    return features.flatten().to_numpy().reshape(-1, len(FEATURES)).astype(float)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A logistic model of how far each feature lies below or above its range in trusted text."""
+    """A logistic model of a text's vocabulary, and of how unusual each measure of its form is.
+
+    ``lows`` and ``highs`` hold two usual ranges per measure: in trusted text and in web text.
+    """
 
     lows: np.ndarray
     highs: np.ndarray
-    scales: np.ndarray
-    weights: np.ndarray
-    prior: float
+    weights: np.ndarray | float = 0.0
+    prior: float = 0.5
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
-        """What the weights multiply: a constant, and the distances squashed to below 1."""
-        distances = np.hstack([self.lows - features, features - self.highs])
-        outside = np.tanh(np.maximum(distances, 0) / np.tile(self.scales, 2))
-        return np.column_stack([np.ones(len(features)), outside])
+        """What the weights multiply: a constant, distances squashed to below 1, and the words."""
+        form, words = np.hsplit(features, [len(FORM)])
+        outside = (
+            np.tanh(np.maximum(distance, 0) / np.maximum(high - low, _NARROWEST_RANGE))
+            for low, high in zip(self.lows, self.highs, strict=True)
+            for distance in (low - form, form - high)
+        )
+        return np.column_stack([np.ones(len(features)), *outside, _WORD_SCALE * words])
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each row of features. Summing by row makes it independent of the batch."""
@@ -126,9 +136,10 @@ def _estimate_prior(ranker: QualityModel, trusted: np.ndarray, web: DataFrame) -
 
 def _distinct_features(docs: DataFrame) -> DataFrame:
     def work(texts: pa.Array) -> pa.Array:
-        return as_lists(features_of(texts).ravel(), np.full(len(texts), len(FEATURES)))
+        flat = features_of(texts).astype(np.float32).ravel()
+        return as_lists(flat, np.full(len(texts), len(FEATURES)))
 
-    return settle(docs.select(per_text(work, "array<double>", "text").alias("features")).distinct())
+    return settle(docs.select(per_text(work, "array<float>", "text").alias("features")).distinct())
 
 
 def _sample(features: DataFrame, size: int) -> np.ndarray:
@@ -146,12 +157,11 @@ def learn_quality(trusted: DataFrame, web: DataFrame, sample_size: int = 20_000)
     """
     all_web = _distinct_features(web)
     good, mixed = _sample(_distinct_features(trusted), sample_size), _sample(all_web, sample_size)
-    no_weights = np.zeros(2 * len(FEATURES) + 1)
     if len(good) < 2 or not len(mixed):
-        return QualityModel(*np.ones((3, len(FEATURES))), no_weights, 0.5)
+        return QualityModel(*np.zeros((2, 2, len(FORM))))
 
-    lows, highs = np.quantile(good, _USUAL, axis=0)
-    model = QualityModel(lows, highs, np.maximum(highs - lows, 0.05), no_weights, 0.5)
+    ranges = [np.quantile(good, _TRUSTED_RANGE, axis=0), np.quantile(mixed, _WEB_RANGE, axis=0)]
+    model = QualityModel(*np.stack(ranges, axis=1)[..., : len(FORM)])
     # The ranker is judged on trusted rows that it hasn't seen, or the prior would come out low.
     ranker = replace(model, weights=_tell_apart(model.inputs(good[::2]), model.inputs(mixed)))
     prior = _estimate_prior(ranker, good[1::2], all_web)

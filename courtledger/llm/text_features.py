@@ -1,4 +1,4 @@
-"""Measures of a text's form that mean about the same in any language written with spaces."""
+"""A text as numbers: measures of its form, and a hashed profile of its vocabulary."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ _CLASS_OF_BYTE = np.array(
     [[byte in members for members in _BYTE_CLASSES.values()].index(True) for byte in range(256)]
 )
 
-FEATURES = (
+FORM = (
     *_BYTE_CLASSES,
     "log_words",
     "log_word_length",
@@ -45,6 +45,14 @@ FEATURES = (
     "repeated_triples",
     "repeated_lines",
 )
+WORD_BUCKETS = 128
+FEATURES = (*FORM, *(f"words_{bucket}" for bucket in range(WORD_BUCKETS)))
+
+
+def _shares(kinds: np.ndarray, counts: np.ndarray, kind_count: int) -> np.ndarray:
+    """The share of each kind (column) among each row's values."""
+    cells = np.bincount(rows_of(counts) * kind_count + kinds, minlength=len(counts) * kind_count)
+    return cells.reshape(-1, kind_count) / np.maximum(counts, 1)[:, None]
 
 
 def _repeats(digests: np.ndarray, rows: np.ndarray, row_count: int) -> np.ndarray:
@@ -60,10 +68,8 @@ def _repeats(digests: np.ndarray, rows: np.ndarray, row_count: int) -> np.ndarra
 
 def features_of(texts: pa.Array) -> np.ndarray:
     """One row of ``FEATURES`` per whole text. Shares are 0 where there is nothing to share."""
-    count, classes = len(texts), len(_BYTE_CLASSES)
+    count = len(texts)
     data, sizes = unpack(texts)
-    cells = np.bincount(rows_of(sizes) * classes + _CLASS_OF_BYTE[data], minlength=count * classes)
-
     words, word_counts = split_words(pc.ascii_lower(texts))
     rows, digests = rows_of(word_counts), digests_of(words)
     lengths = pc.utf8_length(words).to_numpy()
@@ -77,7 +83,7 @@ def features_of(texts: pa.Array) -> np.ndarray:
     line_rows = pc.list_parent_indices(lines).filter(written).to_numpy()
     return np.column_stack(
         [
-            cells.reshape(count, classes) / np.maximum(sizes, 1)[:, None],
+            _shares(_CLASS_OF_BYTE[data], sizes, len(_BYTE_CLASSES)),
             np.log1p(word_counts),
             np.log1p(per_word(lengths)),
             per_word(lengths <= 3),
@@ -85,5 +91,6 @@ def features_of(texts: pa.Array) -> np.ndarray:
             *_repeats(digests, rows, count),
             _repeats(window_digests(digests, 3)[triples], rows[triples], count)[0],
             _repeats(digests_of(lines.flatten().filter(written)), line_rows, count)[0],
+            _shares(digests.view(np.int64) % WORD_BUCKETS, word_counts, WORD_BUCKETS),
         ]
     )

@@ -45,6 +45,18 @@ def test_good_and_bad_are_told_apart_without_one_bad_label(spark, model):
     assert model.prior == pytest.approx(0.7, abs=0.05)
 
 
+def test_vocabulary_alone_can_mark_the_trusted_texts(spark):
+    dice = Random(12)
+
+    def texts(count: int, word: str, label: int = 0):
+        return [(label, good_text(dice).replace(".", f" {word} {word} .")) for _ in range(count)]
+
+    web = documents(spark, texts(300, "thus") + texts(300, "sale"))
+    learned = learn_quality(documents(spark, texts(200, "thus")), web)
+    unseen = documents(spark, texts(50, "thus", 1) + texts(50, "sale"))
+    assert classify_quality(unseen, learned).where("predicted = doc_id").count() >= 98
+
+
 def test_odd_rows_each_get_a_score(spark, model):
     rows = odd_documents(long_words=300_000)
     found = values(classify_quality(documents(spark, rows), model), "text", "score", "predicted")
