@@ -5,7 +5,7 @@ games-by-players matrix of shares, the ratings solve ``(X'X + penalty * I) ratin
 X'X has an entry for every two players who shared a game, so it is never formed.
 
 Conjugate gradients solve it with every vector in a DataFrame. X is partitioned once by player and
-once by game, so a step shuffles only vectors and brings three numbers to the driver.
+once by game, so a step shuffles only vectors and collects three numbers.
 """
 
 from __future__ import annotations

@@ -28,13 +28,17 @@ def listed_polls(scoreboard: DataFrame, season: Season) -> DataFrame:
     return in_season(scoreboard, season).where("gameid IS NOT NULL")
 
 
+def finished_polls(scoreboard: DataFrame, season: Season) -> DataFrame:
+    """The ``listed_polls`` that show a result."""
+    return listed_polls(scoreboard, season).where(f"gamestatus = {FINISHED}")
+
+
 def completed_games(scoreboard: DataFrame, season: Season) -> DataFrame:
     """Each finished game with its tip-off time, under the first date on which it was finished.
 
     A stale poll that lands after the result doesn't undo it.
     """
-    polls = listed_polls(scoreboard, season).where(f"gamestatus = {FINISHED}")
-    first = first_per_key(polls, ["gameid"], ["game_date", "arrival_no"])
+    first = first_per_key(finished_polls(scoreboard, season), ["gameid"], ["game_date", "arrival_no"])
     return first.selectExpr("gameid AS game_id", "game_date", "gameet AS game_date_est")
 
 

@@ -20,7 +20,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 
 from courtledger.operators import cleaning
-from courtledger.operators.games import GAME, completed_games, in_season, with_row_counts
+from courtledger.operators.games import (
+    GAME,
+    completed_games,
+    finished_polls,
+    in_season,
+    with_row_counts,
+)
 from courtledger.operators.ranking import Deduplicate, first_per_key_clustered
 from courtledger.operators.skew import find_hot_keys, rows_per_task
 from courtledger.plans.screening import screened
@@ -163,6 +169,8 @@ def load_feed_rows(
     The rows must hold whole games, since a game with any stored row is skipped from then on.
     """
     tables = {name: warehouse.table(name) for name in _FEED_OF if _FEED_OF[name] in rows_by_feed}
+    if finished_polls(feeds.read("scoreboard_feed"), season).isEmpty():
+        return dict.fromkeys(tables, 0)
 
     def load(name: str, work: _Work) -> int:
         rows = _table_rows(name, rows_by_feed[_FEED_OF[name]], work, feeds, season)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from courtledger.plans import loads, snapshots, views
+from courtledger.plans.live_catalog import TABLE_NAMES, LiveCatalog
 from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
@@ -22,7 +23,7 @@ class BuildReport:
 def build_season(
     feeds: Feeds, warehouse: Warehouse, season: Season, share_work: bool = False
 ) -> BuildReport:
-    """Backfill the facts, replace the player, team and rating tables, and define the views.
+    """Backfill the facts, replace the player, team and rating tables, and name all for SQL.
 
     Choose ``share_work`` if most views will be read next: results and stints are computed once.
     """
@@ -38,4 +39,5 @@ def build_season(
         }
 
     done = run_concurrently(warehouse.spark, {"facts": facts_and_players, "teams": teams})
+    LiveCatalog(warehouse).register(TABLE_NAMES)
     return BuildReport(done["facts"] | done["teams"], views.register_views(warehouse, share_work))

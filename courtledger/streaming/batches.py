@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.functions.columns import Expressions, aggregate, extend
+from courtledger.session import settings
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import Warehouse
 
@@ -35,17 +36,16 @@ def for_each_batch(
     The checkpoint lies in the warehouse, because it is only valid together with the job's tables.
     State is kept in RocksDB unless the session has chosen otherwise.
     """
-    settings = rows.sparkSession.conf
-    for name, default in _STATE_STORE.items():
-        settings.set(name, settings.get(name, default))
+    spark = rows.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
-        .trigger(**trigger)
-        .start()
-    )
+    with settings(spark, {key: spark.conf.get(key, value) for key, value in _STATE_STORE.items()}):
+        return (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(apply)
+            .option("checkpointLocation", f"{warehouse.root}/_streams/{job}")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -10,9 +10,10 @@ import random
 
 from courtledger import schemas
 from courtledger.plans.quarantine import load_lines, sort_lines
+from courtledger.session import settings
 from courtledger.sources import landed
 from tests.league import SEASON, poll
-from tests.support import frame, settings, values
+from tests.support import frame, values
 
 KEY = '"gameId": "007", "game_date": "2025-11-01"'
 

@@ -17,8 +17,9 @@ from courtledger.operators.players import MAIN_STATS
 from courtledger.operators.skew import ROWS_PER_TASK
 from courtledger.queries import models
 from courtledger.queries.dataset import Dataset
+from courtledger.session import settings
 from tests.league import day, line
-from tests.support import assert_same_rows, frame, run_sql, sample_dir, settings, values
+from tests.support import assert_same_rows, frame, run_sql, sample_dir, values
 
 EARLIER = f"game_date < DATE '{models.HOLD_OUT_FROM}'"
 

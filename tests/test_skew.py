@@ -18,17 +18,9 @@ from courtledger.plans.views import register_views
 from courtledger.queries import sql
 from courtledger.queries.catalog import QUERIES
 from courtledger.queries.dataset import Dataset
+from courtledger.session import settings
 from tests.league import SEASON, feed_line, poll
-from tests.support import (
-    assert_same_rows,
-    frame,
-    no_jobs,
-    plan_of,
-    run_sql,
-    sample_dir,
-    settings,
-    values,
-)
+from tests.support import assert_same_rows, frame, no_jobs, plan_of, run_sql, sample_dir, values
 
 SCHEMA = "name string, day long, pts long"
 SERIES = Series(("name",), ("day", "pts"), descending=("day",))

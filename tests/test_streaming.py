@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from courtledger import Warehouse, schemas
 from courtledger.plans import loads
+from courtledger.session import settings
 from courtledger.sources.feeds import stream_files
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import FACT_TABLES
 from courtledger.streaming import game_status, ingest, player_form, shot_zones, team_records
 from courtledger.streaming.batches import await_all
 from tests.league import SEASON, day, feed_line, feed_shot, line, poll, summary
-from tests.support import settings, values
+from tests.support import values
 
 
 @pytest.fixture
