@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.columns import identifier, named
+from courtledger.session import settings
 from courtledger.sources.scratch import materialize
 
 # Tells rows apart even if ids repeat or are missing, and unlike a row number survives a retry.
@@ -41,10 +42,5 @@ def annotate(docs: DataFrame, found: DataFrame, columns: Mapping[str, str]) -> D
 
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Materialize the rows, and free the disk that their shuffles took straight away."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLES)
-    settings.set(_DROP_SHUFFLES, "true")
-    try:
+    with settings(rows.sparkSession, {_DROP_SHUFFLES: True}):
         return materialize(rows, path)
-    finally:
-        settings.set(_DROP_SHUFFLES, before)

@@ -1,10 +1,7 @@
-"""Grouping near-duplicate documents by an exact Jaccard join of their word shingles.
+"""An exact Jaccard join of documents' word shingles, and the near-duplicate groups that it makes.
 
-Documents that share a prefix signature form a bucket, and only they can link. Listing a bucket's
-pairs would be quadratic in a large family of near copies, so equal sets are merged first, and the
-others are verified in three steps: each document against the leader of its largest bucket, then
-against its other leaders, and last against whatever else in its buckets is still in another group.
-Pairs are skipped only if they are connected already or provably too different.
+Documents that share a prefix signature form a bucket, and only they can link. Equal sets are
+represented by their lowest id, so any number of copies costs as much as one.
 """
 
 from __future__ import annotations
@@ -99,7 +96,7 @@ def _other_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link, as ``high`` and ``low``.
+    """The pairs that link, as ``high`` and ``low`` with their ``jaccard`` similarity.
 
     The partner, who may be in very many pairs, is joined last. Spark then sees the true weight of
     those pairs and splits them.
@@ -107,46 +104,83 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     own = lookup(pairs.distinct(), sets.select("doc_id", "size", "tokens"), ["doc_id"], "inner")
     partners = sets.selectExpr("doc_id AS partner", "size AS other_size", "tokens AS other_tokens")
     overlap = "size(array_intersect(tokens, other_tokens))"
-    return (
-        lookup(own, partners, ["partner"], "inner")
-        .where(_enough(overlap, "size + other_size", similarity))
-        .selectExpr("greatest(doc_id, partner) AS high", "least(doc_id, partner) AS low")
+    linked = lookup(own, partners, ["partner"], "inner").where(
+        _enough(overlap, "size + other_size", similarity)
+    )
+    return linked.selectExpr(
+        "greatest(doc_id, partner) AS high",
+        "least(doc_id, partner) AS low",
+        f"{overlap} / (size + other_size - {overlap}) AS jaccard",
     )
 
 
-def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the lowest id that it reaches.
+class JaccardJoin:
+    """The prefix index of a corpus, from which its links or just their groups can be read.
 
     Words lie between ASCII white space, with A-Z lower-cased. A text with too few words for a
     shingle is one shingle. One without words, or null, has none and links to nothing. Rows that
     share an id keep their own sets, and the links of all count for that id. A row without an id
-    links to nothing and has no component. Other columns are ignored, and no rows give no rows.
+    links to nothing and has no group. Other columns are ignored, and no rows give no rows.
     """
-    blocks = Blocks(docs)
-    counted = reply_with_magnitudes(blocks.map(partial(ask_frequencies, similarity), QUESTIONS))
-    described = settle(blocks.map(partial(describe_sets, similarity), SETS, counted))
-
-    linkable = described.where("digest IS NOT NULL")
-    originals = aggregate(linkable, ["digest"], {"original": "min(doc_id)"})
-    linkable = lookup(linkable, originals, ["digest"], "inner")
-    copies = linkable.where("doc_id > original").selectExpr("doc_id AS high", "original AS low")
-    members = settle(_bucket_members(linkable.where("doc_id = original"), similarity))
-    sets = described.where("size(tokens) > 0")
-
-    found = _verified(_best_leaders(members), sets, similarity)
-    links = link_to_lowest(settle(copies.union(found)))
-    for propose in (_other_leaders, partial(_other_groups, similarity=similarity)):
-        members = settle(_in_open_buckets(members, links))
-        if members.isEmpty():
-            break
-        found = settle(_verified(propose(members), sets, similarity))
-        if not found.isEmpty():
-            links = link_to_lowest(links.union(found))
 
-    roots = links.selectExpr("high AS doc_id", "low AS root")
-    return described.join(roots, "doc_id", "left").selectExpr(
-        "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"
-    )
+    def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()) -> None:
+        blocks = Blocks(docs)
+        counted = reply_with_magnitudes(blocks.map(partial(ask_frequencies, similarity), QUESTIONS))
+        self._similarity = similarity
+        self._rows = settle(blocks.map(partial(describe_sets, similarity), SETS, counted))
+
+        linkable = self._rows.where("digest IS NOT NULL")
+        originals = aggregate(linkable, ["digest"], {"original": "min(doc_id)"})
+        self._linkable = lookup(linkable, originals, ["digest"], "inner")
+        distinct_sets = self._linkable.where("doc_id = original")
+        self._members = settle(_bucket_members(distinct_sets, similarity))
+
+    def _verify(self, pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, self._rows.where("size(tokens) > 0"), self._similarity)
+
+    def copies(self) -> DataFrame:
+        """Each id ``high`` whose set equals that of lower ids, with the lowest of them, ``low``."""
+        later = self._linkable.where("doc_id > original")
+        return later.selectExpr("doc_id AS high", "original AS low")
+
+    def pairs(self) -> DataFrame:
+        """Every link between different sets, as ``high``, ``low`` and ``jaccard``.
+
+        With ``copies`` this is the whole join. A family of n near copies has about n * n / 2 links,
+        so use ``groups`` unless the links themselves are wanted.
+        """
+        members = settle(_in_open_buckets(self._members, self.copies().limit(0)))
+        candidates = _other_groups(members, self._similarity).selectExpr(
+            "greatest(doc_id, partner) AS doc_id", "least(doc_id, partner) AS partner"
+        )
+        return self._verify(candidates)
+
+    def groups(self) -> DataFrame:
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id it reaches.
+
+        Each document is verified against the leader of its largest bucket, then against its other
+        leaders, and last against whatever else in its buckets is still in another group. So a pair
+        is skipped only if it is connected already or provably too different.
+        """
+        found = self._verify(_best_leaders(self._members)).drop("jaccard")
+        links, members = link_to_lowest(settle(self.copies().union(found))), self._members
+        for propose in (_other_leaders, partial(_other_groups, similarity=self._similarity)):
+            members = settle(_in_open_buckets(members, links))
+            if members.isEmpty():
+                break
+            found = settle(self._verify(propose(members)).drop("jaccard"))
+            if not found.isEmpty():
+                links = link_to_lowest(links.union(found))
+
+        roots = links.selectExpr("high AS doc_id", "low AS root")
+        return self._rows.join(roots, "doc_id", "left").selectExpr(
+            "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"
+        )
+
+
+def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The ``groups`` of the documents' ``JaccardJoin``."""
+    return JaccardJoin(docs, similarity).groups()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

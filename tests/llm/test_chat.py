@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtledger.llm.chat import Template, as_events, final_messages, format_conversations
-from tests.support import frame, plan_of, settings, values
+from courtledger.session import settings
+from tests.support import frame, plan_of, values
 
 FIELDS = ("conv_id", "turn", "seq", "kind", "role", "text")
 SCHEMA = "conv_id long, turn long, seq long, kind string, role string, text string"

@@ -8,18 +8,20 @@ import numpy as np
 import pytest
 
 from courtledger.llm import jaccard_join
-from courtledger.llm.jaccard_join import drop_near_duplicates, similar_groups
+from courtledger.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similar_groups
 from courtledger.llm.prefixes import Similarity, signatures
 from tests.llm.corpus import ascii_lower, documents, in_order, odd_documents, prose, words_of
 from tests.support import values
 
 
-def plain_groups(rows, similarity: Similarity) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
-        words, size = words_of(ascii_lower(text)), similarity.shingle_words
-        return {tuple(words[n : n + size]) for n in range(max(len(words) - size + 1, 1))} - {()}
+def shingles(text: str | None, size: int = 5) -> frozenset[tuple]:
+    words = words_of(ascii_lower(text))
+    starts = range(max(len(words) - size + 1, 1) if words else 0)
+    return frozenset(tuple(words[start : start + size]) for start in starts)
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def plain_groups(rows, similarity: Similarity) -> list[tuple]:
+    sets = [(doc_id, shingles(text, similarity.shingle_words)) for doc_id, text in rows]
     groups = defaultdict(set, {doc_id: {doc_id} for doc_id, _ in sets})
     for (one, a), (other, b) in combinations((row for row in sets if row[0] is not None), 2):
         if a and len(a & b) >= similarity.ratio * len(a | b):
@@ -51,6 +53,19 @@ def test_groups_equal_those_from_all_pairs(spark, similarity):
     assert 30 < len({group for *_, group in expected}) < 250
 
 
+def test_pairs_and_copies_are_the_whole_join(spark):
+    rows, originals = sorted(drifting_families(Random(7))), {}
+    sets = [(doc_id, shingles(text)) for doc_id, text in rows if text]
+    copies = [(doc_id, originals.setdefault(own, doc_id)) for doc_id, own in sets]
+    pairs = (
+        (high, low, len(a & b) / len(a | b))
+        for (a, low), (b, high) in combinations(originals.items(), 2)
+    )
+    join = JaccardJoin(documents(spark, rows), Similarity(rare_documents=4))
+    assert values(join.copies()) == [(high, low) for high, low in copies if high != low]
+    assert values(join.pairs()) == sorted(pair for pair in pairs if pair[2] >= 0.75)
+
+
 @pytest.mark.parametrize("combination_size", [2, 3])
 @pytest.mark.parametrize("threshold", [0.4, 0.75, 1])
 def test_sets_on_the_threshold_share_a_signature_that_reaches(threshold, combination_size):
