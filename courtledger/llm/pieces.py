@@ -137,22 +137,28 @@ def decode_ids(ids: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> p
         return pa.array([text.translate(_INVALID_BYTES) for text in escaped])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the ``ids`` of each whole text, with the begin and end ids.
 
     The ids are an array, or with ``packed`` a byte string of little-endian 32-bit integers. Each
     row gives one row, whatever its id; other columns are ignored. A null text counts as empty.
+    ``round_trip`` adds the ``text`` that ``decode`` would, without a second worker in each task.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             ids, counts = encode_texts(batch["text"], vocabulary)
-            ids = (pack if packed else as_lists)(ids, counts)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "ids": ids})
+            columns = {"doc_id": batch["doc_id"], "n_tokens": counts}
+            columns["ids"] = (pack if packed else as_lists)(ids, counts)
+            if round_trip:
+                columns["text"] = decode_ids(ids, counts, vocabulary)
+            yield pa.record_batch(columns)
 
     texts = ids_and_texts(docs).selectExpr("doc_id", "make_valid_utf8(text) AS text")
-    kind = "binary" if packed else "array<int>"
-    return texts.mapInArrow(work, f"doc_id bigint, n_tokens bigint, ids {kind}")
+    schema = f"doc_id bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
+    return texts.mapInArrow(work, f"{schema}, text string" if round_trip else schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -17,7 +17,7 @@ from courtledger.llm.jaccard_join import similar_groups
 from courtledger.llm.language_id import identify_languages, learn_languages
 from courtledger.llm.line_dedup import dedup_lines
 from courtledger.llm.lm_scoring import LanguageModel
-from courtledger.llm.pieces import decode, encode
+from courtledger.llm.pieces import encode
 from courtledger.llm.quality import classify_quality, learn_quality
 from courtledger.llm.substring_dedup import remove_repeats
 from courtledger.llm.vocabulary import Vocabulary, read_vocabulary
@@ -56,9 +56,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = encode(read_table(spark, data_dir), vocabulary, packed=True)
-    return decode(encoded, vocabulary).selectExpr(
+    docs = read_table(spark, data_dir)
+    return encode(docs, default_vocabulary(), packed=True, round_trip=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 
