@@ -14,7 +14,7 @@ from courtledger.llm.frames import settle
 from courtledger.llm.jaccard_join import drop_near_duplicates
 from courtledger.llm.language_id import keep_identified, learn_languages
 from courtledger.llm.line_dedup import LineIndex
-from courtledger.llm.pieces import decode, encode
+from courtledger.llm.pieces import encode
 from courtledger.llm.queries import default_vocabulary, read_table
 
 
@@ -50,8 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Digests of the ids and of the text that they decode to let a reader verify its copy. A null text
     counts as empty.
     """
-    vocabulary = default_vocabulary()
-    decoded = decode(encode(docs, vocabulary, packed=True), vocabulary)
+    decoded = encode(docs, default_vocabulary(), packed=True, round_trip=True)
     digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("text", 256)}
     return decoded.withColumns(digests).drop("text")
 
