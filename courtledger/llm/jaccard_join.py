@@ -19,6 +19,8 @@ from courtledger.operators.ranking import first_per_key
 from courtledger.operators.skew import lookup
 
 _MEMBERS_PER_SLICE = 1000
+# A bucket with more members of one group than this belongs to a family of near copies.
+_FAMILY_SIZE = 100
 
 
 def _enough(overlap: str, sizes: str, similarity: Similarity) -> str:
@@ -63,6 +65,7 @@ def _in_open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
         {
             "groups": "count(1)",
             "largest_group": "max(struct(members, group)).group",
+            "has_family": f"max(members) > {_FAMILY_SIZE}",
             "leading_group": "max(IF(leads, group, NULL))",
             "slices": f"ceil(sum(members) / {_MEMBERS_PER_SLICE})",
         },
@@ -95,6 +98,15 @@ def _other_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _with_single_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets with each token of their plain prefix as a signature, whose reach is exact."""
+    share, whole = similarity.ratio.as_integer_ratio()
+    length = f"CAST(greatest(size(tokens) - (size * {share} - 1) div {whole}, 0) AS INT)"
+    signature = "(token, place) -> struct(token AS signature, size(tokens) - place AS reach)"
+    signatures = f"transform(slice(tokens, 1, {length}), {signature}) AS signatures"
+    return sets.selectExpr("doc_id", "size", signatures)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that link, as ``high`` and ``low`` with their ``jaccard`` similarity.
 
@@ -134,9 +146,31 @@ class JaccardJoin:
         self._linkable = lookup(linkable, originals, ["digest"], "inner")
         distinct_sets = self._linkable.where("doc_id = original")
         self._members = settle(_bucket_members(distinct_sets, similarity))
+        self._sets = self._rows.where("size(tokens) > 0")
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, self._rows.where("size(tokens) > 0"), self._similarity)
+        return _verified(pairs, self._sets, self._similarity)
+
+    def _with_links_among(self, pairs: DataFrame, links: DataFrame) -> DataFrame:
+        found = settle(self._verify(pairs).drop("jaccard"))
+        return links if found.isEmpty() else link_to_lowest(links.union(found))
+
+    def _remaining_pairs(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """All pairs that could still join two groups.
+
+        A family's tokens always come together, so combinations don't thin it out, and their reach
+        is too generous to keep its distant relatives away. These buckets are indexed once more by
+        single tokens, under which a relative meets only the members that share one of its edits.
+        """
+        members = settle(_in_open_buckets(members, links))
+        pairs = _other_groups(members.where("NOT has_family"), self._similarity)
+        relatives = members.where("has_family").select("doc_id")
+        if relatives.isEmpty():
+            return pairs
+        sets = self._sets.join(relatives.distinct(), "doc_id", "left_semi")
+        postings = _bucket_members(_with_single_tokens(sets, self._similarity), self._similarity)
+        members = settle(_in_open_buckets(settle(postings), links))
+        return pairs.union(_other_groups(members, self._similarity))
 
     def copies(self) -> DataFrame:
         """Each id ``high`` whose set equals that of lower ids, with the lowest of them, ``low``."""
@@ -163,14 +197,11 @@ class JaccardJoin:
         is skipped only if it is connected already or provably too different.
         """
         found = self._verify(_best_leaders(self._members)).drop("jaccard")
-        links, members = link_to_lowest(settle(self.copies().union(found))), self._members
-        for propose in (_other_leaders, partial(_other_groups, similarity=self._similarity)):
-            members = settle(_in_open_buckets(members, links))
-            if members.isEmpty():
-                break
-            found = settle(self._verify(propose(members)).drop("jaccard"))
-            if not found.isEmpty():
-                links = link_to_lowest(links.union(found))
+        links = link_to_lowest(settle(self.copies().union(found)))
+        members = settle(_in_open_buckets(self._members, links))
+        if not members.isEmpty():
+            links = self._with_links_among(_other_leaders(members), links)
+            links = self._with_links_among(self._remaining_pairs(members, links), links)
 
         roots = links.selectExpr("high AS doc_id", "low AS root")
         return self._rows.join(roots, "doc_id", "left").selectExpr(

@@ -24,7 +24,7 @@ def plain_groups(rows, similarity: Similarity) -> list[tuple]:
     sets = [(doc_id, shingles(text, similarity.shingle_words)) for doc_id, text in rows]
     groups = defaultdict(set, {doc_id: {doc_id} for doc_id, _ in sets})
     for (one, a), (other, b) in combinations((row for row in sets if row[0] is not None), 2):
-        if a and len(a & b) >= similarity.ratio * len(a | b):
+        if a and other not in groups[one] and len(a & b) >= similarity.ratio * len(a | b):
             joined = groups[one] | groups[other]
             groups.update(dict.fromkeys(joined, joined))
     return in_order((doc_id, len(own), min(groups[doc_id])) for doc_id, own in sets)
@@ -43,10 +43,15 @@ def drifting_families(dice: Random) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "similarity",
-    [Similarity(), Similarity(rare_documents=1), Similarity(1, 0.9, 2, combination_size=3)],
+    ("similarity", "family_size"),
+    [
+        (Similarity(), 3),
+        (Similarity(rare_documents=1), 100),
+        (Similarity(1, 0.9, 2, combination_size=3), 0),
+    ],
 )
-def test_groups_equal_those_from_all_pairs(spark, similarity):
+def test_groups_equal_those_from_all_pairs(spark, monkeypatch, similarity, family_size):
+    monkeypatch.setattr(jaccard_join, "_FAMILY_SIZE", family_size)
     rows = drifting_families(Random(similarity.rare_documents)) + odd_documents()
     expected = plain_groups(rows, similarity)
     assert values(similar_groups(documents(spark, rows), similarity)) == expected
@@ -98,8 +103,35 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
     assert values(similar_groups(documents(spark, rows))) == [(1, 6, 1), (2, 8, 1), (3, 4, 3)]
 
 
-def test_large_families_and_shared_boilerplate_take_linear_work(spark, monkeypatch):
-    dice, verify, verified = Random(3), jaccard_join._verified, []
+@pytest.fixture
+def verified(monkeypatch):
+    """The numbers of candidates that each step has verified."""
+    verify, counts = jaccard_join._verified, []
+
+    def counted(pairs, *arguments):
+        counts.append(pairs.distinct().count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    return counts
+
+
+def test_distant_relatives_with_frequent_edits_do_not_meet_a_whole_family(spark, verified):
+    dice, similarity = Random(5), Similarity(rare_documents=2)
+    base = prose(dice, 150).split()
+
+    def edited(changes: int) -> str:
+        places = dice.sample(range(len(base)), changes)
+        return " ".join("typo" if n in places else word for n, word in enumerate(base))
+
+    rows = [(n, edited(n % 3 if n < 900 else 7)) for n in range(1000)]
+    groups = similar_groups(documents(spark, rows), similarity)
+    assert values(groups) == plain_groups(rows, similarity)
+    assert sum(verified) < 5000
+
+
+def test_large_families_and_shared_boilerplate_take_linear_work(spark, verified):
+    dice = Random(3)
     base, boilerplate = prose(dice, 100).split(), prose(dice, 80)
 
     def edited(changes: int) -> str:
@@ -109,12 +141,6 @@ def test_large_families_and_shared_boilerplate_take_linear_work(spark, monkeypat
     # Each copy links to the original, which comes last, but few link to each other.
     rows = [*((n, edited(2)) for n in range(1999)), (1999, edited(0))]
     rows += [(n, f"{boilerplate} {prose(dice, 20)}") for n in range(2000, 4000)]
-
-    def counted(pairs, *arguments):
-        verified.append(pairs.count())
-        return verify(pairs, *arguments)
-
-    monkeypatch.setattr(jaccard_join, "_verified", counted)
     groups = values(similar_groups(documents(spark, rows)), "doc_id", "component_id")
     assert groups == [(n, 0 if n < 2000 else n) for n in range(4000)]
     assert sum(verified) <= 2000
