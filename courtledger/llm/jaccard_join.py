@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from courtledger.functions.columns import aggregate, extend
 from courtledger.llm.blocks import QUESTIONS, Blocks, reply_with_magnitudes
 from courtledger.llm.frames import settle
-from courtledger.llm.prefixes import SETS, Similarity, ask_frequencies, describe_sets
+from courtledger.llm.prefixes import SETS, SKETCH_WORDS, Similarity, ask_frequencies, describe_sets
 from courtledger.operators.components import link_to_lowest
 from courtledger.operators.ranking import first_per_key
 from courtledger.operators.skew import lookup
@@ -82,18 +82,26 @@ def _other_leaders(members: DataFrame) -> DataFrame:
     return members.where("group != leading_group").selectExpr("doc_id", "leader AS partner")
 
 
-def _other_groups(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs across groups. A bucket's largest group is cut into slices and never meets itself."""
+def _other_groups(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs across groups whose reaches and sketches allow a link.
+
+    A bucket's largest group is cut into slices and never meets itself.
+    """
+    members = members.join(sets.selectExpr("doc_id", "size(tokens) AS shared", "sketch"), "doc_id")
     hosts = extend(members, {"slice": "pmod(xxhash64(doc_id), slices)"})
     visitors = members.where("group != largest_group").selectExpr(
         "signature",
         "explode(sequence(0, slices - 1)) AS slice",
-        "struct(doc_id, size, reach, group) AS visitor",
+        "struct(doc_id, size, reach, group, shared, sketch) AS visitor",
     )
+    sizes = "size + visitor.size"
+    differences = (f"bit_count(sketch[{n}] ^ visitor.sketch[{n}])" for n in range(SKETCH_WORDS))
+    most_in_common = f"((shared + visitor.shared - {' - '.join(differences)}) div 2)"
     return (
         hosts.join(visitors, ["signature", "slice"])
         .where("group = largest_group OR group < visitor.group")
-        .where(_enough("least(reach, visitor.reach)", "size + visitor.size", similarity))
+        .where(_enough("least(reach, visitor.reach)", sizes, similarity))
+        .where(_enough(most_in_common, sizes, similarity))
         .selectExpr("doc_id", "visitor.doc_id AS partner")
     )
 
@@ -102,8 +110,8 @@ def _with_single_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets with each token of their plain prefix as a signature, whose reach is exact."""
     share, whole = similarity.ratio.as_integer_ratio()
     length = f"CAST(greatest(size(tokens) - (size * {share} - 1) div {whole}, 0) AS INT)"
-    signature = "(token, place) -> struct(token AS signature, size(tokens) - place AS reach)"
-    signatures = f"transform(slice(tokens, 1, {length}), {signature}) AS signatures"
+    entry = "struct(xxhash64(token) AS signature, size(tokens) - place AS reach)"
+    signatures = f"transform(slice(tokens, 1, {length}), (token, place) -> {entry}) AS signatures"
     return sets.selectExpr("doc_id", "size", signatures)
 
 
@@ -163,14 +171,13 @@ class JaccardJoin:
         single tokens, under which a relative meets only the members that share one of its edits.
         """
         members = settle(_in_open_buckets(members, links))
-        pairs = _other_groups(members.where("NOT has_family"), self._similarity)
         relatives = members.where("has_family").select("doc_id")
-        if relatives.isEmpty():
-            return pairs
-        sets = self._sets.join(relatives.distinct(), "doc_id", "left_semi")
-        postings = _bucket_members(_with_single_tokens(sets, self._similarity), self._similarity)
-        members = settle(_in_open_buckets(settle(postings), links))
-        return pairs.union(_other_groups(members, self._similarity))
+        if not relatives.isEmpty():
+            sets = self._sets.join(relatives.distinct(), "doc_id", "left_semi")
+            sets = _with_single_tokens(sets, self._similarity)
+            again = _in_open_buckets(settle(_bucket_members(sets, self._similarity)), links)
+            members = members.where("NOT has_family").unionByName(settle(again))
+        return _other_groups(members, self._sets, self._similarity)
 
     def copies(self) -> DataFrame:
         """Each id ``high`` whose set equals that of lower ids, with the lowest of them, ``low``."""
@@ -184,7 +191,7 @@ class JaccardJoin:
         so use ``groups`` unless the links themselves are wanted.
         """
         members = settle(_in_open_buckets(self._members, self.copies().limit(0)))
-        candidates = _other_groups(members, self._similarity).selectExpr(
+        candidates = _other_groups(members, self._sets, self._similarity).selectExpr(
             "greatest(doc_id, partner) AS doc_id", "least(doc_id, partner) AS partner"
         )
         return self._verify(candidates)

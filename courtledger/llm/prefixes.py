@@ -35,9 +35,10 @@ from courtledger.llm.arrays import (
 )
 from courtledger.llm.blocks import Block
 
-SETS = """doc_id bigint, size bigint, digest binary, tokens array<bigint>,
+SETS = """doc_id bigint, size bigint, digest binary, tokens array<bigint>, sketch array<bigint>,
     signatures array<struct<signature: bigint, reach: int>>"""
 
+SKETCH_WORDS = 16
 _TOKENS_PER_CLASS = 8
 
 
@@ -134,11 +135,18 @@ def signatures(
     return values[order], reaches[order]
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """A bitmap in which each token flips one bit, so sets differ by at least as much as theirs."""
+    bits = 64 * SKETCH_WORDS
+    flips = np.bincount((tokens.view(np.int64) >> 20) % bits, minlength=bits)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def describe_sets(similarity: Similarity, block: Block) -> pa.Table:
     """Each row's set ``size``, given the replies to ``ask_frequencies``.
 
     A set that shares enough tokens to link at all gets a ``digest``. The first such row of the
-    block with each digest also gets its shared ``tokens`` and its ``signatures``.
+    block with each digest also gets its shared ``tokens``, their ``sketch`` and its ``signatures``.
     """
     tokens, rows = _postings(block, similarity.shingle_words)
     magnitudes = np.repeat(block.answers(), run_lengths(run_starts(tokens)))
@@ -151,7 +159,7 @@ def describe_sets(similarity: Similarity, block: Block) -> pa.Table:
     linkable = (shared_counts >= similarity.overlap(sizes)) & (sizes > 0)
 
     digests, seen = [None] * len(sizes), set()
-    described = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+    described = [[np.empty(0, kind) for kind in (np.uint64, np.int64, np.uint64, np.int64)]]
     token_counts, signature_counts = np.zeros((2, len(sizes)), np.int64)
     for row in np.flatnonzero(linkable & block.ids.is_valid().to_numpy(False)):
         own, size = shared[offsets[row] : offsets[row + 1]], int(sizes[row])
@@ -161,10 +169,10 @@ def describe_sets(similarity: Similarity, block: Block) -> pa.Table:
         if digests[row] not in seen:
             seen.add(digests[row])
             values, reaches = signatures(tokens[own], frequent[own], size, similarity)
-            described.append((tokens[own], values, reaches))
+            described.append([tokens[own], _sketch(tokens[own]), values, reaches])
             token_counts[row], signature_counts[row] = len(own), len(values)
 
-    tokens, values, reaches = map(np.concatenate, zip(*described))
+    tokens, sketches, values, reaches = map(np.concatenate, zip(*described))
     entries = [values.view(np.int64), reaches.astype(np.int32)]
     return pa.table(
         {
@@ -172,6 +180,7 @@ def describe_sets(similarity: Similarity, block: Block) -> pa.Table:
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
             "tokens": as_lists(tokens.view(np.int64), token_counts),
+            "sketch": as_lists(sketches, np.sign(token_counts) * SKETCH_WORDS),
             "signatures": as_lists(
                 pa.StructArray.from_arrays(entries, ["signature", "reach"]), signature_counts
             ),

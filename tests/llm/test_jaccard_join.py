@@ -127,7 +127,7 @@ def test_distant_relatives_with_frequent_edits_do_not_meet_a_whole_family(spark,
     rows = [(n, edited(n % 3 if n < 900 else 7)) for n in range(1000)]
     groups = similar_groups(documents(spark, rows), similarity)
     assert values(groups) == plain_groups(rows, similarity)
-    assert sum(verified) < 5000
+    assert sum(verified) < 2000
 
 
 def test_large_families_and_shared_boilerplate_take_linear_work(spark, verified):
