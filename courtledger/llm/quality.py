@@ -21,6 +21,8 @@ from courtledger.llm.arrays import as_lists, per_text
 from courtledger.llm.frames import settle
 from courtledger.llm.text_features import FEATURES, FORM, features_of
 
+SAMPLE_SIZE = 20_000
+
 _TRUSTED_RANGE = (0.02, 0.98)
 _WEB_RANGE = (0.1, 0.9)
 _NARROWEST_RANGE = 0.05
@@ -142,13 +144,28 @@ def _distinct_features(docs: DataFrame) -> DataFrame:
     return settle(docs.select(per_text(work, "array<float>", "text").alias("features")).distinct())
 
 
+def _draw(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` of the rows, by their hash. Only about twice as many are sorted."""
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 53)) / (1 << 53)
+    return rows.where(lot * rows.count() < 2 * size).orderBy(lot).limit(size)
+
+
 def _sample(features: DataFrame, size: int) -> np.ndarray:
-    lot = F.pmod(F.xxhash64("features"), F.lit(1 << 53)) / (1 << 53)
-    drawn = features.where(lot * features.count() < 2 * size).orderBy(lot).limit(size)
-    return _matrix(drawn.toArrow()["features"].combine_chunks())
+    return _matrix(_draw(features, size).toArrow()["features"].combine_chunks())
+
+
+def trusted_sample(docs: DataFrame, ids: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """As many of the documents with a listed ``doc_id`` as ``learn_quality`` would fit on.
+
+    The ids are drawn first, which bounds their broadcast and leaves the texts unshuffled.
+    """
+    known = settle(ids.select("doc_id").intersect(docs.select("doc_id")))
+    return docs.join(F.broadcast(_draw(known, sample_size)), "doc_id", "left_semi")
 
 
-def learn_quality(trusted: DataFrame, web: DataFrame, sample_size: int = 20_000) -> QualityModel:
+def learn_quality(
+    trusted: DataFrame, web: DataFrame, sample_size: int = SAMPLE_SIZE
+) -> QualityModel:
     """Learn from the ``text`` of good documents and of unlabelled ones. Copies count once.
 
     The weights are fitted on at most ``sample_size`` rows of each, drawn by hash; the prior is

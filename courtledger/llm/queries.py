@@ -18,7 +18,7 @@ from courtledger.llm.language_id import identify_languages, learn_languages
 from courtledger.llm.line_dedup import dedup_lines
 from courtledger.llm.lm_scoring import LanguageModel
 from courtledger.llm.pieces import encode
-from courtledger.llm.quality import classify_quality, learn_quality
+from courtledger.llm.quality import classify_quality, learn_quality, trusted_sample
 from courtledger.llm.substring_dedup import remove_repeats
 from courtledger.llm.vocabulary import Vocabulary, read_vocabulary
 
@@ -91,8 +91,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, as learned from two thirds of the corpus and their good labels."""
     docs, held_out = read_table(spark, data_dir), _held_out(3, 1)
     web = docs.where(~held_out).select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    scores = classify_quality(docs, learn_quality(web.join(good, "doc_id", "left_semi"), web))
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    scores = classify_quality(docs, learn_quality(trusted_sample(web, good), web))
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from courtledger.llm.quality import classify_quality, learn_quality, minimise_risk
+from courtledger.llm.quality import classify_quality, learn_quality, minimise_risk, trusted_sample
 from courtledger.llm.text_features import FEATURES, features_of
 from tests.llm.corpus import documents, odd_documents
 from tests.support import values
@@ -81,6 +81,13 @@ def test_features_by_hand():
     assert found["repeated_triples"] == 1 / 5 and found["repeated_lines"] == 1 / 3
 
 
+def test_the_trusted_sample_is_drawn_from_the_listed_ids_that_exist(spark):
+    docs = documents(spark, [(None, "no id"), *((number, "text") for number in range(300))])
+    listed = spark.range(0, 100_000, 2).toDF("doc_id")
+    drawn = values(trusted_sample(docs, listed.union(listed), 50), "doc_id")
+    assert len(drawn) == 50 and all(doc_id % 2 == 0 for (doc_id,) in drawn)
+
+
 def test_nothing_to_learn_from(spark):
     ignorant = learn_quality(documents(spark, []), documents(spark, []))
     assert values(classify_quality(documents(spark, [(1, "a")]), ignorant), "score") == [(0.5,)]
