@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,14 @@ _NARROWEST_RANGE = 0.05
 # Shares of words are small, so the ridge penalty would silence them if they were not scaled up.
 _WORD_SCALE = 3.0
 _STEPS = 400
+_BATCH_ROWS = 2048
 _STEP_SIZE = 0.1
 _RIDGE = 0.1
 _BINS = np.linspace(0, 0.9, 46)
 
+# Of a risk, at some weights, on a batch of trusted rows and a batch of web rows.
+Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
@@ -78,11 +83,12 @@ class QualityModel:
         return per_text(work, "double", text)
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], inputs: np.ndarray) -> np.ndarray:
-    """Full-batch Adam with a shrinking step, and a ridge penalty that fades with more inputs."""
-    weights, mean, spread = np.zeros((3, inputs.shape[1]))
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + _RIDGE / len(inputs) * weights
+def _descend(gradient: Gradient, trusted: np.ndarray, web: np.ndarray) -> np.ndarray:
+    """Mini-batch Adam with a shrinking step, and a ridge penalty that fades with more rows."""
+    weights, mean, spread = np.zeros((3, trusted.shape[1]))
+    batches = (np.array_split(rows, len(rows) // _BATCH_ROWS or 1) for rows in (trusted, web))
+    for step, some_trusted, some_web in zip(range(1, _STEPS + 1), *map(cycle, batches)):
+        slope = gradient(weights, some_trusted, some_web) + _RIDGE / len(trusted) * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights -= _STEP_SIZE * (1 - step / _STEPS) * direction
@@ -96,16 +102,16 @@ def _logistic_risk(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple
 
 
 def _tell_apart(trusted: np.ndarray, web: np.ndarray) -> np.ndarray:
-    def gradient(weights: np.ndarray) -> np.ndarray:
+    def gradient(weights: np.ndarray, trusted: np.ndarray, web: np.ndarray) -> np.ndarray:
         return _logistic_risk(trusted, weights, 1)[1] + _logistic_risk(web, weights, -1)[1]
 
-    return _descend(gradient, trusted)
+    return _descend(gradient, trusted, web)
 
 
 def minimise_risk(trusted: np.ndarray, web: np.ndarray, prior: float) -> np.ndarray:
     """The weights with the least non-negative positive-unlabelled risk."""
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
+    def gradient(weights: np.ndarray, trusted: np.ndarray, web: np.ndarray) -> np.ndarray:
         web_risk, web_slope = _logistic_risk(web, weights, -1)
         good_risk, good_slope = _logistic_risk(trusted, weights, -1)
         bad_slope = web_slope - prior * good_slope
@@ -114,7 +120,7 @@ def minimise_risk(trusted: np.ndarray, web: np.ndarray, prior: float) -> np.ndar
             return -bad_slope
         return prior * _logistic_risk(trusted, weights, 1)[1] + bad_slope
 
-    return _descend(gradient, trusted)
+    return _descend(gradient, trusted, web)
 
 
 def _estimate_prior(ranker: QualityModel, trusted: np.ndarray, web: DataFrame) -> float:
