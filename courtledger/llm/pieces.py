@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,20 +59,27 @@ def _merge_by_queue(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
     following, preceding = list(range(1, end + 1)), list(range(-1, end))
     queue = []
 
+    @cache
+    def merge_of(left: int, right: int) -> tuple[int, int]:
+        key = pair_keys(left, right)
+        pair = vocabulary.pairs.get_loc(key) if key in vocabulary.pairs else -1
+        return vocabulary.ranks.item(pair), vocabulary.merged.item(pair)
+
     def offer(left: int) -> None:
         if left >= 0 and following[left] < end:
-            key = pair_keys(symbols[left], symbols[following[left]])
-            if key in vocabulary.pairs:
-                pair = vocabulary.pairs.get_loc(key)
-                heapq.heappush(queue, (vocabulary.ranks.item(pair), left, key, pair))
+            rank, merged = merge_of(symbols[left], symbols[following[left]])
+            if merged >= 0:
+                heapq.heappush(queue, rank * end + left)
 
     for place in range(end):
         offer(place)
     while queue:
-        _, left, key, pair = heapq.heappop(queue)
+        offered, left = divmod(heapq.heappop(queue), end)
         right = following[left]
-        if right < end and key == pair_keys(symbols[left], symbols[right]):
-            symbols[left], symbols[right] = vocabulary.merged.item(pair), -1
+        rank, merged = merge_of(symbols[left], symbols[right]) if right < end else (-1, -1)
+        # An offer lapses if either of its symbols has been merged since.
+        if rank == offered:
+            symbols[left], symbols[right] = merged, -1
             following[left], preceding[following[right]] = following[right], left
             offer(preceding[left])
             offer(left)
