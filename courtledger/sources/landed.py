@@ -33,7 +33,7 @@ _JSON_OPTIONS = (
 )
 
 # A variant can't hold an object with a repeated key, which would spoil a line even where a later
-# value of the field counts. Numbering the strings inside nested values changes no line's verdict.
+# value of the field counts. Numbering the strings inside nested values changes no line's reason.
 _JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"{}]++|.'
 _WITH_NESTED_KEYS_NUMBERED = rf"""
     IF(NOT contains(substr(line_text, 2), '{{'), line_text, aggregate(
