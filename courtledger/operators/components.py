@@ -47,3 +47,15 @@ def link_to_lowest(links: DataFrame) -> DataFrame:
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
+
+
+def add_links(stars: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of ``link_to_lowest`` with more links. Only those take part in the iteration."""
+    for end in ("high", "low"):
+        roots = stars.selectExpr(f"high AS {end}", f"low AS {end}_root")
+        links = lookup(links, roots, [end])
+    ends = "coalesce(high_root, high), coalesce(low_root, low)"
+    contracted = links.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
+    joined = link_to_lowest(contracted.where("high > low"))
+    moved = lookup(stars, joined.selectExpr("high AS low", "low AS root"), ["low"])
+    return materialize(moved.selectExpr("high", "coalesce(root, low) AS low").union(joined))
