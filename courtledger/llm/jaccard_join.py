@@ -14,7 +14,7 @@ from courtledger.functions.columns import aggregate, extend
 from courtledger.llm.blocks import QUESTIONS, Blocks, reply_with_magnitudes
 from courtledger.llm.frames import settle
 from courtledger.llm.prefixes import SETS, SKETCH_WORDS, Similarity, ask_frequencies, describe_sets
-from courtledger.operators.components import link_to_lowest
+from courtledger.operators.components import add_links, link_to_lowest
 from courtledger.operators.ranking import first_per_key
 from courtledger.operators.skew import lookup
 
@@ -161,7 +161,7 @@ class JaccardJoin:
 
     def _with_links_among(self, pairs: DataFrame, links: DataFrame) -> DataFrame:
         found = settle(self._verify(pairs).drop("jaccard"))
-        return links if found.isEmpty() else link_to_lowest(links.union(found))
+        return links if found.isEmpty() else add_links(links, found)
 
     def _remaining_pairs(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """All pairs that could still join two groups.
@@ -203,8 +203,7 @@ class JaccardJoin:
         leaders, and last against whatever else in its buckets is still in another group. So a pair
         is skipped only if it is connected already or provably too different.
         """
-        found = self._verify(_best_leaders(self._members)).drop("jaccard")
-        links = link_to_lowest(settle(self.copies().union(found)))
+        links = self._with_links_among(_best_leaders(self._members), link_to_lowest(self.copies()))
         members = settle(_in_open_buckets(self._members, links))
         if not members.isEmpty():
             links = self._with_links_among(_other_leaders(members), links)
