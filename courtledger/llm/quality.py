@@ -4,6 +4,9 @@ Web text is a mixture of good and bad documents. Its share of good ones, the cla
 estimated from the best bin of a trusted-or-web classifier (Garg et al., 2021). The risk on bad
 documents is then the risk on web text less that share of the risk on trusted text, and is kept
 from turning negative while it is minimised (Kiryo et al., 2017).
+
+All web text takes part: it is dealt into shards by hash, each is fitted against the trusted rows in
+a task of its own, and the weights are averaged (Mann et al., 2009).
 """
 
 from __future__ import annotations
@@ -11,18 +14,22 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import cycle
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.columns import aggregate, extend
 from courtledger.llm.arrays import as_lists, per_text
 from courtledger.llm.frames import settle
 from courtledger.llm.text_features import FEATURES, FORM, features_of
 
 SAMPLE_SIZE = 20_000
+SHARD_ROWS = 10_000
 
 _TRUSTED_RANGE = (0.02, 0.98)
 _WEB_RANGE = (0.1, 0.9)
@@ -37,6 +44,8 @@ _BINS = np.linspace(0, 0.9, 46)
 
 # Of a risk, at some weights, on a batch of trusted rows and a batch of web rows.
 Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# From trusted rows and web rows to weights.
+Fit = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -123,8 +132,35 @@ def minimise_risk(trusted: np.ndarray, web: np.ndarray, prior: float) -> np.ndar
     return _descend(gradient, trusted, web)
 
 
+def _fit_by_shard(
+    fit: Fit, model: QualityModel, trusted: np.ndarray, web: DataFrame, shard_rows: int
+) -> QualityModel:
+    """The model with the mean of the shards' weights, each shard counting by its rows."""
+    shared = web.sparkSession.sparkContext.broadcast(model.inputs(trusted).astype(np.float32))
+
+    def on_shard(rows: pa.Table) -> pa.Table:
+        inputs = model.inputs(_matrix(rows.sort_by("lot")["features"].combine_chunks()))
+        weights = fit(shared.value.astype(float), inputs)
+        places = np.arange(len(weights))
+        return pa.table({"place": places, "weight": weights, "size": np.full_like(places, len(rows))})
+
+    lot, shards = "xxhash64(features)", math.ceil(web.count() / shard_rows)
+    dealt = extend(web, {"lot": lot, "shard": f"pmod({lot}, {shards})"}).groupBy("shard")
+    fitted = dealt.applyInArrow(on_shard, "place bigint, weight double, size bigint")
+    means = aggregate(fitted, ["place"], {"weight": "sum(weight * size) / sum(size)"}).toArrow()
+    shared.unpersist()
+    return replace(model, weights=means.sort_by("place")["weight"].to_numpy())
+
+
+def _web_ranges(web: DataFrame) -> np.ndarray:
+    """The low and high of each measure. Counting thousandths keeps exact percentiles small."""
+    thousandths = (F.rint(F.col("features")[place] * 1000) for place in range(len(FORM)))
+    ranges = web.select(*(F.percentile(values, _WEB_RANGE) for values in thousandths)).first()
+    return np.array(list(ranges)).T / 1000
+
+
 def _estimate_prior(ranker: QualityModel, trusted: np.ndarray, web: DataFrame) -> float:
-    """The share of all web text above a score, over that of trusted text, where this is lowest."""
+    """The share of web text above a score, over that of trusted text, where this is lowest."""
     scores = ranker.scores(trusted)
     cuts = np.unique(np.quantile(scores, _BINS, method="lower"))
 
@@ -142,6 +178,22 @@ def _estimate_prior(ranker: QualityModel, trusted: np.ndarray, web: DataFrame) -
     return float(np.clip(web_above[best] / trusted_above[best], 0.01, 0.99))
 
 
+def _cross_fitted_prior(
+    model: QualityModel, trusted: np.ndarray, web: DataFrame, shard_rows: int
+) -> float:
+    """The mean of two estimates, each on one half of the rows by a ranker fitted on the other.
+
+    On rows that its ranker has seen, an estimate would come out low.
+    """
+    halves = [(trusted[n::2], web.where(f"pmod(hash(features), 2) = {n}")) for n in (0, 1)]
+    if any(rows.isEmpty() for _, rows in halves):
+        return model.prior
+    return fmean(
+        _estimate_prior(_fit_by_shard(_tell_apart, model, *seen, shard_rows), *unseen)
+        for seen, unseen in (halves, halves[::-1])
+    )
+
+
 def _distinct_features(docs: DataFrame) -> DataFrame:
     def work(texts: pa.Array) -> pa.Array:
         flat = features_of(texts).astype(np.float32).ravel()
@@ -170,26 +222,24 @@ def trusted_sample(docs: DataFrame, ids: DataFrame, sample_size: int = SAMPLE_SI
 
 
 def learn_quality(
-    trusted: DataFrame, web: DataFrame, sample_size: int = SAMPLE_SIZE
+    trusted: DataFrame, web: DataFrame, sample_size: int = SAMPLE_SIZE, shard_rows: int = SHARD_ROWS
 ) -> QualityModel:
     """Learn from the ``text`` of good documents and of unlabelled ones. Copies count once.
 
-    The weights are fitted on at most ``sample_size`` rows of each, drawn by hash; the prior is
-    measured on all of the web text. With fewer than two trusted texts or no web text there is
-    nothing to learn, and every text with words scores 0.5.
+    At most ``sample_size`` trusted rows are used, drawn by hash, which bounds their broadcast. The
+    ranges, the prior and the weights rest on all of the web text, about ``shard_rows`` rows at a
+    time. With fewer than two trusted texts or no web text there is nothing to learn, and every
+    text with words scores 0.5. Too little web text to halve leaves the prior at 0.5.
     """
-    all_web = _distinct_features(web)
-    good, mixed = _sample(_distinct_features(trusted), sample_size), _sample(all_web, sample_size)
-    if len(good) < 2 or not len(mixed):
+    good, all_web = _sample(_distinct_features(trusted), sample_size), _distinct_features(web)
+    if len(good) < 2 or all_web.isEmpty():
         return QualityModel(*np.zeros((2, 2, len(FORM))))
 
-    ranges = [np.quantile(good, _TRUSTED_RANGE, axis=0), np.quantile(mixed, _WEB_RANGE, axis=0)]
-    model = QualityModel(*np.stack(ranges, axis=1)[..., : len(FORM)])
-    # The ranker is judged on trusted rows that it hasn't seen, or the prior would come out low.
-    ranker = replace(model, weights=_tell_apart(model.inputs(good[::2]), model.inputs(mixed)))
-    prior = _estimate_prior(ranker, good[1::2], all_web)
-    weights = minimise_risk(model.inputs(good), model.inputs(mixed), prior)
-    return replace(model, weights=weights, prior=prior)
+    ranges = [np.quantile(good[:, : len(FORM)], _TRUSTED_RANGE, axis=0), _web_ranges(all_web)]
+    model = QualityModel(*np.stack(ranges, axis=1))
+    prior = _cross_fitted_prior(model, good, all_web, shard_rows)
+    fit = partial(minimise_risk, prior=prior)
+    return _fit_by_shard(fit, replace(model, prior=prior), good, all_web, shard_rows)
 
 
 def classify_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -57,6 +57,16 @@ def test_vocabulary_alone_can_mark_the_trusted_texts(spark):
     assert classify_quality(unseen, learned).where("predicted = doc_id").count() >= 98
 
 
+def test_shards_of_web_text_agree_however_it_is_partitioned(spark):
+    dice = Random(13)
+    rows = [(int(n % 3 > 0), (good_text if n % 3 else bad_text)(dice)) for n in range(2400)]
+    trusted = documents(spark, [(1, good_text(dice)) for _ in range(400)])
+    web, unseen = documents(spark, rows[:2000]), documents(spark, rows[2000:])
+    one, other = (learn_quality(trusted, web.repartition(n), shard_rows=500) for n in (1, 5))
+    assert one.weights == pytest.approx(other.weights)
+    assert classify_quality(unseen, one).where("predicted = doc_id").count() >= 392
+
+
 def test_odd_rows_each_get_a_score(spark, model):
     rows = odd_documents(long_words=300_000)
     found = values(classify_quality(documents(spark, rows), model), "text", "score", "predicted")
@@ -88,6 +98,11 @@ def test_the_trusted_sample_is_drawn_from_the_listed_ids_that_exist(spark):
     assert len(drawn) == 50 and all(doc_id % 2 == 0 for (doc_id,) in drawn)
 
 
+def test_one_web_text_is_too_little_for_a_prior(spark):
+    trusted = documents(spark, [(1, "One text."), (2, "And another, longer one.")])
+    assert learn_quality(trusted, documents(spark, [(3, "$$$")])).prior == 0.5
+
+
 def test_nothing_to_learn_from(spark):
     ignorant = learn_quality(documents(spark, []), documents(spark, []))
     assert values(classify_quality(documents(spark, [(1, "a")]), ignorant), "score") == [(0.5,)]
