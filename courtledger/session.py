@@ -14,12 +14,19 @@ T = TypeVar("T")
 
 _MAX_CONCURRENT_JOBS = 8
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One load generates more classes than the 100 that Spark keeps, so every later load or stream
+    # batch would compile them all again and run them cold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Master, memory and partition counts are left to the deployment."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName("courtledger")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
