@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from courtledger.plans import loads, snapshots, views
 from courtledger.plans.live_catalog import TABLE_NAMES, LiveCatalog
@@ -27,10 +28,14 @@ def build_season(
 
     Choose ``share_work`` if most views will be read next: results and stints are computed once.
     """
+    season_views = views.SeasonViews(warehouse, lazy=True)
 
     def facts_and_players() -> dict[str, int]:
         added = loads.backfill(feeds, warehouse, season)
-        return added | {"player_info": snapshots.refresh_player_info(feeds, warehouse)}
+        from_lines = {"players": partial(snapshots.refresh_player_info, feeds, warehouse)}
+        if share_work:
+            from_lines["views"] = season_views.share_work
+        return added | {"player_info": run_concurrently(warehouse.spark, from_lines)["players"]}
 
     def teams() -> dict[str, int]:
         return {
@@ -40,4 +45,4 @@ def build_season(
 
     done = run_concurrently(warehouse.spark, {"facts": facts_and_players, "teams": teams})
     LiveCatalog(warehouse).register(TABLE_NAMES)
-    return BuildReport(done["facts"] | done["teams"], views.register_views(warehouse, share_work))
+    return BuildReport(done["facts"] | done["teams"], season_views.register())

@@ -86,6 +86,22 @@ class SeasonViews:
         order = [F.desc(item[1:]) if item[0] == "-" else item for item in _ORDER.get(name, ())]
         return self.rows(name).orderBy(*order) if order else self.rows(name)
 
+    def register(self) -> dict[str, str]:
+        """Create or replace every view for ``spark.sql``, and return each one's status.
+
+        One that can't be defined is logged and unregistered, and doesn't stop the others.
+        """
+        return {name: self._register(name) for name in VIEW_NAMES}
+
+    def _register(self, name: str) -> str:
+        try:
+            self.presented(name).createOrReplaceTempView(name)
+        except (PySparkException, Py4JJavaError, OSError, ValueError):
+            log.exception("Could not define the view %s", name)
+            self.spark.catalog.dropTempView(name)
+            return FAILED
+        return CREATED
+
     def team_game_results(self) -> DataFrame:
         """Each team's totals, opponent and result in each game."""
         return self._results
@@ -148,22 +164,9 @@ class SeasonViews:
         return shots.game_zones(self.table("shot_charts"))
 
 
-def register_views(tables: SeasonTables, share_work: bool = False) -> dict[str, str]:
-    """Create or replace every view for ``spark.sql``, and return each one's status.
+def register_views(tables: SeasonTables) -> dict[str, str]:
+    """Register every view without reading any data, and return each one's status.
 
-    A view shows the tables as they are now; a ``LiveCatalog`` follows later loads. One that can't
-    be defined is logged and unregistered, and doesn't stop the others. No data is read, unless
-    ``share_work`` asks to compute now what several views build on.
+    A view shows the tables as they are now; a ``LiveCatalog`` follows later loads.
     """
-    views, statuses = SeasonViews(tables, lazy=True), {}
-    if share_work:
-        views.share_work()
-    for name in VIEW_NAMES:
-        try:
-            views.presented(name).createOrReplaceTempView(name)
-            statuses[name] = CREATED
-        except (PySparkException, Py4JJavaError, OSError, ValueError):
-            log.exception("Could not define the view %s", name)
-            tables.spark.catalog.dropTempView(name)
-            statuses[name] = FAILED
-    return statuses
+    return SeasonViews(tables, lazy=True).register()
