@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -44,6 +44,22 @@ def per_text(work: Callable[[pa.Array], pa.Array], returns: str, text: Column |
     return F.arrow_udf(in_slices, returns)(F.coalesce(text, F.lit("")))
 
 
+def sum_over(
+    rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of an array that is computed from each batch. The driver gets only that one array."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(terms, filter(len, batches)), np.zeros(shape)).ravel()
+        yield pa.record_batch({"place": np.flatnonzero(total), "term": total[total != 0]})
+
+    entries = rows.mapInArrow(per_task, "place bigint, term double")
+    places, sums = entries.groupBy("place").sum("term").toArrow().columns
+    total = np.zeros(shape)
+    total.flat[places.to_numpy()] = sums.to_numpy()
+    return total
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
@@ -133,3 +149,12 @@ def window_digests(digests: np.ndarray, length: int) -> np.ndarray:
 def window_starts(counts: np.ndarray, length: int) -> np.ndarray:
     """The positions at which a window fits into its row."""
     return np.flatnonzero(places_of(counts) + length <= np.repeat(counts, counts))
+
+
+def shingle_digests(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A digest of every ``length`` consecutive words, and its row. A shorter text is one shingle."""
+    words, counts = split_words(texts)
+    missing = np.where(counts > 0, np.maximum(length - counts, 0), 0)
+    padded = np.insert(digests_of(words), np.repeat(offsets_of(counts)[1:], missing), 0)
+    starts = window_starts(counts + missing, length)
+    return window_digests(padded, length)[starts], rows_of(counts + missing)[starts]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.columns import identifier, named
+from courtledger.operators.ranking import first_per_key
 from courtledger.session import settings
 from courtledger.sources.scratch import materialize
 
@@ -40,6 +41,14 @@ def annotate(docs: DataFrame, found: DataFrame, columns: Mapping[str, str]) -> D
     return rows.join(found, list(ROW_KEY), "left").selectExpr(*named(kept | columns))
 
 
+def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The first row by text of each id that is its own ``component_id``, and all rows without an id."""
+    losers = groups.where("doc_id != component_id").select("doc_id")
+    rows = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "struct(*) AS row")
+    kept = first_per_key(rows.join(losers, "doc_id", "left_anti"), ["doc_id"], ["row.text"])
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+
+
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Materialize the rows, and free the disk that their shuffles took straight away."""
     with settings(rows.sparkSession, {_DROP_SHUFFLES: True}):

@@ -1,7 +1,8 @@
 """An exact Jaccard join of documents' word shingles, and the near-duplicate groups that it makes.
 
 Documents that share a prefix signature form a bucket, and only they can link. Equal sets are
-represented by their lowest id, so any number of copies costs as much as one.
+represented by their lowest id, so any number of copies costs as much as one. Crowded buckets are
+indexed again by longer combinations before any pair is formed.
 """
 
 from __future__ import annotations
@@ -12,172 +13,42 @@ from pyspark.sql import DataFrame
 
 from courtledger.functions.columns import aggregate, extend
 from courtledger.llm.blocks import QUESTIONS, Blocks, reply_with_magnitudes
-from courtledger.llm.frames import settle
-from courtledger.llm.prefixes import SETS, SKETCH_WORDS, Similarity, ask_frequencies, describe_sets
-from courtledger.operators.components import add_links, link_to_lowest
-from courtledger.operators.ranking import first_per_key
+from courtledger.llm.buckets import (
+    TokenSets,
+    open_buckets,
+    set_crowd_aside,
+    unconnected,
+    with_group,
+)
+from courtledger.llm.frames import one_per_group, settle
+from courtledger.llm.prefixes import SETS, Similarity, ask_frequencies, describe_sets
+from courtledger.operators.components import link_to_lowest
 from courtledger.operators.skew import lookup
 
-_MEMBERS_PER_SLICE = 1000
-# A bucket with more members of one group than this belongs to a family of near copies.
-_FAMILY_SIZE = 100
-
-
-def _enough(overlap: str, sizes: str, similarity: Similarity) -> str:
-    """SQL for whether an overlap links two sets whose sizes add up to ``sizes``."""
-    share, whole = similarity.ratio.as_integer_ratio()
-    return f"{overlap} * {share + whole}L >= ({sizes}) * {share}"
-
-
-def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The postings of buckets that can hold a link, each with its bucket's leader.
-
-    The smaller set of a link reaches the overlap that one of its own size would need, so a member
-    that can't reach the smallest such set can reach nobody. The leader is the member that reaches
-    furthest for its size: in a family of edited copies, the one closest to all the others.
-    """
-    postings = sets.selectExpr("doc_id", "size", "inline(signatures)")
-    measures = {
-        "members": "count(1)",
-        "smallest": f"min(IF({_enough('reach', '2 * size', similarity)}, size, NULL))",
-        "best": "min(struct(-reach / size AS remoteness, size, doc_id))",
-    }
-    buckets = aggregate(postings, ["signature"], measures).where("members > 1")
-    reaching = f"size >= smallest AND {_enough('reach', 'size + smallest', similarity)}"
-    members = lookup(postings, buckets, ["signature"], "inner").where(reaching)
-    return members.selectExpr(
-        *postings.columns, "best.doc_id AS leader", "struct(-members AS rarity, best) AS preference"
-    )
-
-
-def _in_open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of buckets that still span several groups, with their group and its rivals."""
-    members = members.select("doc_id", "size", "signature", "reach", "leader")
-    roots = links.selectExpr("high AS doc_id", "low AS root")
-    joined = members.join(roots, "doc_id", "left")
-    members = extend(joined, {"group": "coalesce(root, doc_id)"}).drop("root")
-    groups = aggregate(
-        members, ["signature", "group"], {"members": "count(1)", "leads": "any(doc_id = leader)"}
-    )
-    buckets = aggregate(
-        groups,
-        ["signature"],
-        {
-            "groups": "count(1)",
-            "largest_group": "max(struct(members, group)).group",
-            "has_family": f"max(members) > {_FAMILY_SIZE}",
-            "leading_group": "max(IF(leads, group, NULL))",
-            "slices": f"ceil(sum(members) / {_MEMBERS_PER_SLICE})",
-        },
-    )
-    return lookup(members, buckets.where("groups > 1").drop("groups"), ["signature"], "inner")
-
-
-def _best_leaders(members: DataFrame) -> DataFrame:
-    followers = members.where("doc_id != leader")
-    return aggregate(followers, ["doc_id"], {"partner": "min(preference).best.doc_id"})
-
-
-def _other_leaders(members: DataFrame) -> DataFrame:
-    return members.where("group != leading_group").selectExpr("doc_id", "leader AS partner")
-
-
-def _other_groups(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs across groups whose reaches and sketches allow a link.
-
-    A bucket's largest group is cut into slices and never meets itself.
-    """
-    members = members.join(sets.selectExpr("doc_id", "size(tokens) AS shared", "sketch"), "doc_id")
-    hosts = extend(members, {"slice": "pmod(xxhash64(doc_id), slices)"})
-    visitors = members.where("group != largest_group").selectExpr(
-        "signature",
-        "explode(sequence(0, slices - 1)) AS slice",
-        "struct(doc_id, size, reach, group, shared, sketch) AS visitor",
-    )
-    sizes = "size + visitor.size"
-    differences = (f"bit_count(sketch[{n}] ^ visitor.sketch[{n}])" for n in range(SKETCH_WORDS))
-    most_in_common = f"((shared + visitor.shared - {' - '.join(differences)}) div 2)"
-    return (
-        hosts.join(visitors, ["signature", "slice"])
-        .where("group = largest_group OR group < visitor.group")
-        .where(_enough("least(reach, visitor.reach)", sizes, similarity))
-        .where(_enough(most_in_common, sizes, similarity))
-        .selectExpr("doc_id", "visitor.doc_id AS partner")
-    )
-
-
-def _with_single_tokens(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets with each token of their plain prefix as a signature, whose reach is exact."""
-    share, whole = similarity.ratio.as_integer_ratio()
-    length = f"CAST(greatest(size(tokens) - (size * {share} - 1) div {whole}, 0) AS INT)"
-    entry = "struct(xxhash64(token) AS signature, size(tokens) - place AS reach)"
-    signatures = f"transform(slice(tokens, 1, {length}), (token, place) -> {entry}) AS signatures"
-    return sets.selectExpr("doc_id", "size", signatures)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that link, as ``high`` and ``low`` with their ``jaccard`` similarity.
-
-    The partner, who may be in very many pairs, is joined last. Spark then sees the true weight of
-    those pairs and splits them.
-    """
-    own = lookup(pairs.distinct(), sets.select("doc_id", "size", "tokens"), ["doc_id"], "inner")
-    partners = sets.selectExpr("doc_id AS partner", "size AS other_size", "tokens AS other_tokens")
-    overlap = "size(array_intersect(tokens, other_tokens))"
-    linked = lookup(own, partners, ["partner"], "inner").where(
-        _enough(overlap, "size + other_size", similarity)
-    )
-    return linked.selectExpr(
-        "greatest(doc_id, partner) AS high",
-        "least(doc_id, partner) AS low",
-        f"{overlap} / (size + other_size - {overlap}) AS jaccard",
-    )
-
 
 class JaccardJoin:
     """The prefix index of a corpus, from which its links or just their groups can be read.
 
     Words lie between ASCII white space, with A-Z lower-cased. A text with too few words for a
-    shingle is one shingle. One without words, or null, has none and links to nothing. Rows that
-    share an id keep their own sets, and the links of all count for that id. A row without an id
-    links to nothing and has no group. Other columns are ignored, and no rows give no rows.
+    shingle is one shingle, and a very long one is compared whole. One without words, or null, has
+    no shingle and links to nothing. Rows that share an id keep their own sets, and the links of all
+    count for that id. A row without an id links to nothing and has no group. Other columns are
+    ignored, and no rows give no rows.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()) -> None:
         blocks = Blocks(docs)
         counted = reply_with_magnitudes(blocks.map(partial(ask_frequencies, similarity), QUESTIONS))
-        self._similarity = similarity
         self._rows = settle(blocks.map(partial(describe_sets, similarity), SETS, counted))
+        sets = self._rows.where("size(tokens) > 0").select("doc_id", "size", "tokens", "sketch")
+        self._sets = TokenSets(sets, similarity.ratio)
 
         linkable = self._rows.where("digest IS NOT NULL")
         originals = aggregate(linkable, ["digest"], {"original": "min(doc_id)"})
         self._linkable = lookup(linkable, originals, ["digest"], "inner")
         distinct_sets = self._linkable.where("doc_id = original")
-        self._members = settle(_bucket_members(distinct_sets, similarity))
-        self._sets = self._rows.where("size(tokens) > 0")
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, self._sets, self._similarity)
-
-    def _with_links_among(self, pairs: DataFrame, links: DataFrame) -> DataFrame:
-        found = settle(self._verify(pairs).drop("jaccard"))
-        return links if found.isEmpty() else add_links(links, found)
-
-    def _remaining_pairs(self, members: DataFrame, links: DataFrame) -> DataFrame:
-        """All pairs that could still join two groups.
-
-        A family's tokens always come together, so combinations don't thin it out, and their reach
-        is too generous to keep its distant relatives away. These buckets are indexed once more by
-        single tokens, under which a relative meets only the members that share one of its edits.
-        """
-        members = settle(_in_open_buckets(members, links))
-        relatives = members.where("has_family").select("doc_id")
-        if not relatives.isEmpty():
-            sets = self._sets.join(relatives.distinct(), "doc_id", "left_semi")
-            sets = _with_single_tokens(sets, self._similarity)
-            again = _in_open_buckets(settle(_bucket_members(sets, self._similarity)), links)
-            members = members.where("NOT has_family").unionByName(settle(again))
-        return _other_groups(members, self._sets, self._similarity)
+        postings = distinct_sets.selectExpr("doc_id", "size", "inline(signatures)")
+        self._members = settle(self._sets.reaching(postings))
 
     def copies(self) -> DataFrame:
         """Each id ``high`` whose set equals that of lower ids, with the lowest of them, ``low``."""
@@ -190,11 +61,24 @@ class JaccardJoin:
         With ``copies`` this is the whole join. A family of n near copies has about n * n / 2 links,
         so use ``groups`` unless the links themselves are wanted.
         """
-        members = settle(_in_open_buckets(self._members, self.copies().limit(0)))
-        candidates = _other_groups(members, self._sets, self._similarity).selectExpr(
+        members = settle(open_buckets(extend(self._members, {"group": "doc_id"})))
+        candidates = self._sets.candidates(members).selectExpr(
             "greatest(doc_id, partner) AS doc_id", "least(doc_id, partner) AS partner"
         )
-        return self._verify(candidates)
+        return self._sets.verified(candidates)
+
+    def _links(self) -> DataFrame:
+        sets, followers = self._sets, self._members.where("doc_id != leader.doc_id")
+        best = {"partner": "min(struct(-postings AS rarity, leader)).leader.doc_id"}
+        links = sets.connect(aggregate(followers, ["doc_id"], best), link_to_lowest(self.copies()))
+        leaders = followers.selectExpr("doc_id", "leader.doc_id AS partner").distinct()
+        links = sets.connect(unconnected(leaders, links), links)
+
+        members = self._members.select("signature", "doc_id", "size", "reach")
+        members, crowd = set_crowd_aside(settle(open_buckets(with_group(members, links))))
+        if not crowd.isEmpty():
+            members = members.union(sets.thin_out(crowd))
+        return sets.connect(sets.candidates(settle(members)), links)
 
     def groups(self) -> DataFrame:
         """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id it reaches.
@@ -203,16 +87,8 @@ class JaccardJoin:
         leaders, and last against whatever else in its buckets is still in another group. So a pair
         is skipped only if it is connected already or provably too different.
         """
-        links = self._with_links_among(_best_leaders(self._members), link_to_lowest(self.copies()))
-        members = settle(_in_open_buckets(self._members, links))
-        if not members.isEmpty():
-            links = self._with_links_among(_other_leaders(members), links)
-            links = self._with_links_among(self._remaining_pairs(members, links), links)
-
-        roots = links.selectExpr("high AS doc_id", "low AS root")
-        return self._rows.join(roots, "doc_id", "left").selectExpr(
-            "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"
-        )
+        sizes = self._rows.selectExpr("doc_id", "size AS n_shingles")
+        return with_group(sizes, self._links(), name="component_id")
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -225,7 +101,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without an id are in no group, and stay.
     """
-    losers = similar_groups(docs, similarity).where("doc_id != component_id").select("doc_id")
-    rows = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "struct(*) AS row")
-    kept = first_per_key(rows.join(losers, "doc_id", "left_anti"), ["doc_id"], ["row.text"])
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    return one_per_group(docs, similar_groups(docs, similarity))

@@ -23,22 +23,18 @@ from xxhash import xxh3_128_digest
 
 from courtledger.llm.arrays import (
     as_lists,
-    digests_of,
     offsets_of,
     places_of,
-    rows_of,
     run_lengths,
     run_starts,
-    split_words,
-    window_digests,
-    window_starts,
+    shingle_digests,
 )
 from courtledger.llm.blocks import Block
+from courtledger.llm.buckets import SKETCH_WORDS, sketch
 
 SETS = """doc_id bigint, size bigint, digest binary, tokens array<bigint>, sketch array<bigint>,
     signatures array<struct<signature: bigint, reach: int>>"""
 
-SKETCH_WORDS = 16
 _TOKENS_PER_CLASS = 8
 
 
@@ -73,11 +69,7 @@ class Similarity:
 
 def _postings(block: Block, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The block's distinct tokens and rows, sorted by token."""
-    words, counts = split_words(pc.ascii_lower(block.texts))
-    missing = np.where(counts > 0, np.maximum(length - counts, 0), 0)
-    padded = np.insert(digests_of(words), np.repeat(offsets_of(counts)[1:], missing), 0)
-    starts = window_starts(counts + missing, length)
-    tokens, rows = window_digests(padded, length)[starts], rows_of(counts + missing)[starts]
+    tokens, rows = shingle_digests(pc.ascii_lower(block.texts), length)
     order = np.argsort(tokens, kind="stable")
     order = order[run_starts(tokens[order], rows[order])]
     return tokens[order], rows[order]
@@ -135,13 +127,6 @@ def signatures(
     return values[order], reaches[order]
 
 
-def _sketch(tokens: np.ndarray) -> np.ndarray:
-    """A bitmap in which each token flips one bit, so sets differ by at least as much as theirs."""
-    bits = 64 * SKETCH_WORDS
-    flips = np.bincount((tokens.view(np.int64) >> 20) % bits, minlength=bits)
-    return np.packbits(flips % 2).view(np.int64)
-
-
 def describe_sets(similarity: Similarity, block: Block) -> pa.Table:
     """Each row's set ``size``, given the replies to ``ask_frequencies``.
 
@@ -169,7 +154,7 @@ def describe_sets(similarity: Similarity, block: Block) -> pa.Table:
         if digests[row] not in seen:
             seen.add(digests[row])
             values, reaches = signatures(tokens[own], frequent[own], size, similarity)
-            described.append([tokens[own], _sketch(tokens[own]), values, reaches])
+            described.append([tokens[own], sketch(tokens[own]), values, reaches])
             token_counts[row], signature_counts[row] = len(own), len(values)
 
     tokens, sketches, values, reaches = map(np.concatenate, zip(*described))

@@ -1,57 +1,29 @@
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
-from courtledger.llm import jaccard_join
+from courtledger.llm import buckets
 from courtledger.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similar_groups
 from courtledger.llm.prefixes import Similarity, signatures
-from tests.llm.corpus import ascii_lower, documents, in_order, odd_documents, prose, words_of
+from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.similar import drifting_families, plain_groups, shingles, templated
 from tests.support import values
 
 
-def shingles(text: str | None, size: int = 5) -> frozenset[tuple]:
-    words = words_of(ascii_lower(text))
-    starts = range(max(len(words) - size + 1, 1) if words else 0)
-    return frozenset(tuple(words[start : start + size]) for start in starts)
-
-
-def plain_groups(rows, similarity: Similarity) -> list[tuple]:
-    sets = [(doc_id, shingles(text, similarity.shingle_words)) for doc_id, text in rows]
-    groups = defaultdict(set, {doc_id: {doc_id} for doc_id, _ in sets})
-    for (one, a), (other, b) in combinations((row for row in sets if row[0] is not None), 2):
-        if a and other not in groups[one] and len(a & b) >= similarity.ratio * len(a | b):
-            joined = groups[one] | groups[other]
-            groups.update(dict.fromkeys(joined, joined))
-    return in_order((doc_id, len(own), min(groups[doc_id])) for doc_id, own in sets)
-
-
-def drifting_families(dice: Random) -> list[tuple]:
-    """Each text is an edit of an earlier one, so many pairs lie close to any threshold."""
-    texts = [prose(dice, size, vocabulary=300).split() for size in (3, 9, 20, 35, 70, 70, 140)]
-    for _ in range(300):
-        words = list(dice.choice(texts))
-        for _ in range(dice.randrange(5)):
-            at = dice.choice([0, len(words), dice.randint(0, len(words))])
-            words[at : at + dice.randrange(3)] = prose(dice, dice.randrange(3), 5).split()
-        texts.append(words)
-    return list(zip(dice.sample(range(-100, 900), len(texts)), map(" ".join, texts)))
-
-
 @pytest.mark.parametrize(
-    ("similarity", "family_size"),
+    ("similarity", "crowd"),
     [
         (Similarity(), 3),
         (Similarity(rare_documents=1), 100),
         (Similarity(1, 0.9, 2, combination_size=3), 0),
     ],
 )
-def test_groups_equal_those_from_all_pairs(spark, monkeypatch, similarity, family_size):
-    monkeypatch.setattr(jaccard_join, "_FAMILY_SIZE", family_size)
+def test_groups_equal_those_from_all_pairs(spark, monkeypatch, similarity, crowd):
+    monkeypatch.setattr(buckets, "_CROWD", crowd)
     rows = drifting_families(Random(similarity.rare_documents)) + odd_documents()
     expected = plain_groups(rows, similarity)
     assert values(similar_groups(documents(spark, rows), similarity)) == expected
@@ -103,19 +75,6 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
     assert values(similar_groups(documents(spark, rows))) == [(1, 6, 1), (2, 8, 1), (3, 4, 3)]
 
 
-@pytest.fixture
-def verified(monkeypatch):
-    """The numbers of candidates that each step has verified."""
-    verify, counts = jaccard_join._verified, []
-
-    def counted(pairs, *arguments):
-        counts.append(pairs.distinct().count())
-        return verify(pairs, *arguments)
-
-    monkeypatch.setattr(jaccard_join, "_verified", counted)
-    return counts
-
-
 def test_distant_relatives_with_frequent_edits_do_not_meet_a_whole_family(spark, verified):
     dice, similarity = Random(5), Similarity(rare_documents=2)
     base = prose(dice, 150).split()
@@ -146,6 +105,25 @@ def test_large_families_and_shared_boilerplate_take_linear_work(spark, verified)
     assert sum(verified) <= 2000
 
 
+def test_splitting_every_bucket_as_far_as_it_goes_loses_no_link(spark, monkeypatch):
+    eager = {"_CROWD": 0, "_PAIRS_PER_POSTING": 0.2, "_PAIRS_PER_SET": 0, "_MOST_GROWTH": 20}
+    for name, value in eager.items():
+        monkeypatch.setattr(buckets, name, value)
+    rows = templated(Random(2), 250, slots=7, wordings=3, words=6)
+    expected = plain_groups(rows, Similarity(2, 0.7))
+    assert values(similar_groups(documents(spark, rows), Similarity(2, 0.7))) == expected
+    assert 30 < len({group for *_, group in expected}) < 200
+
+
+def test_pairs_formed_grow_in_step_with_templated_texts(spark, formed):
+    for count in (1000, 2000):
+        rows = templated(Random(count), count)
+        rows += [(count + n, f"{text} and more") for n, text in rows[:20]]
+        groups = values(similar_groups(documents(spark, rows)))
+        assert groups == plain_groups(rows, Similarity())
+    assert formed[1] < 2.6 * formed[0] and formed[1] < 100 * 2000
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(Random(4), 60)
     rows = [(3, f"{text} more"), (2, text), (2, text), (None, text), (5, None), (6, None)]
