@@ -17,6 +17,7 @@ from courtledger.llm.jaccard_join import similar_groups
 from courtledger.llm.language_id import identify_languages, learn_languages
 from courtledger.llm.line_dedup import dedup_lines
 from courtledger.llm.lm_scoring import LanguageModel
+from courtledger.llm.minhash import MinHash, minhash_groups
 from courtledger.llm.pieces import encode
 from courtledger.llm.quality import classify_quality, learn_quality, trusted_sample
 from courtledger.llm.substring_dedup import remove_repeats
@@ -101,3 +102,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(read_table(spark, data_dir)).selectExpr(
         "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256"
     )
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 between two-word shingles."""
+    return minhash_groups(read_table(spark, data_dir), MinHash(shingle_words=2, threshold=0.8))

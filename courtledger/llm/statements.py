@@ -28,13 +28,16 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged GROUP BY doc_id
 """
 
-NEAR_DUPLICATE_GROUPS = f"""
+
+def _similar_groups(words: int, percent: int) -> str:
+    return f"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, {_SPACED_WORD}) AS words FROM documents
 ),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
+        range(1, greatest(len(words) - {words - 1}, 1) + 1),
+        lambda i: array_to_string(words[i:i + {words - 1}], ' ')
     )) AS shingle
     FROM split WHERE len(words) > 0
 ),
@@ -47,7 +50,7 @@ shared AS (
 ),
 links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
-    WHERE 100 * shared.n >= 75 * (a.n + b.n - shared.n)
+    WHERE 100 * shared.n >= {percent} * (a.n + b.n - shared.n)
 ),
 reached(doc_id, member) AS (
     SELECT doc_id, doc_id FROM documents
@@ -57,6 +60,11 @@ SELECT doc_id, n AS n_shingles, min(member) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
+
+NEAR_DUPLICATE_GROUPS = _similar_groups(5, 75)
+
+MINHASH_DUPLICATES = f"SELECT *, doc_id = component_id AS kept FROM ({_similar_groups(2, 80)})"
+
 BENCHMARK_OVERLAPS = f"""
 WITH items AS (
     SELECT CAST(item_id AS VARCHAR) AS item, regexp_extract_all({_LOWER}, {_PLAIN_WORD}) AS words

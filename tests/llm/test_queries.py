@@ -20,8 +20,9 @@ from tests.support import assert_same_rows, run_sql, sample_dir, values
         (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS),
         (queries.benchmark_overlaps, statements.BENCHMARK_OVERLAPS),
         (queries.deduplicated_passages, statements.DEDUPLICATED_PASSAGES),
+        (queries.minhash_duplicates, statements.MINHASH_DUPLICATES),
     ],
-    ids=["lines", "groups", "overlaps", "passages"],
+    ids=["lines", "groups", "overlaps", "passages", "minhash"],
 )
 def test_rows_equal_the_statement(spark, query, statement):
     data_dir = sample_dir("sf0.01")
