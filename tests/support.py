@@ -8,6 +8,7 @@ import os
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import duckdb
@@ -92,17 +93,50 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 
 @contextmanager
-def no_jobs(spark: SparkSession):
-    """Fail if the block makes Spark run anything."""
-    group = uuid4().hex
+def _job_group(spark: SparkSession, group: str):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
     try:
         yield
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@contextmanager
+def no_jobs(spark: SparkSession):
+    """Fail if the block makes Spark run anything."""
+    group = uuid4().hex
+    with _job_group(spark, group):
+        yield
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
 
 
+def largest_task(rows: DataFrame) -> int:
+    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return max(size["count"] for size in sizes.collect())
+
+
+@contextmanager
+def metered(spark: SparkSession):
+    """After the block, tells the ``rows_read`` from files and the ``rows_shuffled`` within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def marker() -> int:
+        """The number of a stage that runs now."""
+        group = uuid4().hex
+        with _job_group(spark, group):
+            spark.range(0, 1, 1, 1).collect()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    work, first = SimpleNamespace(), marker() + 1
+    yield work
+    numbers = range(first, marker())
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def lose_data(table: Table, folder: Path) -> None:
     """Leave a table listing data that is gone."""
     folder.mkdir()
