@@ -5,8 +5,8 @@ estimated from the best bin of a trusted-or-web classifier (Garg et al., 2021).
 documents is then the risk on web text less that share of the risk on trusted text, and is kept
 from turning negative while it is minimised (Kiryo et al., 2017).
 
-All web text takes part: it is dealt into shards by hash, each is fitted against the trusted rows in
-a task of its own, and the weights are averaged (Mann et al., 2009).
+There is one risk over all web text. At each Newton step, tasks sum its value, slope and curvature
+over their rows, and the driver clamps the total. The result doesn't depend on the partitions.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import cycle
 from statistics import fmean
 
 import numpy as np
@@ -23,29 +21,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.columns import aggregate, extend
-from courtledger.llm.arrays import as_lists, per_text
+from courtledger.llm.arrays import as_lists, per_text, sum_over
 from courtledger.llm.frames import settle
 from courtledger.llm.text_features import FEATURES, FORM, features_of
 
 SAMPLE_SIZE = 20_000
-SHARD_ROWS = 10_000
+RIDGE = 1e-3
 
 _TRUSTED_RANGE = (0.02, 0.98)
 _WEB_RANGE = (0.1, 0.9)
 _NARROWEST_RANGE = 0.05
 # Shares of words are small, so the ridge penalty would silence them if they were not scaled up.
 _WORD_SCALE = 3.0
-_STEPS = 400
-_BATCH_ROWS = 2048
-_STEP_SIZE = 0.1
-_RIDGE = 0.1
 _BINS = np.linspace(0, 0.9, 46)
-
-# Of a risk, at some weights, on a batch of trusted rows and a batch of web rows.
-Gradient = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-# From trusted rows and web rows to weights.
-Fit = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# The ranker's penalty fades with the number of trusted rows.
+_RANKER_RIDGE = 0.1
+_SMALLEST_GAIN = 1e-9
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -92,64 +83,89 @@ class QualityModel:
         return per_text(work, "double", text)
 
 
-def _descend(gradient: Gradient, trusted: np.ndarray, web: np.ndarray) -> np.ndarray:
-    """Mini-batch Adam with a shrinking step, and a ridge penalty that fades with more rows."""
-    weights, mean, spread = np.zeros((3, trusted.shape[1]))
-    batches = (np.array_split(rows, len(rows) // _BATCH_ROWS or 1) for rows in (trusted, web))
-    for step, some_trusted, some_web in zip(range(1, _STEPS + 1), *map(cycle, batches)):
-        slope = gradient(weights, some_trusted, some_web) + _RIDGE / len(trusted) * weights
-        mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-        weights -= _STEP_SIZE * (1 - step / _STEPS) * direction
-    return weights
+def _expansion(value: float, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """A function of the weights to second order, as one triangle, so that functions can be added."""
+    return np.triu(np.block([[value, slope], [slope[:, None], curvature]]))
 
 
-def _logistic_risk(inputs: np.ndarray, weights: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-    """The mean loss of taking the rows for good (1) or bad (-1), and its gradient."""
+def _losses(inputs: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
+    """The expansion of the total logistic loss of taking the rows for good (1) or bad (-1)."""
     margins = label * (inputs @ weights)
-    return np.logaddexp(0, -margins).mean(), -label * _sigmoid(-margins) @ inputs / len(inputs)
+    wrong = _sigmoid(-margins)
+    scaled = inputs * np.sqrt(wrong * (1 - wrong))[:, None]
+    return _expansion(np.logaddexp(0, -margins).sum(), -label * wrong @ inputs, scaled.T @ scaled)
 
 
-def _tell_apart(trusted: np.ndarray, web: np.ndarray) -> np.ndarray:
-    def gradient(weights: np.ndarray, trusted: np.ndarray, web: np.ndarray) -> np.ndarray:
-        return _logistic_risk(trusted, weights, 1)[1] + _logistic_risk(web, weights, -1)[1]
+def _risk_on_web(model: QualityModel, web: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """From weights to the expansion of the mean loss of taking all web text for bad."""
+    count = web.count()
 
-    return _descend(gradient, trusted, web)
+    def risk(weights: np.ndarray) -> np.ndarray:
+        def terms(batch: pa.RecordBatch) -> np.ndarray:
+            return _losses(model.inputs(_matrix(batch["features"])), weights, -1)
 
+        return sum_over(web, terms, (len(weights) + 1,) * 2) / count
 
-def minimise_risk(trusted: np.ndarray, web: np.ndarray, prior: float) -> np.ndarray:
-    """The weights with the least non-negative positive-unlabelled risk."""
+    return risk
 
-    def gradient(weights: np.ndarray, trusted: np.ndarray, web: np.ndarray) -> np.ndarray:
-        web_risk, web_slope = _logistic_risk(web, weights, -1)
-        good_risk, good_slope = _logistic_risk(trusted, weights, -1)
-        bad_slope = web_slope - prior * good_slope
-        if web_risk < prior * good_risk:
-            # A negative risk can only be overfitting, so step back until it is gone.
-            return -bad_slope
-        return prior * _logistic_risk(trusted, weights, 1)[1] + bad_slope
 
-    return _descend(gradient, trusted, web)
+def _minimise_larger(
+    risks: Callable[[np.ndarray], list[np.ndarray]], size: int, ridge: float
+) -> np.ndarray:
+    """The weights at which the larger of two convex risks, plus a ridge penalty, is least.
 
+    Each Newton step descends on the mixture of the two that leaves them level, or on the larger
+    alone if it stays larger. The step is halved until it gains.
+    """
 
-def _fit_by_shard(
-    fit: Fit, model: QualityModel, trusted: np.ndarray, web: DataFrame, shard_rows: int
-) -> QualityModel:
-    """The model with the mean of the shards' weights, each shard counting by its rows."""
-    shared = web.sparkSession.sparkContext.broadcast(model.inputs(trusted).astype(np.float32))
+    def penalised(weights: np.ndarray) -> np.ndarray:
+        return np.array(risks(weights)) + ridge * _expansion(weights @ weights / 2, weights, np.eye(size))
+
+    weights, mixture = np.zeros(size), 1.0
+    both = penalised(weights)
+    while True:
+        values, slopes = both[:, 0, 0], both[:, 0, 1:]
+        triangle = (both[0] + mixture * (both[1] - both[0]))[1:, 1:]
+        first, second = -np.linalg.solve(triangle + np.triu(triangle, 1).T, slopes.T).T
+        lead, change = values[1] - values[0], slopes[1] - slopes[0]
+        span = change @ (first - second)
+        mixture = np.clip((lead + change @ first) / span, 0, 1) if span > 0 else 1.0
+        step = first + mixture * (second - first)
+        gain = values.max() - (values + slopes @ step).max()
+        while gain > _SMALLEST_GAIN:
+            both = penalised(weights + step)
+            if both[:, 0, 0].max() < values.max() - gain / 10_000:
+                break
+            step, gain = step / 2, gain / 2
+        weights = weights + step
+        if gain <= _SMALLEST_GAIN:
+            return weights
+
+
+def _tell_apart(model: QualityModel, trusted: np.ndarray, web: DataFrame) -> QualityModel:
+    inputs, on_web = model.inputs(trusted), _risk_on_web(model, web)
+
+    def risks(weights: np.ndarray) -> list[np.ndarray]:
+        return [_losses(inputs, weights, 1) / len(inputs) + on_web(weights)] * 2
+
+    weights = _minimise_larger(risks, inputs.shape[1], _RANKER_RIDGE / len(inputs))
+    return replace(model, weights=weights)
+
+
+def minimise_risk(model: QualityModel, trusted: np.ndarray, web: DataFrame) -> QualityModel:
+    """The model with the least non-negative risk at its prior, given trusted and web ``features``.
+
+    Clamping the risk on bad documents at zero leaves the larger of two functions: the risk on good
+    documents, and the unbiased sum of both. Under the logistic loss each is convex, so there is one
+    minimum.
+    """
+    inputs, on_web = model.inputs(trusted), _risk_on_web(model, web)
 
-    def on_shard(rows: pa.Table) -> pa.Table:
-        inputs = model.inputs(_matrix(rows.sort_by("lot")["features"].combine_chunks()))
-        weights = fit(shared.value.astype(float), inputs)
-        places = np.arange(len(weights))
-        return pa.table({"place": places, "weight": weights, "size": np.full_like(places, len(rows))})
+    def risks(weights: np.ndarray) -> list[np.ndarray]:
+        as_good, as_bad = (model.prior / len(inputs) * _losses(inputs, weights, y) for y in (1, -1))
+        return [as_good, as_good + on_web(weights) - as_bad]
 
-    lot, shards = "xxhash64(features)", math.ceil(web.count() / shard_rows)
-    dealt = extend(web, {"lot": lot, "shard": f"pmod({lot}, {shards})"}).groupBy("shard")
-    fitted = dealt.applyInArrow(on_shard, "place bigint, weight double, size bigint")
-    means = aggregate(fitted, ["place"], {"weight": "sum(weight * size) / sum(size)"}).toArrow()
-    shared.unpersist()
-    return replace(model, weights=means.sort_by("place")["weight"].to_numpy())
+    return replace(model, weights=_minimise_larger(risks, inputs.shape[1], RIDGE))
 
 
 def _web_ranges(web: DataFrame) -> np.ndarray:
@@ -178,9 +194,7 @@ def _estimate_prior(ranker: QualityModel, trusted: np.ndarray, web: DataFrame) -
     return float(np.clip(web_above[best] / trusted_above[best], 0.01, 0.99))
 
 
-def _cross_fitted_prior(
-    model: QualityModel, trusted: np.ndarray, web: DataFrame, shard_rows: int
-) -> float:
+def _cross_fitted_prior(model: QualityModel, trusted: np.ndarray, web: DataFrame) -> float:
     """The mean of two estimates, each on one half of the rows by a ranker fitted on the other.
 
     On rows that its ranker has seen, an estimate would come out low.
@@ -189,7 +203,7 @@ def _cross_fitted_prior(
     if any(rows.isEmpty() for _, rows in halves):
         return model.prior
     return fmean(
-        _estimate_prior(_fit_by_shard(_tell_apart, model, *seen, shard_rows), *unseen)
+        _estimate_prior(_tell_apart(model, *seen), *unseen)
         for seen, unseen in (halves, halves[::-1])
     )
 
@@ -222,14 +236,14 @@ def trusted_sample(docs: DataFrame, ids: DataFrame, sample_size: int = SAMPLE_SI
 
 
 def learn_quality(
-    trusted: DataFrame, web: DataFrame, sample_size: int = SAMPLE_SIZE, shard_rows: int = SHARD_ROWS
+    trusted: DataFrame, web: DataFrame, sample_size: int = SAMPLE_SIZE
 ) -> QualityModel:
     """Learn from the ``text`` of good documents and of unlabelled ones. Copies count once.
 
     At most ``sample_size`` trusted rows are used, drawn by hash, which bounds their broadcast. The
-    ranges, the prior and the weights rest on all of the web text, about ``shard_rows`` rows at a
-    time. With fewer than two trusted texts or no web text there is nothing to learn, and every
-    text with words scores 0.5. Too little web text to halve leaves the prior at 0.5.
+    ranges, the prior and the weights rest on all of the web text. With fewer than two trusted texts
+    or no web text there is nothing to learn, and every text with words scores 0.5. Too little web
+    text to halve leaves the prior at 0.5.
     """
     good, all_web = _sample(_distinct_features(trusted), sample_size), _distinct_features(web)
     if len(good) < 2 or all_web.isEmpty():
@@ -237,12 +251,14 @@ def learn_quality(
 
     ranges = [np.quantile(good[:, : len(FORM)], _TRUSTED_RANGE, axis=0), _web_ranges(all_web)]
     model = QualityModel(*np.stack(ranges, axis=1))
-    prior = _cross_fitted_prior(model, good, all_web, shard_rows)
-    fit = partial(minimise_risk, prior=prior)
-    return _fit_by_shard(fit, replace(model, prior=prior), good, all_web, shard_rows)
+    prior = _cross_fitted_prior(model, good, all_web)
+    return minimise_risk(replace(model, prior=prior), good, all_web)
 
 
 def classify_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Every row, repeated or not, with ``score`` and ``predicted`` in place of any old ones."""
+    """Every row, repeated or not, with ``score`` and ``predicted`` in place of any old ones.
+
+    Texts of any length are scored whole, and no rows give no rows.
+    """
     score = model.score("text")
     return docs.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})

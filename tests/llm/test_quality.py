@@ -8,10 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from courtledger.llm.quality import classify_quality, learn_quality, minimise_risk, trusted_sample
-from courtledger.llm.text_features import FEATURES, features_of
+from courtledger.llm import quality
+from courtledger.llm.quality import (
+    RIDGE,
+    QualityModel,
+    classify_quality,
+    learn_quality,
+    minimise_risk,
+    trusted_sample,
+)
+from courtledger.llm.text_features import FEATURES, FORM, features_of
 from tests.llm.corpus import documents, odd_documents
-from tests.support import values
+from tests.support import frame, values
 
 
 def good_text(dice: Random) -> str:
@@ -57,12 +65,12 @@ def test_vocabulary_alone_can_mark_the_trusted_texts(spark):
     assert classify_quality(unseen, learned).where("predicted = doc_id").count() >= 98
 
 
-def test_shards_of_web_text_agree_however_it_is_partitioned(spark):
+def test_the_model_is_the_same_however_web_text_is_partitioned(spark):
     dice = Random(13)
     rows = [(int(n % 3 > 0), (good_text if n % 3 else bad_text)(dice)) for n in range(2400)]
     trusted = documents(spark, [(1, good_text(dice)) for _ in range(400)])
     web, unseen = documents(spark, rows[:2000]), documents(spark, rows[2000:])
-    one, other = (learn_quality(trusted, web.repartition(n), shard_rows=500) for n in (1, 5))
+    one, other = (learn_quality(trusted, web.repartition(n)) for n in (1, 5))
     assert one.weights == pytest.approx(other.weights)
     assert classify_quality(unseen, one).where("predicted = doc_id").count() >= 392
 
@@ -76,12 +84,56 @@ def test_odd_rows_each_get_a_score(spark, model):
     assert classify_quality(documents(spark, []), model).collect() == []
 
 
-def test_the_risk_on_bad_documents_is_not_driven_below_zero():
-    # With more weights than rows, the plain unbiased risk could fall without end.
-    trusted, web = np.split(np.random.default_rng(1).normal(size=(60, 100)), [20])
-    weights = minimise_risk(trusted, web, prior=0.6)
-    as_bad = [np.logaddexp(0, rows @ weights).mean() for rows in (web, trusted)]
-    assert as_bad[0] - 0.6 * as_bad[1] > -0.05
+def made_up_features(rows: int, shift: float, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).normal(shift, 0.05, (rows, len(FEATURES)))
+
+
+def as_frame(spark, features: np.ndarray):
+    return frame(spark, "features array<double>", [{"features": row} for row in features.tolist()])
+
+
+@pytest.mark.parametrize(("prior", "rows", "clamped"), [(0.6, 20, True), (0.2, 400, False)])
+def test_weights_equal_a_plain_minimiser_on_one_partition_and_on_many(spark, prior, rows, clamped):
+    model = QualityModel(*np.zeros((2, 2, len(FORM))), prior=prior)
+    trusted = made_up_features(rows, 0.01, 1)
+    web = np.vstack([made_up_features(rows, 0.01, 2), made_up_features(rows, -0.01, 3)])
+    good, unlabelled = model.inputs(trusted), model.inputs(web)
+
+    def as_bad(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = inputs @ weights
+        return np.logaddexp(0, margins).mean(), inputs.T @ (1 / (1 + np.exp(-margins))) / len(inputs)
+
+    # Gradient descent with momentum, in which the risk on bad documents counts with a share from 0
+    # to 1. Halving finds the share that keeps this risk at zero, if the full one would not.
+    weights, speed, share = np.zeros(good.shape[1]), 0, 0.5
+    for halving in range(2, 22):
+        for _ in range(600):
+            (on_web, web_slope), (on_good, good_slope) = (as_bad(x, weights) for x in (unlabelled, good))
+            slope = prior * as_bad(-good, weights)[1] + share * (web_slope - prior * good_slope)
+            speed = 0.95 * speed - 0.6 * (slope + RIDGE * weights)
+            weights = weights + speed
+        bad_risk = on_web - prior * on_good
+        share += np.sign(bad_risk) / 2**halving
+    assert abs(bad_risk) < 1e-3 if clamped else bad_risk > 0.01
+
+    for partitions in (1, 7):
+        found = minimise_risk(model, trusted, as_frame(spark, web).repartition(partitions))
+        assert found.weights == pytest.approx(weights, abs=1e-4)
+
+
+def test_the_prior_equals_that_of_a_plain_search_for_the_best_bin(spark):
+    ranker = QualityModel(*np.zeros((2, 2, len(FORM))), weights=0.01)
+    trusted = made_up_features(300, 0.01, 4)
+    web = np.vstack([made_up_features(600, 0.01, 5), made_up_features(400, -0.01, 6)])
+    scores, web_scores = sorted(ranker.scores(trusted)), ranker.scores(web)
+    noise = np.sqrt(np.log(40) / 600) + np.sqrt(np.log(40) / 2000)
+    shares = [
+        (np.mean(web_scores >= scores[place]), 1 - place / 300)
+        for place in (percent * 299 // 100 for percent in range(0, 91, 2))
+    ]
+    above, trusted_above = min(shares, key=lambda pair: (pair[0] + noise) / pair[1])
+    found = quality._estimate_prior(ranker, trusted, as_frame(spark, web))
+    assert found == pytest.approx(above / trusted_above) and abs(found - 0.6) < 0.06
 
 
 def test_features_by_hand():
