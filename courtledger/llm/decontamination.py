@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from courtledger.functions.columns import aggregate, extend, named
 from courtledger.llm.frames import ROW_KEY, settle
-from courtledger.llm.phrase_index import PhraseIndex, hint_for, terms_of
+from courtledger.llm.phrase_index import PhraseIndex, hinted, terms_of
 from courtledger.operators.skew import lookup
 
 
@@ -45,8 +45,8 @@ def contamination(
     ``contaminated``. With ``slop``, windows also match with their words a little out of place.
 
     Each row is judged by its own text, whether its id is repeated or null. A null text has no
-    words. An item without an id hits words but isn't listed. Other columns are ignored, and an
-    empty benchmark contaminates nothing.
+    words, and a very long one is searched whole. An item without an id hits words but isn't listed.
+    Other columns are ignored, an empty benchmark contaminates nothing, and no rows give no rows.
     """
     windows = _windows(benchmark, window)
     index, matches = _search(docs, windows, slop)
@@ -78,4 +78,4 @@ def drop_contaminated(
     _, matches = _search(docs, _windows(benchmark, window), slop)
     found = settle(matches.select(*ROW_KEY).distinct())
     rows = docs.selectExpr("struct(*) AS row", *named(ROW_KEY))
-    return rows.join(hint_for(found)(found), list(ROW_KEY), "left_anti").select("row.*")
+    return rows.join(hinted(found), list(ROW_KEY), "left_anti").select("row.*")

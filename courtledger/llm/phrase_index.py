@@ -1,11 +1,12 @@
 """A positional inverted index with phrase and proximity search, in Spark SQL alone.
 
 Words are runs of ASCII letters and digits and of any non-ASCII characters, with A-Z lower-cased.
+Terms are counted before they are indexed, so that their postings can be stored by band of
+frequency. A search begins in the rare bands, and reads the frequent ones only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate, extend
 from courtledger.llm.frames import ROW_KEY, keyed_texts, settle
+from courtledger.operators.skew import lookup, rows_per_task
+from courtledger.session import settings
+from courtledger.sources.scratch import scratch_path
 
 # Session setting: a side of a join is broadcast if it has at most this many bytes.
 BROADCAST_BYTES = "spark.courtledger.phraseBroadcastBytes"
@@ -21,6 +25,11 @@ _DEFAULT_BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 100
 
 _SEPARATORS = r"[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
+# Band 0 holds the documents' ends. Each later band holds terms eight times as frequent as the last.
+_BAND = "IF(term = '', 0, 1 + CAST(log(8, frequency) AS INT))"
+# With a file open for every band, the postings need not be sorted to be written.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 24}
+_POSTINGS = "term string, doc_id bigint, text_key bigint, position int, band int"
 _CANDIDATE = [*ROW_KEY, "phrase_id", "length", "start"]
 
 
@@ -39,26 +48,45 @@ def terms_of(text: str) -> str:
     return f"transform({_raw_words(text)}, word -> {_term('word')})"
 
 
-def hint_for(rows: DataFrame, width: str = "0") -> Callable[[DataFrame], DataFrame]:
-    """The broadcast hint if the rows, with ``width`` bytes of text each, are within the limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    size = rows.selectExpr(f"sum({width} + {_ROW_BYTES}L)").first()[0] or 0
-    return F.broadcast if size <= limit else lambda side: side
+def hinted(side: DataFrame) -> DataFrame:
+    """One side of a join, to be broadcast if its measured size is within the limit."""
+    limit = int(side.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    width = "octet_length(term)" if "term" in side.columns else "0"
+    size = side.selectExpr(f"sum({width} + {_ROW_BYTES}L)").first()[0] or 0
+    return F.broadcast(side) if size <= limit else side
 
 
-def _intersect(
-    candidates: DataFrame,
-    postings: DataFrame,
-    steps: DataFrame,
-    slop: int,
-    hint: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _join_on_term(postings: DataFrame, side: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Postings with the rows of their term. Unless those are broadcast, long lists are salted.
+
+    Fewer terms than there are shuffle partitions can each exceed a partition's share of the
+    postings, which bounds the broadcast of their numbers of slices.
+    """
+    if (small := hinted(side)) is not side:
+        return postings.join(small, "term")
+    spark = postings.sparkSession
+    total = vocabulary.selectExpr("nvl(sum(frequency), 0)").first()[0]
+    share = max(rows_per_task(spark), total // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot = vocabulary.where(f"frequency > {share}").selectExpr(
+        "xxhash64(term) AS term_key", f"ceil(frequency / {share}) AS slices"
+    )
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        keyed = extend(rows, {"term_key": "xxhash64(term)"})
+        sliced = extend(keyed.join(F.broadcast(hot), "term_key", "left"), {"salt": salt})
+        return sliced.drop("term_key", "slices")
+
+    dealt = salted(postings, "pmod(xxhash64(text_key, position), nvl(slices, 1))")
+    copied = salted(side, "explode(sequence(0, nvl(slices, 1) - 1))")
+    return dealt.join(copied, ["term", "salt"]).drop("salt")
+
+
+def _intersect(candidates: DataFrame, lists: DataFrame, steps: DataFrame, slop: int) -> DataFrame:
     """The candidates for which all ``needed`` steps find their term at its offset."""
     wanted = extend(
-        candidates.join(hint(steps.drop("length")), "phrase_id"),
+        lookup(candidates, hinted(steps.drop("length")), ["phrase_id"], "inner"),
         {"position": f"explode(sequence(start + offset - {slop:d}, start + offset + {slop:d}))"},
     )
-    lists = postings.join(hint(steps.select("term").distinct()), "term", "left_semi")
     found = wanted.join(lists, [*ROW_KEY, "position", "term"], "left_semi")
     counted = aggregate(found, [*_CANDIDATE, "needed"], {"found": "size(collect_set(offset))"})
     return counted.where("found = needed").select(*_CANDIDATE)
@@ -66,12 +94,14 @@ def _intersect(
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Stored postings: ``term``, ``position`` from 0, ``doc_id`` and the row key.
+    """Stored postings, and the ``vocabulary`` of their terms with ``frequency`` and ``band``.
 
-    Each row also has a posting of the empty term just past its last word, which gives its length.
+    A posting has its ``term``, ``band``, ``position`` from 0, ``doc_id`` and the row key. Each row
+    also has a posting of the empty term just past its last word, which gives its length.
     """
 
     postings: DataFrame
+    vocabulary: DataFrame
 
     @classmethod
     def build(
@@ -81,40 +111,60 @@ class PhraseIndex:
 
         With ``terms``, only their lists are stored, and only phrases of them can be found.
         """
+        spark = docs.sparkSession
+        path = path or scratch_path(spark, "index")
         words = keyed_texts(docs).selectExpr(
             "doc_id",
             "text_key",
             f"posexplode(array_append({_raw_words('text')}, '')) AS (position, word)",
         )
-        postings = words.selectExpr(f"{_term('word')} AS term", "doc_id", "text_key", "position")
+        words = words.selectExpr(f"{_term('word')} AS term", "doc_id", "text_key", "position")
+        counts = aggregate(words, ["term"], {"frequency": "count(1)"})
         if terms is not None:
-            end = docs.sparkSession.sql("SELECT '' AS term")
-            terms = settle(terms.select("term").union(end).distinct())
-            postings = postings.join(hint_for(terms, "octet_length(term)")(terms), "term")
-        return cls._of(settle(postings, path))
+            terms = settle(terms.select("term").union(spark.sql("SELECT ''")).distinct())
+            counts = counts.join(hinted(terms), "term", "left_semi")
+        vocabulary = settle(extend(counts, {"band": _BAND}), f"{path}/vocabulary")
+        postings = _join_on_term(words, vocabulary.select("term", "band"), vocabulary)
+        with settings(spark, _UNSORTED_WRITE):
+            postings.write.parquet(f"{path}/postings", partitionBy="band")
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PhraseIndex:
         """The index that was built at a path."""
-        return cls._of(spark.read.parquet(path))
-
-    @classmethod
-    def _of(cls, stored: DataFrame) -> PhraseIndex:
-        return cls(extend(stored, {"id_key": ROW_KEY["id_key"]}))
+        postings = spark.read.schema(_POSTINGS).parquet(f"{path}/postings")
+        vocabulary = spark.read.parquet(f"{path}/vocabulary")
+        return cls(extend(postings, {"id_key": ROW_KEY["id_key"]}), vocabulary)
 
     def documents(self) -> DataFrame:
         """Each indexed row's ``doc_id``, row key and ``n_words``."""
-        ends = self.postings.where("term = ''")
+        ends = self.postings.where("band = 0")
         return ends.selectExpr("doc_id", *ROW_KEY, "CAST(position AS BIGINT) AS n_words")
 
+    def lists(self, terms: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """The postings of some vocabulary entries, or only those with the row keys of ``rows``."""
+        terms = terms.where("band IS NOT NULL")
+        bands = terms.selectExpr("collect_set(band)").first()[0]
+        postings = self.postings.where(F.col("band").isin(bands)).drop("band")
+        if rows is not None:
+            postings = postings.join(hinted(rows), list(ROW_KEY), "left_semi")
+        return _join_on_term(postings, terms.select("term").distinct(), self.vocabulary)
+
     def _steps(self, phrases: DataFrame) -> DataFrame:
-        """Each phrase's terms with their ``offset`` in it and their ``rank``, 0 for the rarest."""
-        frequencies = aggregate(self.postings, ["term"], {"frequency": "count(1)"})
+        """Each phrase's terms with their ``offset`` in it and their ``rank``, 0 for the rarest.
+
+        A phrase with a term that the index lacks can't occur, and has no steps.
+        """
         terms = phrases.selectExpr(
             "phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
         )
-        rank = "row_number() OVER (PARTITION BY phrase_id ORDER BY frequency, offset) - 1"
-        return extend(terms.join(frequencies, "term", "left"), {"rank": rank}).drop("frequency")
+        entries = settle(self.vocabulary.join(terms.select("term").distinct(), "term"))
+        in_phrase = {
+            "rank": "row_number() OVER (PARTITION BY phrase_id ORDER BY frequency, offset) - 1",
+            "known": "count(1) OVER (PARTITION BY phrase_id)",
+        }
+        ranked = extend(lookup(terms, hinted(entries), ["term"], "inner"), in_phrase)
+        return ranked.where("known = length").drop("frequency", "known")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of the phrases (distinct ``phrase_id``, array of ``terms``).
@@ -125,16 +175,15 @@ class PhraseIndex:
         words from where the rarest term puts it.
         """
         steps = settle(self._steps(phrases))
-        hint = hint_for(steps, "octet_length(term)")
-        rarest = self.postings.join(hint(steps.where("rank = 0")), "term")
+        rare = settle(self.lists(steps.where("rank <= 1")))
+        rarest = _join_on_term(rare, steps.where("rank = 0"), self.vocabulary)
         candidates = extend(rarest, {"start": "position - offset"}).select(*_CANDIDATE)
 
         # A phrase with too few terms repeats its last one.
         second = extend(steps.where("rank = least(1, length - 1)"), {"needed": "1"})
-        candidates = settle(_intersect(candidates, self.postings, second, slop, hint))
+        candidates = settle(_intersect(candidates, rare, second, slop))
 
-        left = settle(candidates.select(*ROW_KEY).distinct())
-        postings = self.postings.join(hint_for(left)(left), list(ROW_KEY), "left_semi")
         others = steps.where("rank >= least(2, length - 1)")
         others = extend(others, {"needed": "greatest(1, length - 2)"})
-        return _intersect(candidates, postings, others, slop, hint)
+        lists = self.lists(others, settle(candidates.select(*ROW_KEY).distinct()))
+        return _intersect(candidates, lists, others, slop)

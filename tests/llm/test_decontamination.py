@@ -9,9 +9,10 @@ import pytest
 
 from courtledger.llm.decontamination import contamination, drop_contaminated
 from courtledger.llm.phrase_index import BROADCAST_BYTES, PhraseIndex
+from courtledger.operators.skew import ROWS_PER_TASK
 from courtledger.session import settings
 from tests.llm.corpus import ascii_lower, documents, in_order, odd_documents, prose
-from tests.support import values
+from tests.support import largest_task, metered, values
 
 COLUMNS = ("doc_id", "n_words", "hit_words", "items")
 
@@ -64,6 +65,32 @@ def test_a_stored_index_finds_phrases_exactly_and_nearly(spark, tmp_path):
         assert values(found.where("contaminated"), "doc_id") == expected
 
 
+def test_a_word_that_is_a_third_of_all_is_joined_by_many_tasks(spark):
+    dice = Random(2)
+    rows = [(n, " ".join(f"the {prose(dice, 2, 500)}" for _ in range(50))) for n in range(200)]
+    shuffled = {
+        BROADCAST_BYTES: 0,
+        ROWS_PER_TASK: 100,
+        "spark.sql.shuffle.partitions": 60,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    index = PhraseIndex.build(documents(spark, rows))
+    with settings(spark, shuffled):
+        postings = index.lists(index.vocabulary.where("term != ''"))
+        assert postings.count() == 30_000 and largest_task(postings) < 3000
+
+
+def test_the_end_of_a_very_long_text_is_found_in_one_reading_of_the_frequent_lists(spark):
+    dice = Random(3)
+    leak = f"rare {prose(dice, 8, vocabulary=20)} rarer"
+    index = PhraseIndex.build(documents(spark, [(1, f"{prose(dice, 200_000, 20)} {leak}")]))
+    with metered(spark) as work:
+        found = values(contamination(index, benchmark(spark, [(7, leak)])), *COLUMNS)
+    assert found == [(1, 200_010, list(range(200_000, 200_010)), ["7"])]
+    assert work.rows_read < 1.1 * 200_010
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, [(1, "a leak"), (1, "clean"), (None, "LEAK!"), (None, "b"), (2, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(1, "leak")]))
