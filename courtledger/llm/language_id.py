@@ -1,10 +1,13 @@
 """Language identification: the language whose PPM context tree codes a text in the fewest bits.
 
 Texts are read as lower-case words of letters, so that digits, markup and shouting don't decide.
+The likeliest language may still be a poor one. A text is *familiar* only if it takes fewer bits per
+byte than lie halfway between that language's own texts and bytes that are not modelled at all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +41,11 @@ _LETTERS_ONLY = np.array(
 # A text's chance to be drawn is this many times what would just fill its language's share.
 _OVERSAMPLING = 4
 _FEWEST_DRAWS = 200
+_BITS_PER_DIGIT = math.log2(10)
+_UNMODELLED_BITS = 8
+# One unusual letter should not make a very short text unfamiliar.
+_SPARE_BITS = 16
+_PREDICTION = "struct<lang: string, score: double, familiar: boolean>"
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,38 +56,44 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """One frozen tree per language, in the order of the languages' names."""
+    """Each language's frozen tree and its ``usual_bits`` per byte, in the order of their names."""
 
     languages: tuple[str, ...]
     trees: tuple[FrozenTree, ...]
+    usual_bits: tuple[float, ...]
     order: int
 
-    def log_probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each whole text (column) in each language (row)."""
+    def _coded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         grams, counts = _grams(texts, self.order)
         codes, distinct = pd.factorize(grams, sort=True)
         starts = offsets_of(counts)[:-1]
         by_gram = (tree.walk(distinct)[codes] for tree in self.trees)
-        return np.array([np.add.reduceat(logs, starts) for logs in by_gram])
+        return np.array([np.add.reduceat(logs, starts) for logs in by_gram]), counts
+
+    def log_probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The log10 probability of each whole text (column) in each language (row)."""
+        return self._coded(texts)[0]
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
-        best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        best, scores, familiar = (np.zeros(len(texts), kind) for kind in (np.int64, float, bool))
         if self.trees and len(texts):
             known = pc.match_substring_regex(texts, _LETTER).to_numpy(False)
-            logs = self.log_probabilities(texts)
+            logs, sizes = self._coded(texts)
             best = known * (logs.argmax(axis=0) + 1)
             scores = known / (10 ** (logs - logs.max(axis=0))).sum(axis=0)
+            limits = (np.array(self.usual_bits)[best - 1] + _UNMODELLED_BITS) / 2
+            familiar = known & (-logs.max(axis=0) * _BITS_PER_DIGIT <= limits * sizes + _SPARE_BITS)
         names = pa.array([UNDETERMINED, *self.languages]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
+        return pa.StructArray.from_arrays([names, scores, familiar], ["lang", "score", "familiar"])
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the likeliest ``lang`` and its ``score``: its chance among those learned.
+        """A struct of the likeliest ``lang``, its ``score``, and whether the text is ``familiar``.
 
-        A tie goes to the first name. A text that is null or has no letter gets ``und`` and 0, as
-        does every text if no language was learned.
+        The score is the language's chance among those learned, and a tie goes to the first name. A
+        text that is null or has no letter gets ``und``, 0 and false, as does every text if no
+        language was learned.
         """
-        valid = F.make_valid_utf8(text)
-        return per_text(self._predict, "struct<lang: string, score: double>", valid)
+        return per_text(self._predict, _PREDICTION, F.make_valid_utf8(text))
 
 
 def _training_sample(docs: DataFrame, sample_bytes: int) -> DataFrame:
@@ -125,16 +139,22 @@ def learn_languages(
     sample = _training_sample(docs, sample_bytes)
     counts = sample.mapInArrow(count, "key bigint, count bigint, lang string")
     forest = ContextTree.grow(counts, order, by=["lang"])
-    edges = forest.edges.select("lang", "gram", "log_probability").toArrow()
+    edges = forest.edges.select("lang", "gram", "depth", "count", "log_probability").toArrow()
     nodes = forest.nodes.toArrow()
     languages = sorted(nodes["lang"].unique().to_pylist())
     own = [pc.field("lang") == language for language in languages]
     trees = (FrozenTree(edges.filter(rows), nodes.filter(rows), order) for rows in own)
-    return LanguageIdentifier(tuple(languages), tuple(trees), order)
+    deepest = (edges.filter(rows & (pc.field("depth") == order)) for rows in own)
+    digits = (-np.average(seen["log_probability"], weights=seen["count"]) for seen in deepest)
+    usual_bits = tuple(float(mean) * _BITS_PER_DIGIT for mean in digits)
+    return LanguageIdentifier(tuple(languages), tuple(trees), usual_bits, order)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Every row, repeated or not, with ``lang_pred`` and ``score`` in place of any old ones."""
+    """Every row, repeated or not, with ``lang_pred`` and ``score`` in place of any old ones.
+
+    Texts of any length are coded whole, and no rows give no rows.
+    """
     prediction = identifier.predict("text")
     return docs.withColumns({"lang_pred": prediction["lang"], "score": prediction["score"]})
 
@@ -142,10 +162,12 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 def keep_identified(
     docs: DataFrame, identifier: LanguageIdentifier, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose language has a chance above ``min_score``.
+    """The rows, unchanged, that are familiar in a language with a chance above ``min_score``.
 
-    Texts without a letter always go. If no language was learned, nothing else is rejected.
+    So random letters, encoded data and unlearned scripts go, as do texts without a letter. If no
+    language was learned, only those last are rejected.
     """
     if not identifier.languages:
         return docs.where(F.col("text").rlike(_LETTER))
-    return docs.where(identifier.predict("text")["score"] > min_score)
+    prediction = identifier.predict("text")
+    return docs.where(prediction["familiar"] & (prediction["score"] > min_score))

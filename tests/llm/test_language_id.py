@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import re
+from base64 import b64encode
+from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -8,7 +11,7 @@ import pytest
 from courtledger.llm.language_id import identify_languages, keep_identified, learn_languages
 from tests.llm.corpus import documents, odd_documents
 from tests.llm.plain_ppm import PlainPPM
-from tests.support import frame, values
+from tests.support import frame, sample_dir, values
 
 TRAINING = {
     "de": ["Der Hund läuft über die Straße.", "Die Katze schläft, und der Hund auch!"],
@@ -48,7 +51,23 @@ def test_odd_rows_each_get_a_prediction(spark, identifier):
     assert [doc_id for doc_id, lang, _ in found if lang == "und"] == [None, 3, 9001, 9002, 9003]
     assert all(score == 0 if lang == "und" else 0.5 <= score <= 1 for _, lang, score in found)
     kept = keep_identified(docs, identifier)
-    assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 5)
+    assert kept.columns == docs.columns
+    assert values(kept.where("doc_id BETWEEN 0 AND 9999 OR doc_id IS NULL"), "doc_id") == [(1,), (2,)]
+
+
+def test_junk_and_unlearned_scripts_are_rejected_and_clean_documents_stay(spark):
+    dice, junk = Random(6), []
+    # Made up: random letters, encoded bytes and random Hangul syllables.
+    for size in range(20, 420, 4):
+        junk.append("".join(dice.choices(f"{ascii_lowercase}    ", k=size)))
+        junk.append(b64encode(dice.randbytes(size)).decode())
+        junk.append("".join(chr(0xAC00 + dice.randrange(11_172)) for _ in range(size)))
+    sample = spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet")
+    mislabelled = labelled(spark, [("en", text) for text in junk[:15] if text.isascii()])
+    learned = learn_languages(sample.where("doc_id % 2 = 0").select("lang", "text").union(mislabelled))
+    assert keep_identified(documents(spark, enumerate(junk[15:])), learned).count() == 0
+    unseen = sample.where("doc_id % 2 = 1")
+    assert keep_identified(unseen, learned).count() >= 0.995 * unseen.count()
 
 
 def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
