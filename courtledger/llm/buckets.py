@@ -219,7 +219,7 @@ class TokenSets:
         )
         # Where the classes that were matched suffice by themselves, all link to the leader.
         group = "IF(reach = matched, IF(doc_id = leader.doc_id, 0, 1), own_group)"
-        members = settle(extend(self.reaching(postings), {"group": group}).drop("leader"))
+        members = settle(extend(self.reaching(settle(postings)), {"group": group}).drop("leader"))
         needed = f"(size + smallest) * {share} / {share + whole}"
         return settle(open_buckets(members, f"1 + (reach - {needed}) * classes_per_token"))
 
