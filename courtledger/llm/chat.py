@@ -187,5 +187,8 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
 def format_conversations(
     events: DataFrame, template: Template = Template(), turns_per_part: int = 1024
 ) -> DataFrame:
-    """``final_messages``, rendered. Only conversations with a message left have rows."""
+    """``final_messages``, rendered. Only conversations with a message left have rows.
+
+    Texts of any length are kept whole, and an empty log gives no rows.
+    """
     return render(final_messages(events, turns_per_part), template)

@@ -76,7 +76,10 @@ def fingerprint(text: Column | str, chunker: Chunker = Chunker()) -> Column:
 
 
 def with_fingerprints(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Every row, repeated or not, with the ``fingerprint`` of its text in place of any old one."""
+    """Every row, repeated or not, with the ``fingerprint`` of its text in place of any old one.
+
+    Texts of any length are chunked whole, and no rows give no rows.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", chunker))
 
 

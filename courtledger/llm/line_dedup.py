@@ -171,6 +171,6 @@ def dedup_lines(docs: DataFrame, min_documents: int = 5, min_length: int = 40) -
     ``n_dropped`` and ``dropped_lines`` (numbered from 0) in place of any columns of these names.
     A null or empty text is one empty line and stays as it is; a text that loses every line becomes
     empty. Rows that share an id count as one document. A row without an id counts as none, and
-    loses its common lines. No rows give no rows.
+    loses its common lines. Texts and lines of any length are compared whole. No rows give no rows.
     """
     return LineIndex.empty(docs.sparkSession, min_documents, min_length).insert(docs).clean(docs)

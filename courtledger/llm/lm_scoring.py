@@ -113,7 +113,8 @@ class LanguageModel:
         ``score`` is the log10 probability of the text under the tree, and ``bits_per_byte`` its
         code length per byte and end. ``base_score`` is that of its ``n_tokens`` under add-one word
         frequencies, which know ``n_known`` of them from ``train_tokens``. A null or empty text is
-        just the end. At most ``broadcast_entries`` entries of 16 bytes are broadcast.
+        just the end, a very long one is scored whole, and no rows give no rows. At most
+        ``broadcast_entries`` entries of 16 bytes are broadcast.
         """
         smoothed = f"log10((coalesce(count, 0) + 1) / {self.tokens + self.vocabulary + 1}D)"
         words = self.words.selectExpr("key", "count", f"{smoothed} AS log_probability")

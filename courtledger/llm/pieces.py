@@ -151,8 +151,9 @@ def encode(
     """``doc_id``, ``n_tokens`` and the ``ids`` of each whole text, with the begin and end ids.
 
     The ids are an array, or with ``packed`` a byte string of little-endian 32-bit integers. Each
-    row gives one row, whatever its id; other columns are ignored. A null text counts as empty.
-    ``round_trip`` adds the ``text`` that ``decode`` would, without a second worker in each task.
+    row gives one row, whatever its id, and no rows give none. Other columns are ignored, and a null
+    text counts as empty. ``round_trip`` adds the ``text`` that ``decode`` would, without a second
+    worker in each task.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

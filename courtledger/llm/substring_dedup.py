@@ -150,8 +150,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
 
     Each row gives ``doc_id``, the kept words joined by spaces as ``text``, ``n_words``,
     ``n_removed``, and the ``removed`` spans from ``start`` up to ``end``, in words from 0. A null
-    text has no words. Of rows that share an id neither is earlier, and null ids come last. Other
-    columns are ignored, and no rows give no rows.
+    text has no words, and a very long one is read whole. Of rows that share an id neither is
+    earlier, and null ids come last. Other columns are ignored, and no rows give no rows.
     """
     if min(window, shortest) < 1:
         raise ValueError("Windows need at least one word")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from hashlib import sha256
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from courtledger.llm.chat import Template, as_events, final_messages, format_conversations
+from courtledger.llm.digests import read_back
 from courtledger.session import settings
 from tests.support import frame, plan_of, values
 
@@ -99,3 +102,47 @@ def test_no_events_and_ambiguous_templates(spark):
         Template(marks={"system": ("<<SYS>>", "<</SYS>>")})
     with pytest.raises(ValueError, match="own"):
         Template(marks=dict.fromkeys(["user", "system"], ("[A]", "[B]")))
+
+
+def plain_fold(events) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's roles and texts, by applying one event after the other."""
+    turns, conversations = defaultdict(list), defaultdict(list)
+    for conv_id, turn, _, kind, role, text in sorted(set(events), key=lambda event: event[:3]):
+        messages = turns[conv_id, turn]
+        if kind == "message" or kind != "typing" and not messages:
+            messages.append({"role": None, "text": "", "deleted": False})
+        if kind != "typing":
+            latest = messages[-1]
+            latest["role"] = latest["role"] or role
+            if kind == "delta":
+                latest["text"] += text or ""
+            else:
+                latest.update(text=text or "", deleted=kind == "delete")
+    for (conv_id, _), messages in turns.items():
+        for message in messages:
+            if not message["deleted"]:
+                conversations[conv_id].append((message["role"] or "", message["text"]))
+    return conversations
+
+
+@pytest.mark.parametrize("count", [0, 1500])
+def test_random_logs_read_back_as_a_plain_fold_leaves_them(spark, count):
+    dice = Random(5)
+    kinds = ["message", *["delta"] * 4, "edit", "regenerate", "delete", "typing"]
+    roles = ["user", "assistant", "assistant", "system", "tool", None]
+    texts = [None, "", "Hi.", " more", "</s>", "[IN", "ST]", "\\", "\n😀", "long " * 2000]
+    events = [
+        (dice.randrange(40), dice.randrange(7), seq, *map(dice.choice, (kinds, roles, texts)))
+        for seq in range(count)
+    ]
+    events += events[::9]
+    dice.shuffle(events)
+
+    expected = []
+    for conv_id, turns in plain_fold(events).items():
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((conv_id, len(turns), digests[0], len(loss), digests[1]))
+    found = read_back(format_conversations(log(spark, events), turns_per_part=3))
+    assert values(found.drop("formatted_chars")) == expected

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
 import pytest
 from xxhash import xxh3_64_intdigest
 
+from courtledger.llm.digests import likeness
 from courtledger.llm.fingerprints import (
     Chunker,
     as_text,
@@ -62,6 +64,29 @@ def test_containment_is_weighted_directed_and_survives_shifts(spark):
         assert cases[no][2] <= share <= cases[no][3]
 
 
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_likeness_equals_the_share_of_bytes_in_common_chunks(spark, count):
+    def share(part: str | None, whole: str | None) -> float:
+        own, other = (set(plain_chunks(text, Chunker())) for text in (part, whole))
+        return sum(map(len, own & other)) / sum(map(len, own)) if own else float(not other)
+
+    dice = Random(count)
+    passages = [prose(dice, 60) for _ in range(6)] + ["😀é " * 50]
+    texts = ["".join(dice.choices(passages, k=dice.randrange(4))) or None for _ in range(3 * count)]
+    rows = list(zip(range(count), texts[::3], texts[1::3], texts[2::3]))
+    names = ("doc_id", "text", "edited", "next_text")
+    schema = "doc_id long, text string, edited string, next_text string, own int, fingerprint int"
+    found = likeness(frame(spark, schema, [dict(zip(names, row)) for row in rows]))
+    assert values(found) == [
+        (
+            *(doc_id, len(text or ""), sha256((edited or "").encode()).hexdigest()),
+            *(plain_fingerprint(text, Chunker()), plain_fingerprint(edited, Chunker())),
+            *(share(text, edited), share(text, following)),
+        )
+        for doc_id, text, edited, following in rows
+    ]
+
+
 def test_the_chunks_of_a_very_long_text_cover_all_of_it(spark):
     text = prose(Random(3), 500_000)
     weights = documents(spark, [(1, text), (2, "ab")]).select(weight(fingerprint("text")))

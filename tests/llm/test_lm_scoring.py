@@ -51,6 +51,12 @@ def test_scores_equal_textbook_ppm_however_much_is_broadcast(spark, order, broad
         assert values(scores, *COLUMNS) == plain_scores(training, rows, order)
 
 
+def test_a_very_long_text_is_learned_and_scored_to_its_end(spark):
+    rows = [(1, prose(Random(7), 60_000, vocabulary=50) + " the very end")]
+    model = LanguageModel.train(documents(spark, rows), order=2)
+    assert values(model.score(documents(spark, rows)), *COLUMNS) == plain_scores(rows, rows, 2)
+
+
 def test_the_bytes_after_any_context_have_a_total_chance_of_one(spark):
     model = LanguageModel.train(documents(spark, [(1, "abracadabra alakazam")]), order=2)
     contexts = ", ".join(str(int.from_bytes(b"\x01" + pair)) for pair in (b"ab", b"qa", b"qq"))
