@@ -19,14 +19,20 @@ from courtledger.llm.queries import default_vocabulary, read_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, or whose language is no likelier than not."""
+    """Keep the rows that read like one of the corpus's languages, each judged by its whole text.
+
+    Texts that are null or have no letter go, as do random letters, encoded data, unlearned scripts
+    and ties between languages. Repeated rows stay or go together, a null ``lang`` only keeps a row
+    from being learned from, other columns pass through, and no rows give no rows.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each long line of five or more documents in one of them, and update ``n_chars``.
 
-    Every row stays, even if its text becomes empty. A null text stays null.
+    Every row stays, repeated or not, even if its text becomes empty. A null text stays null, and a
+    very long one is read whole. Other columns pass through, and no rows give no rows.
     """
     cleaned = LineIndex.empty(spark).insert(docs).clean(docs, report=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(
@@ -35,12 +41,20 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the lowest id, of each group of exact and near copies."""
+    """Keep one row, that of the lowest id, of each group of exact and near copies.
+
+    Repeated rows become one. Null and empty texts are nobody's copies, and a row without an id
+    stays. Very long texts are compared whole, other columns pass through, and no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Each row is judged by its own whole text, so repeated rows stay or go together, and null texts
+    stay. Other columns pass through, and no rows give no rows.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -48,7 +62,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and ``ids`` as little-endian 32-bit integers.
 
     Digests of the ids and of the text that they decode to let a reader verify its copy. A null text
-    counts as empty.
+    counts as empty, and a very long one is encoded whole. Repeated rows and null ids each give a
+    row, other columns are dropped, and no rows give no rows.
     """
     decoded = encode(docs, default_vocabulary(), packed=True, round_trip=True)
     digests = {"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2("text", 256)}
