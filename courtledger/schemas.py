@@ -68,6 +68,10 @@ BOX_LINE = StructType(
     + _double("freethrowspercentage")
 )
 SHOT_LINE = StructType(_ATTEMPT + _long("shot_made_flag") + _text("season season_type"))
+PROFILE_LINE = StructType(
+    _long("player_id")
+    + _text("display_first_last jersey position height weight country team_abbreviation team_name")
+)
 
 # Feeds. arrival_no is a row's place in landing order; rows that share it are copies.
 
@@ -89,11 +93,7 @@ SUMMARY_FEED = StructType(
     + _list_of("game_header", _long("lead_changes times_tied attendance"))
     + _list_of("line_score", _text("team_abbreviation") + _long("team_timeouts_remaining"))
 )
-PROFILE_FEED = StructType(
-    _ARRIVAL
-    + _long("player_id")
-    + _text("display_first_last jersey position height weight country team_abbreviation team_name")
-)
+PROFILE_FEED = StructType(_ARRIVAL + PROFILE_LINE.fields)
 RATING_FEED = StructType(
     _ARRIVAL
     + _text("season season_type")
@@ -184,9 +184,32 @@ NUMBERED_LINES = StructType(_ORIGIN + _text("feed") + _long("line_no text_hash")
 BOX_RECORDS = StructType(_ORIGIN + BOX_LINE.fields)
 SHOT_RECORDS = StructType(_ORIGIN + SHOT_LINE.fields)
 QUARANTINE = StructType(_long("arrival_no") + _text("feed file_name reason line_text"))
+REJECTED_PROFILES = StructType(_long("arrival_no player_id") + _text("reason line_text"))
+
+# Ledgers of landed files and of the responses in them.
+
+FILES = StructType(_text("file_name") + _fields("landed_at", TimestampType()))
+PARSED_FILES = StructType(FILES.fields + _long("size parse_no"))
+FAILED_RESPONSES = StructType(FILES.fields + _text("game_id reason"))
+BOX_RESPONSES = StructType(FAILED_RESPONSES.fields + _fields("dates", ArrayType(DateType())))
+GAME_SOURCES = StructType(_text("game_id") + FILES.fields)
+
+
+def parsed(feed: StructType) -> StructType:
+    """A text feed's rows, with the file and the parse that they came from."""
+    return StructType(feed.fields + _text("file_name") + _long("parse_no"))
+
+
+def set_aside(feed: StructType) -> StructType:
+    """A game feed's rows as a stream keeps them for later: by ``game_id`` and ``batch_time``."""
+    fields = [StructField(f.name.replace("gameid", "game_id"), f.dataType) for f in feed]
+    return StructType(fields + _long("batch_time"))
+
 
 # Tables that streams keep current.
 
+LANDED_SIDES = StructType(_GAME + _text("team") + _long("batch_time"))
+FINAL_POLLS = StructType(_GAME + _fields("finished_at", TimestampType()))
 GAME_STATUS = StructType(
     _text("game_id")
     + _long("status polls")
@@ -206,10 +229,6 @@ LIVE_PLAYER_FORM = StructType(
     + _double("rolling_5_pts rolling_5_reb rolling_5_ast")
     + _double("rolling_10_pts rolling_10_reb rolling_10_ast")
     + _double("rolling_15_pts rolling_15_reb rolling_15_ast")
-    + _list_of(
-        "latest_lines",
-        _GAME_DATE + _text("game_id") + _long("player_id") + _text("team") + _long("pts reb ast"),
-    )
 )
 LIVE_SHOT_ZONES = StructType(
     _text("team shot_zone_basic") + _long("attempts makes") + _double("fg_pct")

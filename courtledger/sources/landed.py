@@ -1,4 +1,4 @@
-"""Strict parsing of landed text: box scores as JSON Lines and shots as CSV.
+"""Strict parsing of landed text: box scores and biographies as JSON Lines, and shots as CSV.
 
 Spark's own readers forgive too much for a gate: they take a number for a game id, ``2026-1-5`` for
 a date, ignore text after a JSON object, and mend stray quotes. So fields are first split without a
@@ -7,11 +7,11 @@ type and then checked against the declared one, which also gives every rejected
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from courtledger import schemas
 from courtledger.functions.columns import aggregate, extend
@@ -20,7 +20,7 @@ BOX_FEED, SHOT_FEED = "box", "shots"
 LINE_COLUMNS = ("arrival_no", "feed", "file_name", "line_text")
 
 # The JSON spelling of the box-score fields, in the order of the declared schema.
-_BOX_FIELDS = """
+BOX_FIELDS = """
     game_date gameId teamTricode personId firstName familyName minutes
     points reboundsTotal assists steals blocks turnovers
     fieldGoalsMade fieldGoalsAttempted fieldGoalsPercentage
@@ -32,23 +32,8 @@ _JSON_OPTIONS = (
     "'columnNameOfCorruptRecord', 'unread')"
 )
 
-# A variant can't hold an object with a repeated key, which would spoil a line even where a later
-# value of the field counts. Numbering the strings inside nested values changes no line's reason.
-_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[^"{}]++|.'
-_WITH_NESTED_KEYS_NUMBERED = rf"""
-    IF(NOT contains(substr(line_text, 2), '{{'), line_text, aggregate(
-        regexp_extract_all(line_text, r'{_JSON_TOKEN}', 0),
-        struct(0 AS depth, '' AS text),
-        (read, token) -> struct(
-            read.depth + CASE token WHEN '{{' THEN 1 WHEN '}}' THEN -1 ELSE 0 END AS depth,
-            read.text || IF(
-                read.depth > 1 AND startswith(token, '"'),
-                concat('"', octet_length(read.text), ':', substr(token, 2)),
-                token
-            ) AS text
-        )
-    ).text)
-"""
+# A JSON string with any colon after it, or else whatever lies between two strings.
+_JSON_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?(?:\s*+:)?|[^"]++'
 
 _SHOT_HEADER = "GAME_ID,"
 _CSV_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -79,8 +64,36 @@ _CSV_FITS = {
 }
 
 
-def read_text_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The lines of all files below a folder, each with its ``line_no`` in its file.
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for a body in which a name stands for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _with_nested_keys_numbered(line: str) -> str:
+    """SQL for a JSON line in which no nested object repeats a key, in time linear in its length.
+
+    A variant can't hold such an object, which would spoil a line even where a later value of the
+    field counts. Only a line that has one, or is broken anyway, is rewritten, and its reason stays
+    the same: all keys get a number, and the outermost ones lose it again.
+    """
+    numbered = """CASE WHEN NOT startswith(token, '"') THEN replace(token, "'", '!')
+        WHEN endswith(token, ':') THEN concat('"', place, ':', substr(token, 2)) ELSE token END"""
+    outer_keys = f"json_object_keys(array_join(transform(tokens, (token, place) -> {numbered}), ''))"
+    places = f"transform({outer_keys}, key -> CAST(substring_index(key, ':', 1) AS INT))"
+    steps = "(place, n) -> array_append(array_repeat(false, place - 1 - nvl(get(places, n - 1), -1)), true)"
+    is_outer = _let("places", places, f"flatten(transform(places, {steps}))")
+    restored = f"transform(tokens, (token, place) -> IF(get(is_outer, place), token, {numbered}))"
+    rewritten = _let(
+        "tokens",
+        f"regexp_extract_all({line}, r'{_JSON_TOKEN}', 0)",
+        _let("is_outer", is_outer, f"array_join({restored}, '')"),
+    )
+    suspect = f"contains(substr({line}, 2), '{{') AND try_parse_json({line}) IS NULL"
+    return f"IF({suspect}, {rewritten}, {line})"
+
+
+def read_text_folder(spark: SparkSession, folder: str | list[str], feed: str) -> DataFrame:
+    """The lines of a folder's files or of listed files, each with its ``line_no`` in its file.
 
     ``arrival_no`` numbers them by landing time, file and line, so it shifts when files change.
     """
@@ -116,36 +129,57 @@ def content_lines(lines: DataFrame) -> DataFrame:
     return with_content.selectExpr(*LINE_COLUMNS).distinct()
 
 
-def check_box_lines(lines: DataFrame) -> DataFrame:
-    """The box lines with their typed fields, and a ``reason`` if they are bad."""
-    untyped = ", ".join(f"{name} variant" for name in _BOX_FIELDS)
-    schema = f"items array<struct<{untyped}, closing_mark string>>, unread string"
+def _check_json(lines: DataFrame, schema: StructType, spelled: Sequence[str], key: str) -> DataFrame:
+    """Lines of JSON objects with the schema's fields, which the text spells in its own way."""
+    untyped = ", ".join(f"{name} variant" for name in spelled)
+    wrapper = f"items array<struct<{untyped}, closing_mark string>>, unread string"
     # The parser reaches the closing mark only if the line is one whole value and nothing more.
     mark = "CAST(xxhash64(line_text) AS STRING)"
-    line = _WITH_NESTED_KEYS_NUMBERED
+    line = _with_nested_keys_numbered("line_text")
     enclosed = f"""concat('{{"items":[', {line}, ',{{"closing_mark":', {mark}, '}}]}}')"""
-    parsed = _parsed(lines, BOX_FEED, f"from_json({enclosed}, '{schema}', {_JSON_OPTIONS})")
+    parsed = _parsed(lines, f"from_json({enclosed}, '{wrapper}', {_JSON_OPTIONS})")
     record = "get(parsed.items, 0)"
     closed = f"size(parsed.items) = 2 AND get(parsed.items, 1).closing_mark = {mark}"
-    fields = dict(zip(schemas.BOX_LINE, (f"{record}.{name}" for name in _BOX_FIELDS), strict=True))
+    fields = dict(zip(schema, (f"{record}.{name}" for name in spelled), strict=True))
     return _with_reason(
         parsed,
         fields,
         malformed=f"({closed} AND {record} IS NOT NULL) IS NOT TRUE",
         mistyped=f"parsed.unread IS NOT NULL OR {_mistyped(fields, _JSON_FITS)}",
-        game_id="gameid",
+        has_key=key,
+    )
+
+
+def check_box_lines(lines: DataFrame) -> DataFrame:
+    """The box lines with their typed fields, and a ``reason`` if they are bad."""
+    own = content_lines(lines.where(f"feed = '{BOX_FEED}'"))
+    key = "gameid IS NOT NULL AND game_date IS NOT NULL"
+    return _check_json(own, schemas.BOX_LINE, BOX_FIELDS, key)
+
+
+def check_profile_lines(lines: DataFrame) -> DataFrame:
+    """Biography lines with their typed fields, and a ``reason`` if they are bad.
+
+    The ``player_id`` that a line was asked for becomes ``asked_id``. A biography of somebody else
+    lacks the right key. Blank lines and second deliveries are left out.
+    """
+    asked = lines.where("trim(line_text) <> ''").selectExpr(
+        "arrival_no", "player_id AS asked_id", "line_text"
     )
+    key = "player_id = coalesce(asked_id, player_id)"
+    return _check_json(asked.distinct(), schemas.PROFILE_LINE, schemas.PROFILE_LINE.names, key)
 
 
 def check_shot_lines(lines: DataFrame) -> DataFrame:
     """The shot lines with their typed fields, and a ``reason`` if they are bad."""
+    own = content_lines(lines.where(f"feed = '{SHOT_FEED}'"))
     fields = {column: f"get(parsed, {number})" for number, column in enumerate(schemas.SHOT_LINE)}
     return _with_reason(
-        _parsed(lines, SHOT_FEED, f"transform({_CSV_CELLS}, cell -> {_CSV_CELL_TEXT})"),
+        _parsed(own, f"transform({_CSV_CELLS}, cell -> {_CSV_CELL_TEXT})"),
         fields,
         malformed=f"parsed IS NULL OR size(parsed) <> {len(fields)}",
         mistyped=_mistyped(fields, _CSV_FITS),
-        game_id="game_id",
+        has_key="game_id IS NOT NULL AND game_date IS NOT NULL",
     )
 
 
@@ -187,10 +221,9 @@ def read_shot_folder(spark: SparkSession, folder: str) -> DataFrame:
     return shot_records(check_shot_lines(read_text_folder(spark, folder, SHOT_FEED)))
 
 
-def _parsed(lines: DataFrame, feed: str, parser: str) -> DataFrame:
-    """A feed's lines, ``parsed`` in a generator so that later filters can't repeat the parsing."""
-    of_feed = content_lines(lines.where(f"feed = '{feed}'"))
-    return extend(of_feed, {"parsed": f"explode(array({parser}))"})
+def _parsed(lines: DataFrame, parser: str) -> DataFrame:
+    """The lines, ``parsed`` in a generator so that later filters can't repeat the parsing."""
+    return extend(lines, {"parsed": f"explode(array({parser}))"})
 
 
 def _mistyped(fields: Mapping[StructField, str], fits: Mapping[str, str]) -> str:
@@ -206,6 +239,7 @@ def _mistyped(fields: Mapping[StructField, str], fits: Mapping[str, str]) -> str
     return " OR ".join(
         f"exists(array({values(kind)}), value -> value IS NOT NULL AND NOT ({check}))"
         for kind, check in fits.items()
+        if values(kind)
     )
 
 
@@ -214,7 +248,7 @@ def _with_reason(
     fields: Mapping[StructField, str],
     malformed: str,
     mistyped: str,
-    game_id: str,
+    has_key: str,
 ) -> DataFrame:
     typed = {
         field.name: f"try_cast({sql} AS {field.dataType.simpleString()})"
@@ -223,6 +257,6 @@ def _with_reason(
     reason = f"""
         CASE WHEN {malformed} THEN 'malformed'
              WHEN {mistyped} THEN 'bad_value'
-             WHEN {game_id} IS NULL OR game_date IS NULL THEN 'missing_key' END
+             WHEN ({has_key}) IS NOT TRUE THEN 'missing_key' END
     """
-    return extend(parsed, typed).selectExpr(*LINE_COLUMNS, f"{reason} AS reason", *typed)
+    return extend(parsed, typed).selectExpr(*parsed.columns[:-1], f"{reason} AS reason", *typed)
