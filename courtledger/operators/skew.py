@@ -21,7 +21,8 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
-def _partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is dealt to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -31,7 +32,8 @@ def _oversized(sizes: DataFrame) -> list[tuple[Row, int]]:
     Fewer rows than there are shuffle partitions can each exceed a partition's share of the total,
     which bounds what is collected.
     """
-    comfortable, partitions = rows_per_task(sizes.sparkSession), _partitions(sizes.sparkSession)
+    spark = sizes.sparkSession
+    comfortable, partitions = rows_per_task(spark), shuffle_partitions(spark)
     large = sizes.where(f"size > {comfortable}").orderBy(F.desc("size")).take(partitions)
     fair_share = sizes.selectExpr("sum(size)").first()[0] / partitions if large else 0
     limit = max(comfortable, fair_share)
@@ -78,7 +80,7 @@ def join_evenly(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         }
         placed = extend(rows.join(F.broadcast(grids), key, "left"), place).drop("_columns", "_rows")
         # A stated number of partitions keeps Spark from merging the cells again.
-        return placed.repartition(_partitions(spark), *cell)
+        return placed.repartition(shuffle_partitions(spark), *cell)
 
     joined = on_grid(left, "_column", "_row").join(on_grid(right, "_row", "_column"), cell)
     return joined.drop("_column", "_row")

@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def as_pattern(path: str) -> str:
+    """A path as Spark's readers need it, which take every path for a glob pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
+def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``file_name``, ``landed_at``, ``size`` and ``path`` of each data file, without opening it."""
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "modificationTime AS landed_at", "length AS size", "path"
+    )
+
+
+def paths_of(files: DataFrame) -> list[str]:
+    """Rows of ``list_files`` for a reader. Spark keeps any listing on the driver as it is."""
+    return [as_pattern(row.path) for row in files.select("path").collect()]
 
 
 class Folder:
@@ -29,11 +47,6 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._at(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the entries that match a glob pattern."""
-        matches = self._files.globStatus(self._at(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -14,32 +14,69 @@ writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import math
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger.functions.columns import aggregate, extend
 from courtledger.season import Season
-from courtledger.sources.folders import Folder, NewFolder
+from courtledger.sources.folders import Folder, NewFolder, as_pattern, list_files
 
-# A batch that is partitioned by month is itself named like a partition, so that Spark reads any
+SMALL_FILE_BYTES = 32 << 20
+
+# A batch that is partitioned by date is itself named like a partition, so that Spark reads any
 # number of them in one scan.
-_MONTHLY = "batch=data"
+_PARTITIONED = "batch=data"
+_PERIODS = {"game_month": "trunc(game_date, 'MM')", "game_day": "game_date"}
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.block.size": 16 << 20}
+_COMPACTED_FILE_BYTES = 128 << 20
 _MERGES_PER_COMPACTION = 32
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are arranged.
+
+    New data is partitioned by a ``period``, 'game_month' or 'game_day'. A compaction keeps rows
+    with the same ``key`` together. With ``lookups``, every file is sorted by that key and has small
+    pages, so that a filter on it skips nearly everything by Parquet's own page statistics.
+    """
+
+    period: str | None = None
+    key: tuple[str, ...] = ()
+    lookups: bool = False
+
+    @property
+    def partitions(self) -> dict[str, str]:
+        """The partition column, if there is one, with its SQL."""
+        return {self.period: _PERIODS[self.period]} if self.period else {}
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """A table's number of files before and after, and how many of the former were rewritten."""
+
+    files_before: int
+    files_after: int
+    files_rewritten: int = 0
+
+
 @dataclass(frozen=True)
 class Commit:
     """A table's state after one write: its Parquet paths, its schema and the writer's notes.
 
-    The rows at the ``merged`` paths hide those with the same ``key`` at earlier paths.
+    The rows at the ``merged`` paths hide those with the same ``key`` at earlier paths. A compaction,
+    which changes no row, records the file size that it was ``compacted_below``.
     """
 
     paths: list[str] = field(default_factory=list)
@@ -47,6 +84,7 @@ class Commit:
     notes: dict[str, Any] = field(default_factory=dict)
     merged: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    compacted_below: int = 0
 
 
 class Table:
@@ -55,8 +93,8 @@ class Table:
     A write raises ``FileExistsError`` if someone else has committed in between, since whatever was
     decided from the rows read before may no longer hold.
 
-    ``by_month`` partitions new data by the month of its ``game_date``. If ``own_folders`` is given,
-    new folders are noted in it, and removed once neither of the last two commits lists them.
+    If ``own_folders`` is given, new folders are noted in it, and removed once neither of the last
+    two commits lists any of their files.
     """
 
     def __init__(
@@ -64,15 +102,15 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType | None = None,
-        by_month: bool = False,
+        layout: Layout = Layout(),
         own_folders: list[NewFolder] | None = None,
     ) -> None:
         self.spark = spark
+        self.layout = layout
         self._folder = Folder(spark, path)
         self._declared_schema = schema
-        self._by_month = by_month
         self._own_folders = own_folders
-        self.version = int((self._folder.last_name("commits/*.json") or "0").removesuffix(".json"))
+        self.version = self._latest_version()
         self._head = self.commit_at(self.version)
 
     @property
@@ -110,17 +148,23 @@ class Table:
 
         A missing table with a declared schema is empty; any other failure raises.
         """
-        head, schema = self._head, self.schema
-        rows = self._merged_rows(days) if head.merged else self._scan(head.paths, schema, days)
+        schema = self.schema
+        rows = self._visible(lambda paths: self._scan(paths, schema, days))
         return rows.where(rows.game_date.between(days.first_day, days.last_day)) if days else rows
 
+    def same_rows_until(self, version: int) -> int:
+        """The last version that only compactions separate from an earlier one."""
+        while version < self.version and self.commit_at(version + 1).compacted_below:
+            version += 1
+        return version
+
     def extends(self, version: int) -> bool:
-        """Whether all data of an earlier version is still listed."""
-        return version <= self.version and set(self.commit_at(version).paths) <= {*self._head.paths}
+        """Whether all data of an earlier version is still listed, as it was or compacted alone."""
+        return version <= self.version and self._paths_at(version) <= {*self._head.paths}
 
     def read_appended(self, since_version: int) -> DataFrame:
-        """The rows that have been written since an earlier version."""
-        earlier = set(self.commit_at(since_version).paths)
+        """The rows that have been written since an earlier version, which this one ``extends``."""
+        earlier = self._paths_at(since_version)
         return self._scan([path for path in self._head.paths if path not in earlier], self.schema)
 
     def adopt(self, parquet_path: str) -> None:
@@ -131,11 +175,11 @@ class Table:
         if source.path not in self._head.paths:
             self._commit(self._with_paths([source.path]), self.schema, {})
 
-    def append(self, rows: DataFrame, **notes: Any) -> int:
-        """Add rows, creating the table if needed, and count them. No rows, no commit."""
+    def append(self, rows: DataFrame, *, even_if_empty: bool = False, **notes: Any) -> int:
+        """Add rows, creating the table if needed, and count them. By default: no rows, no commit."""
         rows = self._conformed(rows)
         paths, count = self._write(rows)
-        if count:
+        if count or even_if_empty:
             self._commit(self._with_paths(paths), rows.schema, notes)
         return count
 
@@ -159,30 +203,111 @@ class Table:
         paths, count = self._write(changes)
         if count:
             merged = self._head.merged + paths if self._head.paths else []
-            layout = replace(self._with_paths(paths), merged=merged, key=list(key))
-            self._commit(layout, changes.schema, notes)
+            data = replace(self._with_paths(paths), merged=merged, key=list(key))
+            self._commit(data, changes.schema, notes)
         return count
 
-    def compact(self) -> int:
-        """Rewrite the same rows as one batch of well-sized files, and count them."""
-        return self.replace(self.read().hint("rebalance"), **self.notes)
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> Compaction:
+        """Rewrite the files below a size, and those with replaced rows, as few large ones.
 
-    def _with_paths(self, paths: list[str]) -> Commit:
-        return replace(self._head, paths=self._head.paths + paths)
+        All other files stay where they are. Nothing is written if that would fold in no merge and
+        join no two files of a partition, or if nothing has changed since the last compaction.
+        """
+        head, files = self._head, self._files(self._head.paths)
+        listed = [file for own in files.values() for file in own]
+        small = [file for file in listed if file.size < small_bytes]
+        crowding = Counter(self._partition_of(file) for file in small)
+        if not head.merged and (head.compacted_below >= small_bytes or len(crowding) == len(small)):
+            return Compaction(len(listed), len(listed))
+
+        names = {file.file_name for file in small} | self._files_with_replaced_rows()
+        chosen = {path: [f for f in own if f.file_name in names] for path, own in files.items()}
+        kept = []
+        for path, own in files.items():
+            others = (self._relative(file.path) for file in own if file.file_name not in names)
+            kept += others if chosen[path] else [path]
+        written = self._rewrite(chosen, max(_COMPACTED_FILE_BYTES, 2 * small_bytes))
+        self._commit(Commit(kept + written, compacted_below=max(small_bytes, 1)), self.schema, head.notes)
+        added = sum(map(len, self._files(written).values()))
+        return Compaction(len(listed), len(listed) - len(names) + added, len(names))
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _paths_at(self, version: int) -> set[str]:
+        return set(self.commit_at(self.same_rows_until(version)).paths)
 
-    def _merged_rows(self, days: Season | None) -> DataFrame:
+    def _with_paths(self, paths: list[str]) -> Commit:
+        return replace(self._head, paths=self._head.paths + paths, compacted_below=0)
+
+    def _located(self, path: str) -> str:
+        return path if urlsplit(path).scheme else f"{self.path}/{path}"
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.path}/")
+
+    def _partition_of(self, file: Row) -> str | None:
+        path = self._relative(file.path)
+        return path.split("/")[1] if path.startswith(_PARTITIONED) else None
+
+    def _files(self, paths: list[str]) -> dict[str, list[Row]]:
+        """The ``list_files`` rows at or below each path."""
+        files, owners = {path: [] for path in paths}, {self._located(path): path for path in paths}
+        for file in list_files(self.spark, [*map(as_pattern, owners)]).collect() if paths else ():
+            above = file.path
+            while above and above not in owners:
+                above = above.rpartition("/")[0]
+            files[owners[above]].append(file)
+        return files
+
+    def _files_with_replaced_rows(self) -> set[str]:
+        if not self._head.merged:
+            return set()
+        schema, origin = self.schema, {"_file": "_metadata.file_path"}
+        rows = self._against_merges(lambda paths: self._scan(paths, schema, None, origin), "left_semi")
+        return {row[0] for row in rows.select(*origin).distinct().collect()}
+
+    def _rewrite(self, files: Mapping[str, list[Row]], file_bytes: int) -> list[str]:
+        """Write the visible rows of some of each path's files, and return the new paths."""
+        schema, size = self.schema, sum(file.size for own in files.values() for file in own)
+        if not size:
+            return []
+
+        def scan(paths: list[str]) -> DataFrame:
+            return self._scan([self._relative(f.path) for path in paths for f in files[path]], schema)
+
+        # The task that read a row comes last, so that a hot key is cut like any other range.
+        order = [*map(F.expr, self.layout.partitions.values()), *self.layout.key, "_task"]
+        rows = extend(self._visible(scan), {"_task": "spark_partition_id()"})
+        rows = rows.repartitionByRange(math.ceil(size / file_bytes), *order).drop("_task")
+        return self._write(rows, sort=True)[0]
+
+    def _visible(self, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """What a scan finds at the table's paths, without the rows that merges have replaced."""
+        head = self._head
+        return self._against_merges(scan, "left_anti") if head.merged else scan(head.paths)
+
+    def _against_merges(self, scan: Callable[[list[str]], DataFrame], how: str) -> DataFrame:
         head, schema = self._head, self.schema
         layers, changed_keys = [], []
         runs = groupby(head.paths, lambda path: path if path in head.merged else None)
         for number, (merged, paths) in enumerate(runs):
-            layers.append(extend(self._scan(list(paths), schema, days), {"_layer": str(number)}))
+            layers.append(extend(scan(list(paths)), {"_layer": str(number)}))
             if merged:
                 keys = self._scan([merged], schema).selectExpr(*head.key, f"{number} AS _layer")
                 changed_keys.append(keys)
         rows = reduce(DataFrame.union, layers)
         last = aggregate(reduce(DataFrame.union, changed_keys), head.key, {"_last": "max(_layer)"})
         hidden = " AND ".join(["_layer < _last", *(f"old.{k} = new.{k}" for k in head.key)])
-        return rows.alias("old").join(last.alias("new"), F.expr(hidden), "left_anti").drop("_layer")
+        return rows.alias("old").join(last.alias("new"), F.expr(hidden), how).drop("_layer")
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if not self.exists and self._declared_schema is None:
@@ -193,29 +318,42 @@ class Table:
             raise ValueError(f"The rows differ from {self.path} in the columns {difference}")
         return rows if rows.columns == list(expected) else rows.select(*expected)
 
-    def _scan(self, paths: list[str], schema: StructType, days: Season | None = None) -> DataFrame:
+    def _scan(
+        self,
+        paths: list[str],
+        schema: StructType,
+        days: Season | None = None,
+        also: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         if not paths:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        plain, monthly, scans = [], [], []
+            nulls = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
+            return nulls.select("row.*").limit(0)
+        plain, partitioned, scans = [], [], []
         for path in paths:
-            located = path if urlsplit(path).scheme else f"{self.path}/{path}"
-            (monthly if path.startswith(_MONTHLY) else plain).append(located)
+            located = as_pattern(self._located(path))
+            (partitioned if path.startswith(_PARTITIONED) else plain).append(located)
         if plain:
             scans.append(self.spark.read.schema(schema).parquet(*plain))
-        if monthly:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*monthly)
-            rows = rows.where(rows.game_month.isin(days.months)) if days else rows
-            scans.append(rows.drop("batch", "game_month"))
-        return reduce(DataFrame.union, scans)
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+        if partitioned:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*partitioned)
+            if days and "game_day" in rows.columns:
+                rows = rows.where(rows.game_day.between(days.first_day, days.last_day))
+            elif days:
+                rows = rows.where(rows.game_month.isin(days.months))
+            scans.append(rows.drop("batch", *_PERIODS))
+        return reduce(DataFrame.union, (extend(rows, also) if also else rows for rows in scans))
+
+    def _write(self, rows: DataFrame, sort: bool = False) -> tuple[list[str], int]:
         """Write uncommitted rows, and return their paths and their number."""
-        folder = self._folder.new_subfolder(_MONTHLY if self._by_month else "data")
-        partitions = {"game_month": "trunc(game_date, 'MM')"} if self._by_month else {}
-        written = Observation()
-        counted = extend(rows, partitions).observe(written, F.expr("count(1) AS row_count"))
-        counted.write.parquet(folder.path, partitionBy=list(partitions))
+        layout, written = self.layout, Observation()
+        folder = self._folder.new_subfolder(_PARTITIONED if layout.period else "data")
+        rows = extend(rows, layout.partitions)
+        if layout.key and (sort or layout.lookups):
+            rows = rows.sortWithinPartitions(*layout.partitions, *layout.key)
+        writer = rows.observe(written, F.expr("count(1) AS row_count")).write
+        writer = writer.options(**_SMALL_PAGES) if layout.lookups else writer
+        writer.parquet(folder.path, partitionBy=list(layout.partitions))
         count = written.get["row_count"]
         if not count:
             folder.discard()
@@ -223,10 +361,10 @@ class Table:
             self._own_folders.append(folder)
         return [folder.name] if count else [], count
 
-    def _commit(self, layout: Commit, schema: StructType, notes: dict[str, Any]) -> None:
-        commit = replace(layout, schema=schema.jsonValue(), notes=notes)
+    def _commit(self, data: Commit, schema: StructType, notes: dict[str, Any]) -> None:
+        commit = replace(data, schema=schema.jsonValue(), notes=notes)
         self._folder.create_text(_commit_file(self.version + 1), json.dumps(asdict(commit)))
-        listed = {*self._head.paths, *commit.paths}
+        listed = {path.partition("/")[0] for path in (*self._head.paths, *commit.paths)}
         self.version, self._head = self.version + 1, commit
         for folder in [own for own in self._own_folders or () if own.name not in listed]:
             self._own_folders.remove(folder)

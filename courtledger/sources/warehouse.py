@@ -9,11 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger import schemas
 from courtledger.sources.folders import NewFolder
-from courtledger.sources.tables import Table
+from courtledger.sources.tables import Layout, Table
 
 FACT_TABLES = ("box_scores", "game_summary", "shot_charts")
 DIMENSION_TABLES = ("player_info", "team_info", "team_advanced_season")
 
+_GAME_FEEDS = {
+    "box_feed": schemas.BOX_FEED,
+    "summary_feed": schemas.SUMMARY_FEED,
+    "shot_feed": schemas.SHOT_FEED,
+}
+_DATED_FEEDS = {"scoreboard_feed": schemas.SCOREBOARD_FEED, **_GAME_FEEDS}
+_PARSED_FEEDS = {"profile_feed": schemas.PROFILE_FEED, **_DATED_FEEDS}
+_SET_ASIDE = {
+    f"{kind}_{feed}": schemas.set_aside(schema)
+    for feed, schema in _GAME_FEEDS.items()
+    for kind in ("waiting", "early")
+} | {"landed_sides": schemas.LANDED_SIDES}
+
 _SCHEMAS = {
     "box_scores": schemas.BOX_SCORES,
     "game_summary": schemas.GAME_SUMMARY,
@@ -27,9 +40,16 @@ _SCHEMAS = {
     "shot_charts_games": schemas.GAME_IDS,
     "box_scores_removed": schemas.BOX_SCORES,
     "shot_charts_removed": schemas.SHOT_CHARTS,
-    "waiting_box_feed": schemas.BOX_FEED,
-    "waiting_summary_feed": schemas.SUMMARY_FEED,
-    "waiting_shot_feed": schemas.SHOT_FEED,
+    **{f"parsed_{feed}": schemas.parsed(schema) for feed, schema in _PARSED_FEEDS.items()},
+    **{f"files_of_{feed}": schemas.PARSED_FILES for feed in _PARSED_FEEDS},
+    **{f"released_{feed}": schema for feed, schema in _GAME_FEEDS.items()},
+    **_SET_ASIDE,
+    "final_polls": schemas.FINAL_POLLS,
+    "failed_responses": schemas.FAILED_RESPONSES,
+    "box_responses": schemas.BOX_RESPONSES,
+    "game_sources": schemas.GAME_SOURCES,
+    "mended_files": schemas.FILES,
+    "rejected_profiles": schemas.REJECTED_PROFILES,
     "numbered_lines": schemas.NUMBERED_LINES,
     "box_records": schemas.BOX_RECORDS,
     "shot_records": schemas.SHOT_RECORDS,
@@ -39,6 +59,15 @@ _SCHEMAS = {
     "live_player_form": schemas.LIVE_PLAYER_FORM,
     "live_shot_zones": schemas.LIVE_SHOT_ZONES,
 }
+_LAYOUTS = {
+    **dict.fromkeys(FACT_TABLES, Layout("game_month", ("game_id",))),
+    **{f"{name}_games": Layout(key=("game_id",), lookups=True) for name in FACT_TABLES},
+    **{f"parsed_{feed}": Layout("game_day") for feed in _DATED_FEEDS},
+    **dict.fromkeys(_SET_ASIDE, Layout(key=("batch_time", "game_id"), lookups=True)),
+    "lines_by_player": Layout(key=("player_id", "game_date"), lookups=True),
+    "lines_by_name": Layout(key=("player_name", "game_date"), lookups=True),
+    "shots_by_player": Layout(key=("player_id", "game_date"), lookups=True),
+}
 
 
 class SeasonTables(Protocol):
@@ -66,8 +95,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """Open the named table at its latest version."""
         own_folders = self._written.setdefault(name, []) if self.tidy else None
-        path = f"{self.root}/{name}"
-        return Table(self.spark, path, _SCHEMAS.get(name), name in FACT_TABLES, own_folders)
+        path, layout = f"{self.root}/{name}", _LAYOUTS.get(name, Layout())
+        return Table(self.spark, path, _SCHEMAS.get(name), layout, own_folders)
 
     def read(self, name: str) -> DataFrame:
         """The rows that the named table holds now."""
