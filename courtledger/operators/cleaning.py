@@ -121,6 +121,24 @@ def corrected_box_scores(
     return deduplicate(lines, LINE_KEY, ["arrival_no DESC"]).drop("arrival_no")
 
 
+def accepted_sides(box_feed: DataFrame, *carried: str) -> DataFrame:
+    """Each game and ``team`` that ``clean_box_scores`` would give a line, under every landed date.
+
+    Only the few columns that decide this are read. ``carried`` ones must be constant within a game.
+    """
+    game = [*GAME, *carried]
+    players = aggregate(
+        box_feed.withColumnRenamed("gameid", "game_id"),
+        [*game, "personid"],
+        {
+            "team": f"min_by(teamtricode, arrival_no) FILTER (WHERE {has_played('minutes')})",
+            "malformed": f"any({minutes_status('minutes')} = 'malformed')",
+        },
+    )
+    games = aggregate(players, game, {"teams": "collect_set(team)", "rejected": "any(malformed)"})
+    return games.where("NOT rejected").selectExpr(*game, "explode(teams) AS team")
+
+
 def _sides(box_scores: DataFrame) -> DataFrame:
     return box_scores.select(*GAME, "team").distinct()
 

@@ -38,21 +38,22 @@ def player_profiles(profile_feed: DataFrame, headshot_url: str = HEADSHOT_URL) -
     )
 
 
-def _player_ids(box_scores: DataFrame) -> DataFrame:
-    return box_scores.select("player_id").where("player_id IS NOT NULL").distinct()
+def player_ids(rows: DataFrame) -> DataFrame:
+    """The distinct ids of the players that some rows name."""
+    return rows.select("player_id").where("player_id IS NOT NULL").distinct()
 
 
 def player_info(
     profile_feed: DataFrame, box_scores: DataFrame, headshot_url: str = HEADSHOT_URL
 ) -> DataFrame:
     """The profiles of those who have a box-score line."""
-    profiles = lookup(profile_feed, _player_ids(box_scores), ["player_id"], "left_semi")
+    profiles = lookup(profile_feed, player_ids(box_scores), ["player_id"], "left_semi")
     return player_profiles(profiles, headshot_url)
 
 
 def players_without_profile(profile_feed: DataFrame, box_scores: DataFrame) -> DataFrame:
     """The ids that have a box-score line but no biography."""
-    return _player_ids(box_scores).join(_player_ids(profile_feed), "player_id", "left_anti")
+    return player_ids(box_scores).join(player_ids(profile_feed), "player_id", "left_anti")
 
 
 def team_info(league_teams: DataFrame, logo_url: str = LOGO_URL) -> DataFrame:

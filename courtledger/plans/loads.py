@@ -3,7 +3,8 @@
 A date range is loaded in one go, not day by day. The only state is the set of game ids that each
 table holds, and a table gains whole games or nothing. So any load can be stopped and rerun: it
 finds its remaining work from what is stored. Those ids are kept in a small table beside each fact
-table, so that a load reads no facts but those added since the load before it.
+table, so that a load reads no facts but those added since the load before it. Of that table, it
+reads only the pages that may hold its own games, and shuffles only those games' ids.
 
 Each game's lines and shots are kept in one file, so that later aggregations by game shrink the data
 before their shuffle.
@@ -20,16 +21,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 
 from courtledger.operators import cleaning
-from courtledger.operators.games import (
-    GAME,
-    completed_games,
-    finished_polls,
-    in_season,
-    with_row_counts,
-)
+from courtledger.operators.games import GAME, completed_games, in_season, of_games, with_row_counts
+from courtledger.operators.keys import Keys
 from courtledger.operators.ranking import Deduplicate, first_per_key_clustered
 from courtledger.operators.skew import find_hot_keys, rows_per_task
-from courtledger.plans.screening import screened
+from courtledger.plans.staging import staged
 from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
@@ -78,27 +74,34 @@ def stored_games(warehouse: Warehouse, name: str, table: Table) -> DataFrame:
     covered = ids.notes.get("source_version", 0)
     if not table.extends(covered):
         ids.replace(table.read().select("game_id").distinct(), source_version=table.version)
-    elif covered < table.version:
+    elif table.same_rows_until(covered) < table.version:
         added = table.read_appended(covered).select("game_id").distinct()
         ids.append(added, source_version=table.version)
     return ids.read()
 
 
+def only_new_games_since(table: Table, version: int) -> bool:
+    """Whether ``read_appended`` gives all that a fact table has gained, as whole new games."""
+    later = map(table.commit_at, range(version + 1, table.version + 1))
+    harmless = (commit.compacted_below or commit.notes.get("new_games") for commit in later)
+    return table.extends(version) and all(harmless)
+
+
 def _game_census(
-    feeds: Feeds,
+    finished: Keys,
     season: Season,
     rows_by_feed: Mapping[str, DataFrame],
     stored: Mapping[str, DataFrame],
 ) -> DataFrame:
     """The finished games, with their numbers of rows in the feeds and among the stored ids."""
-    games = completed_games(feeds.read("scoreboard_feed"), season).select(*GAME)
+    games = finished.rows.select(*GAME)
     if "box_feed" in rows_by_feed:
         games = cleaning.screen_games(games, in_season(rows_by_feed["box_feed"], season))
     landed = {
         feed: in_season(rows, season).selectExpr(f"{GAME_FEEDS[feed]} AS game_id")
         for feed, rows in rows_by_feed.items()
     }
-    return with_row_counts(games, landed | stored)
+    return with_row_counts(games, landed | {name: finished.among(ids) for name, ids in stored.items()})
 
 
 def _landed_rows(table: str) -> str:
@@ -137,47 +140,45 @@ def _find_work(census: DataFrame, tables: Collection[str], path: str) -> dict[st
     return {name: work(name, extent) for name, extent in extents.items() if extent.largest_game}
 
 
-def _table_rows(
-    name: str, feed_rows: DataFrame, work: _Work, feeds: Feeds, season: Season
-) -> DataFrame:
-    rows = work.on_its_days(feed_rows)
-    if name == "rejected_games":
-        return cleaning.rejected_games(work.games)
-    if name == "box_scores":
-        return cleaning.clean_box_scores(rows, work.games, _by_game(work.hot))
-    if name == "game_summary":
-        return cleaning.clean_game_summaries(rows, work.games)
-    # Shots follow the landed lines, not the stored ones, so no table waits for another.
-    box_feed, games = work.on_its_days(feeds.read("box_feed")), work.games
-    if "reason" not in games.columns:
-        games = cleaning.screen_games(games, box_feed)
-    lines = cleaning.clean_box_scores(box_feed, games)
-    shots = cleaning.league_shots(rows, feeds.read("league_teams"), season)
-    return cleaning.clean_shots(shots, lines, deduplicate=_by_game(work.hot))
-
-
-def consulted_feeds(loaded: Collection[str]) -> list[str]:
-    """The feeds in which a load of some game feeds looks up their games."""
-    return ["scoreboard_feed", *(["box_feed"] if "shot_feed" in loaded else [])]
-
-
-def load_feed_rows(
-    feeds: Feeds, warehouse: Warehouse, season: Season, rows_by_feed: Mapping[str, DataFrame]
+def load_games(
+    feeds: Feeds,
+    warehouse: Warehouse,
+    season: Season,
+    finished: Keys,
+    rows_by_feed: Mapping[str, DataFrame],
+    sides: DataFrame | None = None,
 ) -> dict[str, int]:
-    """Store the new finished games among feed rows, and return the rows added per table.
+    """Store those of some finished games that are new, and return the rows added per table.
 
-    The rows must hold whole games, since a game with any stored row is skipped from then on.
+    The feed rows must hold whole games, since a game with any stored row is skipped from then on.
+    Shots follow the landed lines, not the stored ones, so no table waits for another. The teams
+    with lines are looked up in the box feed, unless their ``sides`` are given.
     """
     tables = {name: warehouse.table(name) for name in _FEED_OF if _FEED_OF[name] in rows_by_feed}
-    if finished_polls(feeds.read("scoreboard_feed"), season).isEmpty():
+    if not finished.count:
         return dict.fromkeys(tables, 0)
 
+    def cleaned(name: str, work: _Work) -> DataFrame:
+        rows = work.on_its_days(rows_by_feed[_FEED_OF[name]])
+        if name == "rejected_games":
+            return cleaning.rejected_games(work.games)
+        if name == "box_scores":
+            return cleaning.clean_box_scores(rows, work.games, _by_game(work.hot))
+        if name == "game_summary":
+            return cleaning.clean_game_summaries(rows, work.games)
+        if sides is None:
+            lines = of_games(work.on_its_days(feeds.read("box_feed")), work.games, "gameid")
+            with_lines = cleaning.accepted_sides(lines)
+        else:
+            with_lines = of_games(sides, work.games)
+        shots = cleaning.league_shots(rows, feeds.read("league_teams"), season)
+        return cleaning.clean_shots(shots, with_lines, deduplicate=_by_game(work.hot))
+
     def load(name: str, work: _Work) -> int:
-        rows = _table_rows(name, rows_by_feed[_FEED_OF[name]], work, feeds, season)
-        return tables[name].append(rows, new_games=True)
+        return tables[name].append(cleaned(name, work), new_games=True)
 
     listings = {name: partial(stored_games, warehouse, name, tables[name]) for name in tables}
-    census = _game_census(feeds, season, rows_by_feed, run_concurrently(warehouse.spark, listings))
+    census = _game_census(finished, season, rows_by_feed, run_concurrently(warehouse.spark, listings))
     with short_lived_path(warehouse.spark, "missing-games") as path:
         to_do = _find_work(census, tables, path)
         jobs = {name: partial(load, name, work) for name, work in to_do.items()}
@@ -193,11 +194,16 @@ def backfill(
 ) -> dict[str, int]:
     """Load the games finished on the season's days from all feeds, or ``only`` some.
 
-    Returns the rows added per table. A table without new games is not touched. Broken lines of JSON
-    and CSV feeds are reported, and stop no other game.
+    Returns the rows added per table. A table without new games is not touched. Of JSON and CSV
+    feeds only new files are parsed. Their broken lines are reported, as are the box-score responses
+    that those spoil, and no other response is held back.
     """
-    with screened(feeds, {*only, *consulted_feeds(only)}, report_to=warehouse) as sound:
-        return load_feed_rows(sound, warehouse, season, {feed: sound.read(feed) for feed in only})
+    consulted = {"scoreboard_feed", *only, *(["box_feed"] if "shot_feed" in only else [])}
+    feeds = staged(feeds, warehouse, consulted, season)
+    games = completed_games(feeds.read("scoreboard_feed"), season).select(*GAME)
+    with short_lived_path(warehouse.spark, "finished-games") as path:
+        rows_by_feed = {feed: feeds.read(feed) for feed in only}
+        return load_games(feeds, warehouse, season, Keys.of(games, "game_id", path), rows_by_feed)
 
 
 def daily_update(
@@ -211,7 +217,10 @@ def daily_update(
     return backfill(feeds, warehouse, season.on(day or date.today() - timedelta(days=1)), only)
 
 
-def _screened_box_feed(feeds: Feeds, season: Season) -> tuple[DataFrame, DataFrame]:
+def _screened_box_feed(
+    feeds: Feeds, warehouse: Warehouse, season: Season
+) -> tuple[DataFrame, DataFrame]:
+    feeds = staged(feeds, warehouse, ["scoreboard_feed", "box_feed"], season)
     box_feed = in_season(feeds.read("box_feed"), season)
     finished = completed_games(feeds.read("scoreboard_feed"), season)
     return box_feed, cleaning.screen_games(finished, box_feed)
@@ -222,7 +231,7 @@ def append_unchecked(feeds: Feeds, warehouse: Warehouse, season: Season) -> int:
 
     Unlike the other jobs, this one adds the same rows again when it is rerun.
     """
-    lines = cleaning.accepted_lines(*_screened_box_feed(feeds, season))
+    lines = cleaning.accepted_lines(*_screened_box_feed(feeds, warehouse, season))
     added = warehouse.table("box_scores").append(lines.drop("arrival_no"))
     log.info("Appended %d unchecked lines to box_scores", added)
     return added
@@ -233,7 +242,7 @@ def apply_corrections(feeds: Feeds, warehouse: Warehouse, season: Season) -> int
 
     This applies corrections and completes half-stored games, both of which a load skips.
     """
-    box_feed, games = _screened_box_feed(feeds, season)
+    box_feed, games = _screened_box_feed(feeds, warehouse, season)
     hot = find_hot_keys(box_feed.selectExpr("gameid AS game_id"), "game_id")
     changes = cleaning.corrected_box_scores(box_feed, games, _by_game(hot))
     merged = warehouse.table("box_scores").merge(changes, cleaning.LINE_KEY)

@@ -12,6 +12,7 @@ from courtledger import schemas
 from courtledger.functions.columns import aggregate, extend
 from courtledger.operators.skew import lookup
 from courtledger.plans import loads
+from courtledger.plans.screening import named_game, record_failures
 from courtledger.plans.snapshots import report
 from courtledger.season import Season
 from courtledger.session import run_concurrently
@@ -78,14 +79,24 @@ def sort_lines(lines: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     return counts
 
 
+def _held_games(checked: DataFrame, bad_box_lines: DataFrame) -> DataFrame:
+    reasons = aggregate(bad_box_lines, ["file_name"], {"reason": "min(reason)"})
+    games = checked.where(f"feed = '{landed.BOX_FEED}'").selectExpr(
+        "file_name",
+        "CAST(NULL AS TIMESTAMP) AS landed_at",
+        f"IF(reason IS NULL, gameid, {named_game('line_text', 'gameId')}) AS game_id",
+    )
+    return lookup(games.distinct(), reasons, ["file_name"], "inner")
+
+
 def load_lines(
     lines: DataFrame, feeds: Feeds, warehouse: Warehouse, season: Season
 ) -> dict[str, int]:
     """Load landed text into box_scores and shot_charts, and return the rows added per table.
 
     Bad lines go to quarantine. A bad shot costs only itself, but a box file with a bad line would
-    give wrong scores, so it is listed in held_back_files and loads once it is mended. The feeds
-    supply the scoreboard and the teams.
+    give wrong scores, so it is listed in held_back_files, and its games in failed_responses. They
+    load once it is mended or they are fetched again. The feeds supply the scoreboard and the teams.
     """
     with short_lived_path(warehouse.spark, "lines") as path:
         checked = _checked(lines, warehouse, path)
@@ -99,6 +110,7 @@ def load_lines(
             "facts": partial(loads.backfill, replace(feeds, given=given), warehouse, season, given),
             "quarantine": partial(_add_new_lines, warehouse, "quarantine", checked),
             "held_back": partial(report, warehouse, "held_back_files", held_back),
+            "games": partial(record_failures, warehouse, _held_games(checked, bad_box_lines)),
         }
         done = run_concurrently(warehouse.spark, jobs)
     return done["facts"] | {"quarantine": done["quarantine"]}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.numbers import ratio, rounded
 from courtledger.operators.players import STINT, stat_value, stints
-from courtledger.sources.tables import Table
+from courtledger.plans.loads import only_new_games_since
 from courtledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,20 +38,14 @@ def _totals(lines: DataFrame, games_added: str) -> DataFrame:
     )
 
 
-def _only_new_games_since(box_scores: Table, version: int) -> bool:
-    later = range(version + 1, box_scores.version + 1)
-    loads = (box_scores.commit_at(number).notes.get("new_games") for number in later)
-    return box_scores.extends(version) and all(loads)
-
-
 def refresh_averages(warehouse: Warehouse) -> int:
     """Bring the stored averages up to date, and return the number of rows written."""
     box_scores, averages = warehouse.table("box_scores"), warehouse.table(TABLE)
     covered, version = averages.notes.get("source_version"), box_scores.version
-    if covered == version:
+    if covered is not None and box_scores.same_rows_until(covered) == version:
         return 0
     published = {**_AVERAGES, "source_version": f"{version}L"}
-    if covered is None or not _only_new_games_since(box_scores, covered):
+    if covered is None or not only_new_games_since(box_scores, covered):
         rows = extend(_totals(box_scores.read(), games_added="0L"), published)
         count = averages.replace(rows, source_version=version)
     else:

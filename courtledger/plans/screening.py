@@ -1,60 +1,87 @@
-"""Keeping broken lines of JSON and CSV feeds out of a load, without stopping it.
+"""Keeping broken responses out of a load without stopping it, and without losing sight of them.
 
-Such lines are listed in a table ``unreadable_<feed>``. A broken poll, summary or shot costs only
-itself. A game would be stored for good with a wrong score if one of its box-score lines were
-missing, so that game is held back; and the whole file is, if the line no longer names its game.
+A broken poll, summary, shot or biography costs only its own line, which is listed in a table
+``unreadable_<feed>``. A game would be stored for good with a wrong score if one of its box-score
+lines were missing. So its whole *response*, the game's lines in one file, fails and is listed in
+``failed_responses``. A broken line that no longer names its game fails every response of its file.
+Other files are not affected, so a sound refetch loads the game while the failed file stays as it is.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from courtledger import schemas
+from courtledger.functions.columns import aggregate
 from courtledger.operators.skew import lookup
-from courtledger.sources.feeds import Feeds
-from courtledger.sources.scratch import materialize, short_lived_path
+from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A file that is mended in place lands anew.
+FILE = ["file_name", "landed_at"]
+
+
+def named_game(line: str, field: str) -> str:
+    """SQL for the game id that a broken JSON line still shows, unless it shows none or several."""
+    pattern = rf"""r'"{field}"\s*:\s*"([^"\\]+)"'"""
+    ids = f"array_distinct(regexp_extract_all({line}, {pattern}))"
+    return f"transform(array({ids}), ids -> IF(size(ids) = 1, ids[0], NULL))[0]"
+
+
 # A CSV line's game id is whole only if the line reaches the field after it.
-_GAME_OF_BROKEN_LINE = r"""coalesce(
-    nullif(regexp_extract(unread, r'"gameid"\s*:\s*"([^"\\]+)"'), ''),
-    IF(teamtricode IS NOT NULL AND game_date IS NOT NULL, gameid, NULL)
-)"""
+_GAME_OF_BROKEN_LINE = f"""
+    CASE WHEN contains(unread, '"gameid"') THEN {named_game("unread", "gameid")}
+         WHEN teamtricode IS NOT NULL AND game_date IS NOT NULL THEN gameid END
+"""
+
+
+def responses(lines: DataFrame) -> DataFrame:
+    """Each response among lines with ``FILE``, ``game_id`` and ``reason``, and why it fails, if so.
+
+    A file's broken lines without a game make one more response, which has no ``game_id``.
+    """
+    own = aggregate(lines, [*FILE, "game_id"], {"own_reason": "min(reason)"})
+    nameless = lines.where("game_id IS NULL AND reason IS NOT NULL")
+    spoilt = aggregate(nameless, ["file_name"], {"file_reason": "min(reason)"})
+    return lookup(own, spoilt, ["file_name"]).selectExpr(
+        *FILE, "game_id", "coalesce(own_reason, file_reason) AS reason"
+    )
+
+
+def _add_missing(table: Table, rows: DataFrame, what: str) -> None:
+    if count := table.append(rows.exceptAll(table.read()) if table.exists else rows):
+        log.warning("%d %s; see %s", count, what, table.path)
+
+
+def record_failures(warehouse: Warehouse, found: DataFrame) -> None:
+    """Add the failed ones among some ``responses`` to the ledger, unless it has them."""
+    failed = found.where("reason IS NOT NULL").select(*schemas.FAILED_RESPONSES.names)
+    _add_missing(warehouse.table("failed_responses"), failed, "box-score responses have failed")
 
 
-def sound_rows(name: str, rows: DataFrame, path: str, report_to: Warehouse | None) -> DataFrame:
-    """The usable rows of a feed that was read leniently.
+def sound_rows(name: str, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The usable rows of a feed that was read leniently. The others are reported.
 
-    They are written to the path first, as Spark finds faults only in the columns that it reads.
+    The rows must have been written down, as Spark finds faults only in the columns that it reads.
     """
-    rows = materialize(rows, path)
     broken, sound = rows.where("unread IS NOT NULL"), rows.where("unread IS NULL")
-    if report_to:
-        table = report_to.table(f"unreadable_{name}")
+    if not broken.isEmpty():
         lines = broken.selectExpr("file_name", "unread AS line_text")
-        if count := table.append(lines.exceptAll(table.read()) if table.exists else lines):
-            log.warning("%d lines of %s can't be read; see %s", count, name, table.path)
-    if name == "box_feed":
-        faults = broken.selectExpr("file_name", f"{_GAME_OF_BROKEN_LINE} AS gameid").distinct()
-        sound = lookup(sound, faults.select("gameid"), ["gameid"], "left_anti")
-        sound = lookup(sound, faults.where("gameid IS NULL"), ["file_name"], "left_anti")
-    return sound.drop("unread", "file_name")
-
-
-@contextmanager
-def screened(
-    feeds: Feeds, names: Iterable[str], report_to: Warehouse | None = None
-) -> Iterator[Feeds]:
-    """The same feeds for the length of a block, with the named text feeds reduced to sound rows."""
-    with short_lived_path(feeds.spark, "screened") as path:
-        sound = {
-            name: sound_rows(name, feeds.read_leniently(name), f"{path}/{name}", report_to)
-            for name in filter(feeds.is_text, names)
-        }
-        yield replace(feeds, given={**feeds.given, **sound})
+        _add_missing(warehouse.table(f"unreadable_{name}"), lines, f"lines of {name} can't be read")
+        if name == "box_feed":
+            suspects = lookup(rows, lines.select("file_name").distinct(), ["file_name"], "left_semi")
+            judged = suspects.selectExpr(
+                "file_name",
+                "file_time AS landed_at",
+                f"IF(unread IS NULL, gameid, {_GAME_OF_BROKEN_LINE}) AS game_id",
+                "IF(unread IS NULL, NULL, 'malformed') AS reason",
+            )
+            failed = responses(judged).where("reason IS NOT NULL")
+            record_failures(warehouse, failed)
+            held = failed.selectExpr("file_name", "game_id AS gameid")
+            sound = lookup(sound, held, held.columns, "left_anti")
+    return sound.drop("unread", "file_time")

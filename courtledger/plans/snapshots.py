@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from courtledger.operators import dimensions
+from courtledger.plans.staging import staged
 from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
@@ -35,11 +36,9 @@ def report(warehouse: Warehouse, name: str, problems: DataFrame) -> int:
     return count
 
 
-def refresh_player_info(
-    feeds: Feeds, warehouse: Warehouse, headshot_url: str = dimensions.HEADSHOT_URL
-) -> int:
+def replace_player_info(profiles: DataFrame, warehouse: Warehouse, headshot_url: str) -> int:
     """Rebuild player_info for everyone in box_scores, and report those without a profile."""
-    profiles, box_scores = feeds.read("profile_feed"), warehouse.read("box_scores")
+    box_scores = warehouse.read("box_scores")
     found = dimensions.player_info(profiles, box_scores, headshot_url)
     missing = dimensions.players_without_profile(profiles, box_scores)
     writes = {
@@ -49,6 +48,14 @@ def refresh_player_info(
     return run_concurrently(warehouse.spark, writes)["found"]
 
 
+def refresh_player_info(
+    feeds: Feeds, warehouse: Warehouse, headshot_url: str = dimensions.HEADSHOT_URL
+) -> int:
+    """Rebuild player_info from the profile feed. A broken line is reported, and stops nobody else."""
+    profiles = staged(feeds, warehouse, ["profile_feed"]).read("profile_feed")
+    return replace_player_info(profiles, warehouse, headshot_url)
+
+
 def refresh_team_info(
     feeds: Feeds, warehouse: Warehouse, logo_url: str = dimensions.LOGO_URL
 ) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from courtledger import schemas
-from courtledger.sources.folders import Folder
+from courtledger.sources.folders import Folder, list_files
 
 _SCHEMAS = {
     "scoreboard_feed": schemas.SCOREBOARD_FEED,
@@ -33,7 +33,7 @@ _FORMATS = {
 }
 _TEXT_FORMATS = ("json", "csv")
 _KEEP_UNREAD = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unread"}
-_FILE_NAME = "_metadata.file_path AS file_name"
+_ORIGIN = ("_metadata.file_path AS file_name", "_metadata.file_modification_time AS file_time")
 
 
 def _with_unread(schema: StructType) -> StructType:
@@ -62,12 +62,19 @@ class Feeds:
         """Whether the feed is read from JSON or CSV files, whose lines may be broken."""
         return name not in self.given and self._locate(name)[1] in _TEXT_FORMATS
 
-    def read_leniently(self, name: str) -> DataFrame:
-        """A text feed with each row's ``file_name``, and its line as ``unread`` if it is broken."""
-        path, file_format = self._locate(name)
-        options = _FORMATS[file_format] | _KEEP_UNREAD
-        rows = self.spark.read.load(path, file_format, _with_unread(_SCHEMAS[name]), **options)
-        return rows.selectExpr("*", _FILE_NAME)
+    def files(self, name: str) -> DataFrame:
+        """A feed's files, as ``list_files`` gives them."""
+        return list_files(self.spark, self._locate(name)[0])
+
+    def read_leniently(self, name: str, paths: list[str]) -> DataFrame:
+        """Some files of a text feed. A row has its line as ``unread`` if that is broken.
+
+        Each row also has its ``file_name``, and the ``file_time`` at which that file landed.
+        """
+        folder, file_format = self._locate(name)
+        options = _FORMATS[file_format] | _KEEP_UNREAD | {"basePath": folder}
+        rows = self.spark.read.load(paths, file_format, _with_unread(_SCHEMAS[name]), **options)
+        return rows.selectExpr("*", *_ORIGIN)
 
     def stream(
         self, name: str, files_per_batch: int | None = None, lenient: bool = False
@@ -84,7 +91,7 @@ class Feeds:
         rows = stream_files(
             self.spark, pattern, _with_unread(schema), file_format, files_per_batch, **_KEEP_UNREAD
         )
-        return rows.selectExpr("*", _FILE_NAME)
+        return rows.selectExpr("*", *_ORIGIN)
 
     def read_standings(self) -> DataFrame:
         """The standings feed with whichever known columns arrived, named in lower case."""

@@ -13,6 +13,7 @@ from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 1
+_BATCHES_PER_TIDYING = 64
 
 # No row is too late, so state lasts the season and belongs on disk, not on the executors' heap.
 _STATE_STORE = {
@@ -64,6 +65,11 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return table.notes.get("batch_id", -1) >= batch_id
 
 
+def is_time_to_tidy(batch_id: int) -> bool:
+    """Whether this batch should also fold up the small files that those before it have left."""
+    return (batch_id + 1) % _BATCHES_PER_TIDYING == 0
+
+
 def add_to_totals(
     table: Table, changes: DataFrame, key: Sequence[str], derived: Expressions, batch_id: int
 ) -> None:

@@ -1,62 +1,58 @@
 """Each player's means over their last games, kept current even when games arrive late.
 
 Lines are only ever added, so one that has dropped out of a name's latest 15 can't come back. Those
-15 lines and a count are all the state that a name needs, and they are stored in its own row.
+15 lines and a count are all that the stream's state holds for a name, and all that a task sends for
+it. A batch reads no table; it only merges the names that it touches into one.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
 
-from courtledger.functions.columns import aggregate
-from courtledger.functions.numbers import mean
+from courtledger.functions.columns import extend, named
+from courtledger.functions.numbers import ratio, rounded
 from courtledger.operators.players import FORM_SERIES, ROLLING_GAMES, rolling_means
-from courtledger.operators.ranking import top_per_key
 from courtledger.sources.warehouse import Warehouse
-from courtledger.streaming.batches import for_each_batch, has_batch
+from courtledger.streaming.batches import for_each_batch
 
 TABLE = "live_player_form"
 READS = (*FORM_SERIES.key, *FORM_SERIES.order)
 
-_NAME = ["player_name"]
-_NEWEST_FIRST = [f"{column} DESC NULLS FIRST" for column in FORM_SERIES.order]
-_FORM = {
-    "last_game_date": "max(game_date)",
-    **{
-        name: mean(f"IF(recency <= {games}, {stat}, NULL)")
-        for name, (stat, games) in rolling_means().items()
-    },
-}
-
-
-def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Update the rows of the names in a batch of lines, unless the table has taken it already."""
-    table = warehouse.table(TABLE)
-    if has_batch(table, batch_id):
-        return
-    lines = batch.where("player_name IS NOT NULL").selectExpr(*READS)
-    counts = aggregate(lines, _NAME, {"line_count": "count(1)"})
-    stored = table.read().join(counts, _NAME, "left_semi")
-    lines = lines.union(stored.selectExpr(*_NAME, "inline(latest_lines)"))
-    counts = counts.union(stored.select(*counts.columns))
-    form = aggregate(
-        top_per_key(lines, _NAME, _NEWEST_FIRST, max(ROLLING_GAMES), "recency"),
-        _NAME,
-        {**_FORM, "latest_lines": f"collect_list(struct({', '.join(FORM_SERIES.order)}))"},
+
+def _mean_of_latest(stat: str, games: int) -> str:
+    known = f"array_compact(slice(latest.{stat}, 1, {games}))"
+    return ratio(f"aggregate({known}, 0L, (total, value) -> total + value)", f"size({known})")
+
+
+def latest_form(lines: DataFrame) -> DataFrame:
+    """Each name's number of lines, its last date, and its means over its last games."""
+    # A flag before each column makes structs sort with their nulls last.
+    line = ", ".join(f"{column} IS NULL AS no_{column}, {column}" for column in FORM_SERIES.order)
+    # The one aggregate of Spark 4.1 that keeps only the largest few values has no name in SQL.
+    latest = InternalFunction.collect_top_k(F.expr(f"struct({line})"), max(ROLLING_GAMES), False)
+    named_lines = lines.where("player_name IS NOT NULL").groupBy("player_name")
+    states = named_lines.agg(F.expr("count(1) AS line_count"), latest.alias("latest"))
+    means = {name: _mean_of_latest(*over) for name, over in rolling_means().items()}
+    return extend(states, means).selectExpr(
+        "player_name",
+        "line_count",
+        "array_max(latest.game_date) AS last_game_date",
+        *named({name: rounded(name, 1) for name in means}),
     )
-    changes = aggregate(counts, _NAME, {"line_count": "sum(line_count)"}).join(form, _NAME)
-    table.merge(changes, _NAME, batch_id=batch_id)
 
 
 def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table current from a stream of box_scores rows in any order."""
-    apply = partial(apply_batch, warehouse)
-    return for_each_batch(lines.select(*READS), apply, warehouse, TABLE, every)
+
+    def merge(changed_names: DataFrame, _batch_id: int) -> None:
+        warehouse.table(TABLE).merge(changed_names, ["player_name"])
+
+    return for_each_batch(latest_form(lines.select(*READS)), merge, warehouse, TABLE, every)
 
 
 def current(warehouse: Warehouse) -> DataFrame:
     """Every name's form after the last batch."""
-    return warehouse.read(TABLE).drop("latest_lines")
+    return warehouse.read(TABLE)

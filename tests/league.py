@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import date, datetime, timezone
 from itertools import count
@@ -15,6 +16,7 @@ from tests.support import arrow_table
 
 SEASON = Season("2025-26", date(2025, 11, 1), date(2025, 11, 30))
 LANDED_AT = datetime(2025, 12, 1, tzinfo=timezone.utc)
+ERROR_PAGE = "<html><h1>503 Service Unavailable</h1></html>"
 TEAMS = [
     {"team": code, "team_id": id_, "team_name": name, "conference": "East", "division": "Coast"}
     for code, id_, name in [("AAA", 1, "Aces"), ("BBB", 2, "Bees"), ("CCC", 3, "Cubs")]
@@ -69,22 +71,34 @@ def summary(game: str, on: int, **lists) -> dict:
     return arrived(game_id=game, game_date=day(on), **{"other_stats": entries} | lists)
 
 
+def as_json(row: dict | str) -> str:
+    """A row as a line of JSON. Text stays as it is."""
+    return row if isinstance(row, str) else json.dumps(row, default=lambda when: when.isoformat())
+
+
 class Landing:
     """A landing folder to which a test adds files, each dated after the one before."""
 
-    def __init__(self, spark: SparkSession, root: Path) -> None:
+    def __init__(self, spark: SparkSession, root: Path, file_format: str = "parquet") -> None:
         self.root = root
         self.feeds = Feeds(spark, str(root))
+        self._format = file_format
         self._files = count(1)
         for name in _SCHEMAS:
-            (root / f"{name}.parquet").mkdir(parents=True)
+            (root / f"{name}.{file_format}").mkdir(parents=True)
         self.add("league_teams", *TEAMS)
 
-    def add(self, name: str, *rows: dict) -> None:
+    def add(self, name: str, *rows: dict | str) -> Path:
         number = next(self._files)
-        path = self.root / f"{name}.parquet" / f"{number}.parquet"
-        pq.write_table(arrow_table(_SCHEMAS[name], list(rows)), path)
-        os.utime(path, (number, number))
+        path = self.root / f"{name}.{self._format}" / f"{number}.{self._format}"
+        # A running stream must not see the file before it is whole.
+        draft = self.root / "draft"
+        if self._format == "json":
+            draft.write_text("\n".join(map(as_json, rows)))
+        else:
+            pq.write_table(arrow_table(_SCHEMAS[name], list(rows)), draft)
+        os.utime(draft, (number, number))
+        return draft.rename(path)
 
     def add_game(self, game: str, on: int, minutes: str = "24:00") -> None:
         """A finished game in which players 1 of AAA and 2 of BBB each take one shot."""

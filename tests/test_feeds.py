@@ -8,7 +8,6 @@ from courtledger import Feeds, schemas
 from courtledger.operators import cleaning, dimensions
 from courtledger.plans import loads
 from courtledger.streaming import ingest
-from courtledger.streaming.batches import await_all
 from tests.league import SEASON, day, feed_line, poll
 from tests.support import assert_same_rows, frame, values
 
@@ -39,7 +38,7 @@ def test_broken_lines_hold_back_only_their_games(spark, landing, warehouse, file
     landing.add("scoreboard_feed", *(poll(f"G{number}", 1) for number in range(1, 5)))
     for _ in range(2):
         if streamed:
-            await_all(ingest.start(landing.feeds, warehouse, SEASON))
+            ingest.start(landing.feeds, warehouse, SEASON).awaitTermination()
         else:
             loads.backfill(landing.feeds, warehouse, SEASON)
         assert values(warehouse.read("box_scores"), "game_id") == [("G1",), ("G2",)]

@@ -16,8 +16,8 @@ from courtledger.plans.running_averages import read_averages, refresh_averages
 from courtledger.plans.season_build import build_season
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import DIMENSION_TABLES, FACT_TABLES
-from tests.league import SEASON, arrived, feed_line, line, poll
-from tests.support import lose_data, no_jobs, plan_of, values
+from tests.league import SEASON, arrived, day, feed_line, line, poll
+from tests.support import lose_data, metered, no_jobs, plan_of, values
 
 NOTHING = {"box_scores": 0, "rejected_games": 0, "game_summary": 0, "shot_charts": 0}
 
@@ -168,6 +168,19 @@ def test_a_load_reads_no_older_facts_and_skips_a_game_stored_under_any_date(
     assert re.search(r"PartitionFilters: \[.*game_month", plan_of(november, "formatted"))
 
 
+@pytest.mark.parametrize("games", [3, 300])
+def test_a_day_neither_reads_nor_shuffles_all_stored_ids(spark, landing, warehouse, box_scores, games):
+    stored = [line(f"G{number:05d}", 1, "AAA", 1) for number in range(30_000)]
+    warehouse.table("box_scores").append(box_scores(stored))
+    loads.stored_games(warehouse, "box_scores", warehouse.table("box_scores"))
+    ids = [f"G{29_999 + number:05d}" for number in range(games)]
+    landing.add("scoreboard_feed", *(poll(game, 2) for game in ids))
+    landing.add("box_feed", *(feed_line(game, 2, "AAA", 1) for game in ids))
+    with metered(spark) as work:
+        assert loads.daily_update(landing.feeds, warehouse, SEASON, day(2))["box_scores"] == games - 1
+    assert work.rows_read < 1000 + 15 * games and work.rows_shuffled < 10 * games
+
+
 def test_a_stopped_repair_loses_and_doubles_nothing(warehouse, box_scores, monkeypatch):
     lines = [
         *[line("G1", 1, "AAA", None)] * 3,

@@ -7,6 +7,7 @@ import io
 import json
 import os
 import random
+import time
 
 from courtledger import schemas
 from courtledger.plans.quarantine import load_lines, sort_lines
@@ -81,6 +82,17 @@ def test_box_lines_get_the_first_reason_that_applies(spark):
     assert verdicts(spark, "box", [*cases, None, "", "   "]) == sorted(cases.items())
 
 
+def test_a_megabyte_of_nested_repeated_keys_is_parsed_in_linear_time(spark):
+    nested = "[" + ", ".join(['{"a": "b:", "a": {"points": 1}}'] * 35_000) + "]"
+    texts = [box(f'"points": {nested}, "points": 7'), box(f'"extra": {nested}')[:-1]]
+    rows = [{"arrival_no": n, "feed": "box", "line_text": text} for n, text in enumerate(texts)]
+    started = time.monotonic()
+    found = values(landed.check_box_lines(frame(spark, schemas.LANDED_LINES, rows)), "reason", "points")
+    assert found == [(None, 7), ("malformed", None)]
+    # Copying the text once for every token takes minutes.
+    assert time.monotonic() - started < 30
+
+
 def test_box_values_are_decoded_and_otherwise_unchanged(spark):
     text = box(
         r'"firstName": " Zo\u00eb \"Z\" ", "familyName": "", "personId": -9223372036854775808, '
@@ -198,6 +210,7 @@ def test_a_held_back_file_loads_once_it_is_mended(spark, landing, warehouse, tmp
     land(tmp_path / "box/2.jsonl", 2, [played("G2", 1), played("G2", 2)[:30]])
     assert loaded() == (1, 1, 2)
     assert warehouse.read("held_back_files").first().file_name.endswith("2.jsonl")
+    assert values(warehouse.read("failed_responses"), "game_id", "reason") == [("G2", "malformed")]
     assert loaded() == (0, 0, 0)
     land(tmp_path / "box/2.jsonl", 3, [played("G2", 1), played("G2", 2)])
     assert loaded() == (2, 1, 0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -15,10 +15,17 @@ from courtledger.session import settings
 from courtledger.sources.feeds import stream_files
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import FACT_TABLES
-from courtledger.streaming import game_status, ingest, player_form, shot_zones, team_records
-from courtledger.streaming.batches import await_all
-from tests.league import SEASON, day, feed_line, feed_shot, line, poll, summary
-from tests.support import values
+from courtledger.streaming import (
+    batches,
+    game_status,
+    ingest,
+    player_form,
+    release,
+    shot_zones,
+    team_records,
+)
+from tests.league import LANDED_AT, SEASON, Landing, day, feed_line, feed_shot, line, poll, summary
+from tests.support import metered, values
 
 
 @pytest.fixture
@@ -48,7 +55,7 @@ def landed_lines(spark, landing):
 
 def test_streamed_games_equal_a_backfill(spark, landing, warehouse, tmp_path, crash_after_writing):
     def drain():
-        await_all(ingest.start(landing.feeds, warehouse, SEASON, files_per_batch=2))
+        ingest.start(landing.feeds, warehouse, SEASON, files_per_batch=2).awaitTermination()
 
     landing.add_game("G3", 20)
     with crash_after_writing("box_scores"):
@@ -64,9 +71,11 @@ def test_streamed_games_equal_a_backfill(spark, landing, warehouse, tmp_path, cr
         assert values(warehouse.read(name)) == values(backfilled.read(name)) != []
 
 
-def test_games_that_land_too_early_wait_for_their_turn(landing, warehouse):
+def test_games_that_land_too_early_wait_for_their_turn(landing, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "_BATCHES_PER_TIDYING", 2)
+
     def drained():
-        await_all(ingest.start(landing.feeds, warehouse, SEASON))
+        ingest.start(landing.feeds, warehouse, SEASON).awaitTermination()
         return [values(warehouse.read(name), "game_id") for name in FACT_TABLES]
 
     landing.add("scoreboard_feed", poll("G1", 1, status=2), poll("G2", 2))
@@ -78,7 +87,66 @@ def test_games_that_land_too_early_wait_for_their_turn(landing, warehouse):
     assert drained() == [[("G1",)], [("G1",)] * 2, [("G1",)]]
     landing.add("box_feed", feed_line("G2", 2, "AAA", 1))
     assert drained()[2] == [("G1",), ("G2",)]
-    assert values(warehouse.read("waiting_box_feed"), "gameid") == [("NEVER",)]
+    assert values(ingest.waiting(warehouse, "box_feed"), "gameid") == [("NEVER",)]
+
+
+def test_rows_read_follow_the_batch_while_waiting_rows_pile_up(spark, warehouse, tmp_path):
+    landing, rows_read = Landing(spark, tmp_path / "json", "json"), []
+    stream = ingest.start(landing.feeds, warehouse, SEASON, every="0 seconds")
+    for number in range(5):
+        games = [f"G{number}", *(f"NEVER{number}-{other}" for other in range(300))]
+        with metered(spark) as landed:
+            landing.add("box_feed", *(feed_line(g, 1, "AAA", n) for g in games for n in range(10)))
+            stream.processAllAvailable()
+        with metered(spark) as woken:
+            landing.add("scoreboard_feed", poll(f"G{number}", 1))
+            stream.processAllAvailable()
+        rows_read.append((landed.rows_read, woken.rows_read))
+    stream.stop()
+
+    assert warehouse.read("box_scores").count() == 50
+    assert ingest.waiting(warehouse, "box_feed").count() == 15_000
+    assert rows_read[-1] == pytest.approx(rows_read[1], rel=0.02)
+    assert rows_read[-1][1] < 3000
+
+
+def test_rows_are_released_once_by_their_own_final_poll(
+    landing, warehouse, crash_after_writing, monkeypatch
+):
+    def drained():
+        release.start(landing.feeds, warehouse).awaitTermination()
+        found = values(release.waiting_times(warehouse), "arrival_no", "state", "wait_seconds")
+        return [row[1:] for row in found]
+
+    def later(seconds: float):
+        return LANDED_AT + timedelta(seconds=seconds)
+
+    monkeypatch.setattr(batches, "_BATCHES_PER_TIDYING", 2)
+    early, waits = feed_line("G1", 1, "AAA", 1), ("waiting", None)
+    landing.add("box_feed", early, early, feed_line("G1", 2, "AAA", 1), feed_line(None, 1, "AAA", 1))
+    landing.add("scoreboard_feed", poll("G1", 1, status=2), poll(None, 1))
+    assert drained() == [waits] * 3
+
+    landing.add("scoreboard_feed", poll("G1", 1, landed_at=later(90.9)))
+    with crash_after_writing("final_polls"):
+        drained()
+    assert drained() == [("released", 90), waits, waits]
+
+    landing.add("box_feed", early)
+    landing.add("shot_feed", feed_shot("G1", 1, 1, 1, landed_at=later(500)))
+    landing.add("scoreboard_feed", poll("G1", 1, landed_at=later(30)), poll("G1", 1, status=1))
+    with crash_after_writing("released_shot_feed"):
+        drained()
+    assert drained() == [("released", 30), waits, waits, ("released", 0)]
+    assert warehouse.read("early_box_feed").count() == 2
+
+
+def test_a_batch_of_lines_reads_no_older_form(spark, landing, warehouse):
+    for first in (0, 1000):
+        landing.add("box_scores", *(line("G1", 1, "AAA", first + n) for n in range(1000)))
+        with metered(spark) as work:
+            player_form.start(landed_lines(spark, landing), warehouse).awaitTermination()
+        assert work.rows_read == 1000
 
 
 def test_game_status(spark, landing, warehouse, crash_after_writing):
