@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions import metrics
@@ -118,12 +118,16 @@ def _log_lines(box_scores: DataFrame, results: DataFrame) -> DataFrame:
     return nan_to_null(lines.selectExpr("player_id", *_LOGGED))
 
 
+def numbered_logs(lines: DataFrame, hot: Column | None) -> DataFrame:
+    """Game logs from lines that have their ``opponent``. ``hot`` comes from ``find_hot_keys``."""
+    log = _GAME_LOG.numbered(nan_to_null(lines.selectExpr("player_id", *_LOGGED)), hot, "game_no")
+    return log.selectExpr("player_id", "game_no", *_LOGGED)
+
+
 def game_logs(box_scores: DataFrame, results: DataFrame, player_id: int | None = None) -> DataFrame:
     """Each player's lines, or one's, with any opponent, numbered from the newest."""
     lines = _lines_of(box_scores, "player_id", player_id)
-    hot = find_hot_keys(lines, "player_id")
-    log = _GAME_LOG.numbered(_log_lines(lines, results), hot, "game_no")
-    return log.selectExpr("player_id", "game_no", *_LOGGED)
+    return numbered_logs(players.with_opponent(lines, results), find_hot_keys(lines, "player_id"))
 
 
 def game_log_pages(

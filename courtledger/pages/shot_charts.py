@@ -50,11 +50,15 @@ def _tallies(shots: DataFrame) -> DataFrame:
     )
 
 
+def plotted_shots(shots: DataFrame) -> DataFrame:
+    """What the chart plots of the shots that have a player."""
+    return shots.where("player_id IS NOT NULL").selectExpr("player_id", *_PLOTTED)
+
+
 def player_shots(shots: DataFrame, player_id: int | None = None) -> DataFrame:
-    """What the chart plots of every player's shots, or of one player's, in date order."""
-    shooter = F.col("player_id")
-    chosen = shots.where(shooter.isNotNull() if player_id is None else shooter == player_id)
-    return sort_evenly(chosen.selectExpr("player_id", *_PLOTTED), "player_id", "game_date")
+    """The ``plotted_shots`` of every player, or of one, in date order."""
+    chosen = shots if player_id is None else shots.where(F.col("player_id") == player_id)
+    return sort_evenly(plotted_shots(chosen), "player_id", "game_date")
 
 
 def filtered_shots(selections: DataFrame, shots: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtledger.functions.columns import extend
+from courtledger.operators.keys import Keys
 from courtledger.operators.skew import lookup
 from courtledger.operators.teams import game_results
 from courtledger.pages import player_pages
@@ -51,41 +52,60 @@ class Pages:
         return rows.select(*head, *(name for name in rows.columns if name not in head))
 
 
-def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    return lookup(rows, others.select(column).distinct(), [column], "left_semi")
+class LineSource(Protocol):
+    """Where a page finds its players' lines, and their opponents."""
 
+    def lines(self, players: Keys) -> DataFrame:
+        """The box-score lines with some ids or some names."""
 
-def _chosen(rows: DataFrame, choice: list[int | str] | DataFrame) -> DataFrame:
+    def results(self, lines: DataFrame) -> DataFrame:
+        """Each ``opponent`` of the teams and games of some of those lines."""
+
+
+@dataclass(frozen=True)
+class _FactTable:
+    box_scores: DataFrame
+
+    def lines(self, players: Keys) -> DataFrame:
+        return players.among(self.box_scores)
+
+    def results(self, lines: DataFrame) -> DataFrame:
+        games = lines.select("game_id").distinct()
+        return game_results(lookup(self.box_scores, games, ["game_id"], "left_semi"), ["pts"])
+
+
+def _as_keys(choice: Choice) -> list[Keys]:
     if isinstance(choice, DataFrame):
-        return _sharing(rows, choice, *choice.columns)
-    names = [player for player in choice if isinstance(player, str)]
-    ids = [player for player in choice if not isinstance(player, str)]
-    return rows.where(F.col("player_name").isin(names) | F.col("player_id").isin(ids))
+        return [Keys.of(choice.distinct(), *choice.columns)]
+    chosen = [choice] if isinstance(choice, int | str) else list(choice)
+    return [
+        Keys.listing("player_name", (player for player in chosen if isinstance(player, str))),
+        Keys.listing("player_id", (player for player in chosen if not isinstance(player, str))),
+    ]
+
 
+def _names(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select("player_name") for rows in parts)).distinct()
 
-def serve_pages(tables: SeasonTables, choice: Choice) -> Pages:
+
+def serve_pages(tables: SeasonTables, choice: Choice, source: LineSource | None = None) -> Pages:
     """The pages of the chosen players. An unknown one has none; an id has one per spelling.
 
-    Only their names' lines are averaged, and only their games are searched for opponents.
+    Only their names' lines are averaged, and only their games are searched for opponents. Those
+    are found by scanning box_scores, which suits many pages at once, unless a ``source`` has them.
     """
-    if not isinstance(choice, DataFrame):
-        choice = [choice] if isinstance(choice, int | str) else list(choice)
-    box_scores, teams = tables.read("box_scores"), tables.read("team_info")
-
-    # Writing these down tells Spark their size, so a few players are looked up without a shuffle.
-    names = materialize(_chosen(box_scores, choice).select("player_name").distinct())
-    profiles = player_pages.profiles(
-        _sharing(box_scores, names, "player_name"),
-        tables.read("player_info"),
-        teams,
-        tables.read("team_advanced_season"),
-    )
-    profiles = materialize(_chosen(profiles, choice))
-    lines = materialize(_sharing(box_scores, profiles, "player_id"))
-    results = game_results(_sharing(box_scores, lines, "game_id"), ["pts"])
+    chosen, teams = _as_keys(choice), tables.read("team_info")
+    source = source or _FactTable(tables.read("box_scores"))
+    named = materialize(source.lines(Keys.of(_names(map(source.lines, chosen)), "player_name")))
+    ratings = tables.read("team_advanced_season")
+    profiles = materialize(player_pages.profiles(named, tables.read("player_info"), teams, ratings))
+    shown = _names(keys.among(profiles) for keys in chosen)
+    pages = Keys.of(lookup(profiles, shown, ["player_name"], "left_semi"), "player_id")
+    lines = materialize(source.lines(pages))
+    results = source.results(lines)
     return Pages(
-        profiles,
+        pages.rows,
         player_pages.game_logs(lines, results),
-        player_pages.scoring_trends(_sharing(box_scores, profiles, "player_name"), teams),
+        player_pages.scoring_trends(lookup(named, pages.rows, ["player_name"], "left_semi"), teams),
         player_pages.opponent_splits(lines, results, teams),
     )
