@@ -180,8 +180,8 @@ def rolling_averages(
     """Every line with trailing means, by player and date. Early lines use as many as there are.
 
     Namesakes share a series unless players are told apart ``by`` their ``player_id``. Counting
-    their lines first saves the ordinary ones a shuffle; without ``measure_skew`` nothing runs yet,
-    and every series is split by day.
+    their lines first saves the ordinary ones a join; without ``measure_skew`` nothing runs yet, and
+    the plan finds the series that need cutting by itself.
     """
     lines = box_scores.selectExpr(*STINT, "game_date", "game_id", *FORM_STATS)
     hot = find_hot_keys(lines, by) if measure_skew else F.lit(True)

@@ -7,17 +7,22 @@ the cluster instead. Both ways give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate, extend, named
 from courtledger.functions.numbers import ratio, rounded
-from courtledger.operators.skew import sort_evenly
+from courtledger.operators.ranking import top_per_key
+from courtledger.operators.skew import lookup, rows_per_task, shuffle_partitions, sort_evenly
 from courtledger.sources.scratch import materialize
 
+# With this many sampled rows to a slice, hardly any slice is twice as long as the average.
+_SAMPLES_PER_SLICE = 16
+
 
 @dataclass(frozen=True)
 class Series:
@@ -62,9 +67,12 @@ class Series:
         and a filter on its key reaches the scan.
         """
         if hot is not None:
-            ordinary = _with_means(rows.where(~hot), self._window, means)
-            averaged = ordinary.unionByName(self._means_in_slices(rows.where(hot), means))
-            return averaged.orderBy(*self._sort_columns) if sort else averaged
+            reach = max(size for _, size in means.values()) - 1
+            whole = extend(rows.where(~hot), {"_slice": "0", "_handed_on": "false"})
+            sliced = reduce(DataFrame.union, self._in_slices(rows.where(hot), reach), whole)
+            by_slice = replace(self, key=(*self.key, "_slice"))
+            averaged = by_slice.trailing_means(sliced, None, means, sort)
+            return averaged.where("NOT _handed_on").drop("_slice", "_handed_on")
         if sort:
             # Ranges of keys suit both the window and the sort, so they share one shuffle.
             in_ranges = rows.repartitionByRange(*self.key)
@@ -109,23 +117,54 @@ class Series:
             .selectExpr(*rows.columns, "_row + _shift AS _position", "_length")
         )
 
-    def _means_in_slices(self, rows: DataFrame, means: Mapping[str, tuple[str, int]]) -> DataFrame:
-        """Give each value of the first order column, such as a day, its own window.
+    def _cuts(self, rows: DataFrame, fewest_rows: int) -> DataFrame:
+        """For each key with more than a task's rows, the sorted ``_cuts`` at which its slices end.
 
-        Only a slice's first few rows look back into earlier slices, and only as far as their last
-        few. Those edges make a short series, in which the first rows get their means.
+        They are drawn by hash, so every evaluation finds the same. No key gets more slices than
+        there are shuffle partitions, and each slice before a cut has at least the fewest rows.
         """
-        reach = max(size for _, size in means.values()) - 1
-        in_slice = f"{self._partition}, {self.order[0]} {self._order}"
-        place = {
-            "_slice_place": f"row_number() OVER ({in_slice})",
-            "_near_end": f"lead(false, {reach}, true) OVER ({in_slice})",
-        }
-        placed, near_start = extend(rows, place), F.col("_slice_place") <= reach
-        edges = placed.where(near_start | F.col("_near_end"))
-        first = _with_means(edges, f"{self._window}, _slice_place", means).where(near_start)
-        later = _with_means(placed, in_slice, means).where(~near_start)
-        return first.union(later).drop(*place)
+        spark, place = rows.sparkSession, f"struct({', '.join(self.order)})"
+        stride = max(_SAMPLES_PER_SLICE, fewest_rows)
+        drawn = rows.where(f"pmod(xxhash64({place}), {rows_per_task(spark)}) < {stride}")
+        per_partition = f"ceil(count(1) OVER ({self._partition}) / {shuffle_partitions(spark)})"
+        is_cut = f"row_number() OVER ({self._window}) % greatest({stride}, {per_partition}) = 0"
+        marked = extend(drawn.select(*self.key, *self.order).distinct(), {"_is_cut": is_cut})
+        numbered = extend(marked.where("_is_cut"), {"_number": f"row_number() OVER ({self._window})"})
+        in_order = f"sort_array(collect_list(struct(_number, {place} AS place))).place"
+        return aggregate(numbered, self.key, {"_cuts": in_order})
+
+    def _slice_number(self, most_cuts: int) -> str:
+        """SQL for the number of ``_cuts`` that lie before a row, by binary search."""
+        cut = "get(_cuts, passed + step - 1)"
+        cases = " ".join(
+            f"WHEN NOT {cut}.{column} <=> {column} THEN {column} IS NULL "
+            f"OR {cut}.{column} {'>' if column in self.descending else '<'} {column}"
+            for column in self.order
+        )
+        before = f"passed + step <= size(_cuts) AND CASE {cases} END"
+        steps = ", ".join(str(1 << power) for power in reversed(range(most_cuts.bit_length())))
+        search = f"aggregate(array({steps}), 0, (passed, step) -> IF({before}, passed + step, passed))"
+        return f"IF(_cuts IS NULL, 0, {search})"
+
+    def _in_slices(self, rows: DataFrame, reach: int) -> Iterator[DataFrame]:
+        """The rows with their ``_slice``, and each slice's last rows as ``_handed_on`` to the next.
+
+        A cut may fall between any two rows that differ, even within a day or a game.
+        """
+        (key,) = self.key
+        backwards = [f"{c} {'ASC' if c in self.descending else 'DESC'} NULLS FIRST" for c in self.order]
+        place = {"_slice": self._slice_number(shuffle_partitions(rows.sparkSession))}
+        # A filter on the key reaches the cuts' scan only through a plain equality, so null keys go
+        # apart. Comparing arrays lets the optimizer drop that branch under such a filter.
+        nameless = f"{key} IS NULL AND array({key}) = array(NULL)"
+        for condition, match in ((f"{key} IS NOT NULL", key), (nameless, f"{key} IS NULL")):
+            own = rows.where(condition)
+            cuts = self._cuts(own, reach).selectExpr(f"{match} AS _series", "_cuts")
+            own = extend(own, {"_series": match})
+            yield extend(lookup(own, cuts, ["_series"]), place).selectExpr(*rows.columns, "_slice", "false")
+            cut_up = extend(lookup(own, cuts, ["_series"], "inner"), place).drop("_cuts")
+            tails = top_per_key(cut_up, [key, "_slice"], backwards, reach, "_place")
+            yield tails.selectExpr(*rows.columns, "_slice + 1", "true")
 
 
 def _with_means(rows: DataFrame, window: str, means: Mapping[str, tuple[str, int]]) -> DataFrame:

@@ -28,7 +28,7 @@ def build_season(
 
     Choose ``share_work`` if most views will be read next: results and stints are computed once.
     """
-    season_views = views.SeasonViews(warehouse, lazy=True)
+    season_views = views.SeasonViews(warehouse, lazy=not share_work)
 
     def facts_and_players() -> dict[str, int]:
         added = loads.backfill(feeds, warehouse, season)

@@ -10,6 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from courtledger.functions.columns import aggregate
+from courtledger.operators.players import rolling_averages
 from courtledger.operators.series import Series
 from courtledger.operators.skew import ROWS_PER_TASK, find_hot_keys, lookup, sort_evenly
 from courtledger.pages import shot_charts
@@ -20,7 +21,16 @@ from courtledger.queries.catalog import QUERIES
 from courtledger.queries.dataset import Dataset
 from courtledger.session import settings
 from tests.league import SEASON, feed_line, poll
-from tests.support import assert_same_rows, frame, no_jobs, plan_of, run_sql, sample_dir, values
+from tests.support import (
+    assert_same_rows,
+    frame,
+    largest_task,
+    no_jobs,
+    plan_of,
+    run_sql,
+    sample_dir,
+    values,
+)
 
 SCHEMA = "name string, day long, pts long"
 SERIES = Series(("name",), ("day", "pts"), descending=("day",))
@@ -109,6 +119,24 @@ def test_queries_are_the_same_with_their_longest_series_split(spark, name):
         assert_same_rows(result, run_sql(sql.statement(name), data_dir))
 
 
+@pytest.mark.parametrize("measure_skew", [True, False])
+def test_a_third_of_the_lines_on_one_name_and_day_are_averaged_by_many_tasks(spark, measure_skew):
+    lines = spark.range(0, 30_000, 1, 6).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id % 1000)) AS player_name",
+        "id % 1000 AS player_id",
+        "'AAA' AS team",
+        "date_add('2025-11-01', IF(id % 3 = 0, 0, int(id div 1000))) AS game_date",
+        "IF(id % 2 = 0, 'one game', string(id)) AS game_id",
+        *(f"nullif(pmod(xxhash64(id, '{stat}'), 40), 0) AS {stat}" for stat in ("pts", "reb", "ast")),
+    )
+    whole = rolling_averages(lines)
+    unmerged = {"spark.sql.shuffle.partitions": 60, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, {ROWS_PER_TASK: 400, **unmerged}):
+        split = rolling_averages(lines, measure_skew=measure_skew)
+        assert largest_task(split.where("rolling_15_pts >= 0")) < 1500
+        assert_same_rows(split, whole)
+
+
 def test_a_load_keeps_each_game_in_one_file_unless_it_is_hot(spark, landing, warehouse):
     sizes = {"HOT": 200, **{f"G{number}": 10 for number in range(20)}}
     landing.add("scoreboard_feed", *(poll(game, 1) for game in sizes))
@@ -125,11 +153,6 @@ def test_a_load_keeps_each_game_in_one_file_unless_it_is_hot(spark, landing, war
     assert values(games.where("files > 1"), "game_id") == [("HOT",)]
 
 
-def largest_task(rows) -> int:
-    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    return max(size["count"] for size in sizes.collect())
-
-
 def test_a_lookup_in_an_aggregate_splits_its_hot_key(spark):
     facts = spark.range(0, 90_000, 1, 9).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS x")
     scaled_down = {
