@@ -13,16 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger import schemas
 from courtledger.pages.whole_pages import serve_pages
-from courtledger.plans import loads, quarantine, repair, running_averages, serving, snapshots, views
+from courtledger.plans import (
+    compaction,
+    loads,
+    profiles,
+    quarantine,
+    recovery,
+    repair,
+    running_averages,
+    serving,
+    snapshots,
+    views,
+)
 from courtledger.plans.live_catalog import LiveCatalog
+from courtledger.plans.player_store import PlayerStore
 from courtledger.plans.season_build import build_season
 from courtledger.queries.catalog import QUERIES
 from courtledger.season import DEFAULT_SEASON, Season
 from courtledger.session import start_session
 from courtledger.sources import landed
 from courtledger.sources.feeds import Feeds, stream_files
+from courtledger.sources.tables import SMALL_FILE_BYTES
 from courtledger.sources.warehouse import FACT_TABLES, Warehouse
-from courtledger.streaming import game_status, ingest, player_form, shot_zones, team_records
+from courtledger.streaming import (
+    game_status,
+    ingest,
+    player_form,
+    release,
+    shot_zones,
+    team_records,
+)
 from courtledger.streaming.batches import await_all
 
 
@@ -95,18 +115,43 @@ class Commands:
         lines = reduce(DataFrame.union, read)
         quarantine.load_lines(lines, self.feeds, self.warehouse, self.season)
 
+    def load_responses(self) -> None:
+        """Load each game from its first sound response in a folder of JSON box scores."""
+        recovery.load_response_folder(self.args.box_files, self.feeds, self.warehouse, self.season)
+
+    def held_back(self) -> None:
+        """Show the failed responses of the games that still lack their lines."""
+        failed = recovery.failed_responses(self.warehouse).where("held IS NOT FALSE")
+        self._deliver(failed.orderBy("landed_at", "file_name", "game_id"))
+
+    def load_profiles(self) -> None:
+        """Rebuild the player table from a folder of JSON biographies, named by player id."""
+        lines = profiles.read_profile_folder(self.spark, self.args.folder)
+        profiles.load_profiles(lines, self.loaded_warehouse)
+
+    def refresh_players(self) -> None:
+        """Bring the copies from which single players are served up to date."""
+        PlayerStore(self.loaded_warehouse).refresh()
+
     def repair(self) -> None:
         """Move repeated lines and shots from the fact tables into side tables."""
         repair.remove_repeats(self.loaded_warehouse)
 
     def compact(self) -> None:
-        """Rewrite a fact table's many small batches as one."""
-        self.loaded_warehouse.table(self.args.table).compact()
+        """Rewrite a table's small files and merged changes as few large files."""
+        if not self.warehouse.table(self.args.stored_table).exists:
+            raise FileNotFoundError(f"{self.warehouse.root} has no table {self.args.stored_table}")
+        compaction.compact_table(self.warehouse, self.args.stored_table, self.args.small_bytes)
 
     def stream_games(self) -> None:
         """Load games into the fact tables as their files land."""
         size, every = self.args.files_per_batch, self.args.every
-        await_all(ingest.start(self.feeds, self.warehouse, self.season, size, every))
+        await_all([ingest.start(self.feeds, self.warehouse, self.season, size, every)])
+
+    def stream_release(self) -> None:
+        """Hold feed rows until their game's final poll lands, and then store them as released."""
+        size, every = self.args.files_per_batch, self.args.every
+        await_all([release.start(self.feeds, self.warehouse, size, every)])
 
     def stream_status(self) -> None:
         """Follow each game's state as scoreboard polls land."""
@@ -133,9 +178,14 @@ class Commands:
     def player(self) -> None:
         """Show the pages of players, given by name or by id."""
         chosen = [int(player) if player.isdecimal() else player for player in self.args.players]
-        pages = serve_pages(self.loaded_warehouse, chosen).stacked()
+        store = PlayerStore(self.loaded_warehouse)
+        pages = serve_pages(self.warehouse, chosen, store if store.is_current else None).stacked()
         self._deliver(pages.orderBy("player_name", "section", "row_no"))
 
+    def shots(self) -> None:
+        """Show the charted shots of players, given by id, as of the last refresh-players."""
+        self._deliver(PlayerStore(self.loaded_warehouse).shots(self.args.ids))
+
     def query(self) -> None:
         """Run a named query on a data folder."""
         self._deliver(QUERIES[self.args.name](self.spark, self.args.folder))
@@ -166,15 +216,18 @@ _ARGUMENTS = {
     "--tidy": {"action": "store_true", "help": "remove data of this run once it is replaced"},
     "--box-files": {"required": True, "help": "folder of JSON Lines box-score files"},
     "--shot-files": {"help": "folder of CSV shot files"},
+    "--small-bytes": {"type": int, "default": SMALL_FILE_BYTES, "help": "files below this size"},
     "--output": {"help": "write all rows as Parquet to this new folder"},
     "--show": {"type": int, "default": 20, "help": "rows to print if there is no output folder"},
     "table": {"choices": FACT_TABLES},
+    "stored_table": {"metavar": "table", "help": "any table of the warehouse"},
     "parquet": {"help": "Parquet file or folder"},
     "feed": {"choices": (landed.BOX_FEED, landed.SHOT_FEED)},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "folder": {},
     "statement": {},
     "players": {"nargs": "+"},
+    "ids": {"nargs": "+", "type": int},
 }
 _JOB = ("--feeds", "--warehouse", "--season")
 _RANGE = ("--first-day", "--last-day")
@@ -191,14 +244,20 @@ _COMMANDS: dict[Callable[[Commands], None], tuple[str, ...]] = {
     Commands.publish: ("--warehouse", "--serving"),
     Commands.quarantine: ("feed", "folder", "--warehouse"),
     Commands.load_files: (*_JOB, *_RANGE, "--box-files", "--shot-files"),
+    Commands.load_responses: (*_JOB, *_RANGE, "--box-files"),
+    Commands.held_back: ("--warehouse", *_RESULT),
+    Commands.load_profiles: ("folder", "--warehouse"),
+    Commands.refresh_players: ("--warehouse",),
     Commands.repair: ("--warehouse",),
-    Commands.compact: ("table", "--warehouse"),
+    Commands.compact: ("stored_table", "--warehouse", "--small-bytes"),
     Commands.stream_games: (*_JOB, *_STREAM),
+    Commands.stream_release: ("--feeds", "--warehouse", *_STREAM),
     Commands.stream_status: ("--feeds", "--warehouse", *_STREAM),
     Commands.stream_zones: (*_JOB, *_STREAM),
     Commands.stream_form: ("folder", "--warehouse", *_STREAM),
     Commands.sql: ("statement", "--warehouse", *_RESULT),
     Commands.player: ("players", "--warehouse", *_RESULT),
+    Commands.shots: ("ids", "--warehouse", *_RESULT),
     Commands.query: ("name", "folder", *_RESULT),
 }
 

@@ -8,8 +8,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger.functions.columns import aggregate
 from courtledger.operators.audits import control_totals, growth_by_game
+from courtledger.pages.player_pages import profile_selections
 from courtledger.plans import (
+    compaction,
     loads,
     quarantine,
     repair,
@@ -20,9 +23,10 @@ from courtledger.plans import (
     views,
 )
 from courtledger.plans.live_catalog import TABLE_NAMES, LiveCatalog
+from courtledger.plans.player_store import PlayerStore
 from courtledger.queries.dataset import Dataset
 from courtledger.session import run_concurrently
-from courtledger.sources.scratch import small_frame
+from courtledger.sources.scratch import materialize, small_frame
 from courtledger.sources.warehouse import DIMENSION_TABLES, FACT_TABLES, Warehouse
 
 # The day that the daily jobs are rehearsed on, unless another is given.
@@ -159,6 +163,55 @@ def refresh_player_averages(spark: SparkSession, data_dir: str, day: date = GAME
     return running_averages.read_averages(warehouse)
 
 
+def compact_tables(spark: SparkSession, data_dir: str, batches: int = 10) -> DataFrame:
+    """Load in small batches, merge corrections, and show each game before and after a compaction."""
+    data = Dataset(spark, data_dir)
+    backfilled, warehouse = (data.sandbox("box_scores", "shot_charts") for _ in range(2))
+    loads.backfill(data.feeds, backfilled, data.season)
+
+    def load_in_batches(name: str) -> None:
+        table = warehouse.table(name)
+        new_games = materialize(backfilled.table(name).read_appended(table.version))
+        for number in range(batches):
+            batch = new_games.where(f"pmod(xxhash64(game_id), {batches:d}) = {number}")
+            table.append(batch.hint("rebalance", "game_id"), new_games=True)
+
+    run_concurrently(spark, {name: partial(load_in_batches, name) for name in FACT_TABLES})
+    loads.apply_corrections(data.feeds, warehouse, data.season)
+    before = read_facts(warehouse)
+    compaction.compact_tables(warehouse)
+    games = games_loaded(before, read_facts(warehouse), change="rows_before")
+    return games.select("table_name", "game_id", "rows_before", "row_count", "control_total")
+
+
+def serve_player_lookups(spark: SparkSession, data_dir: str, day: date = GAME_DAY) -> DataFrame:
+    """The logs and shots that are served for the players whom readers chose, around a day's load."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.sandbox("box_scores", "shot_charts")
+    store = PlayerStore(warehouse)
+    chosen = profile_selections(data.read("page_selections")).select("player_id").dropna().distinct()
+    of_logs = {
+        "game_rows": "count(1)",
+        "total_pts": "sum(pts)",
+        "last_game_id": "min_by(game_id, game_no)",
+        "last_opponent": "min_by(opponent, game_no)",
+    }
+    of_shots = {"shot_rows": "count(1)", "makes": "sum(shot_made)", "last_shot_date": "max(game_date)"}
+
+    def answers(stage: str) -> DataFrame:
+        store.refresh()
+        return (
+            chosen.join(aggregate(store.game_logs(chosen), ["player_id"], of_logs), "player_id", "left")
+            .join(aggregate(store.shots(chosen), ["player_id"], of_shots), "player_id", "left")
+            .fillna(0, ["game_rows", "total_pts", "shot_rows", "makes"])
+            .selectExpr(f"'{stage}' AS stage", "*")
+        )
+
+    before = answers("before")
+    loads.daily_update(data.feeds, warehouse, data.season, day)
+    return before.union(answers("after"))
+
+
 def player_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt player table: a biography and headshot for everyone in the box scores."""
     data = Dataset(spark, data_dir)

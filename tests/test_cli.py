@@ -5,7 +5,7 @@ import pytest
 from courtledger import Warehouse
 from courtledger.cli import main
 from courtledger.plans.serving import SERVING_TABLES
-from tests.league import arrived, line
+from tests.league import arrived, line, poll
 from tests.support import sample_dir, values
 
 
@@ -28,11 +28,31 @@ def test_a_season_from_landing_to_dashboard(spark, landing, warehouse, tmp_path,
     pages = spark.read.parquet(f"{tmp_path}/pages").groupBy("section").count()
     # The stored and the landed lines spell each name differently, so id 2 has two pages.
     assert values(pages) == [("game_log", 6), ("opponents", 6), ("profile", 3), ("trend", 3)]
+    main(["refresh-players", *stored])
+    main(["player", "P1", "2", "nobody", *stored, "--output", f"{tmp_path}/served"])
+    assert values(spark.read.parquet(f"{tmp_path}/served").groupBy("section").count()) == values(pages)
+    main(["shots", "1", *stored])
+    assert "|1        |2025-11-01|" in capsys.readouterr().out
     serving = Warehouse(spark, f"{tmp_path}/serving")
     assert all(serving.table(name).exists for name in SERVING_TABLES)
     assert values(serving.read("team_records"), "team", "avg_pts") == [("AAA", 25.0), ("BBB", 6.0)]
 
 
+def test_raw_files_are_loaded_and_the_held_back_games_shown(landing, warehouse, tmp_path, capsys):
+    landing.add("scoreboard_feed", poll("G1", 1), poll("G2", 1))
+    played = '{"gameId": "%s", "game_date": "2025-11-01", "personId": 1, "minutes": "9:00"}'
+    for folder, text in (("box", f"{played % 'G1'}\n{played % 'G2'}"[:-1]), ("people", '{"player_id": 1}')):
+        (tmp_path / folder).mkdir()
+        # The last box-score line is cut off on purpose.
+        (tmp_path / folder / "1.json").write_text(text)
+    stored = ["--warehouse", warehouse.root]
+    main(["load-responses", "--feeds", str(landing.root), *stored, "--box-files", f"{tmp_path}/box"])
+    main(["load-profiles", f"{tmp_path}/people", *stored])
+    main(["held-back", *stored])
+    assert "|G2     |malformed|true|" in capsys.readouterr().out
+    assert values(warehouse.read("player_info"), "player_id") == [(1,)]
+
+
 def test_a_named_query_is_written_to_a_new_folder(spark, tmp_path):
     main(["query", "backfill_calendar", sample_dir("sf0.001"), "--output", f"{tmp_path}/days"])
     assert spark.read.parquet(f"{tmp_path}/days").count() == 174
