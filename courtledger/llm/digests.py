@@ -112,9 +112,11 @@ def repair_summary(repair: ConversationRepair, ids: DataFrame) -> DataFrame:
     parts = extend(repair.parts(), {"lines": lines})
     whole = parts.where("parts = 1").selectExpr("conv_id", "audit", "sha2(lines, 256) AS digest")
     cut = extend(parts.where("parts > 1"), {"conversation": "struct(conv_id)"})
-    openings = aggregate(cut.where("audit RLIKE '[^D]'"), ["conversation"], {"opening": "min(part)"})
+    with_messages = cut.where("audit RLIKE '[^D]'")
+    openings = aggregate(with_messages, ["conversation"], {"opening": "min(part)"})
+    line_break = "IF(part > opening AND lines != '', '\\n', '')"
     continued = cut.join(openings, "conversation", "left").selectExpr(
-        "conv_id", "part", "audit", "IF(part > opening AND lines != '', '\\n', '') || lines AS digest"
+        "conv_id", "part", "audit", f"{line_break} || lines AS digest"
     )
     digests = whole.union(_fold_parts(continued, ["digest"]))
 
@@ -146,14 +148,16 @@ def whitened_coordinates(points: DataFrame, components: int) -> DataFrame:
     totals = F.lit([total for _, total in sorted(sums)]).cast("array<bigint>")
     count = F.lit(model.count).cast("bigint")
     gaps = F.zip_with(
-        "embedding", totals, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total)
+        "embedding", totals, lambda own, total: F.try_subtract(F.try_multiply(count, own), total)
     )
     deviation = F.aggregate(
         gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
     )
     rows = whiten(usable, model).select("vec_id", deviation.alias("deviation"), "whitened")
     explained = F.lit(model.explained.tolist()).cast("array<double>")
-    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    # A plain explode would make Spark whiten each vector twice, once just to see if it is empty.
+    coordinates = rows.select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return coordinates.where("pos IS NOT NULL").select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         count.alias("n"),
