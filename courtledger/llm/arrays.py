@@ -152,7 +152,7 @@ def window_starts(counts: np.ndarray, length: int) -> np.ndarray:
 
 
 def shingle_digests(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """A digest of every ``length`` consecutive words, and its row. A shorter text is one shingle."""
+    """A digest of every ``length`` consecutive words, and its row. Fewer words make one shingle."""
     words, counts = split_words(texts)
     missing = np.where(counts > 0, np.maximum(length - counts, 0), 0)
     padded = np.insert(digests_of(words), np.repeat(offsets_of(counts)[1:], missing), 0)

@@ -45,7 +45,9 @@ def sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(flips % 2).view(np.int64)
 
 
-def with_group(rows: DataFrame, links: DataFrame, of: str = "doc_id", name: str = "group") -> DataFrame:
+def with_group(
+    rows: DataFrame, links: DataFrame, of: str = "doc_id", name: str = "group"
+) -> DataFrame:
     """Add the lowest id that the links connect a column's id with."""
     joined = lookup(rows, links.selectExpr(f"high AS {of}", "low AS root"), [of])
     return extend(joined, {name: f"coalesce(root, {of})"}).drop("root")
@@ -204,7 +206,8 @@ class TokenSets:
         postings = (
             members.select("member", "signature", "matched", "next", "smallest", "growth_per_pair")
             .join(sets, "member")
-            .selectExpr("*", "size(classes) AS length", f"posexplode({options}) AS (skipped, class)")
+            .selectExpr("*", "size(classes) AS length")
+            .selectExpr("*", f"posexplode({options}) AS (skipped, class)")
             .where(f"(matched + class.rest) * {whole} >= size * {share}")
             .where(self._enough("(matched + class.rest)", "size + smallest"))
             .selectExpr(

@@ -48,7 +48,8 @@ def _cut(turns: DataFrame, part_rows: int) -> DataFrame:
     )
     placed = _TURNS.numbered(rows, find_hot_keys(rows, "conv_id"), "place", "length")
     last = f"(length - 1) div {part_rows:d}"
-    key = ["conv_id", f"{last} - (length - place) div {part_rows:d} AS part", f"{last} + 1 AS parts"]
+    part = f"{last} - (length - place) div {part_rows:d}"
+    key = ["conv_id", f"{part} AS part", f"{last} + 1 AS parts"]
     messages = {"messages": "sort_array(collect_list(struct(place, turn, role, text)))"}
     return extend(aggregate(placed, key, messages), {"conversation": "struct(conv_id)"})
 
@@ -143,7 +144,8 @@ def _choose_plans(parts: DataFrame) -> DataFrame:
         planned = _with_plans(extend(parts, {"exit_costs": free}))
         return planned.selectExpr(*parts.columns, "plans[0] AS plan")
     followed = parts.join(_exit_costs(parts.where("parts > 1")), _PART, "left")
-    planned = _with_plans(settle(extend(followed, {"exit_costs": f"coalesce(later_costs, {free})"})))
+    followed = settle(extend(followed, {"exit_costs": f"coalesce(later_costs, {free})"}))
+    planned = _with_plans(followed)
     exits = planned.where("parts > 1").selectExpr(*_PART, "plans.exit AS value")
     entries = _handed_on(exits, "transform(further, state -> value[state])", 1)
     entered = planned.join(entries, _PART, "left")
@@ -173,14 +175,14 @@ class ConversationRepair:
         """
         turns = self._parts.selectExpr("conversation", "explode(messages.turn) AS turn")
         missing = "CAST(max(turn) AS DECIMAL(21)) - min(turn) + 1 - count(DISTINCT turn)"
-        gaps = aggregate(turns, ["conversation"], {"gaps": f"try_cast(nvl({missing}, 0) AS BIGINT)"})
+        gaps = aggregate(turns, ["conversation"], {"gaps": f"try_cast(nvl({missing}, 0) AS LONG)"})
         sums = {name: f"sum({name})" for name in (*FAULTS, "illegal")}
         sums["cost"] = "sum(CAST(plan.cost AS BIGINT))"
         totals = gaps.join(aggregate(self._plans, ["conversation"], sums), "conversation")
         return totals.select("conversation.conv_id", "gaps", *sums)
 
     def parts(self) -> DataFrame:
-        """The ``audit`` and the repaired ``messages`` of each ``part`` of a conversation's ``parts``.
+        """Each ``part`` of a conversation's ``parts``, with ``audit`` and repaired ``messages``.
 
         A message has its ``role``, its ``text``, its ``edit`` and the ``source_turn`` that it had.
         """
@@ -200,6 +202,7 @@ class ConversationRepair:
         """The repaired messages as rows, with each ``turn`` numbered anew from 0."""
         sizes = self._plans.selectExpr(*_PART, "length(replace(plan.audit, 'D')) + 0L AS value")
         before = _handed_on(sizes.where("parts > 1"), "value + further", 1)
-        parts = extend(self.parts(), {"conversation": "struct(conv_id)"}).join(before, _PART, "left")
+        parts = extend(self.parts(), {"conversation": "struct(conv_id)"})
+        parts = parts.join(before, _PART, "left")
         rows = parts.selectExpr("conv_id", "handed", "posexplode(messages) AS (step, message)")
         return rows.selectExpr("conv_id", "coalesce(handed, 0) + step AS turn", "message.*")

@@ -42,7 +42,7 @@ def annotate(docs: DataFrame, found: DataFrame, columns: Mapping[str, str]) -> D
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The first row by text of each id that is its own ``component_id``, and all rows without an id."""
+    """The first row by text of each id that is its own ``component_id``, and those without one."""
     losers = groups.where("doc_id != component_id").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "struct(*) AS row")
     kept = first_per_key(rows.join(losers, "doc_id", "left_anti"), ["doc_id"], ["row.text"])

@@ -164,7 +164,7 @@ class MinHash:
             )
 
     def signatures(self, docs: DataFrame) -> DataFrame:
-        """Each row's ``doc_id``, its set's ``size`` and ``digest``, its ``bands`` and ``minima``."""
+        """Each row's ``doc_id``, its set's ``size`` and ``digest``, ``bands`` and ``minima``."""
         return ids_and_texts(docs).mapInArrow(self._sign, _SIGNATURES)
 
     def full_sets(self, docs: DataFrame, ids: DataFrame) -> TokenSets:
@@ -180,7 +180,9 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 def _shared_bands(signatures: DataFrame) -> DataFrame:
     """The members of the bands that several sets have, with the number of their ``mates`` there."""
-    postings = signatures.selectExpr("doc_id", "size", "size AS reach", "explode(bands) AS signature")
+    postings = signatures.selectExpr(
+        "doc_id", "size", "size AS reach", "explode(bands) AS signature"
+    )
     sizes = aggregate(postings, ["signature"], {"mates": "count(1) - 1"})
     return settle(lookup(postings, settle(sizes.where("mates > 0")), ["signature"], "inner"))
 
@@ -206,7 +208,7 @@ def _agreeing(pairs: DataFrame, minima: DataFrame, minhash: MinHash) -> DataFram
 
 
 def _links(docs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """Connect copies, then members and their leaders, then all that still lie in different groups."""
+    """Connect copies, then members with their leaders, then all that are still apart."""
     distinct_sets = settle(first_per_key(signatures, ["digest"], ["doc_id"]))
     originals = distinct_sets.selectExpr("digest", "doc_id AS low")
     copies = lookup(signatures.selectExpr("digest", "doc_id AS high"), originals, ["digest"])
@@ -230,7 +232,7 @@ def _links(docs: DataFrame, signatures: DataFrame, minhash: MinHash) -> DataFram
 
 
 def minhash_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id it reaches) and ``kept``.
+    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reached) and ``kept``.
 
     Words lie between ASCII white space, with A-Z lower-cased. A text with too few words for a
     shingle is one shingle, and a very long one is signed whole. One without words, or null, has no
@@ -244,7 +246,8 @@ def minhash_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     signatures = settle(minhash.signatures(docs))
     links = _links(docs, signatures.where("size > 0 AND doc_id IS NOT NULL"), minhash)
     sizes = signatures.selectExpr("doc_id", "size AS n_shingles")
-    return extend(with_group(sizes, links, name="component_id"), {"kept": "doc_id <=> component_id"})
+    groups = with_group(sizes, links, name="component_id")
+    return extend(groups, {"kept": "doc_id <=> component_id"})
 
 
 def minhash_dedup(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

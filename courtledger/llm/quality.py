@@ -84,7 +84,7 @@ class QualityModel:
 
 
 def _expansion(value: float, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    """A function of the weights to second order, as one triangle, so that functions can be added."""
+    """A function of the weights to second order, as one triangle, so that functions add up."""
     return np.triu(np.block([[value, slope], [slope[:, None], curvature]]))
 
 
@@ -119,7 +119,8 @@ def _minimise_larger(
     """
 
     def penalised(weights: np.ndarray) -> np.ndarray:
-        return np.array(risks(weights)) + ridge * _expansion(weights @ weights / 2, weights, np.eye(size))
+        penalty = _expansion(weights @ weights / 2, weights, np.eye(size))
+        return np.array(risks(weights)) + ridge * penalty
 
     weights, mixture = np.zeros(size), 1.0
     both = penalised(weights)

@@ -67,7 +67,7 @@ def _solve(symbols: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass(frozen=True)
 class Automaton:
-    """A node is a symbol and a successor. The first nodes are sinks, with symbol 0 and given costs."""
+    """A node is a symbol and a successor. The first are sinks, with symbol 0 and given costs."""
 
     starts: np.ndarray
     symbols: np.ndarray

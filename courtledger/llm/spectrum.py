@@ -48,7 +48,8 @@ def _secular_gaps(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         constant = mass_below * above + mass_above * below
         root = np.sqrt(np.abs(linear**2 - 4 * square * constant))
         with np.errstate(divide="ignore", invalid="ignore"):
-            guess = np.where(linear > 0, 2 * constant / (linear + root), (linear - root) / square / 2)
+            forms = 2 * constant / (linear + root), (linear - root) / (2 * square)
+        guess = np.where(linear > 0, *forms)
         guess = np.where((low < guess) & (guess < high), guess, (low + high) / 2)
         shifts = np.where(found, shifts, guess)
     return gaps
@@ -68,7 +69,8 @@ def _deflate(values: np.ndarray, vectors: np.ndarray, loads: np.ndarray) -> np.n
             mirror = loads[equal]
             length = math.copysign(np.linalg.norm(mirror), mirror[-1])
             mirror[-1] += length
-            vectors[:, equal] -= np.outer(vectors[:, equal] @ mirror, 2 * mirror / (mirror @ mirror))
+            mirror /= np.linalg.norm(mirror)
+            vectors[:, equal] -= 2 * np.outer(vectors[:, equal] @ mirror, mirror)
             loads[equal[-1]], moving[equal[:-1]] = -length, False
     return np.flatnonzero(moving)
 
@@ -98,7 +100,7 @@ def rank_one_update(
 
 @dataclass(frozen=True)
 class Spectrum:
-    """The rising eigenvalues and the eigenvectors of ``count`` vectors' scatter about their mean."""
+    """The rising eigenvalues and eigenvectors of ``count`` vectors' scatter about their mean."""
 
     count: int
     mean: np.ndarray
@@ -128,5 +130,5 @@ class Spectrum:
         return self._with_group(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
 
     def merge(self, other: Spectrum) -> Spectrum:
-        """The spectrum of both sets of vectors, by one update for each of the other's eigenpairs."""
+        """The spectrum of both sets of vectors, by one update per eigenpair of the other."""
         return self._with_group(other.count, other.mean, (other.vectors * np.sqrt(other.values)).T)

@@ -134,14 +134,15 @@ def learn_whitening(
     the shortest. Repeated rows count each time, and the covariance is divided by their number.
     Directions without variance can't be whitened and give no component, so no rows, or copies of
     one vector, give none. Equal variances get any orthogonal basis of their space. Each component's
-    largest entry is positive. ``block_rows`` rows are centred together, which affects only the cost.
+    largest entry is positive. ``block_rows``, the rows centred together, affects only the cost.
     """
     finite = rows.where(_is_finite(column)).selectExpr(f"{identifier(column)} AS vector")
     commonest = F.mode(F.size("vector"), deterministic=True)
     dimension = finite.where("size(vector) > 0").select(commonest).first()[0]
     if dimension is None:
         return Whitener(0, np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
-    vectors = finite.where(f"size(vector) = {dimension}").selectExpr("CAST(vector AS ARRAY<DOUBLE>)")
+    usable = finite.where(f"size(vector) = {dimension}")
+    vectors = usable.selectExpr("CAST(vector AS ARRAY<DOUBLE>)")
     spectrum = incremental_spectrum(vectors, dimension, block_rows)
 
     # Spare directions let the refinement mend the last components as well.

@@ -41,7 +41,8 @@ def best_repair(messages) -> tuple[int, str, tuple]:
             if faults[place] in (None, "truncated"):
                 extra = int(faults[place] == "truncated")
                 moves.append((extra, "K", ((role, text),), place + 1))
-                moves += [(2 + extra, "R", ((new, text),), place + 1) for new in ("user", "assistant")]
+                for speaker in ("user", "assistant"):
+                    moves.append((2 + extra, "R", ((speaker, text),), place + 1))
         done = place == len(messages) and SOUND.fullmatch(initials)
         options = [(0, "", ()) if done else never]
         for cost, edit, made, following in moves:

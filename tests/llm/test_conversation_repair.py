@@ -27,7 +27,8 @@ def turns(spark, rows):
     names = ("conv_id", "turn", "role", "text")
     made = [dict(zip(names, row)) for row in rows]
     clashing = dict.fromkeys(["part", "place", "length", "messages", "plan", "a.b"], F.lit("extra"))
-    return frame(spark, "conv_id long, turn long, role string, text string", made).withColumns(clashing)
+    schema = "conv_id long, turn long, role string, text string"
+    return frame(spark, schema, made).withColumns(clashing)
 
 
 def random_rows(dice: Random, conv_id: int | None, count: int) -> list[tuple]:
@@ -82,7 +83,7 @@ def test_repairs_equal_a_plain_search(spark, part_rows, rows_per_task):
 
 
 def test_each_repaired_turn_tells_where_it_came_from(spark):
-    said = [("system", "Be brief."), ("user", "Hi!"), ("user", "Hello."), ("user", "And"), ("user", "")]
+    said = [("system", "Be brief."), *(("user", text) for text in ("Hi!", "Hello.", "And", ""))]
     repair = ConversationRepair(turns(spark, [(1, 2 * n, *row) for n, row in enumerate(said)]))
     assert values(repair.report()) == [(1, 4, 1, 0, 1, 3, 8)]
     assert values(repair.turns(), "turn", "role", "edit", "source_turn") == [

@@ -52,7 +52,8 @@ def test_odd_rows_each_get_a_prediction(spark, identifier):
     assert all(score == 0 if lang == "und" else 0.5 <= score <= 1 for _, lang, score in found)
     kept = keep_identified(docs, identifier)
     assert kept.columns == docs.columns
-    assert values(kept.where("doc_id BETWEEN 0 AND 9999 OR doc_id IS NULL"), "doc_id") == [(1,), (2,)]
+    ordinary_ids = kept.where("doc_id BETWEEN 0 AND 9999 OR doc_id IS NULL")
+    assert values(ordinary_ids, "doc_id") == [(1,), (2,)]
 
 
 def test_junk_and_unlearned_scripts_are_rejected_and_clean_documents_stay(spark):
@@ -64,7 +65,8 @@ def test_junk_and_unlearned_scripts_are_rejected_and_clean_documents_stay(spark)
         junk.append("".join(chr(0xAC00 + dice.randrange(11_172)) for _ in range(size)))
     sample = spark.read.parquet(f"{sample_dir('sf0.01')}/documents.parquet")
     mislabelled = labelled(spark, [("en", text) for text in junk[:15] if text.isascii()])
-    learned = learn_languages(sample.where("doc_id % 2 = 0").select("lang", "text").union(mislabelled))
+    seen = sample.where("doc_id % 2 = 0").select("lang", "text")
+    learned = learn_languages(seen.union(mislabelled))
     assert keep_identified(documents(spark, enumerate(junk[15:])), learned).count() == 0
     unseen = sample.where("doc_id % 2 = 1")
     assert keep_identified(unseen, learned).count() >= 0.995 * unseen.count()

@@ -101,14 +101,16 @@ def test_weights_equal_a_plain_minimiser_on_one_partition_and_on_many(spark, pri
 
     def as_bad(inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins = inputs @ weights
-        return np.logaddexp(0, margins).mean(), inputs.T @ (1 / (1 + np.exp(-margins))) / len(inputs)
+        chances = 1 / (1 + np.exp(-margins))
+        return np.logaddexp(0, margins).mean(), chances @ inputs / len(inputs)
 
     # Gradient descent with momentum, in which the risk on bad documents counts with a share from 0
     # to 1. Halving finds the share that keeps this risk at zero, if the full one would not.
     weights, speed, share = np.zeros(good.shape[1]), 0, 0.5
     for halving in range(2, 22):
         for _ in range(600):
-            (on_web, web_slope), (on_good, good_slope) = (as_bad(x, weights) for x in (unlabelled, good))
+            on_web, web_slope = as_bad(unlabelled, weights)
+            on_good, good_slope = as_bad(good, weights)
             slope = prior * as_bad(-good, weights)[1] + share * (web_slope - prior * good_slope)
             speed = 0.95 * speed - 0.6 * (slope + RIDGE * weights)
             weights = weights + speed

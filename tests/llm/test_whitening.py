@@ -26,7 +26,8 @@ def assert_decomposes(found_values, found_vectors, matrix, tolerance=1e-13):
     scale = np.abs(matrix).max()
     assert np.all(np.diff(found_values) >= 0)
     assert np.abs(found_vectors.T @ found_vectors - np.eye(len(matrix))).max() < tolerance
-    assert np.abs(found_vectors * found_values @ found_vectors.T - matrix).max() <= tolerance * scale
+    rebuilt = found_vectors * found_values @ found_vectors.T
+    assert np.abs(rebuilt - matrix).max() <= tolerance * scale
 
 
 @pytest.mark.parametrize("kind", ["spread", "equal", "close", "graded", "zero"])
