@@ -5,21 +5,25 @@ games-by-players matrix of shares, the ratings solve ``(X'X + penalty * I) ratin
 X'X has an entry for every two players who shared a game, so it is never formed.
 
 Conjugate gradients solve it with every vector in a DataFrame. X is partitioned once by player and
-once by game, so a step shuffles only vectors and collects three numbers.
+once by game, so a product shuffles only two vectors. One job takes several steps, and collects a
+few dozen dot products.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.metrics import GAME_MINUTES
 from courtledger.operators.skew import lookup, rows_per_task
+from courtledger.session import settings
 from courtledger.sources.scratch import materialize, materialize_measured, short_lived_path
 
 log = logging.getLogger(__name__)
@@ -27,133 +31,162 @@ log = logging.getLogger(__name__)
 PENALTY = 10.0
 # The largest error, in points, that any rating may have.
 TOLERANCE = 0.01
-_MAX_ITERATIONS = 500
+_MAX_JOBS = 200
+# Higher powers of the matrix are too nearly parallel for double precision.
+_STEPS_PER_JOB = 4
 
 # Teammates' shares move together, and only about this part of a player's own entry in X'X sets
 # them apart. Preconditioning by that part, and not all of it, saves a fifth of the steps.
 _OWN_PART = 0.2
-_GUESS = "(residual / diagonal)"
-_DOT_PRODUCTS = {
-    "error": "sqrt(nvl(sum(residual * residual), 0))",
-    "energy": f"sum({_GUESS} * residual)",
-    "curvature": f"sum({_GUESS} * product)",
-}
 
 
 def adjusted_plus_minus(
     box_scores: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each player's games, minutes and rating per 48 minutes, from games with exactly two teams."""
-    appearances = materialize(_appearances(box_scores))
+    sizes = {"entries": "count(1)", "lineup": "nvl(max(lineup), 0)"}
+    appearances, measured = materialize_measured(_appearances(box_scores), sizes)
     sums = {
         "games": "count(1)",
         "minutes_played": "sum(minutes)",
-        "diagonal": f"{_OWN_PART}D * sum(share * share) + {penalty}D",
-        "residual": "sum(share * margin)",
+        "scale": f"sqrt({_OWN_PART}D * sum(share * share) + {penalty}D)",
+        "pull": "sum(share * margin)",
     }
-    players = materialize(aggregate(appearances, ["player_id"], sums))
-    with _multiplication(appearances, players, penalty) as with_product:
-        return _conjugate_gradients(players, with_product, penalty * tolerance)
+    players = aggregate(appearances, ["player_id"], sums)
+    players, longest = materialize_measured(players, {"games": "nvl(max(games), 0)"})
+
+    # The penalty is one more game for each player, played alone and with a margin of zero.
+    alone = players.selectExpr(
+        "-1 - monotonically_increasing_id() AS game_no",
+        "1L AS lineup",
+        *("player_id", "games", f"{math.sqrt(penalty)}D / scale AS share"),
+    )
+    scaled = lookup(appearances, players, ["player_id"])
+    scaled = scaled.selectExpr(*alone.columns[:-1], "share / scale")
+    with _multiplication(materialize(alone.union(scaled)), measured | longest) as times_matrix:
+        start = extend(players, {"solution": "0D", "residual": "pull / scale"})
+        solved = _conjugate_gradients(start, times_matrix, penalty * tolerance)
+    rated = players.join(solved, "player_id")
+    return rated.selectExpr("player_id", "games", "minutes_played", "solution / scale AS rating")
 
 
 def _appearances(box_scores: DataFrame) -> DataFrame:
-    """The entries of X: each player's signed share of a game, with the game's margin."""
+    """The entries of X: each player's signed share of a numbered game, with the game's margin."""
     lines = box_scores.where("team IS NOT NULL")
-    sides = aggregate(lines, ["game_id", "team"], {"points": "coalesce(sum(pts), 0)"})
+    totals = {"points": "coalesce(sum(pts), 0)", "lines": "count(1)"}
     games = aggregate(
-        sides,
+        aggregate(lines, ["game_id", "team"], totals),
         ["game_id"],
         {
             "teams": "count(1)",
+            "lineup": "sum(lines)",
             "first_team": "min(team)",
             "margin": "CAST(min_by(points, team) - max_by(points, team) AS DOUBLE)",
         },
     )
+    numbers = {"game_no": "monotonically_increasing_id()"}
+    games = materialize(extend(games.where("teams = 2"), numbers))
     minutes = "nanvl(min, 0D)"
-    appearances = aggregate(
-        lookup(lines.where("player_id IS NOT NULL"), games.where("teams = 2"), ["game_id"]),
-        ["game_id", "player_id"],
+    return aggregate(
+        lookup(lines.where("player_id IS NOT NULL"), games, ["game_id"], "inner"),
+        ["game_no", "lineup", "margin", "player_id"],
         {
-            "margin": "max(margin)",
             "minutes": f"sum({minutes})",
             "share": f"sum(IF(team = first_team, 1, -1) * {minutes}) / {GAME_MINUTES}",
         },
     )
-    return appearances.where("margin IS NOT NULL")
 
 
 @contextmanager
 def _multiplication(
-    appearances: DataFrame, players: DataFrame, penalty: float
+    entries: DataFrame, largest: dict[str, int]
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that adds the ``product`` of ``X'X + penalty * I`` and the players' guesses.
+    """A function that multiplies the players' ``value`` by the entries and by their transpose.
 
-    The entries of a player or a game that has very many are dealt into slices, each of which gets
-    a copy of the vector's value.
+    If a player or a game has very many entries, they are dealt into slices, each of which gets a
+    copy of the vector's value. The stages are the same at each step, so none is planned adaptively.
     """
-    per_task = rows_per_task(appearances.sparkSession)
-    lineups = aggregate(appearances, ["game_id"], {"lineup": "count(1)"})
-    entries = lookup(appearances, players.select("player_id", "games"), ["player_id"])
-    entries = lookup(entries, lineups, ["game_id"]).drop("margin", "minutes")
-    entries, measured = materialize_measured(entries, {"entries": "count(1)"})
-    tasks = measured["entries"] // per_task + 2
-
-    def partitioned(key: str, size: str) -> DataFrame:
-        place = {"slice": f"pmod(xxhash64(game_id, player_id), {size} div {per_task} + 1)"}
-        return extend(entries, place).repartition(tasks, key, "slice").persist()
-
-    def times(matrix: DataFrame, vector: DataFrame, key: str, size: str) -> DataFrame:
-        slices = f"explode(sequence(0, {size} div {per_task})) AS slice"
-        copies = vector.selectExpr(key, slices, "value").hint("shuffle_hash")
-        return matrix.join(copies, [key, "slice"])
-
-    def with_product(state: DataFrame) -> DataFrame:
-        total = {"value": "sum(share * value)"}
-        weighted = times(by_player, extend(state, {"value": _GUESS}), "player_id", "games")
-        effects = aggregate(weighted, ["game_id", "lineup"], total)
-        pulls = aggregate(times(by_game, effects, "game_id", "lineup"), ["player_id"], total)
-        product = {"product": f"value + {penalty}D * {_GUESS}"}
-        return extend(state.join(pulls, "player_id"), product).drop("value")
-
-    by_player, by_game = partitioned("player_id", "games"), partitioned("game_id", "lineup")
-    try:
-        yield with_product
-    finally:
-        by_player.unpersist()
-        by_game.unpersist()
+    spark = entries.sparkSession
+    per_task = rows_per_task(spark)
+    tasks = max(spark.sparkContext.defaultParallelism, largest["entries"] // per_task + 1)
+
+    def half(key: str, size: str, into: str, its_size: str) -> Callable[[DataFrame], DataFrame]:
+        dealt, copied = {}, {}
+        if largest[size] > per_task:
+            dealt["slice"] = f"pmod(xxhash64(game_no, player_id), {size} div {per_task} + 1)"
+            copied["slice"] = f"explode(sequence(0, {size} div {per_task}))"
+        matrix = extend(entries, dealt).select(key, *dealt, into, its_size, "share")
+        matrix = matrix.repartition(tasks, key, *dealt).persist()
+        cached.callback(matrix.unpersist)
+
+        def times(vector: DataFrame) -> DataFrame:
+            copies = (extend(vector, copied) if copied else vector).hint("shuffle_hash")
+            sums = {its_size: f"max({its_size})", "value": "sum(share * value)"}
+            return aggregate(matrix.join(copies, [key, *dealt]), [into], sums)
+
+        return times
+
+    fixed = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
+    with settings(spark, fixed), ExitStack() as cached:
+        to_games = half("player_id", "games", "game_no", "lineup")
+        to_players = half("game_no", "lineup", "player_id", "games")
+        yield lambda vector: to_players(to_games(vector))
+
+
+def _combination(weights: np.ndarray, columns: Sequence[str]) -> str:
+    terms = zip(weights.tolist(), columns, strict=True)
+    return " + ".join(f"{weight!r}D * ({column})" for weight, column in terms)
 
 
 def _conjugate_gradients(
-    players: DataFrame, with_product: Callable[[DataFrame], DataFrame], largest_residual: float
+    state: DataFrame, times_matrix: Callable[[DataFrame], DataFrame], largest_residual: float
 ) -> DataFrame:
-    """Improve the ratings from zero, with a diagonal preconditioner, until they are close.
+    """Improve each player's ``solution`` until the ``residual``, times its ``scale``, is short.
 
-    No eigenvalue of the system is below the penalty, so no rating is off by more than the length
-    of the residual divided by the penalty. In the order of Chronopoulos and Gear (1989), a step
-    gets all its dot products while it writes its state.
+    No eigenvalue of the unscaled system is below the penalty, so no rating is off by more than that
+    length divided by the penalty. As in the s-step method of Chronopoulos and Gear (1989), a job
+    computes several powers of the matrix times the residual, and all their dot products. They are
+    made conjugate to the last job's directions, and the best step in their span is taken.
     """
-    fixed = ("player_id", "games", "minutes_played", "diagonal")
-    state = extend(players, dict.fromkeys(["rating", "direction", "image"], "0D"))
-    previous_energy, step = math.inf, 1.0
+    steps = range(_STEPS_PER_JOB)
+    directions, images, products = (
+        [f"{name}_{step}" for step in steps] for name in ("direction", "image", "product")
+    )
+    powers = ["residual", *products[:-1]]
+    dots = ", ".join(f"sum({a} * {b})" for a in ("residual", *products, *images) for b in powers)
+    state = extend(state, dict.fromkeys([*directions, *images], "0D"))
+    inverse = np.zeros((_STEPS_PER_JOB, _STEPS_PER_JOB))
     with ExitStack() as scratch:
-        for iteration in range(_MAX_ITERATIONS):
-            # Leaving this block frees the folder of the step before.
+        for job in range(_MAX_JOBS):
+            error = state.selectExpr("sqrt(nvl(sum(pow(residual * scale, 2)), 0))").first()[0]
+            log.debug("After %d steps the residual has length %g", job * _STEPS_PER_JOB, error)
+            if error <= largest_residual:
+                return materialize(state.select("player_id", "solution"))
+
+            vector, joined = state.selectExpr("player_id", "games", "residual AS value"), [state]
+            for name in products:
+                vector = times_matrix(vector)
+                product = vector.selectExpr("player_id", f"value AS {name}")
+                joined.append(product.hint("shuffle_hash"))
+            state = reduce(lambda left, right: left.join(right, "player_id"), joined)
+            # Leaving this block frees the folder of the job before.
             with scratch.pop_all():
-                path = scratch.enter_context(short_lived_path(players.sparkSession, "ratings"))
-                state, dots = materialize_measured(with_product(state), _DOT_PRODUCTS, path)
-            log.debug("After %d steps the residual has length %g", iteration, dots["error"])
-            if dots["error"] <= largest_residual:
-                return materialize(state.select("player_id", "games", "minutes_played", "rating"))
-
-            energy = dots["energy"]
-            turn, previous_energy = energy / previous_energy, energy
-            step = energy / (dots["curvature"] - turn * energy / step)
-            direction, image = f"{_GUESS} + {turn}D * direction", f"product + {turn}D * image"
+                path = scratch.enter_context(short_lived_path(state.sparkSession, "ratings"))
+                state, measured = materialize_measured(state, {"dots": f"array({dots})"}, path)
+
+            table = np.reshape(measured["dots"], (-1, _STEPS_PER_JOB))
+            slope, (energies, overlaps) = table[0], np.split(table[1:], 2)
+            turns = -inverse @ overlaps
+            units = np.outer(*[energies.diagonal() ** -0.5] * 2)
+            inverse = units * np.linalg.pinv(units * (energies + overlaps.T @ turns), rcond=1e-12)
+            along, image = (
+                [f"{new} + {_combination(turn, old)}" for new, turn in zip(fresh, turns.T)]
+                for fresh, old in ((powers, directions), (products, images))
+            )
             state = state.selectExpr(
-                *fixed,
-                f"rating + {step}D * ({direction}) AS rating",
-                f"residual - {step}D * ({image}) AS residual",
-                f"{direction} AS direction",
-                f"{image} AS image",
+                *("player_id", "games", "scale"),
+                f"solution + {_combination(inverse @ slope, along)} AS solution",
+                f"residual + {_combination(-inverse @ slope, image)} AS residual",
+                *(f"{sql} AS {name}" for sql, name in zip(along + image, directions + images)),
             )
-    raise ArithmeticError(f"The ratings did not converge in {_MAX_ITERATIONS} steps")
+    raise ArithmeticError(f"The ratings did not converge in {_MAX_JOBS * _STEPS_PER_JOB} steps")
