@@ -217,6 +217,7 @@ GAME_STATUS = StructType(
     + _fields("finished_at", TimestampType())
     + _long("days_to_land")
 )
+LIVE_SIDE_POINTS = StructType(_GAME + _text("team") + _long("pts batch_time"))
 LIVE_TEAM_RECORDS = StructType(
     _text("team")
     + _long("games_played wins scored scored_games allowed allowed_games losses")

@@ -25,7 +25,7 @@ _SET_ASIDE = {
     f"{kind}_{feed}": schemas.set_aside(schema)
     for feed, schema in _GAME_FEEDS.items()
     for kind in ("waiting", "early")
-} | {"landed_sides": schemas.LANDED_SIDES}
+} | {"landed_sides": schemas.LANDED_SIDES, "live_side_points": schemas.LIVE_SIDE_POINTS}
 
 _SCHEMAS = {
     "box_scores": schemas.BOX_SCORES,

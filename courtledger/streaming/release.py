@@ -1,8 +1,9 @@
 """Holding back lines, summaries and shots until their game's final poll has landed.
 
-A row is released, once and unchanged, when both it and a final poll for its game and date have come.
-It then lies in ``released_<feed>``, from where any load can take it. Until then it is kept in
-``early_<feed>``, however long that lasts. ``final_polls`` has the finished games.
+A row is released, once and unchanged, when both it and a final poll for its game and date have
+come. It then lies in ``released_<feed>``, from where any load can take it. Until then it is kept
+in ``early_<feed>``, however long that lasts. ``final_polls`` has the finished games. Broken lines
+of text feeds, and the responses that they spoil, are reported as in a load and are not released.
 """
 
 from __future__ import annotations
@@ -110,6 +111,7 @@ def waiting_times(warehouse: Warehouse) -> DataFrame:
     )
     polls = aggregate(warehouse.read("final_polls"), GAME, {"finished_at": "min(finished_at)"})
     rows = lookup(reduce(DataFrame.union, parts), polls, GAME)
-    rows = extend(rows, {"released_at": "IF(state = 'released', greatest(landed_at, finished_at), NULL)"})
+    later = "IF(state = 'released', greatest(landed_at, finished_at), NULL)"
+    rows = extend(rows, {"released_at": later})
     waited = "(unix_micros(released_at) - unix_micros(landed_at)) div 1000000"
     return extend(rows, {"wait_seconds": waited}).drop("landed_at", "finished_at")

@@ -1,25 +1,27 @@
 """Each team's record and scoring margin, kept current while box-score lines arrive.
 
 A late line can add an opponent or turn a result that was already counted. So the stream's state
-holds each game's points by batch. For the games that a batch touches, their results before it are
-taken out of the teams' sums and their results after it are put in. No other game is read.
+holds each side's points, and ``live_side_points`` what they were after each change.
+For the games that a batch touches, their results before it are taken out of the teams' sums and
+their results after it are put in. A game that is new in its batch needs no table at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.functions.columns import aggregate, extend, named
 from courtledger.functions.numbers import ratio, rounded
+from courtledger.operators.keys import Keys
 from courtledger.operators.teams import SIDE, game_results
-from courtledger.sources.scratch import materialize, short_lived_path
+from courtledger.session import run_concurrently
+from courtledger.sources.scratch import short_lived_path
 from courtledger.sources.warehouse import Warehouse
 from courtledger.streaming.batches import add_to_totals, for_each_batch, has_batch
+from courtledger.streaming.waiting import NOW, earlier_batches, set_aside, woken
 
 TABLE = "live_team_records"
 READS = (*SIDE, "pts")
@@ -43,42 +45,46 @@ _DERIVED = {
 }
 
 
-def _touched_games(lines: DataFrame) -> DataFrame:
-    """The points of each batch's games twice: with ``sign`` 1 after it, and with -1 before it.
+def _points(lines: DataFrame) -> DataFrame:
+    """The points of each ``side`` of a game, and under a null side the whole game's batches."""
+    sides = {"side": "explode(array(struct(game_date, team), NULL))"}
+    totals = {
+        "pts": "sum(pts)",
+        "batch_time": "max(batch_time)",
+        "first_in_lines": "min(batch_time)",
+        "last_in_lines": "max(batch_time)",
+    }
+    return aggregate(extend(lines, sides | NOW), ["game_id", "side"], totals)
 
-    In a stream, ``current_timestamp`` is fixed per batch and kept on replay.
-    """
 
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A stream allows one aggregation, so tasks sum their lines themselves to keep it small.
-        for batch in batches:
-            sums = pa.table(batch).group_by(SIDE, use_threads=False).aggregate([("pts", "sum")])
-            yield from sums.select([*SIDE, "pts_sum"]).rename_columns(READS).to_batches()
+def _changes(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """What some games add to their teams' sums, from their sides' points before and in a batch."""
+    after = extend(latest, {"sign": "1L"})
+    versions = extend(earlier, {"sign": "explode(array(1L, -1L))"}).union(after)
+    side = ["struct(game_id, sign) AS game_id", "game_date", "team"]
+    points = aggregate(versions, side, {"pts": "max_by(pts, batch_time)"})
+    signed = {name: f"game_id.sign * {value}" for name, value in _CONTRIBUTION.items()}
+    return game_results(points, ["pts"]).selectExpr("team", *named(signed))
 
-    points = extend(lines.mapInArrow(summed, lines.schema), {"batch_time": "current_timestamp()"})
-    entries = {"entries": "collect_list(struct(game_date, team, pts, batch_time))"}
-    games = aggregate(points, ["game_id"], entries).selectExpr("game_id", "inline(entries)")
-    signs = "IF(batch_time = current_timestamp(), array(1L), array(1L, -1L))"
-    return games.selectExpr(*READS, f"explode({signs}) AS sign")
 
-
-def apply_batch(warehouse: Warehouse, touched_games: DataFrame, batch_id: int) -> None:
+def apply_batch(warehouse: Warehouse, points: DataFrame, batch_id: int) -> None:
     """Count a batch's changes of results, unless the table has taken them already."""
-    records = warehouse.table(TABLE)
+    records, history = warehouse.table(TABLE), warehouse.table("live_side_points")
     with short_lived_path(warehouse.spark, "touched-games") as path:
-        # The state store moves on only if the batch is computed.
-        points = materialize(touched_games, path)
+        touched = Keys.of(points, "game_id", path, {"spans": earlier_batches("lines")})
+        sides = touched.rows.where("side IS NOT NULL")
+        latest = sides.select("game_id", "side.*", "pts", "batch_time")
+        jobs = {"history": partial(set_aside, history, latest, batch_id)}
         if not has_batch(records, batch_id):
-            versions = points.selectExpr("struct(game_id, sign) AS game_id", *READS[1:])
-            signed = {name: f"game_id.sign * {value}" for name, value in _CONTRIBUTION.items()}
-            changes = game_results(versions, ["pts"]).selectExpr("team", *named(signed))
-            add_to_totals(records, changes, ["team"], _DERIVED, batch_id)
+            changes = _changes(woken(history, touched, touched.measured["spans"]), latest)
+            jobs["records"] = partial(add_to_totals, records, changes, ["team"], _DERIVED, batch_id)
+        run_concurrently(warehouse.spark, jobs)
 
 
 def start(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the table current from a stream of box_scores rows in any order."""
     apply = partial(apply_batch, warehouse)
-    return for_each_batch(_touched_games(lines.select(*READS)), apply, warehouse, TABLE, every)
+    return for_each_batch(_points(lines.select(*READS)), apply, warehouse, TABLE, every)
 
 
 def current(warehouse: Warehouse) -> DataFrame:
