@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from typing import Any
 from urllib.parse import urlsplit
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtledger.functions.columns import aggregate, extend
+from courtledger.functions.columns import aggregate, extend, identifier
 from courtledger.season import Season
 from courtledger.sources.folders import Folder, NewFolder, as_pattern, list_files
 
@@ -37,6 +38,7 @@ SMALL_FILE_BYTES = 32 << 20
 # A batch that is partitioned by date is itself named like a partition, so that Spark reads any
 # number of them in one scan.
 _PARTITIONED = "batch=data"
+_FILE_IN_PARTITION = re.compile(r"(/[^/=]+=[^/]*)+/[^/=]+$")
 _PERIODS = {"game_month": "trunc(game_date, 'MM')", "game_day": "game_date"}
 _SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.block.size": 16 << 20}
 _COMPACTED_FILE_BYTES = 128 << 20
@@ -75,8 +77,8 @@ class Compaction:
 class Commit:
     """A table's state after one write: its Parquet paths, its schema and the writer's notes.
 
-    The rows at the ``merged`` paths hide those with the same ``key`` at earlier paths. A compaction,
-    which changes no row, records the file size that it was ``compacted_below``.
+    The rows at the ``merged`` paths hide those with the same ``key`` at earlier paths. A
+    compaction, which changes no row, records the file size that it was ``compacted_below``.
     """
 
     paths: list[str] = field(default_factory=list)
@@ -176,7 +178,7 @@ class Table:
             self._commit(self._with_paths([source.path]), self.schema, {})
 
     def append(self, rows: DataFrame, *, even_if_empty: bool = False, **notes: Any) -> int:
-        """Add rows, creating the table if needed, and count them. By default: no rows, no commit."""
+        """Add rows, creating the table if needed, and count them. As a rule: no rows, no commit."""
         rows = self._conformed(rows)
         paths, count = self._write(rows)
         if count or even_if_empty:
@@ -227,7 +229,8 @@ class Table:
             others = (self._relative(file.path) for file in own if file.file_name not in names)
             kept += others if chosen[path] else [path]
         written = self._rewrite(chosen, max(_COMPACTED_FILE_BYTES, 2 * small_bytes))
-        self._commit(Commit(kept + written, compacted_below=max(small_bytes, 1)), self.schema, head.notes)
+        compacted = Commit(kept + written, compacted_below=max(small_bytes, 1))
+        self._commit(compacted, self.schema, head.notes)
         added = sum(map(len, self._files(written).values()))
         return Compaction(len(listed), len(listed) - len(names) + added, len(names))
 
@@ -254,6 +257,13 @@ class Table:
     def _relative(self, path: str) -> str:
         return path.removeprefix(f"{self.path}/")
 
+    def _base_of(self, path: str) -> str | None:
+        """The folder above a path's partition folders, whose names hold values of its rows."""
+        if path.startswith(_PARTITIONED):
+            return self.path
+        adopted = _FILE_IN_PARTITION.search(path)
+        return path[: adopted.start()] if adopted else None
+
     def _partition_of(self, file: Row) -> str | None:
         path = self._relative(file.path)
         return path.split("/")[1] if path.startswith(_PARTITIONED) else None
@@ -272,7 +282,8 @@ class Table:
         if not self._head.merged:
             return set()
         schema, origin = self.schema, {"_file": "_metadata.file_path"}
-        rows = self._against_merges(lambda paths: self._scan(paths, schema, None, origin), "left_semi")
+        scan = partial(self._scan, schema=schema, also=origin)
+        rows = self._against_merges(scan, "left_semi")
         return {row[0] for row in rows.select(*origin).distinct().collect()}
 
     def _rewrite(self, files: Mapping[str, list[Row]], file_bytes: int) -> list[str]:
@@ -282,7 +293,8 @@ class Table:
             return []
 
         def scan(paths: list[str]) -> DataFrame:
-            return self._scan([self._relative(f.path) for path in paths for f in files[path]], schema)
+            chosen = [self._relative(file.path) for path in paths for file in files[path]]
+            return self._scan(chosen, schema)
 
         # The task that read a row comes last, so that a hot key is cut like any other range.
         order = [*map(F.expr, self.layout.partitions.values()), *self.layout.key, "_task"]
@@ -329,20 +341,20 @@ class Table:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             nulls = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
             return nulls.select("row.*").limit(0)
-        plain, partitioned, scans = [], [], []
+        by_base, scans = defaultdict(list), []
         for path in paths:
-            located = as_pattern(self._located(path))
-            (partitioned if path.startswith(_PARTITIONED) else plain).append(located)
-        if plain:
-            scans.append(self.spark.read.schema(schema).parquet(*plain))
-        if partitioned:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*partitioned)
-            if days and "game_day" in rows.columns:
+            by_base[self._base_of(path)].append(as_pattern(self._located(path)))
+        for base, located in by_base.items():
+            reader = self.spark.read.schema(schema)
+            rows = (reader.option("basePath", base) if base else reader).parquet(*located)
+            if days and base == self.path and "game_day" in rows.columns:
                 rows = rows.where(rows.game_day.between(days.first_day, days.last_day))
-            elif days:
+            elif days and base == self.path:
                 rows = rows.where(rows.game_month.isin(days.months))
-            scans.append(rows.drop("batch", *_PERIODS))
-        return reduce(DataFrame.union, (extend(rows, also) if also else rows for rows in scans))
+            if rows.columns != schema.names:
+                rows = rows.select(*map(identifier, schema.names))
+            scans.append(extend(rows, also) if also else rows)
+        return reduce(DataFrame.union, scans)
 
     def _write(self, rows: DataFrame, sort: bool = False) -> tuple[list[str], int]:
         """Write uncommitted rows, and return their paths and their number."""

@@ -44,6 +44,16 @@ def test_only_the_large_files_with_replaced_rows_are_rewritten(spark, warehouse)
     assert len(old_files & set(table.read().inputFiles())) == 2
 
 
+def test_adopted_files_keep_the_values_that_their_folders_name(spark, warehouse, tmp_path):
+    rows = numbers(spark, 0, 20_000, "large").union(numbers(spark, 0, 1, "a"))
+    rows = rows.union(numbers(spark, 0, 1, "b")).select("note", "id")
+    rows.write.parquet(f"{tmp_path}/old", partitionBy="note")
+    table = Table(spark, f"{warehouse.root}/t", rows.schema)
+    table.adopt(f"{tmp_path}/old")
+    assert table.compact(SMALL) == Compaction(3, 2, 2)
+    assert values(table.read()) == values(rows)
+
+
 def test_a_stopped_compaction_changes_nothing_and_can_be_rerun(spark, warehouse, monkeypatch):
     table = warehouse.table("t")
     table.append(numbers(spark, 0, 2))
@@ -57,7 +67,7 @@ def test_a_stopped_compaction_changes_nothing_and_can_be_rerun(spark, warehouse,
     assert values(warehouse.read("t")) == expected and warehouse.table("t").notes == {"batch_id": 7}
 
 
-def test_later_jobs_skip_the_stored_games_without_reading_them_again(landing, warehouse, box_scores):
+def test_later_jobs_skip_the_stored_games_without_reading_them(landing, warehouse, box_scores):
     crowd = [line("BIG", 1, "AAA", player, pts=player) for player in range(3000)]
     december = line("DEC", 1, "AAA", 1, game_date=SEASON.first_day.replace(month=12))
     warehouse.table("box_scores").append(box_scores([*crowd, december]).coalesce(1))
