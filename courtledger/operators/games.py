@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate
+from courtledger.operators.keys import Keys
 from courtledger.operators.ranking import first_per_key
 from courtledger.operators.skew import lookup
 from courtledger.season import Season
@@ -38,7 +39,8 @@ def completed_games(scoreboard: DataFrame, season: Season) -> DataFrame:
 
     A stale poll that lands after the result doesn't undo it.
     """
-    first = first_per_key(finished_polls(scoreboard, season), ["gameid"], ["game_date", "arrival_no"])
+    finished = finished_polls(scoreboard, season)
+    first = first_per_key(finished, ["gameid"], ["game_date", "arrival_no"])
     return first.selectExpr("gameid AS game_id", "game_date", "gameet AS game_date_est")
 
 
@@ -48,6 +50,11 @@ def of_games(feed: DataFrame, games: DataFrame, id_column: str = "game_id") -> D
     return lookup(feed, wanted, wanted.columns, "left_semi")
 
 
+def not_stored(games: Keys, stored: DataFrame) -> DataFrame:
+    """The games without a stored row under any date. Only their own stored ids are shuffled."""
+    return games.rows.join(games.among(stored).select("game_id").distinct(), "game_id", "left_anti")
+
+
 def with_row_counts(games: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``rows_in_<name>``: each game's number of rows in each table, under whatever date.
 

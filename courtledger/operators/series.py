@@ -129,7 +129,8 @@ class Series:
         per_partition = f"ceil(count(1) OVER ({self._partition}) / {shuffle_partitions(spark)})"
         is_cut = f"row_number() OVER ({self._window}) % greatest({stride}, {per_partition}) = 0"
         marked = extend(drawn.select(*self.key, *self.order).distinct(), {"_is_cut": is_cut})
-        numbered = extend(marked.where("_is_cut"), {"_number": f"row_number() OVER ({self._window})"})
+        number = f"row_number() OVER ({self._window})"
+        numbered = extend(marked.where("_is_cut"), {"_number": number})
         in_order = f"sort_array(collect_list(struct(_number, {place} AS place))).place"
         return aggregate(numbered, self.key, {"_cuts": in_order})
 
@@ -143,7 +144,8 @@ class Series:
         )
         before = f"passed + step <= size(_cuts) AND CASE {cases} END"
         steps = ", ".join(str(1 << power) for power in reversed(range(most_cuts.bit_length())))
-        search = f"aggregate(array({steps}), 0, (passed, step) -> IF({before}, passed + step, passed))"
+        advance = f"(passed, step) -> IF({before}, passed + step, passed)"
+        search = f"aggregate(array({steps}), 0, {advance})"
         return f"IF(_cuts IS NULL, 0, {search})"
 
     def _in_slices(self, rows: DataFrame, reach: int) -> Iterator[DataFrame]:
@@ -152,7 +154,10 @@ class Series:
         A cut may fall between any two rows that differ, even within a day or a game.
         """
         (key,) = self.key
-        backwards = [f"{c} {'ASC' if c in self.descending else 'DESC'} NULLS FIRST" for c in self.order]
+        backwards = [
+            f"{column} {'ASC' if column in self.descending else 'DESC'} NULLS FIRST"
+            for column in self.order
+        ]
         place = {"_slice": self._slice_number(shuffle_partitions(rows.sparkSession))}
         # A filter on the key reaches the cuts' scan only through a plain equality, so null keys go
         # apart. Comparing arrays lets the optimizer drop that branch under such a filter.
@@ -161,7 +166,8 @@ class Series:
             own = rows.where(condition)
             cuts = self._cuts(own, reach).selectExpr(f"{match} AS _series", "_cuts")
             own = extend(own, {"_series": match})
-            yield extend(lookup(own, cuts, ["_series"]), place).selectExpr(*rows.columns, "_slice", "false")
+            placed = extend(lookup(own, cuts, ["_series"]), place)
+            yield placed.selectExpr(*rows.columns, "_slice", "false")
             cut_up = extend(lookup(own, cuts, ["_series"], "inner"), place).drop("_cuts")
             tails = top_per_key(cut_up, [key, "_slice"], backwards, reach, "_place")
             yield tails.selectExpr(*rows.columns, "_slice + 1", "true")

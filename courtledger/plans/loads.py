@@ -101,7 +101,8 @@ def _game_census(
         feed: in_season(rows, season).selectExpr(f"{GAME_FEEDS[feed]} AS game_id")
         for feed, rows in rows_by_feed.items()
     }
-    return with_row_counts(games, landed | {name: finished.among(ids) for name, ids in stored.items()})
+    own_ids = {name: finished.among(ids) for name, ids in stored.items()}
+    return with_row_counts(games, landed | own_ids)
 
 
 def _landed_rows(table: str) -> str:
@@ -178,7 +179,8 @@ def load_games(
         return tables[name].append(cleaned(name, work), new_games=True)
 
     listings = {name: partial(stored_games, warehouse, name, tables[name]) for name in tables}
-    census = _game_census(finished, season, rows_by_feed, run_concurrently(warehouse.spark, listings))
+    stored = run_concurrently(warehouse.spark, listings)
+    census = _game_census(finished, season, rows_by_feed, stored)
     with short_lived_path(warehouse.spark, "missing-games") as path:
         to_do = _find_work(census, tables, path)
         jobs = {name: partial(load, name, work) for name, work in to_do.items()}

@@ -1,8 +1,8 @@
 """Serving copies of the facts, from which one player is read without reading the season.
 
 The fact tables keep a game's rows together, so a player's are spread over all of their files. The
-copies here are sorted by player and written in small Parquet pages, and a request's filter skips all
-pages but that player's. Each line carries its opponents, so no other player's lines are needed.
+copies here are sorted by player and written in small Parquet pages, and a request's filter skips
+all pages but that player's. Each line carries its opponents, so no other player's lines are needed.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ _TEAM_IN_GAME = ["game_id", "team"]
 def _with_opponents(lines: DataFrame) -> DataFrame:
     """The lines of whole games, each with one of its ``opponents`` per result of its team."""
     listed = {"opponents": "sort_array(collect_list(opponent))"}
-    return lookup(lines, aggregate(game_results(lines, ["pts"]), _TEAM_IN_GAME, listed), _TEAM_IN_GAME)
+    opponents = aggregate(game_results(lines, ["pts"]), _TEAM_IN_GAME, listed)
+    return lookup(lines, opponents, _TEAM_IN_GAME)
 
 
 def _ids(players: Players) -> Keys:

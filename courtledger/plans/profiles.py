@@ -17,7 +17,7 @@ from courtledger.sources.warehouse import Warehouse
 
 
 def read_profile_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files below a folder. The first number in a file's name is the id asked for."""
+    """The lines of a folder's files. The first number in a file's name is the id asked for."""
     asked = "try_cast(regexp_substr(substring_index(file_name, '/', -1), '[0-9]+') AS BIGINT)"
     return extend(landed.read_text_folder(spark, folder, "profiles"), {"player_id": asked})
 
@@ -57,7 +57,7 @@ def profile_outcomes(warehouse: Warehouse) -> DataFrame:
     )
     return players.selectExpr(
         "player_id",
-        "CASE WHEN loaded THEN 'loaded' WHEN lines > 0 THEN 'failed' ELSE 'not_fetched' END AS status",
+        "IF(loaded, 'loaded', IF(lines > 0, 'failed', 'not_fetched')) AS status",
         "coalesce(lines, 0) AS rejected_lines",
         *schemas.PLAYER_INFO.names[1:],
     )

@@ -20,7 +20,7 @@ from courtledger import schemas
 from courtledger.functions.columns import aggregate, extend
 from courtledger.functions.text import has_played, minutes_status
 from courtledger.operators import cleaning
-from courtledger.operators.games import GAME, completed_games
+from courtledger.operators.games import GAME, completed_games, not_stored
 from courtledger.operators.keys import Keys
 from courtledger.operators.ranking import first_per_key
 from courtledger.operators.skew import lookup
@@ -41,7 +41,7 @@ _RESPONSE = ["file_name", "game_id"]
 
 
 def _judged_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The typed lines with their file's landing time, their ``game_id`` and any ``reason`` to fail."""
+    """The typed lines with their file's landing time, ``game_id`` and any ``reason`` to fail."""
     checked = landed.check_box_lines(lines).withColumnRenamed("reason", "fault")
     bad_minutes = f"IF({minutes_status('minutes')} = 'malformed', 'malformed_minutes', NULL)"
     judged = {
@@ -70,13 +70,13 @@ def _load(
     warehouse: Warehouse,
     season: Season,
 ) -> int:
-    """Write the ledgers before the lines. A run that stops between them leaves its games loadable."""
+    """Write the ledgers before the lines. A run that stops in between leaves its games loadable."""
     box_scores, ledger = warehouse.table("box_scores"), warehouse.table("box_responses")
     polls = staged(feeds, warehouse, ["scoreboard_feed"], season).read("scoreboard_feed")
     stored = stored_games(warehouse, "box_scores", box_scores)
-    lacking = completed_games(polls, season).select(*GAME).join(stored, "game_id", "left_anti")
     with short_lived_path(warehouse.spark, "responses") as path:
-        lacking, known = materialize(lacking, f"{path}/games"), ledger.read()
+        finished = Keys.of(completed_games(polls, season), "game_id", f"{path}/finished")
+        lacking, known = materialize(not_stored(finished, stored), f"{path}/games"), ledger.read()
         settled = known.join(_loadable(known, lacking), FILE, "left_anti")
         wanted = Keys.of(files.join(settled, FILE, "left_anti"), "file_name", f"{path}/files")
         if not wanted.count:
@@ -110,7 +110,7 @@ def load_responses(lines: DataFrame, feeds: Feeds, warehouse: Warehouse, season:
 
 
 def load_response_folder(folder: str, feeds: Feeds, warehouse: Warehouse, season: Season) -> int:
-    """Like ``load_responses``, for the JSON Lines files below a folder. Known ones aren't opened."""
+    """Like ``load_responses``, for a folder of JSON Lines files. Known ones aren't opened."""
 
     def read(wanted: Keys) -> DataFrame:
         return landed.read_text_folder(feeds.spark, paths_of(wanted.rows), landed.BOX_FEED)

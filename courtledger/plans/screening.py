@@ -4,7 +4,7 @@ A broken poll, summary, shot or biography costs only its own line, which is list
 ``unreadable_<feed>``. A game would be stored for good with a wrong score if one of its box-score
 lines were missing. So its whole *response*, the game's lines in one file, fails and is listed in
 ``failed_responses``. A broken line that no longer names its game fails every response of its file.
-Other files are not affected, so a sound refetch loads the game while the failed file stays as it is.
+Other files are not affected, so a sound refetch loads the game while the failed file stays put.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def sound_rows(name: str, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         lines = broken.selectExpr("file_name", "unread AS line_text")
         _add_missing(warehouse.table(f"unreadable_{name}"), lines, f"lines of {name} can't be read")
         if name == "box_feed":
-            suspects = lookup(rows, lines.select("file_name").distinct(), ["file_name"], "left_semi")
+            files = lines.select("file_name").distinct()
+            suspects = lookup(rows, files, ["file_name"], "left_semi")
             judged = suspects.selectExpr(
                 "file_name",
                 "file_time AS landed_at",

@@ -51,7 +51,7 @@ def replace_player_info(profiles: DataFrame, warehouse: Warehouse, headshot_url:
 def refresh_player_info(
     feeds: Feeds, warehouse: Warehouse, headshot_url: str = dimensions.HEADSHOT_URL
 ) -> int:
-    """Rebuild player_info from the profile feed. A broken line is reported, and stops nobody else."""
+    """Rebuild player_info from the profile feed. A broken line is reported, and stops nobody."""
     profiles = staged(feeds, warehouse, ["profile_feed"]).read("profile_feed")
     return replace_player_info(profiles, warehouse, headshot_url)
 

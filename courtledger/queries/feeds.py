@@ -8,6 +8,7 @@ from courtledger import schemas
 from courtledger.functions.columns import extend
 from courtledger.functions.text import minutes_played, minutes_status
 from courtledger.operators import audits, cleaning, dimensions, games
+from courtledger.operators.keys import Keys
 from courtledger.plans import quarantine
 from courtledger.plans.snapshots import report
 from courtledger.queries.dataset import Dataset
@@ -29,8 +30,7 @@ def completed_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_games_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished games without any stored line: those that the next load will try."""
     data = Dataset(spark, data_dir)
-    counted = games.with_row_counts(data.games(), {"box_scores": data.read("box_scores")})
-    return counted.where("rows_in_box_scores = 0").drop("rows_in_box_scores")
+    return games.not_stored(Keys.of(data.games(), "game_id"), data.read("box_scores"))
 
 
 def backfill_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from courtledger.plans import (
 from courtledger.plans.live_catalog import TABLE_NAMES, LiveCatalog
 from courtledger.plans.player_store import PlayerStore
 from courtledger.queries.dataset import Dataset
+from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.scratch import materialize, small_frame
 from courtledger.sources.warehouse import DIMENSION_TABLES, FACT_TABLES, Warehouse
@@ -35,9 +36,9 @@ GAME_DAY = date(2026, 4, 2)
 _TOTALS = "row_count long, control_total long"
 
 
-def read_facts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The fact tables as they are now. Later writes don't show in them."""
-    return {name: warehouse.read(name) for name in FACT_TABLES}
+def read_facts(warehouse: Warehouse, days: Season | None = None) -> dict[str, DataFrame]:
+    """The fact tables as they are now, or some days of them. Later writes don't show in them."""
+    return {name: warehouse.table(name).read(days) for name in FACT_TABLES}
 
 
 def games_loaded(
@@ -99,13 +100,9 @@ def daily_update(spark: SparkSession, data_dir: str, day: date = GAME_DAY) -> Da
     """Load one day, and show what each game of that day has and gained in each fact table."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("box_scores", "shot_charts")
-
-    def facts_of_the_day() -> dict[str, DataFrame]:
-        return {name: warehouse.table(name).read(data.season.on(day)) for name in FACT_TABLES}
-
-    before = facts_of_the_day()
+    before = read_facts(warehouse, data.season.on(day))
     loads.daily_update(data.feeds, warehouse, data.season, day)
-    return games_loaded(before, facts_of_the_day())
+    return games_loaded(before, read_facts(warehouse, data.season.on(day)))
 
 
 def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +161,7 @@ def refresh_player_averages(spark: SparkSession, data_dir: str, day: date = GAME
 
 
 def compact_tables(spark: SparkSession, data_dir: str, batches: int = 10) -> DataFrame:
-    """Load in small batches, merge corrections, and show each game before and after a compaction."""
+    """Load in small batches, merge corrections, and show each game before and after compacting."""
     data = Dataset(spark, data_dir)
     backfilled, warehouse = (data.sandbox("box_scores", "shot_charts") for _ in range(2))
     loads.backfill(data.feeds, backfilled, data.season)
@@ -185,24 +182,31 @@ def compact_tables(spark: SparkSession, data_dir: str, batches: int = 10) -> Dat
 
 
 def serve_player_lookups(spark: SparkSession, data_dir: str, day: date = GAME_DAY) -> DataFrame:
-    """The logs and shots that are served for the players whom readers chose, around a day's load."""
+    """The logs and shots served for the players whom readers chose, around a day's load."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox("box_scores", "shot_charts")
     store = PlayerStore(warehouse)
-    chosen = profile_selections(data.read("page_selections")).select("player_id").dropna().distinct()
+    requests = profile_selections(data.read("page_selections"))
+    chosen = requests.select("player_id").dropna().distinct()
     of_logs = {
         "game_rows": "count(1)",
         "total_pts": "sum(pts)",
         "last_game_id": "min_by(game_id, game_no)",
         "last_opponent": "min_by(opponent, game_no)",
     }
-    of_shots = {"shot_rows": "count(1)", "makes": "sum(shot_made)", "last_shot_date": "max(game_date)"}
+    of_shots = {
+        "shot_rows": "count(1)",
+        "makes": "sum(shot_made)",
+        "last_shot_date": "max(game_date)",
+    }
 
     def answers(stage: str) -> DataFrame:
         store.refresh()
+        logs = aggregate(store.game_logs(chosen), ["player_id"], of_logs)
+        shots = aggregate(store.shots(chosen), ["player_id"], of_shots)
         return (
-            chosen.join(aggregate(store.game_logs(chosen), ["player_id"], of_logs), "player_id", "left")
-            .join(aggregate(store.shots(chosen), ["player_id"], of_shots), "player_id", "left")
+            chosen.join(logs, "player_id", "left")
+            .join(shots, "player_id", "left")
             .fillna(0, ["game_rows", "total_pts", "shot_rows", "makes"])
             .selectExpr(f"'{stage}' AS stage", "*")
         )

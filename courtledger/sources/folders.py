@@ -15,10 +15,10 @@ def as_pattern(path: str) -> str:
 
 
 def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The ``file_name``, ``landed_at``, ``size`` and ``path`` of each data file, without opening it."""
-    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name", "modificationTime AS landed_at", "length AS size", "path"
-    )
+    """The ``file_name``, ``landed_at``, ``size`` and ``path`` of each data file. None is opened."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    listed = files.select("_metadata.file_path", "modificationTime", "length", "path")
+    return listed.toDF("file_name", "landed_at", "size", "path")
 
 
 def paths_of(files: DataFrame) -> list[str]:

@@ -78,9 +78,10 @@ def _with_nested_keys_numbered(line: str) -> str:
     """
     numbered = """CASE WHEN NOT startswith(token, '"') THEN replace(token, "'", '!')
         WHEN endswith(token, ':') THEN concat('"', place, ':', substr(token, 2)) ELSE token END"""
-    outer_keys = f"json_object_keys(array_join(transform(tokens, (token, place) -> {numbered}), ''))"
-    places = f"transform({outer_keys}, key -> CAST(substring_index(key, ':', 1) AS INT))"
-    steps = "(place, n) -> array_append(array_repeat(false, place - 1 - nvl(get(places, n - 1), -1)), true)"
+    all_numbered = f"array_join(transform(tokens, (token, place) -> {numbered}), '')"
+    places = f"transform(json_object_keys({all_numbered}), key -> int(split_part(key, ':', 1)))"
+    skipped = "place - 1 - nvl(get(places, n - 1), -1)"
+    steps = f"(place, n) -> array_append(array_repeat(false, {skipped}), true)"
     is_outer = _let("places", places, f"flatten(transform(places, {steps}))")
     restored = f"transform(tokens, (token, place) -> IF(get(is_outer, place), token, {numbered}))"
     rewritten = _let(
@@ -129,7 +130,9 @@ def content_lines(lines: DataFrame) -> DataFrame:
     return with_content.selectExpr(*LINE_COLUMNS).distinct()
 
 
-def _check_json(lines: DataFrame, schema: StructType, spelled: Sequence[str], key: str) -> DataFrame:
+def _check_json(
+    lines: DataFrame, schema: StructType, spelled: Sequence[str], key: str
+) -> DataFrame:
     """Lines of JSON objects with the schema's fields, which the text spells in its own way."""
     untyped = ", ".join(f"{name} variant" for name in spelled)
     wrapper = f"items array<struct<{untyped}, closing_mark string>>, unread string"

@@ -30,7 +30,8 @@ def test_a_season_from_landing_to_dashboard(spark, landing, warehouse, tmp_path,
     assert values(pages) == [("game_log", 6), ("opponents", 6), ("profile", 3), ("trend", 3)]
     main(["refresh-players", *stored])
     main(["player", "P1", "2", "nobody", *stored, "--output", f"{tmp_path}/served"])
-    assert values(spark.read.parquet(f"{tmp_path}/served").groupBy("section").count()) == values(pages)
+    served = spark.read.parquet(f"{tmp_path}/served").groupBy("section").count()
+    assert values(served) == values(pages)
     main(["shots", "1", *stored])
     assert "|1        |2025-11-01|" in capsys.readouterr().out
     serving = Warehouse(spark, f"{tmp_path}/serving")
@@ -41,12 +42,13 @@ def test_a_season_from_landing_to_dashboard(spark, landing, warehouse, tmp_path,
 def test_raw_files_are_loaded_and_the_held_back_games_shown(landing, warehouse, tmp_path, capsys):
     landing.add("scoreboard_feed", poll("G1", 1), poll("G2", 1))
     played = '{"gameId": "%s", "game_date": "2025-11-01", "personId": 1, "minutes": "9:00"}'
-    for folder, text in (("box", f"{played % 'G1'}\n{played % 'G2'}"[:-1]), ("people", '{"player_id": 1}')):
+    # The last box-score line is cut off on purpose.
+    texts = {"box": f"{played % 'G1'}\n{played % 'G2'}"[:-1], "people": '{"player_id": 1}'}
+    for folder, text in texts.items():
         (tmp_path / folder).mkdir()
-        # The last box-score line is cut off on purpose.
         (tmp_path / folder / "1.json").write_text(text)
-    stored = ["--warehouse", warehouse.root]
-    main(["load-responses", "--feeds", str(landing.root), *stored, "--box-files", f"{tmp_path}/box"])
+    stored, feeds = ["--warehouse", warehouse.root], ["--feeds", str(landing.root)]
+    main(["load-responses", *feeds, *stored, "--box-files", f"{tmp_path}/box"])
     main(["load-profiles", f"{tmp_path}/people", *stored])
     main(["held-back", *stored])
     assert "|G2     |malformed|true|" in capsys.readouterr().out

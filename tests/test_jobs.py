@@ -169,7 +169,7 @@ def test_a_load_reads_no_older_facts_and_skips_a_game_stored_under_any_date(
 
 
 @pytest.mark.parametrize("games", [3, 300])
-def test_a_day_neither_reads_nor_shuffles_all_stored_ids(spark, landing, warehouse, box_scores, games):
+def test_a_day_reads_and_shuffles_few_stored_ids(spark, landing, warehouse, box_scores, games):
     stored = [line(f"G{number:05d}", 1, "AAA", 1) for number in range(30_000)]
     warehouse.table("box_scores").append(box_scores(stored))
     loads.stored_games(warehouse, "box_scores", warehouse.table("box_scores"))
@@ -177,7 +177,8 @@ def test_a_day_neither_reads_nor_shuffles_all_stored_ids(spark, landing, warehou
     landing.add("scoreboard_feed", *(poll(game, 2) for game in ids))
     landing.add("box_feed", *(feed_line(game, 2, "AAA", 1) for game in ids))
     with metered(spark) as work:
-        assert loads.daily_update(landing.feeds, warehouse, SEASON, day(2))["box_scores"] == games - 1
+        added = loads.daily_update(landing.feeds, warehouse, SEASON, day(2))
+    assert added["box_scores"] == games - 1
     assert work.rows_read < 1000 + 15 * games and work.rows_shuffled < 10 * games
 
 

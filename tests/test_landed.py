@@ -87,7 +87,8 @@ def test_a_megabyte_of_nested_repeated_keys_is_parsed_in_linear_time(spark):
     texts = [box(f'"points": {nested}, "points": 7'), box(f'"extra": {nested}')[:-1]]
     rows = [{"arrival_no": n, "feed": "box", "line_text": text} for n, text in enumerate(texts)]
     started = time.monotonic()
-    found = values(landed.check_box_lines(frame(spark, schemas.LANDED_LINES, rows)), "reason", "points")
+    checked = landed.check_box_lines(frame(spark, schemas.LANDED_LINES, rows))
+    found = values(checked, "reason", "points")
     assert found == [(None, 7), ("malformed", None)]
     # Copying the text once for every token takes minutes.
     assert time.monotonic() - started < 30

@@ -41,10 +41,11 @@ def land(tmp_path):
 @pytest.fixture
 def load(landing, warehouse, tmp_path):
     landing.add("scoreboard_feed", *(poll(f"G{number}", 1) for number in range(1, 8)))
-    return lambda: recovery.load_response_folder(f"{tmp_path}/raw", landing.feeds, warehouse, SEASON)
+    folder = str(tmp_path / "raw")
+    return lambda: recovery.load_response_folder(folder, landing.feeds, warehouse, SEASON)
 
 
-def test_each_game_takes_its_first_sound_response_and_nothing_else(land, load, warehouse, box_scores):
+def test_each_game_takes_its_first_sound_response_alone(land, load, warehouse, box_scores):
     warehouse.table("box_scores").append(box_scores([line("G6", 9, "AAA", 1, pts=6)]))
     land("cut off", box_line("G1", 1), box_line("G1", 2)[:-9], box_line("G2", 1, 2))
     land("error [503]", box_line("G3", 1), ERROR_PAGE, box_line("G6", 1))
@@ -52,7 +53,8 @@ def test_each_game_takes_its_first_sound_response_and_nothing_else(land, load, w
     land("nobody played", box_line("G5", 1, minutes="DNP"), box_line("G5", 2, on=2))
     assert load() == 1
     failed = recovery.failed_responses(warehouse)
-    assert values(failed.selectExpr("substring_index(file_name, '/', -1)", *failed.columns[2:])) == [
+    failed = failed.selectExpr("substring_index(file_name, '/', -1)", "game_id", "reason", "held")
+    assert values(failed) == [
         ("cut%20off", "G1", "malformed", True),
         ("error%20%5B503%5D", None, "malformed", None),
         ("error%20%5B503%5D", "G3", "malformed", True),
@@ -107,10 +109,11 @@ def test_a_stopped_run_is_finished_by_the_next(land, load, warehouse, monkeypatc
         patch.setattr(Table, "_commit", commit_or_stop)
         load()
     assert load() == 1 and recovery.failed_responses(warehouse).count() == 1
-    assert values(recovery.game_outcomes(warehouse).drop("loaded_from")) == [("G1", "recovered", 2, 1)]
+    outcomes = recovery.game_outcomes(warehouse).drop("loaded_from")
+    assert values(outcomes) == [("G1", "recovered", 2, 1)]
 
 
-def test_a_broken_biography_is_reported_and_stops_nobody_else(land, warehouse, box_scores, tmp_path):
+def test_a_broken_biography_is_reported_and_stops_nobody(land, warehouse, box_scores, tmp_path):
     def biography(player: int, name: object) -> str:
         return json.dumps({"player_id": player, "display_first_last": name, "jersey": "00"})
 

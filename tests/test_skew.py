@@ -10,7 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from courtledger.functions.columns import aggregate
-from courtledger.operators.players import rolling_averages
+from courtledger.operators.players import FORM_STATS, rolling_averages
 from courtledger.operators.series import Series
 from courtledger.operators.skew import ROWS_PER_TASK, find_hot_keys, lookup, sort_evenly
 from courtledger.pages import shot_charts
@@ -127,10 +127,13 @@ def test_a_third_of_the_lines_on_one_name_and_day_are_averaged_by_many_tasks(spa
         "'AAA' AS team",
         "date_add('2025-11-01', IF(id % 3 = 0, 0, int(id div 1000))) AS game_date",
         "IF(id % 2 = 0, 'one game', string(id)) AS game_id",
-        *(f"nullif(pmod(xxhash64(id, '{stat}'), 40), 0) AS {stat}" for stat in ("pts", "reb", "ast")),
+        *(f"nullif(pmod(xxhash64(id, '{stat}'), 40), 0) AS {stat}" for stat in FORM_STATS),
     )
     whole = rolling_averages(lines)
-    unmerged = {"spark.sql.shuffle.partitions": 60, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    unmerged = {
+        "spark.sql.shuffle.partitions": 60,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     with settings(spark, {ROWS_PER_TASK: 400, **unmerged}):
         split = rolling_averages(lines, measure_skew=measure_skew)
         assert largest_task(split.where("rolling_15_pts >= 0")) < 1500

@@ -123,7 +123,8 @@ def test_rows_are_released_once_by_their_own_final_poll(
 
     monkeypatch.setattr(batches, "_BATCHES_PER_TIDYING", 2)
     early, waits = feed_line("G1", 1, "AAA", 1), ("waiting", None)
-    landing.add("box_feed", early, early, feed_line("G1", 2, "AAA", 1), feed_line(None, 1, "AAA", 1))
+    unmatched = feed_line("G1", 2, "AAA", 1), feed_line(None, 1, "AAA", 1)
+    landing.add("box_feed", early, early, *unmatched)
     landing.add("scoreboard_feed", poll("G1", 1, status=2), poll(None, 1))
     assert drained() == [waits] * 3
 

@@ -58,7 +58,8 @@ def test_games_whose_shots_and_lines_land_in_any_order(spark, land):
     warehouse = Dataset(spark, sample_dir("sf0.01")).sandbox("box_scores", "shot_charts")
     before = read_facts(warehouse)
     ingest.start(feeds, warehouse, DEFAULT_SEASON, files_per_batch=1).awaitTermination()
-    assert_same_rows(games_loaded(before, read_facts(warehouse)), stated("FROM {{backfill_season}}"))
+    loaded = games_loaded(before, read_facts(warehouse))
+    assert_same_rows(loaded, stated("FROM {{backfill_season}}"))
 
 
 def test_released_and_waiting_rows_keep_all_their_columns(land, warehouse):
@@ -76,7 +77,8 @@ def test_game_status(land, warehouse):
     polls = land(scoreboard_feed="arrival_no").stream("scoreboard_feed", 1)
     game_status.start(polls, warehouse).awaitTermination()
     expected = """SELECT gameid AS game_id, max(gamestatus) AS status,
-        count(DISTINCT arrival_no) AS polls, min(game_date) FILTER (gamestatus = 3) AS finished_date,
+        count(DISTINCT arrival_no) AS polls,
+        min(game_date) FILTER (gamestatus = 3) AS finished_date,
         min(landed_at) FILTER (gamestatus = 3) AS finished_at,
         finished_at::DATE - finished_date AS days_to_land
         FROM scoreboard_feed WHERE gameid IS NOT NULL GROUP BY gameid"""
@@ -93,18 +95,21 @@ def test_team_records_and_player_form(spark, land, warehouse):
     assert_same_rows(records, stated("FROM {{team_records}}").select(records.columns))
     latest = """WITH box_scores AS (
             FROM main.box_scores WHERE player_name IS NOT NULL QUALIFY row_number() OVER (
-                PARTITION BY player_name ORDER BY (game_date, game_id, player_id, team, pts, reb, ast) DESC
+                PARTITION BY player_name
+                ORDER BY (game_date, game_id, player_id, team, pts, reb, ast) DESC
             ) <= 5
         ) SELECT player_name, round(avg(pts)::DECIMAL(38, 10), 1)::DOUBLE AS rolling_5_pts
         FROM box_scores GROUP BY player_name"""
-    assert_same_rows(player_form.current(warehouse).select("player_name", "rolling_5_pts"), stated(latest))
+    form = player_form.current(warehouse).select("player_name", "rolling_5_pts")
+    assert_same_rows(form, stated(latest))
 
 
 def test_shot_zones(land, warehouse):
     feeds = land(shot_feed=None, league_teams="team")
     shots, teams = feeds.stream("shot_feed", 1), feeds.read("league_teams")
     shot_zones.start(shots, teams, warehouse, DEFAULT_SEASON).awaitTermination()
-    expected = """SELECT team, shot_zone_basic, count(*) AS attempts, sum(shot_made_flag)::BIGINT AS makes
+    expected = """SELECT team, shot_zone_basic, count(*) AS attempts,
+        sum(shot_made_flag)::BIGINT AS makes
         FROM (
             FROM shot_feed JOIN league_teams USING (team_id)
             WHERE season = '2025-26' AND season_type = 'Regular Season'

@@ -6,13 +6,24 @@ import re
 
 import pytest
 
+from courtledger import Feeds, schemas
 from courtledger.plans import loads, recovery, staging
 from courtledger.plans.season_build import build_season
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import FACT_TABLES
 from courtledger.streaming import ingest
-from tests.league import ERROR_PAGE, SEASON, Landing, arrived, as_json, day, feed_line, feed_shot, poll
-from tests.support import metered, plan_of, values
+from tests.league import (
+    ERROR_PAGE,
+    SEASON,
+    Landing,
+    arrived,
+    as_json,
+    day,
+    feed_line,
+    feed_shot,
+    poll,
+)
+from tests.support import frame, metered, plan_of, values
 
 
 @pytest.fixture
@@ -62,7 +73,7 @@ def test_a_second_day_parses_only_its_new_files_and_reads_only_its_partition(lan
     assert re.search(r"PartitionFilters: .*game_day.* >= 2025-11-02", plan)
 
 
-def test_parsed_rows_follow_changed_and_removed_files_and_a_stopped_run(landing, warehouse, monkeypatch):
+def test_parsed_rows_follow_changed_files_and_a_stopped_run(landing, warehouse, monkeypatch):
     def parsed() -> tuple[int, list]:
         files = staging.parse_new_files(landing.feeds, warehouse, "scoreboard_feed")
         return files, values(staging.parsed_rows(warehouse, "scoreboard_feed"), "gameid")
@@ -78,6 +89,14 @@ def test_parsed_rows_follow_changed_and_removed_files_and_a_stopped_run(landing,
     assert parsed() == (0, [("G3",)])
 
 
+def test_a_feed_may_be_one_file_or_lie_in_folders_by_day(spark, warehouse, tmp_path):
+    (tmp_path / "scoreboard_feed.json").write_text(as_json(poll("G1", 1)))
+    lines = frame(spark, schemas.BOX_FEED, [feed_line("G1", 1, "AAA", 1)])
+    lines.write.partitionBy("game_date").json(f"{tmp_path}/box_feed.json")
+    added = loads.backfill(Feeds(spark, str(tmp_path)), warehouse, SEASON, only=["box_feed"])
+    assert added["box_scores"] == 1
+
+
 def test_a_broken_biography_does_not_stop_a_build(landing, warehouse):
     landing.add_game("G1", 1)
     landing.add("profile_feed", as_json(arrived(player_id=1))[:-1], arrived(player_id=2))
