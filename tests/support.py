@@ -118,7 +118,7 @@ def largest_task(rows: DataFrame) -> int:
 @contextmanager
 def metered(spark: SparkSession):
     """After the block, tells the ``rows_read`` from files and the ``rows_shuffled`` within it."""
-    context = spark.sparkContext._jsc.sc()
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def marker() -> int:
         """The number of a stage that runs now."""
@@ -126,12 +126,12 @@ def metered(spark: SparkSession):
         with _job_group(spark, group):
             spark.range(0, 1, 1, 1).collect()
         context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
         return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
 
     work, first = SimpleNamespace(), marker() + 1
     yield work
-    numbers = range(first, marker())
+    # Spark may already have forgotten stages that it skipped, which read nothing.
+    numbers = filter(tracker.getStageInfo, range(first, marker()))
     stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
