@@ -1,9 +1,9 @@
 """Each team's record and scoring margin, kept current while box-score lines arrive.
 
 A late line can add an opponent or turn a result that was already counted. So the stream's state
-holds each side's points, and ``live_side_points`` what they were after each change.
-For the games that a batch touches, their results before it are taken out of the teams' sums and
-their results after it are put in. A game that is new in its batch needs no table at all.
+holds each side's points, and ``live_side_points`` what they were after each change. For the games
+that a batch touches, their results before it are taken out of the teams' sums and their results
+after it are put in. Only the earlier batches of those games are read.
 """
 
 from __future__ import annotations
