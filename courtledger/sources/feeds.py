@@ -72,7 +72,10 @@ class Feeds:
         Each row also has its ``file_name``, and the ``file_time`` at which that file landed.
         """
         folder, file_format = self._locate(name)
-        options = _FORMATS[file_format] | _KEEP_UNREAD | {"basePath": folder}
+        options = _FORMATS[file_format] | _KEEP_UNREAD
+        if not Folder(self.spark, folder).is_file:
+            # Folders between the feed and its files may name values, such as the day.
+            options["basePath"] = folder
         rows = self.spark.read.load(paths, file_format, _with_unread(_SCHEMAS[name]), **options)
         return rows.selectExpr("*", *_ORIGIN)
 

@@ -43,6 +43,11 @@ class Folder:
         """Whether there is anything at the path."""
         return self.has("")
 
+    @property
+    def is_file(self) -> bool:
+        """Whether a single file stands in the folder's place."""
+        return self._files.isFile(self._at(""))
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._at(name))
