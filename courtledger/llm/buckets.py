@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtledger.functions.columns import aggregate, extend
 from courtledger.llm.frames import settle
@@ -26,14 +26,14 @@ SKETCH_WORDS = 16
 # A bucket with more members than this is never paired up as it is.
 _CROWD = 32
 _MEMBERS_PER_SLICE = 1000
-# A bucket is split if it would form more pairs than this for each posting that the split makes.
-_PAIRS_PER_POSTING = 1
-# Splitting may raise a bucket's pairs to this multiple of their fewest, for the next split's sake.
+# A bucket is oversized if it forms more pairs than splitting it would make postings.
+_OVERSIZED = "CAST(outsiders AS DOUBLE) * members > weight"
+# A split may raise a bucket's pairs to this multiple of their fewest, for the next split's sake.
 _MOST_GROWTH = 2
-# Splitting ends once the oversized buckets form no more than this many pairs for each set, or if
-# two splits in a row leave this share of their pairs.
-_PAIRS_PER_SET = 10
-_LEAST_PROGRESS = 0.8
+# Splitting begins only if the crowd forms more than this many pairs for each of its tokens. It ends
+# once oversized buckets form only a quarter of the pairs, or if two splits leave this share.
+_PAIRS_PER_TOKEN = 1
+_LEAST_PROGRESS = 0.7
 _MEMBER = ("signature", "doc_id", "size", "reach")
 _PAIRED = (*_MEMBER, "group", "members", "outsiders", "largest_group")
 
@@ -226,6 +226,22 @@ class TokenSets:
         needed = f"(size + smallest) * {share} / {share + whole}"
         return settle(open_buckets(members, f"1 + (reach - {needed}) * classes_per_token"))
 
+    def _split_oversized(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Replace each oversized bucket by its sub-buckets, unless those form too many pairs."""
+        parents = members.where("oversized")
+        rate = F.expr("greatest(growth, 1) / outsiders / members")
+        children = self._sub_buckets(parents.withColumn("growth_per_pair", rate), sets)
+        splits = aggregate(children, ["parent"], {"growth": "sum(outsiders * growth_per_pair)"})
+        splits, pays = settle(splits), f"growth <= {_MOST_GROWTH}"
+        refused = splits.where(f"NOT {pays}").selectExpr("parent AS signature")
+        given_up = lookup(parents, refused, ["signature"], "left_semi")
+        accepted = lookup(children, splits.where(pays), ["parent"], "inner")
+        return (
+            members.where("NOT oversized")
+            .union(given_up.withColumn("oversized", F.lit(False)))
+            .union(extend(accepted, {"oversized": _OVERSIZED}))
+        )
+
     def thin_out(self, crowd: DataFrame) -> DataFrame:
         """Open buckets that hold every link between the crowd's groups, and few other pairs.
 
@@ -236,20 +252,15 @@ class TokenSets:
         sets = _with_classes(self.rows.drop("sketch").join(crowd, "doc_id"))
         origin = dict.fromkeys(["signature", "matched", "smallest", "growth_per_pair"], "0L")
         members = self._sub_buckets(extend(sets.select("member"), origin | {"next": "0"}), sets)
-        members, finished = extend(members, {"growth": "1D"}), []
-        oversized = f"CAST(outsiders AS DOUBLE) * members > {_PAIRS_PER_POSTING} * weight"
-        affordable, pairs = _PAIRS_PER_SET * crowd.count(), [math.inf, math.inf]
+        members = extend(members, {"growth": "1D", "oversized": _OVERSIZED})
+        affordable = sets.selectExpr(f"nvl(sum(size), 0) * {_PAIRS_PER_TOKEN}").first()[0]
+        history = [math.inf, math.inf]
         while True:
-            parents = members.where(oversized).drop("growth_per_pair")
-            pairs.append(parents.selectExpr("nvl(sum(double(outsiders)), 0)").first()[0])
-            if not affordable < pairs[-1] < _LEAST_PROGRESS * pairs[-3]:
-                break
-            rate = {"growth_per_pair": "greatest(growth, 1) / outsiders / members"}
-            children = self._sub_buckets(extend(parents, rate), sets)
-            splits = aggregate(children, ["parent"], {"growth": "sum(outsiders * growth_per_pair)"})
-            splits, pays = settle(splits), f"growth <= {_MOST_GROWTH}"
-            refused = splits.where(f"NOT {pays}").selectExpr("parent AS signature")
-            finished.append(members.where(f"NOT {oversized}"))
-            finished.append(lookup(parents, refused, ["signature"], "left_semi"))
-            members = lookup(children, splits.where(pays), ["parent"], "inner")
-        return reduce(DataFrame.union, (rows.select(*_PAIRED) for rows in (*finished, members)))
+            pairs, avoidable = members.selectExpr(
+                "nvl(sum(double(outsiders)), 0)", "nvl(sum(IF(oversized, outsiders, 0D)), 0)"
+            ).first()
+            history.append(pairs)
+            stalled = pairs > _LEAST_PROGRESS * history[-3]
+            if history[2] <= affordable or avoidable <= pairs / 4 or stalled:
+                return members.select(*_PAIRED)
+            members = settle(self._split_oversized(members, sets))
