@@ -30,9 +30,11 @@ _MEMBERS_PER_SLICE = 1000
 _OVERSIZED = "CAST(outsiders AS DOUBLE) * members > weight"
 # A split may raise a bucket's pairs to this multiple of their fewest, for the next split's sake.
 _MOST_GROWTH = 2
-# Splitting begins only if the crowd forms more than this many pairs for each of its tokens. It ends
-# once oversized buckets form only a quarter of the pairs, or if two splits leave this share.
-_PAIRS_PER_TOKEN = 1
+# Two sets with this share of their classes of tokens in common are of one family.
+_FAMILY_SHARE = 0.6
+# Splitting begins only if it could save more pairs than the crowd has tokens. It ends once no
+# bucket is oversized, or if two splits in a row leave this share of the pairs.
+_AFFORDABLE_PAIRS = "nvl(sum(size), 0)"
 _LEAST_PROGRESS = 0.7
 _MEMBER = ("signature", "doc_id", "size", "reach")
 _PAIRED = (*_MEMBER, "group", "members", "outsiders", "largest_group")
@@ -134,6 +136,22 @@ def _with_classes(sets: DataFrame) -> DataFrame:
     return settle(sets.select("member", "doc_id", "group", "size").join(lists, "member"))
 
 
+def _mixed_buckets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The buckets in which two members, drawn by hash, don't look like one family.
+
+    In a family nearly everyone holds the next class too, so a split would only multiply postings.
+    """
+    lot = "xxhash64(member, signature)"
+    draws = {"one": f"min_by(member, {lot})", "other": f"max_by(member, {lot})"}
+    drawn = aggregate(members, ["signature"], draws)
+    for end in draws:
+        classes = sets.selectExpr(f"member AS {end}", f"classes.token AS {end}s")
+        drawn = lookup(drawn, classes, [end])
+    in_common = "size(array_intersect(ones, others)) / least(size(ones), size(others))"
+    mixed = drawn.where(f"{in_common} < {_FAMILY_SHARE}")
+    return settle(mixed.selectExpr("signature", "true AS oversized"))
+
+
 @dataclass(frozen=True)
 class TokenSets:
     """Documents' sets, which link at a Jaccard similarity of ``ratio``.
@@ -252,15 +270,15 @@ class TokenSets:
         sets = _with_classes(self.rows.drop("sketch").join(crowd, "doc_id"))
         origin = dict.fromkeys(["signature", "matched", "smallest", "growth_per_pair"], "0L")
         members = self._sub_buckets(extend(sets.select("member"), origin | {"next": "0"}), sets)
-        members = extend(members, {"growth": "1D", "oversized": _OVERSIZED})
-        affordable = sets.selectExpr(f"nvl(sum(size), 0) * {_PAIRS_PER_TOKEN}").first()[0]
-        history = [math.inf, math.inf]
+        mixed = _mixed_buckets(members.where(_OVERSIZED), sets)
+        members = lookup(extend(members, {"growth": "1D"}), mixed, ["signature"])
+        members = members.fillna(False, "oversized")
+        affordable, history = sets.selectExpr(_AFFORDABLE_PAIRS).first()[0], [math.inf, math.inf]
         while True:
             pairs, avoidable = members.selectExpr(
                 "nvl(sum(double(outsiders)), 0)", "nvl(sum(IF(oversized, outsiders, 0D)), 0)"
             ).first()
-            history.append(pairs)
-            stalled = pairs > _LEAST_PROGRESS * history[-3]
-            if history[2] <= affordable or avoidable <= pairs / 4 or stalled:
+            if avoidable <= affordable or pairs > _LEAST_PROGRESS * history[-2]:
                 return members.select(*_PAIRED)
             members = settle(self._split_oversized(members, sets))
+            affordable, history = 0, [*history, pairs]

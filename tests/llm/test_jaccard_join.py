@@ -106,7 +106,8 @@ def test_large_families_and_shared_boilerplate_take_linear_work(spark, verified)
 
 
 def test_splitting_every_bucket_as_far_as_it_goes_loses_no_link(spark, monkeypatch):
-    eager = {"_CROWD": 0, "_OVERSIZED": "true", "_PAIRS_PER_TOKEN": 0, "_MOST_GROWTH": 20}
+    eager = {"_CROWD": 0, "_OVERSIZED": "true", "_AFFORDABLE_PAIRS": "max(0)"}
+    eager |= {"_FAMILY_SHARE": 2, "_MOST_GROWTH": 20}
     for name, value in eager.items():
         monkeypatch.setattr(buckets, name, value)
     rows = templated(Random(2), 250, slots=7, wordings=3, words=6)
