@@ -3,12 +3,15 @@
 The fact tables keep a game's rows together, so a player's are spread over all of their files. The
 copies here are sorted by player and written in small Parquet pages, and a request's filter skips
 all pages but that player's. Each line carries its opponents, so no other player's lines are needed.
+
+Corrected games are merged into the copies by player and game. Since the player is part of that key,
+a request skips the other players' corrections as well.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,6 +25,7 @@ from courtledger.pages.whole_pages import Choice, Pages, serve_pages
 from courtledger.plans.loads import only_new_games_since
 from courtledger.session import run_concurrently
 from courtledger.sources.scratch import materialize, short_lived_path
+from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,6 +46,21 @@ def _with_opponents(lines: DataFrame) -> DataFrame:
     return lookup(lines, opponents, _TEAM_IN_GAME)
 
 
+def _changed_games(box_scores: Table, since_version: int, key: list[str], path: str) -> DataFrame:
+    """The served lines of every game that was written to since a version, for a merge on the key.
+
+    Whole games are served anew, because one changed line can change everyone's opponents. A key
+    that has lost its lines, as when a name is corrected, is withdrawn by a row without a date.
+    """
+    written = box_scores.read_appended(since_version).select("game_id").distinct()
+    games = Keys.of(written, "game_id", f"{path}/games")
+    lines = materialize(games.among(box_scores.read()), f"{path}/lines")
+    ever_stored = games.among(box_scores.read_appended(0)).select(*key).distinct()
+    withdrawn = ever_stored.join(lines.select(*key).distinct(), key, "left_anti")
+    changes = _with_opponents(lines).unionByName(withdrawn, allowMissingColumns=True)
+    return changes.dropna(subset=key)
+
+
 def _ids(players: Players) -> Keys:
     if isinstance(players, DataFrame):
         return Keys.of(players.select("player_id").distinct(), "player_id")
@@ -67,35 +86,45 @@ class PlayerStore:
             for name, source in _SOURCES.items()
         )
 
-    def _follow(self, name: str, served: Callable[[DataFrame], DataFrame]) -> int:
+    def _follow(self, name: str) -> int:
         copy, source = self._warehouse.table(name), self._warehouse.table(_SOURCES[name])
-        covered = copy.notes.get("source_version")
-        if covered is None or not only_new_games_since(source, covered):
-            rows, write = source.read(), copy.replace
-        elif source.same_rows_until(covered) < source.version:
-            rows, write = source.read_appended(covered), partial(copy.append, even_if_empty=True)
-        else:
+        covered, notes = copy.notes.get("source_version"), {"source_version": source.version}
+        if covered is not None and source.same_rows_until(covered) == source.version:
             return 0
+        served = shot_charts.plotted_shots if name == _SHOTS else _with_opponents
         with short_lived_path(source.spark, "served") as path:
-            # A sort samples its input before it reads it, which would join the opponents twice.
-            rows = served(rows) if name == _SHOTS else materialize(served(rows), path)
-            return write(sort_evenly(rows, *copy.layout.key), source_version=source.version)
+            if covered is not None and only_new_games_since(source, covered):
+                rows, write = served(source.read_appended(covered)), copy.append
+            elif covered is not None and source.extends(covered) and name != _SHOTS:
+                key = [copy.layout.key[0], "game_id"]
+                rows = _changed_games(source, covered, key, path)
+                write = partial(copy.merge, key=key)
+            else:
+                rows, write = served(source.read()), copy.replace
+            if name != _SHOTS:
+                # A sort samples its input before it reads it, which would join the opponents twice.
+                rows = materialize(rows, f"{path}/served")
+            written = write(sort_evenly(rows, *copy.layout.key), **notes)
+            if copy.notes != notes:
+                copy.append(rows.limit(0), even_if_empty=True, **notes)
+        return written
 
     def refresh(self) -> dict[str, int]:
         """Bring the copies up to date, and return the rows written to each.
 
-        After loads, only their new games are read and added. Any other change to a fact table, such
-        as a merge of corrections, can touch old games and rebuilds its copies.
+        After loads, only their new games are read and added. After a merge of corrections or an
+        unchecked append to box_scores, only the games that it touched are written again. Any other
+        change to a fact table, such as a repair, rebuilds its copies.
         """
-        jobs = {name: partial(self._follow, name, _with_opponents) for name in _LINES_BY.values()}
-        jobs[_SHOTS] = partial(self._follow, _SHOTS, shot_charts.plotted_shots)
+        jobs = {name: partial(self._follow, name) for name in _SOURCES}
         written = run_concurrently(self._warehouse.spark, jobs)
         log.info("Rows written for serving: %s", written)
         return written
 
     def lines(self, players: Keys) -> DataFrame:
         """The box-score lines with some ids or some names, and their ``opponents``."""
-        return players.among(self._warehouse.read(_LINES_BY[players.column]))
+        copy = self._warehouse.read(_LINES_BY[players.column])
+        return players.among(copy.where("game_date IS NOT NULL"))
 
     def results(self, lines: DataFrame) -> DataFrame:
         """Each ``opponent`` of the teams and games of some of this store's ``lines``."""

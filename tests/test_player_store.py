@@ -3,6 +3,8 @@ from __future__ import annotations
 import pytest
 
 from courtledger import PlayerStore
+from courtledger.operators.cleaning import LINE_KEY
+from courtledger.operators.keys import Keys
 from courtledger.operators.teams import game_results
 from courtledger.pages.player_pages import game_logs
 from courtledger.pages.shot_charts import player_shots
@@ -10,7 +12,7 @@ from courtledger.pages.whole_pages import serve_pages
 from courtledger.plans import loads, snapshots
 from courtledger.plans.compaction import compact_tables
 from courtledger.queries.dataset import Dataset
-from tests.league import SEASON, feed_line
+from tests.league import SEASON, day, feed_line, line
 from tests.support import assert_same_rows, metered, sample_dir, values
 
 
@@ -78,3 +80,57 @@ def test_the_store_follows_loads_compactions_and_corrections(landing, warehouse)
     landing.add("box_feed", feed_line("G1", 1, "CCC", 2))
     loads.apply_corrections(landing.feeds, warehouse, SEASON)
     assert after_refresh() == ([4, 4, 0], [(1, "G2", "BBB", 20), (2, "G1", "CCC", 20)])
+    landing.add("box_feed", feed_line("G1", 1, "BBB", 2))
+    loads.apply_corrections(landing.feeds, warehouse, SEASON.on(day(1)))
+    assert after_refresh() == ([2, 2, 0], [(1, "G2", "BBB", 20), (2, "G1", "BBB", 20)])
+
+
+def test_patched_copies_equal_the_facts_after_odd_changes(warehouse, box_scores):
+    store, facts = PlayerStore(warehouse), warehouse.table("box_scores")
+    asked = {"player_id": [1, 2, 3], "player_name": ["Old", "New", "Other", "No Id"]}
+
+    def refresh_and_compare() -> None:
+        store.refresh()
+        assert store.is_current
+        for column, chosen in asked.items():
+            keys = Keys.listing(column, chosen)
+            assert_same_rows(store.lines(keys).drop("opponents"), keys.among(facts.read()))
+
+    first = [
+        *[line("G1", 1, "AAA", 1, player_name="Old", pts=5)] * 2,
+        line("G1", 1, "BBB", None, player_name="No Id"),
+        line("G1", 1, "BBB", 2, player_name=None),
+        line("G2", 2, "AAA", 1, player_name="Old"),
+    ]
+    facts.append(box_scores(first))
+    store.refresh()
+
+    facts.merge(box_scores([line("G1", 3, "CCC", 1, player_name="New", pts=9)]), LINE_KEY)
+    refresh_and_compare()
+    assert values(store.game_logs(2), "game_id", "opponent") == [("G1", "CCC")]
+
+    facts.append(box_scores([line("G3", 3, "AAA", None, player_name=None)]))
+    assert not any(store.refresh().values()) and store.is_current
+
+    compact_tables(warehouse, ["lines_by_name"])
+    facts.merge(box_scores([line("G1", 1, "AAA", 1, player_name="Old", pts=7)]), LINE_KEY)
+    facts.append(box_scores([line("G2", 2, "DDD", 3, player_name="Other")] * 2))
+    refresh_and_compare()
+    assert values(store.game_logs(1), "game_id", "opponent") == [("G1", "BBB"), ("G2", "DDD")]
+
+
+def test_corrections_rewrite_only_their_games_and_leave_requests_cheap(spark):
+    warehouse = Dataset(spark, sample_dir("sf0.1")).sandbox("box_scores")
+    store, facts = PlayerStore(warehouse), warehouse.table("box_scores")
+    lines = store.refresh()["lines_by_player"]
+
+    january = facts.read().where("month(game_date) = 1").dropna(subset="player_id")
+    merged = facts.merge(january.withColumn("pts", january.pts + 1), LINE_KEY)
+    assert 0.1 * lines < merged <= store.refresh()["lines_by_player"] < 1.1 * merged
+
+    played = values(january.groupBy("player_id").count(), "count", "player_id")
+    player = Keys.listing("player_id", [played[len(played) // 2][1]])
+    with metered(spark) as work:
+        assert store.lines(player).collect()
+    assert work.rows_read < 0.03 * lines
+    assert_same_rows(store.lines(player).drop("opponents"), player.among(facts.read()))
