@@ -18,7 +18,7 @@ from courtledger.functions.numbers import without_nan
 from courtledger.functions.text import has_played, minutes_played, minutes_status
 from courtledger.operators.games import GAME, of_games
 from courtledger.operators.ranking import Deduplicate, first_per_key
-from courtledger.operators.skew import lookup
+from courtledger.operators.skew import Match, matching
 from courtledger.season import REGULAR_SEASON, Season
 
 LINE_KEY = ("game_id", "player_id")
@@ -99,25 +99,33 @@ def rejected_games(screened_games: DataFrame) -> DataFrame:
     return screened_games.where("reason IS NOT NULL").selectExpr(*schemas.REJECTED_GAMES.names)
 
 
-def accepted_lines(box_feed: DataFrame, screened_games: DataFrame) -> DataFrame:
+def accepted_lines(
+    box_feed: DataFrame, screened_games: DataFrame, match: Match = matching
+) -> DataFrame:
     """Every delivered line of a player who played in a sound game, with its ``arrival_no``."""
-    lines = of_games(box_feed, screened_games.where("reason IS NULL"), "gameid")
+    lines = of_games(box_feed, screened_games.where("reason IS NULL"), "gameid", match)
     return lines.where(has_played("minutes")).selectExpr(*named(_BOX_COLUMNS), "arrival_no")
 
 
 def clean_box_scores(
-    box_feed: DataFrame, screened_games: DataFrame, deduplicate: Deduplicate = first_per_key
+    box_feed: DataFrame,
+    screened_games: DataFrame,
+    deduplicate: Deduplicate = first_per_key,
+    match: Match = matching,
 ) -> DataFrame:
     """The first accepted line of each game and player."""
-    lines = accepted_lines(box_feed, screened_games)
+    lines = accepted_lines(box_feed, screened_games, match)
     return deduplicate(lines, LINE_KEY, ["arrival_no"]).drop("arrival_no")
 
 
 def corrected_box_scores(
-    box_feed: DataFrame, screened_games: DataFrame, deduplicate: Deduplicate = first_per_key
+    box_feed: DataFrame,
+    screened_games: DataFrame,
+    deduplicate: Deduplicate = first_per_key,
+    match: Match = matching,
 ) -> DataFrame:
     """The latest accepted line of each game and identified player."""
-    lines = accepted_lines(box_feed, screened_games).where("player_id IS NOT NULL")
+    lines = accepted_lines(box_feed, screened_games, match).where("player_id IS NOT NULL")
     return deduplicate(lines, LINE_KEY, ["arrival_no DESC"]).drop("arrival_no")
 
 
@@ -154,9 +162,9 @@ def league_shots(shot_feed: DataFrame, teams: DataFrame, season: Season) -> Data
     return regular_season(shot_feed, season).join(codes, "team_id")
 
 
-def shots_with_lines(shots: DataFrame, box_scores: DataFrame) -> DataFrame:
+def shots_with_lines(shots: DataFrame, box_scores: DataFrame, match: Match = matching) -> DataFrame:
     """The ``league_shots`` whose team has a line in that game."""
-    return lookup(shots, _sides(box_scores), [*GAME, "team"], "left_semi")
+    return match(shots, _sides(box_scores), [*GAME, "team"])
 
 
 def clean_shots(
@@ -164,9 +172,10 @@ def clean_shots(
     box_scores: DataFrame,
     key: Sequence[str] = SHOT_KEY,
     deduplicate: Deduplicate = first_per_key,
+    match: Match = matching,
 ) -> DataFrame:
     """The first delivery of each of the ``league_shots`` whose team has a line in that game."""
-    first = deduplicate(shots_with_lines(shots, box_scores), key, ["arrival_no"])
+    first = deduplicate(shots_with_lines(shots, box_scores, match), key, ["arrival_no"])
     return first.withColumnRenamed("shot_made_flag", "shot_made").selectExpr(
         *schemas.SHOT_CHARTS.names
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.columns import aggregate
 from courtledger.operators.keys import Keys
 from courtledger.operators.ranking import first_per_key
-from courtledger.operators.skew import lookup
+from courtledger.operators.skew import Match, matching
 from courtledger.season import Season
 
 # The scoreboard's gamestatus of a finished game.
@@ -44,10 +44,12 @@ def completed_games(scoreboard: DataFrame, season: Season) -> DataFrame:
     return first.selectExpr("gameid AS game_id", "game_date", "gameet AS game_date_est")
 
 
-def of_games(feed: DataFrame, games: DataFrame, id_column: str = "game_id") -> DataFrame:
+def of_games(
+    feed: DataFrame, games: DataFrame, id_column: str = "game_id", match: Match = matching
+) -> DataFrame:
     """The feed rows that were fetched for one of the games, under that game's date."""
     wanted = games.selectExpr(f"game_id AS {id_column}", "game_date")
-    return lookup(feed, wanted, wanted.columns, "left_semi")
+    return match(feed, wanted, wanted.columns)
 
 
 def not_stored(games: Keys, stored: DataFrame) -> DataFrame:

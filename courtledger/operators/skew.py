@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from courtledger.sources.scratch import small_frame
 ROWS_PER_TASK = "spark.courtledger.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 200_000
 
+# Keeps the rows whose key is in a table.
+Match = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows that one task handles comfortably."""
@@ -99,6 +102,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return joined.selectExpr(*rows.columns, *added)
 
 
+def matching(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in the table, however hot it is."""
+    return lookup(rows, table, key, "left_semi")
+
+
+def matching_clustered(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like ``matching``, but any shuffle is by the first key column, which must not be hot.
+
+    A later step that groups the rows by that column then needs no shuffle of its own. The other
+    columns are compared as ranges, because Spark would partition by every equality.
+    """
+    cluster, *others = key
+    wanted = table.selectExpr(*(f"{column} AS _{column}" for column in key))
+    tests = [f"{cluster} = _{cluster}", *(f"{c} >= _{c} AND {c} <= _{c}" for c in others)]
+    return rows.join(wanted, F.expr(" AND ".join(tests)), "left_semi")
+
+
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """A global sort that also cuts long runs of equal rows.
 

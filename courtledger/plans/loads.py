@@ -24,7 +24,13 @@ from courtledger.operators import cleaning
 from courtledger.operators.games import GAME, completed_games, in_season, of_games, with_row_counts
 from courtledger.operators.keys import Keys
 from courtledger.operators.ranking import Deduplicate, first_per_key_clustered
-from courtledger.operators.skew import find_hot_keys, rows_per_task
+from courtledger.operators.skew import (
+    Match,
+    find_hot_keys,
+    matching,
+    matching_clustered,
+    rows_per_task,
+)
 from courtledger.plans.staging import staged
 from courtledger.season import Season
 from courtledger.session import run_concurrently
@@ -50,10 +56,11 @@ _ONLY_GAMES_WHERE = {"box_scores": "reason IS NULL", "rejected_games": "reason I
 
 @dataclass(frozen=True)
 class _Work:
-    """The games that one table lacks, the days of those games, and which of them are hot."""
+    """The games that one table lacks, their days and landed rows, and which of them are hot."""
 
     games: DataFrame
     days: list[str]
+    row_count: int
     hot: Column | None
 
     def on_its_days(self, feed: DataFrame) -> DataFrame:
@@ -61,6 +68,17 @@ class _Work:
         dates = ", ".join(f"DATE '{day}'" for day in self.days)
         return feed.where(f"game_date IN ({dates})")
 
+    def match(self, feed: DataFrame, id_column: str) -> Match:
+        """How to pick the games' rows. Any game in the feed may be hot, wanted or not."""
+        if self.row_count <= rows_per_task(feed.sparkSession):
+            return matching
+        return _matching(find_hot_keys(feed, id_column))
+
+
+def _matching(hot: Column | None) -> Match:
+    """Without hot games, one shuffle by game serves both to pick rows and to drop repeats."""
+    return matching_clustered if hot is None else matching
+
 
 def _by_game(hot: Column | None) -> Deduplicate:
     return partial(first_per_key_clustered, cluster="game_id", hot=hot)
@@ -117,10 +135,11 @@ def _lacked_by(table: str) -> str:
 
 
 def _extent(table: str) -> str:
-    """SQL for the days and the largest size of the games that a table lacks."""
+    """SQL for the days, the largest size and the total size of the games that a table lacks."""
     day = f"IF({_lacked_by(table)}, game_date, NULL)"
     size = f"IF({_lacked_by(table)}, {_landed_rows(table)}, NULL)"
-    return f"struct(collect_set(string({day})) AS days, max({size}) AS largest_game)"
+    sizes = f"max({size}) AS largest_game, sum({size}) AS row_count"
+    return f"struct(collect_set(string({day})) AS days, {sizes})"
 
 
 def _find_work(census: DataFrame, tables: Collection[str], path: str) -> dict[str, _Work]:
@@ -136,7 +155,7 @@ def _find_work(census: DataFrame, tables: Collection[str], path: str) -> dict[st
         own_games, hot = games.where(_lacked_by(name)), None
         if extent.largest_game > rows_per_task(games.sparkSession):
             hot = find_hot_keys(own_games, "game_id", weight=_landed_rows(name))
-        return _Work(own_games, extent.days, hot)
+        return _Work(own_games, extent.days, extent.row_count, hot)
 
     return {name: work(name, extent) for name, extent in extents.items() if extent.largest_game}
 
@@ -164,7 +183,8 @@ def load_games(
         if name == "rejected_games":
             return cleaning.rejected_games(work.games)
         if name == "box_scores":
-            return cleaning.clean_box_scores(rows, work.games, _by_game(work.hot))
+            match = work.match(rows, "gameid")
+            return cleaning.clean_box_scores(rows, work.games, _by_game(work.hot), match)
         if name == "game_summary":
             return cleaning.clean_game_summaries(rows, work.games)
         if sides is None:
@@ -173,7 +193,8 @@ def load_games(
         else:
             with_lines = of_games(sides, work.games)
         shots = cleaning.league_shots(rows, feeds.read("league_teams"), season)
-        return cleaning.clean_shots(shots, with_lines, deduplicate=_by_game(work.hot))
+        match = work.match(rows, "game_id")
+        return cleaning.clean_shots(shots, with_lines, deduplicate=_by_game(work.hot), match=match)
 
     def load(name: str, work: _Work) -> int:
         return tables[name].append(cleaned(name, work), new_games=True)
@@ -246,7 +267,7 @@ def apply_corrections(feeds: Feeds, warehouse: Warehouse, season: Season) -> int
     """
     box_feed, games = _screened_box_feed(feeds, warehouse, season)
     hot = find_hot_keys(box_feed.selectExpr("gameid AS game_id"), "game_id")
-    changes = cleaning.corrected_box_scores(box_feed, games, _by_game(hot))
+    changes = cleaning.corrected_box_scores(box_feed, games, _by_game(hot), _matching(hot))
     merged = warehouse.table("box_scores").merge(changes, cleaning.LINE_KEY)
     log.info("Merged %d lines into box_scores", merged)
     return merged

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.functions.columns import aggregate
 from courtledger.operators.audits import control_totals, growth_by_game
+from courtledger.operators.skew import rows_per_task
 from courtledger.pages.player_pages import profile_selections
 from courtledger.plans import (
     compaction,
@@ -27,7 +28,7 @@ from courtledger.plans.player_store import PlayerStore
 from courtledger.queries.dataset import Dataset
 from courtledger.season import Season
 from courtledger.session import run_concurrently
-from courtledger.sources.scratch import materialize, small_frame
+from courtledger.sources.scratch import small_frame
 from courtledger.sources.warehouse import DIMENSION_TABLES, FACT_TABLES, Warehouse
 
 # The day that the daily jobs are rehearsed on, unless another is given.
@@ -164,14 +165,16 @@ def compact_tables(spark: SparkSession, data_dir: str, batches: int = 10) -> Dat
     """Load in small batches, merge corrections, and show each game before and after compacting."""
     data = Dataset(spark, data_dir)
     backfilled, warehouse = (data.sandbox("box_scores", "shot_charts") for _ in range(2))
-    loads.backfill(data.feeds, backfilled, data.season)
+    added = loads.backfill(data.feeds, backfilled, data.season)
 
     def load_in_batches(name: str) -> None:
         table = warehouse.table(name)
-        new_games = materialize(backfilled.table(name).read_appended(table.version))
+        # The backfill has stored each game's rows together, and a filter leaves them so.
+        new_games = backfilled.table(name).read_appended(table.version)
+        tasks = added[name] // (batches * rows_per_task(spark)) + 1
         for number in range(batches):
             batch = new_games.where(f"pmod(xxhash64(game_id), {batches:d}) = {number}")
-            table.append(batch.hint("rebalance", "game_id"), new_games=True)
+            table.append(batch.coalesce(tasks), new_games=True)
 
     run_concurrently(spark, {name: partial(load_in_batches, name) for name in FACT_TABLES})
     loads.apply_corrections(data.feeds, warehouse, data.season)

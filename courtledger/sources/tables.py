@@ -20,6 +20,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from functools import partial, reduce
 from itertools import groupby
 from typing import Any
@@ -31,7 +32,10 @@ from pyspark.sql.types import StructType
 
 from courtledger.functions.columns import aggregate, extend, identifier
 from courtledger.season import Season
+from courtledger.session import run_concurrently
 from courtledger.sources.folders import Folder, NewFolder, as_pattern, list_files
+from courtledger.sources.positions import POSITION, Marks, packed
+from courtledger.sources.scratch import short_lived_path
 
 SMALL_FILE_BYTES = 32 << 20
 
@@ -43,6 +47,10 @@ _PERIODS = {"game_month": "trunc(game_date, 'MM')", "game_day": "game_date"}
 _SMALL_PAGES = {"parquet.page.row.count.limit": 500, "parquet.block.size": 16 << 20}
 _COMPACTED_FILE_BYTES = 128 << 20
 _MERGES_PER_COMPACTION = 32
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+_ORIGIN = {"_file_name": "_metadata.file_path", **POSITION}
+# Rows within a stretch of this many lie together.
+_STRETCH = 4096
 
 
 @dataclass(frozen=True)
@@ -50,8 +58,9 @@ class Layout:
     """How a table's files are arranged.
 
     New data is partitioned by a ``period``, 'game_month' or 'game_day'. A compaction keeps rows
-    with the same ``key`` together. With ``lookups``, every file is sorted by that key and has small
-    pages, so that a filter on it skips nearly everything by Parquet's own page statistics.
+    with the same ``key`` together, and gathers them if they are scattered. With ``lookups``, every
+    file is sorted by that key and has small pages, so that a filter on it skips nearly everything
+    by Parquet's own page statistics.
     """
 
     period: str | None = None
@@ -222,13 +231,16 @@ class Table:
         if not head.merged and (head.compacted_below >= small_bytes or len(crowding) == len(small)):
             return Compaction(len(listed), len(listed))
 
-        names = {file.file_name for file in small} | self._files_with_replaced_rows()
-        chosen = {path: [f for f in own if f.file_name in names] for path, own in files.items()}
+        with short_lived_path(self.spark, "replaced") as scratch:
+            replaced = self._replaced_rows(scratch)
+            large = [file for file in listed if file.size >= small_bytes]
+            names = {file.file_name for file in small} | self._files_with(replaced, large)
+            chosen = [file for file in listed if file.file_name in names]
+            written = self._rewrite(chosen, replaced, max(_COMPACTED_FILE_BYTES, 2 * small_bytes))
         kept = []
         for path, own in files.items():
-            others = (self._relative(file.path) for file in own if file.file_name not in names)
-            kept += others if chosen[path] else [path]
-        written = self._rewrite(chosen, max(_COMPACTED_FILE_BYTES, 2 * small_bytes))
+            others = [self._relative(file.path) for file in own if file.file_name not in names]
+            kept += others if len(others) < len(own) else [path]
         compacted = Commit(kept + written, compacted_below=max(small_bytes, 1))
         self._commit(compacted, self.schema, head.notes)
         added = sum(map(len, self._files(written).values()))
@@ -278,30 +290,76 @@ class Table:
             files[owners[above]].append(file)
         return files
 
-    def _files_with_replaced_rows(self) -> set[str]:
+    def _replaced_rows(self, scratch: str) -> Marks:
         if not self._head.merged:
-            return set()
-        schema, origin = self.schema, {"_file": "_metadata.file_path"}
-        scan = partial(self._scan, schema=schema, also=origin)
-        rows = self._against_merges(scan, "left_semi")
-        return {row[0] for row in rows.select(*origin).distinct().collect()}
-
-    def _rewrite(self, files: Mapping[str, list[Row]], file_bytes: int) -> list[str]:
-        """Write the visible rows of some of each path's files, and return the new paths."""
-        schema, size = self.schema, sum(file.size for own in files.values() for file in own)
+            return Marks()
+        scan = partial(self._scan, schema=self.schema, also=POSITION)
+        return Marks.of(packed(self._against_merges(scan, "left_semi")), scratch)
+
+    def _rows_of(self, files: list[Row]) -> DataFrame:
+        """All rows of some files, replaced or not, with their ``_ORIGIN``."""
+        return self._scan([self._relative(file.path) for file in files], self.schema, also=_ORIGIN)
+
+    def _files_with(self, marks: Marks, files: list[Row]) -> set[str]:
+        names = marks.among(self._rows_of(files)).select("_file_name").distinct()
+        return {row[0] for row in names.collect()}
+
+    def _rewrite(self, files: list[Row], replaced: Marks, file_bytes: int) -> list[str]:
+        """Write the rows of some files that were not replaced, and return the new paths."""
+        size = sum(file.size for file in files)
         if not size:
             return []
-
-        def scan(paths: list[str]) -> DataFrame:
-            chosen = [self._relative(file.path) for path in paths for file in files[path]]
-            return self._scan(chosen, schema)
+        rows = replaced.removed_from(self._rows_of(files))
+        if not (self.layout.lookups or self._is_scattered(rows)):
+            return self._concatenate(files, replaced, file_bytes)
 
         # The task that read a row comes last, so that a hot key is cut like any other range.
         order = [*map(F.expr, self.layout.partitions.values()), *self.layout.key, "_task"]
-        rows = extend(self._visible(scan), {"_task": "spark_partition_id()"})
+        rows = extend(rows.drop(*_ORIGIN), {"_task": "spark_partition_id()"})
         rows = rows.repartitionByRange(math.ceil(size / file_bytes), *order).drop("_task")
         return self._write(rows, sort=True)[0]
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether the keys lie in over three times as many places as they would after sorting.
+
+        A merge alone can give every key a second place, and the counts are approximate.
+        """
+        if not self.layout.key:
+            return False
+        key, stretch = ", ".join(self.layout.key), f"_file, _row div {_STRETCH}"
+        counted = (key, stretch, f"{key}, {stretch}")
+        counts = (f"approx_count_distinct(xxhash64({columns}))" for columns in counted)
+        keys, stretches, places = rows.selectExpr(*counts).first()
+        return places > 3 * (keys + stretches)
+
+    def _concatenate(self, files: list[Row], replaced: Marks, file_bytes: int) -> list[str]:
+        """Stream the files' rows into few files per period, with no shuffle and no sort."""
+        period, by_name = self.layout.period, {file.file_name: file for file in files}
+        value = _PERIODS[period] if period else "NULL"
+        visible = replaced.removed_from(self._rows_of(files))
+        pieces = aggregate(visible, [f"{value} AS _period", "_file_name"], {"_rows": "count(1)"})
+        rows_in_file, by_period = Counter(), defaultdict(dict)
+        for start, name, count in pieces.collect():
+            rows_in_file[name] += count
+            by_period[start][name] = count
+        if not by_period:
+            return []
+        folder = self._folder.new_subfolder(_PARTITIONED if period else "data")
+
+        def write(start: date | None, counts: Mapping[str, int]) -> None:
+            size = sum(by_name[name].size * counts[name] / rows_in_file[name] for name in counts)
+            rows = replaced.removed_from(self._rows_of([by_name[name] for name in counts]))
+            rows = rows.where(F.expr(value).eqNullSafe(F.lit(start))).drop(*_ORIGIN)
+            # A writer that makes the periods' folders itself would sort all its rows first.
+            path = f"{folder.path}/{period}={start or _NO_PERIOD}" if period else folder.path
+            rows.coalesce(math.ceil(size / file_bytes)).write.parquet(path)
+
+        jobs = {str(start): partial(write, start, counts) for start, counts in by_period.items()}
+        run_concurrently(self.spark, jobs)
+        if self._own_folders is not None:
+            self._own_folders.append(folder)
+        return [folder.name]
+
     def _visible(self, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
         """What a scan finds at the table's paths, without the rows that merges have replaced."""
         head = self._head
@@ -340,7 +398,7 @@ class Table:
         if not paths:
             # The limit tells the optimizer that there are no rows, so it drops joins with them.
             nulls = self.spark.range(0).select(F.lit(None).cast(schema).alias("row"))
-            return nulls.select("row.*").limit(0)
+            return extend(nulls.select("row.*"), dict.fromkeys(also or (), "NULL")).limit(0)
         by_base, scans = defaultdict(list), []
         for path in paths:
             by_base[self._base_of(path)].append(as_pattern(self._located(path)))

@@ -117,7 +117,7 @@ def largest_task(rows: DataFrame) -> int:
 
 @contextmanager
 def metered(spark: SparkSession):
-    """After the block, tells the ``rows_read`` from files and the ``rows_shuffled`` within it."""
+    """After the block, tells its ``rows_read`` from files, ``rows_shuffled`` and their bytes."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def marker() -> int:
@@ -135,6 +135,7 @@ def metered(spark: SparkSession):
     stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.bytes_shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
 
 
 def lose_data(table: Table, folder: Path) -> None:

@@ -1,14 +1,20 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
+from courtledger.operators.skew import ROWS_PER_TASK
 from courtledger.plans import loads, running_averages
 from courtledger.plans.compaction import compact_table, compact_tables
-from courtledger.sources.tables import Compaction, Table
-from tests.league import SEASON, line
+from courtledger.session import settings
+from courtledger.sources import positions
+from courtledger.sources.tables import Compaction, Layout, Table
+from tests.league import SEASON, feed_line, feed_shot, line, poll
 from tests.support import metered, values
 
 SMALL = 20_000
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def numbers(spark, first: int, count: int, note: str = "old"):
@@ -87,6 +93,54 @@ def test_later_jobs_skip_the_stored_games_without_reading_them(landing, warehous
     assert work.rows_read < 100
 
 
+@pytest.mark.parametrize("marks_fit", [True, False])
+def test_files_are_joined_by_month_without_shuffling_rows(spark, tmp_path, monkeypatch, marks_fit):
+    def lines(first: int, step: int, day: str):
+        return spark.range(first, 20_000, step, 2).selectExpr(
+            "id", "id div 20 AS game", f"{day} AS game_date", f"sha2(id || '{step}', 512) AS note"
+        )
+
+    if not marks_fit:
+        monkeypatch.setattr(positions, "_MOST_BROADCAST_BYTES", 0)
+    old = lines(0, 1, "IF(id < 40, NULL, DATE '2025-11-01' + int(id div 400))")
+    new = lines(63, 3, "DATE '2026-01-05'")
+    old.write.parquet(f"{tmp_path}/old")
+    table = Table(spark, f"{tmp_path}/t", old.schema, Layout("game_month", ("game",)))
+    table.adopt(f"{tmp_path}/old")
+    table.merge(new, ["id"])
+    with settings(spark, NO_BROADCAST), metered(spark) as work:
+        assert table.compact() == Compaction(4, 4, 4)
+    assert values(table.read()) == values(old.where("id < 63 OR id % 3 > 0").union(new))
+    assert values(table.read(SEASON)) == values(table.read().where("month(game_date) = 11"))
+    assert (work.bytes_shuffled < 20_000 * 40) == marks_fit
+
+
+def test_scattered_keys_are_gathered(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/t", layout=Layout(key=("game",)))
+    table.append(spark.range(0, 400, 1, 4).selectExpr("id % 100 AS game"))
+    assert table.compact() == Compaction(4, 1, 4)
+    assert [row.game for row in table.read().collect()] == sorted([*range(100)] * 4)
+
+
+def test_a_large_load_shuffles_each_shot_once(spark, landing, warehouse):
+    # The long names are made up, so that they outweigh everything else in a shuffle.
+    games, dice = [f"G{number}" for number in range(20)], random.Random(1)
+    shots = [
+        feed_shot(game, 1, 1, player, player_name=dice.randbytes(1000).hex())
+        for game in games
+        for player in range(20)
+    ]
+    landing.add("scoreboard_feed", *(poll(game, 1) for game in games))
+    landing.add("box_feed", *(feed_line(game, 1, "AAA", 1) for game in games))
+    unwanted = feed_shot("G1", 2, 1, 90), feed_shot("G1", 1, 2, 91), feed_shot(None, 1, 1, 92)
+    landing.add("shot_feed", *shots, shots[0], *unwanted)
+    with settings(spark, NO_BROADCAST | {ROWS_PER_TASK: 100}), metered(spark) as work:
+        loads.backfill(landing.feeds, warehouse, SEASON, only=["shot_feed"])
+    stored = values(warehouse.read("shot_charts"), "game_id", "player_id")
+    assert stored == sorted((shot["game_id"], shot["player_id"]) for shot in shots)
+    assert work.bytes_shuffled < 1.5 * len(shots) * 2000
+
+
 def test_a_missing_table_stays_missing(warehouse):
     assert compact_table(warehouse, "game_summary") == Compaction(0, 0)
     assert not warehouse.table("game_summary").exists
