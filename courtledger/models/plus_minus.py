@@ -4,18 +4,17 @@ This is a ridge regression of game margins on the players' shares of playing tim
 games-by-players matrix of shares, the ratings solve ``(X'X + penalty * I) ratings = X' margins``.
 X'X has an entry for every two players who shared a game, so it is never formed.
 
-Conjugate gradients solve it with every vector in a DataFrame. X is partitioned once by player and
-once by game, so a product shuffles only two vectors. One job takes several steps, and collects a
-few dozen dot products.
+Conjugate gradients solve it with every vector in a DataFrame. X is cut once into blocks of equal
+size, and a product exchanges one sum for each game and each player of a block. Sides with the same
+teammates share a block, so these sums are few however many blocks there are. The cut affects only
+the cost. One job takes several steps, and collects a few dozen dot products.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,46 +33,50 @@ TOLERANCE = 0.01
 _MAX_JOBS = 200
 # Higher powers of the matrix are too nearly parallel for double precision.
 _STEPS_PER_JOB = 4
+# Fewer entries than this are not worth a task of their own.
+_SMALLEST_BLOCK = 50_000
+# A task holds sums, not entries, and a side's sum stands for at least five players.
+_ENTRIES_PER_SUM = 5
 
 # Teammates' shares move together, and only about this part of a player's own entry in X'X sets
 # them apart. Preconditioning by that part, and not all of it, saves a fifth of the steps.
 _OWN_PART = 0.2
 
+# Gives the players a named column: the system's matrix times one of their columns.
+_Multiply = Callable[[DataFrame, str, str], DataFrame]
+
 
 def adjusted_plus_minus(
     box_scores: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each player's games, minutes and rating per 48 minutes, from games with exactly two teams."""
-    sizes = {"entries": "count(1)", "lineup": "nvl(max(lineup), 0)"}
-    appearances, measured = materialize_measured(_appearances(box_scores), sizes)
+    appearances, blocks = _appearances(box_scores)
     sums = {
         "games": "count(1)",
         "minutes_played": "sum(minutes)",
-        "scale": f"sqrt({_OWN_PART}D * sum(share * share) + {penalty}D)",
+        "squares": "sum(share * share)",
         "pull": "sum(share * margin)",
     }
-    players = aggregate(appearances, ["player_id"], sums)
-    players, longest = materialize_measured(players, {"games": "nvl(max(games), 0)"})
-
-    # The penalty is one more game for each player, played alone and with a margin of zero.
-    alone = players.selectExpr(
-        "-1 - monotonically_increasing_id() AS game_no",
-        "1L AS lineup",
-        *("player_id", "games", f"{math.sqrt(penalty)}D / scale AS share"),
-    )
-    scaled = lookup(appearances, players, ["player_id"])
-    scaled = scaled.selectExpr(*alone.columns[:-1], "share / scale")
-    with _multiplication(materialize(alone.union(scaled)), measured | longest) as times_matrix:
+    totals = {name: f"sum({name})" for name in ("games", "minutes_played", "pull")} | {
+        "scale": f"sqrt({_OWN_PART}D * sum(squares) + {penalty}D)",
+        "blocks": "collect_list(block)",
+    }
+    by_block = aggregate(appearances, ["block", "player_id"], sums)
+    players = materialize(aggregate(by_block, ["player_id"], totals))
+    with _multiplication(appearances, blocks, penalty) as with_product:
         start = extend(players, {"solution": "0D", "residual": "pull / scale"})
-        solved = _conjugate_gradients(start, times_matrix, penalty * tolerance)
+        solved = _conjugate_gradients(start, with_product, penalty * tolerance)
     rated = players.join(solved, "player_id")
     return rated.selectExpr("player_id", "games", "minutes_played", "solution / scale AS rating")
 
 
-def _appearances(box_scores: DataFrame) -> DataFrame:
-    """The entries of X: each player's signed share of a numbered game, with the game's margin."""
-    lines = box_scores.where("team IS NOT NULL")
-    totals = {"points": "coalesce(sum(pts), 0)", "lines": "count(1)"}
+def _appearances(box_scores: DataFrame) -> tuple[DataFrame, int]:
+    """The entries of X, each in a ``block``, and the number of blocks.
+
+    An entry is a player's signed share of a numbered game, with the game's margin.
+    """
+    spark, lines = box_scores.sparkSession, box_scores.where("team IS NOT NULL")
+    totals = {"points": "coalesce(sum(pts), 0)", "lines": "count(1)", "lowest_id": "min(player_id)"}
     games = aggregate(
         aggregate(lines, ["game_id", "team"], totals),
         ["game_id"],
@@ -81,56 +84,67 @@ def _appearances(box_scores: DataFrame) -> DataFrame:
             "teams": "count(1)",
             "lineup": "sum(lines)",
             "first_team": "min(team)",
+            "first_squad": "min_by(lowest_id, team)",
+            "second_squad": "max_by(lowest_id, team)",
             "margin": "CAST(min_by(points, team) - max_by(points, team) AS DOUBLE)",
         },
     )
-    numbers = {"game_no": "monotonically_increasing_id()"}
-    games = materialize(extend(games.where("teams = 2"), numbers))
+    games = extend(games.where("teams = 2"), {"game_no": "monotonically_increasing_id()"})
+    games, size = materialize_measured(games, {"lines": "nvl(sum(lineup), 0)"})
     minutes = "nanvl(min, 0D)"
-    return aggregate(
+    entries = aggregate(
         lookup(lines.where("player_id IS NOT NULL"), games, ["game_id"], "inner"),
-        ["game_no", "lineup", "margin", "player_id"],
+        ["game_no", "margin", "player_id"],
         {
             "minutes": f"sum({minutes})",
             "share": f"sum(IF(team = first_team, 1, -1) * {minutes}) / {GAME_MINUTES}",
+            "team_no": "min(hash(team))",
+            "squad": "min(IF(team = first_team, first_squad, second_squad))",
         },
     )
+    busy_cores = min(spark.sparkContext.defaultParallelism, size["lines"] // _SMALLEST_BLOCK)
+    blocks = max(busy_cores, size["lines"] // (_ENTRIES_PER_SUM * rows_per_task(spark)) + 1)
+    # Ranges cut a player or a game with very many entries like any others.
+    entries = entries.repartitionByRange(blocks, "team_no", "squad", "game_no", "player_id")
+    placed = extend(entries, {"block": "spark_partition_id()"}).drop("team_no", "squad")
+    return materialize(placed), blocks
 
 
 @contextmanager
-def _multiplication(
-    entries: DataFrame, largest: dict[str, int]
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that multiplies the players' ``value`` by the entries and by their transpose.
+def _multiplication(entries: DataFrame, blocks: int, penalty: float) -> Iterator[_Multiply]:
+    """Multiplication by ``X'X + penalty * I``, with rows and columns divided by their ``scale``.
 
-    If a player or a game has very many entries, they are dealt into slices, each of which gets a
-    copy of the vector's value. The stages are the same at each step, so none is planned adaptively.
+    The entries stay in their block's task. The stages are the same at each step, so none is planned
+    adaptively.
     """
-    spark = entries.sparkSession
-    per_task = rows_per_task(spark)
-    tasks = max(spark.sparkContext.defaultParallelism, largest["entries"] // per_task + 1)
 
-    def half(key: str, size: str, into: str, its_size: str) -> Callable[[DataFrame], DataFrame]:
-        dealt, copied = {}, {}
-        if largest[size] > per_task:
-            dealt["slice"] = f"pmod(xxhash64(game_no, player_id), {size} div {per_task} + 1)"
-            copied["slice"] = f"explode(sequence(0, {size} div {per_task}))"
-        matrix = extend(entries, dealt).select(key, *dealt, into, its_size, "share")
-        matrix = matrix.repartition(tasks, key, *dealt).persist()
-        cached.callback(matrix.unpersist)
-
-        def times(vector: DataFrame) -> DataFrame:
-            copies = (extend(vector, copied) if copied else vector).hint("shuffle_hash")
-            sums = {its_size: f"max({its_size})", "value": "sum(share * value)"}
-            return aggregate(matrix.join(copies, [key, *dealt]), [into], sums)
-
-        return times
-
-    fixed = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks}
-    with settings(spark, fixed), ExitStack() as cached:
-        to_games = half("player_id", "games", "game_no", "lineup")
-        to_players = half("game_no", "lineup", "player_id", "games")
-        yield lambda vector: to_players(to_games(vector))
+    def sums(vector: DataFrame, key: str, *into: str) -> DataFrame:
+        sent = vector.repartitionById(blocks, "block").hint("shuffle_hash")
+        return aggregate(matrix.join(sent, ["block", key]), into, {"total": "sum(share * value)"})
+
+    def with_product(players: DataFrame, name: str, column: str) -> DataFrame:
+        copies = (f"{column} / scale AS value", "player_id", "explode(blocks) AS block")
+        sides = sums(players.selectExpr(*copies), "player_id", "block", "game_no")
+        margins = ("sum(total) OVER (PARTITION BY game_no) AS value", "game_no", "block")
+        pulls = sums(sides.selectExpr(*margins), "game_no", "player_id").hint("shuffle_hash")
+        product = {name: f"(total + {penalty}D * {column} / scale) / scale"}
+        return extend(players.join(pulls, "player_id"), product).drop("total")
+
+    fixed = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": blocks,
+        "spark.sql.requireAllClusterKeysForCoPartition": False,
+        # Inferred filters could make equal steps differ, and Spark would then run them twice.
+        "spark.sql.constraintPropagation.enabled": False,
+    }
+    with settings(entries.sparkSession, fixed):
+        matrix = entries.select("block", "game_no", "player_id", "share")
+        matrix = matrix.repartitionById(blocks, "block").persist()
+        try:
+            yield with_product
+        finally:
+            matrix.unpersist()
 
 
 def _combination(weights: np.ndarray, columns: Sequence[str]) -> str:
@@ -139,7 +153,7 @@ def _combination(weights: np.ndarray, columns: Sequence[str]) -> str:
 
 
 def _conjugate_gradients(
-    state: DataFrame, times_matrix: Callable[[DataFrame], DataFrame], largest_residual: float
+    state: DataFrame, with_product: _Multiply, largest_residual: float
 ) -> DataFrame:
     """Improve each player's ``solution`` until the ``residual``, times its ``scale``, is short.
 
@@ -163,14 +177,12 @@ def _conjugate_gradients(
             if error <= largest_residual:
                 return materialize(state.select("player_id", "solution"))
 
-            vector, joined = state.selectExpr("player_id", "games", "residual AS value"), [state]
-            for name in products:
-                vector = times_matrix(vector)
-                product = vector.selectExpr("player_id", f"value AS {name}")
-                joined.append(product.hint("shuffle_hash"))
-            state = reduce(lambda left, right: left.join(right, "player_id"), joined)
             # Leaving this block frees the folder of the job before.
-            with scratch.pop_all():
+            with scratch.pop_all() as before:
+                state = state.repartition("player_id").persist()
+                before.callback(state.unpersist)
+                for name, column in zip(products, powers, strict=True):
+                    state = with_product(state, name, column)
                 path = scratch.enter_context(short_lived_path(state.sparkSession, "ratings"))
                 state, measured = materialize_measured(state, {"dots": f"array({dots})"}, path)
 
@@ -184,7 +196,7 @@ def _conjugate_gradients(
                 for fresh, old in ((powers, directions), (products, images))
             )
             state = state.selectExpr(
-                *("player_id", "games", "scale"),
+                *("player_id", "blocks", "scale"),
                 f"solution + {_combination(inverse @ slope, along)} AS solution",
                 f"residual + {_combination(-inverse @ slope, image)} AS residual",
                 *(f"{sql} AS {name}" for sql, name in zip(along + image, directions + images)),

@@ -19,7 +19,7 @@ from courtledger.queries import models
 from courtledger.queries.dataset import Dataset
 from courtledger.session import settings
 from tests.league import day, line
-from tests.support import assert_same_rows, frame, run_sql, sample_dir, values
+from tests.support import assert_same_rows, frame, metered, run_sql, sample_dir, values
 
 EARLIER = f"game_date < DATE '{models.HOLD_OUT_FROM}'"
 
@@ -84,6 +84,21 @@ def test_plus_minus_on_odd_games_whole_and_in_slices(spark, box_scores, rows_per
     assert ratings == pytest.approx(dense_ridge_solution(lines), abs=plus_minus.TOLERANCE)
 
 
+def test_plus_minus_steps_do_not_shuffle_a_row_per_line(spark, box_scores):
+    dice = random.Random(3)
+    lines = [
+        line(f"G{game}", 1, f"T{team}", team * 12 + seat, pts=dice.randrange(20))
+        for game in range(400)
+        for team in dice.sample(range(4), 2)
+        for seat in range(12)
+    ]
+    with settings(spark, {ROWS_PER_TASK: 300}), metered(spark) as work:
+        rated = plus_minus.adjusted_plus_minus(box_scores(lines))
+    ratings = dict(values(rated, "player_id", "rating"))
+    assert ratings == pytest.approx(dense_ridge_solution(lines), abs=plus_minus.TOLERANCE)
+    assert work.rows_shuffled < 5 * len(lines)
+
+
 def test_plus_minus_of_a_single_level_game_is_zero(box_scores):
     lines = box_scores([line("G1", 1, "AAA", 1, pts=5), line("G1", 1, "BBB", 2, pts=5)])
     assert values(plus_minus.adjusted_plus_minus(lines), "rating") == [(0.0,), (0.0,)]
