@@ -4,6 +4,8 @@ A row is released, once and unchanged, when both it and a final poll for its gam
 come. It then lies in ``released_<feed>``, from where any load can take it. Until then it is kept
 in ``early_<feed>``, however long that lasts. ``final_polls`` has the finished games. Broken lines
 of text feeds, and the responses that they spoil, are reported as in a load and are not released.
+
+Only keys and positions are shuffled. Whole rows go from file to file in the task that reads them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from courtledger.plans.compaction import compact_tables
 from courtledger.plans.loads import GAME_FEEDS
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
+from courtledger.sources.positions import POSITION, Marks, packed
 from courtledger.sources.warehouse import Warehouse
 from courtledger.streaming.batches import for_each_batch, is_time_to_tidy
 from courtledger.streaming.waiting import (
@@ -29,9 +32,9 @@ from courtledger.streaming.waiting import (
     GameStream,
     as_landed,
     earlier_batches,
+    in_batches,
     set_aside,
     with_game_id,
-    woken,
 )
 
 JOB = "release"
@@ -48,6 +51,12 @@ def _tidy(warehouse: Warehouse) -> None:
     compact_tables(warehouse, ["final_polls", *(f"released_{feed}" for feed in GAME_FEEDS)])
 
 
+def _positions(rows_by_feed: Mapping[str, DataFrame], games: DataFrame) -> DataFrame:
+    """The ``packed`` positions of the games' rows."""
+    rows = reduce(DataFrame.union, (own.select(*GAME, *POSITION) for own in rows_by_feed.values()))
+    return lookup(packed(rows, *GAME), games, GAME, "left_semi")
+
+
 def _apply(stream: GameStream, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
     with stream.opened(rows, warehouse) as batch:
         spans = {f: earlier_batches(f, f"first_in_{POLLS} = batch_time") for f in GAME_FEEDS}
@@ -55,13 +64,18 @@ def _apply(stream: GameStream, warehouse: Warehouse, rows: DataFrame, batch_id:
         finished = Keys.of(states, "game_id", f"{batch.scratch}/finished", spans)
         games, polled = finished.rows, finished.rows.where(f"last_in_{POLLS} = batch_time")
         just_finished = games.where(f"first_in_{POLLS} = batch_time")
+
+        def woken(feed: str) -> DataFrame:
+            early = warehouse.table(f"early_{feed}").read_placed()
+            return early.where(in_batches(finished.measured[feed])).where(finished.condition)
+
+        early = {feed: woken(feed) for feed in GAME_FEEDS}
+        positions = _positions(batch.placed, games).union(_positions(early, just_finished))
+        due = Marks.of(positions, f"{batch.scratch}/due")
         writes = {"final_polls": polled.select(*GAME, "finished_at")}
-        for feed, landed in batch.rows.items():
-            early = woken(warehouse.table(f"early_{feed}"), finished, finished.measured[feed])
-            due = lookup(landed, games, GAME, "left_semi")
-            due = due.union(lookup(early, just_finished, GAME, "left_semi"))
-            writes[f"released_{feed}"] = as_landed(feed, due)
-            writes[f"early_{feed}"] = lookup(landed, games, GAME, "left_anti")
+        for feed, landed in batch.placed.items():
+            writes[f"released_{feed}"] = as_landed(feed, due.among(landed.unionByName(early[feed])))
+            writes[f"early_{feed}"] = due.removed_from(landed).drop(*POSITION)
         jobs = {
             name: partial(set_aside, warehouse.table(name), new, batch_id)
             for name, new in writes.items()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -142,6 +143,35 @@ def test_rows_are_released_once_by_their_own_final_poll(
     assert warehouse.read("early_box_feed").count() == 2
 
 
+def test_rows_wait_and_are_released_without_being_shuffled(spark, landing, warehouse):
+    # The long names are made up, so that they outweigh everything else in a shuffle.
+    dice = random.Random(1)
+    names = [dice.randbytes(1000).hex() for _ in range(600)]
+    shots = [feed_shot(f"G{n % 3}", 1, 1, n, player_name=name) for n, name in enumerate(names)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), metered(spark) as work:
+        for game, landed in (("G0", shots[:400]), ("G1", shots[300:])):
+            landing.add("shot_feed", *landed, landed[-1])
+            landing.add("shot_feed", landed[-2])
+            landing.add("scoreboard_feed", poll(game, 1))
+            release.start(landing.feeds, warehouse).awaitTermination()
+    for read, games in ((release.released, (0, 1)), (release.waiting, (2,))):
+        found = values(read(warehouse, "shot_feed"), "player_id", "player_name")
+        assert found == [(n, name) for n, name in enumerate(names) if n % 3 in games]
+    assert work.bytes_shuffled < len(shots) * 2000 / 5
+
+
+def test_a_mistyped_line_is_reported_and_does_not_hide_its_sound_copy(spark, warehouse, tmp_path):
+    landing, shot = Landing(spark, tmp_path / "json", "json"), feed_shot("G1", 1, 1, 1, loc_x=5)
+    # Corrupted on purpose, for this test.
+    broken = shot | {"loc_x": "five"}
+    landing.add("scoreboard_feed", poll("G1", 1))
+    for copy in (broken, shot):
+        landing.add("shot_feed", copy, copy)
+        release.start(landing.feeds, warehouse).awaitTermination()
+    assert values(release.released(warehouse, "shot_feed"), "loc_x") == [(5,)]
+    assert warehouse.read("unreadable_shot_feed").count() == 1
+
+
 def test_a_batch_of_lines_reads_no_older_form(spark, landing, warehouse):
     for first in (0, 1000):
         landing.add("box_scores", *(line("G1", 1, "AAA", first + n) for n in range(1000)))
