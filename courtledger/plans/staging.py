@@ -16,18 +16,31 @@ from pyspark.sql import DataFrame
 
 from courtledger import schemas
 from courtledger.functions.columns import extend
-from courtledger.operators.skew import lookup
+from courtledger.operators.gathering import gathered
+from courtledger.operators.skew import lookup, rows_per_task
 from courtledger.plans.screening import FILE, sound_rows
 from courtledger.season import Season
 from courtledger.session import run_concurrently
 from courtledger.sources.feeds import Feeds
 from courtledger.sources.folders import paths_of
-from courtledger.sources.scratch import materialize, materialize_measured, short_lived_path
+from courtledger.sources.positions import POSITION
+from courtledger.sources.scratch import materialize_measured, short_lived_path
 from courtledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def _by_day(rows: DataFrame, at_most: int) -> DataFrame:
+    """The rows without their ``POSITION``, moved so that each day makes few files.
+
+    As few as one task handles are not worth the start of Python workers.
+    """
+    day = {"game_date"}.intersection(rows.columns)
+    if at_most <= rows_per_task(rows.sparkSession):
+        return rows.drop(*POSITION).hint("rebalance", *day)
+    return gathered(rows, "unix_date(game_date)" if day else "int(NULL)")
+
+
 def parse_new_files(feeds: Feeds, warehouse: Warehouse, name: str) -> int:
     """Parse the files of a text feed that are new or have changed, and return their number."""
     parsed, ledger = warehouse.table(f"parsed_{name}"), warehouse.table(f"files_of_{name}")
@@ -38,8 +51,8 @@ def parse_new_files(feeds: Feeds, warehouse: Warehouse, name: str) -> int:
         parse_no = parsed.version + 1
         if found["new"]:
             landed = feeds.read_leniently(name, paths_of(files.where("parse_no IS NULL")))
-            rows = sound_rows(name, materialize(landed, f"{path}/rows"), warehouse)
-            rows = rows.hint("rebalance", *{"game_date"}.intersection(rows.columns))
+            lines, size = materialize_measured(landed, {"lines": "count(1)"}, f"{path}/rows")
+            rows = _by_day(sound_rows(name, extend(lines, POSITION), warehouse), size["lines"])
             count = parsed.append(extend(rows, {"parse_no": f"{parse_no}L"}))
             log.info("Parsed %d rows from %d files of %s", count, found["new"], name)
         if found["new"] or found["files"] != ledger.notes.get("files", 0):

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from courtledger import Feeds, schemas
+from courtledger.operators.skew import ROWS_PER_TASK
 from courtledger.plans import loads, recovery, staging
 from courtledger.plans.season_build import build_season
+from courtledger.session import settings
 from courtledger.sources.tables import Table
 from courtledger.sources.warehouse import FACT_TABLES
 from courtledger.streaming import ingest
@@ -23,7 +28,7 @@ from tests.league import (
     feed_shot,
     poll,
 )
-from tests.support import frame, metered, plan_of, values
+from tests.support import assert_same_rows, frame, metered, plan_of, values
 
 
 @pytest.fixture
@@ -89,6 +94,45 @@ def test_parsed_rows_follow_changed_files_and_a_stopped_run(landing, warehouse,
     assert parsed() == (0, [("G3",)])
 
 
+def test_a_large_feed_reaches_its_days_in_parcels_and_short_tasks(spark, warehouse, tmp_path):
+    # The days are mixed in every file, and half of the lines belong to the first.
+    lines = [feed_line(f"G{n % 20}", 1 + n % 2 * (n % 20), "AAA", n) for n in range(40_000)]
+    landed = frame(spark, schemas.BOX_FEED, lines)
+    landed.coalesce(2).write.json(f"{tmp_path}/box_feed.json")
+    with settings(spark, {ROWS_PER_TASK: 4000}), metered(spark) as work:
+        staging.parse_new_files(Feeds(spark, str(tmp_path)), warehouse, "box_feed")
+    assert_same_rows(staging.parsed_rows(warehouse, "box_feed"), landed)
+    assert work.rows_shuffled < 200 and work.bytes_shuffled < 10 * len(lines)
+
+    files, rows_by_task = [*Path(warehouse.root).glob("parsed_*/*/*/*.parquet")], Counter()
+    for file in files:
+        rows_by_task[file.name] += pq.read_metadata(file).num_rows
+    assert len(files) == 5 + 10 and max(rows_by_task.values()) <= 5000
+
+
+def test_parcels_keep_odd_values_and_repeats_and_leave_out_broken_lines(landing, warehouse):
+    odd = feed_line("G1", 1, "AAA", 1, familyname="Žëñ", fieldgoalspercentage=float("nan"))
+    teams = [{"teamtricode": "AAA"}, None, {}]
+    sound = {
+        "box_feed": [odd, odd, feed_line("G2", 2, "AAA", 2) | {"game_date": None}],
+        "summary_feed": [arrived(other_stats=teams, line_score=[]), arrived(game_date=day(1))],
+        "profile_feed": [arrived(player_id=1), arrived(player_id=2)],
+        "shot_feed": [],
+    }
+    for name, rows in sound.items():
+        landing.add(name, *rows, *([] if name == "box_feed" else [ERROR_PAGE, ERROR_PAGE]))
+    landing.add("box_feed", feed_line("G3", 1, "AAA", 3), ERROR_PAGE)
+    with settings(warehouse.spark, {ROWS_PER_TASK: 1}):
+        feeds = staging.staged(landing.feeds, warehouse, sound)
+    for name, rows in sound.items():
+        schema = landing.feeds.read(name).schema
+        found, expected = (
+            sorted(table.toJSON().collect())
+            for table in (feeds.read(name), frame(warehouse.spark, schema, rows))
+        )
+        assert found == expected
+
+
 def test_a_feed_may_be_one_file_or_lie_in_folders_by_day(spark, warehouse, tmp_path):
     (tmp_path / "scoreboard_feed.json").write_text(as_json(poll("G1", 1)))
     lines = frame(spark, schemas.BOX_FEED, [feed_line("G1", 1, "AAA", 1)])
